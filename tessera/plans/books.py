@@ -21,3 +21,12 @@ def book_upsert(spark: SparkSession, root: str) -> DataFrame:
 def book_delete(spark: SparkSession, root: str) -> DataFrame:
     """Books left after deleting those with price < 1000 (a null price stays)."""
     return changes.row_delete(book_upsert(spark, root), F.col("price") < 1000)
+
+
+# Reference SQL (DuckDB) stating what each job returns, for tests.
+BOOK_UPSERT_SQL = """
+SELECT book_id, name, price, changed_at FROM (
+  SELECT *, row_number() OVER (PARTITION BY book_id ORDER BY change_id DESC) AS r FROM book_changes) t WHERE r = 1
+"""
+
+BOOK_DELETE_SQL = f"SELECT * FROM ({BOOK_UPSERT_SQL}) b WHERE NOT coalesce(price < 1000, false)"

@@ -122,3 +122,132 @@ def family_copy(spark: SparkSession, root: str) -> DataFrame:
     source = read_table(spark, root, "profile_cells")
     empty = source.limit(0)
     return M.family_copy(source, empty, "info")
+
+
+# Reference SQL (DuckDB) stating what each job returns, for tests.
+DISTINCT_CELLS_SQL = "SELECT DISTINCT row_key, family, qualifier, ts, value FROM profile_cells"
+
+LATEST_CELLS_SQL = f"""
+SELECT row_key, family, qualifier, ts, value FROM (
+  SELECT *, row_number() OVER (PARTITION BY row_key, family, qualifier ORDER BY ts DESC) AS r
+  FROM ({DISTINCT_CELLS_SQL}) d) t WHERE r = 1
+"""
+
+CELL_RANGE_SQL = f"SELECT * FROM ({DISTINCT_CELLS_SQL}) d WHERE row_key >= '{RANGE[0]}' AND row_key < '{RANGE[1]}'"
+
+CELL_PROJECT_SQL = f"""
+SELECT * FROM ({DISTINCT_CELLS_SQL}) d WHERE family = 'jobs' OR (family = 'info' AND qualifier = 'name')
+"""
+
+CELL_VERSIONS_SQL = f"""
+SELECT row_key, family, qualifier, ts, value FROM (
+  SELECT *, row_number() OVER (PARTITION BY row_key, family, qualifier ORDER BY ts DESC) AS r
+  FROM ({DISTINCT_CELLS_SQL}) d) t WHERE r <= {VERSIONS}
+"""
+
+ROW_FILTER_COMPARE_SQL = f"SELECT * FROM ({DISTINCT_CELLS_SQL}) d WHERE row_key < '{COMPARE[1]}'"
+
+ROW_FILTER_PREFIX_SQL = f"SELECT * FROM ({DISTINCT_CELLS_SQL}) d WHERE starts_with(row_key, '{PREFIX}')"
+
+ROW_FILTER_REGEX_SQL = f"SELECT * FROM ({DISTINCT_CELLS_SQL}) d WHERE regexp_matches(row_key, '{PATTERN}')"
+
+FAMILY_FILTER_SQL = f"SELECT * FROM ({DISTINCT_CELLS_SQL}) d WHERE family >= '{FAMILY_COMPARE[1]}'"
+
+CELL_PAGE_SQL = f"""
+WITH d AS ({DISTINCT_CELLS_SQL}),
+k AS (SELECT DISTINCT row_key FROM d WHERE row_key >= '{PAGE[0]}' ORDER BY row_key LIMIT {PAGE[1]})
+SELECT d.* FROM d JOIN k USING (row_key)
+"""
+
+CELL_CHUNKS_SQL = f"""
+SELECT row_key, family, qualifier, ts, value,
+  CAST((row_number() OVER (PARTITION BY row_key ORDER BY family, qualifier, ts DESC) - 1) // {CHUNK} AS INT) AS chunk
+FROM ({DISTINCT_CELLS_SQL}) d
+"""
+
+RETAIN_FAMILIES_SQL = f"SELECT * FROM ({DISTINCT_CELLS_SQL}) d WHERE family IN ('info', 'jobs')"
+
+CELLS_TO_ROWS_SQL = f"""
+WITH l AS ({LATEST_CELLS_SQL}),
+k AS (SELECT DISTINCT row_key FROM profile_cells),
+v AS (SELECT row_key,
+  max(CASE WHEN family = 'info' AND qualifier = 'name' THEN decode(value) END) AS name,
+  max(CASE WHEN family = 'info' AND qualifier = 'age' AND octet_length(value) = 4
+      THEN CAST(CAST(('x' || hex(value)) AS BIT) AS INT) END) AS age,
+  max(CASE WHEN family = 'info' AND qualifier = 'gender' THEN decode(value) END) AS gender,
+  max(CASE WHEN family = 'info' AND qualifier = 'version' AND octet_length(value) = 4
+      THEN CAST(CAST(('x' || hex(value)) AS BIT) AS INT) END) AS version,
+  max(CASE WHEN family = 'stats' AND qualifier = 'hits' AND octet_length(value) = 8
+      THEN CAST(CAST(('x' || hex(value)) AS BIT) AS BIGINT) END) AS hits
+  FROM l GROUP BY row_key)
+SELECT k.row_key, name, age, gender, version, hits FROM k LEFT JOIN v USING (row_key)
+"""
+
+CELL_EXISTS_SQL = """
+SELECT a.action_id, a.row_key, EXISTS (SELECT 1 FROM profile_cells c WHERE c.row_key = a.row_key) AS found
+FROM cell_actions a WHERE a.op = 'get'
+"""
+
+CELL_GET_SQL = f"""
+SELECT a.action_id, l.row_key, l.family, l.qualifier, l.ts, l.value
+FROM cell_actions a JOIN ({LATEST_CELLS_SQL}) l
+  ON l.row_key = a.row_key AND (a.family IS NULL OR l.family = a.family)
+ AND (a.family IS NULL OR a.qualifier IS NULL OR l.qualifier = a.qualifier)
+WHERE a.op = 'get'
+"""
+
+CELL_PUT_SQL = f"""
+WITH s AS (SELECT *, 0 AS src, NULL::BIGINT AS aid FROM ({DISTINCT_CELLS_SQL}) d),
+p AS (SELECT row_key, family, qualifier, ts, value, 1 AS src, action_id AS aid FROM cell_actions WHERE op = 'put'),
+u AS (SELECT * FROM s UNION ALL SELECT * FROM p)
+SELECT row_key, family, qualifier, ts, value FROM (
+  SELECT *, row_number() OVER (PARTITION BY row_key, family, qualifier ORDER BY ts DESC, src DESC, aid DESC) AS r
+  FROM u) t WHERE r = 1
+"""
+
+CELL_DELETE_SQL = f"""
+WITH d AS (SELECT * FROM cell_actions WHERE op = 'delete'),
+k AS (SELECT row_key, family, qualifier, count(*) AS k FROM d WHERE family IS NOT NULL AND qualifier IS NOT NULL
+      GROUP BY ALL),
+c AS (SELECT x.*, row_number() OVER (PARTITION BY row_key, family, qualifier ORDER BY ts DESC) AS r
+      FROM ({DISTINCT_CELLS_SQL}) x)
+SELECT c.row_key, c.family, c.qualifier, c.ts, c.value FROM c
+LEFT JOIN k ON k.row_key = c.row_key AND k.family = c.family AND k.qualifier = c.qualifier
+WHERE NOT EXISTS (SELECT 1 FROM d WHERE d.family IS NULL AND d.row_key = c.row_key)
+  AND NOT EXISTS (SELECT 1 FROM d WHERE d.family = c.family AND d.qualifier IS NULL AND d.row_key = c.row_key)
+  AND c.r > coalesce(k.k, 0)
+"""
+
+_GUARD_SQL = f"""
+SELECT a.* FROM cell_actions a
+LEFT JOIN ({LATEST_CELLS_SQL}) g
+  ON g.row_key = a.row_key AND g.family = a.guard_family AND g.qualifier = a.guard_qualifier
+WHERE a.op = '{{op}}' AND ((a.guard_value IS NULL AND g.value IS NULL) OR g.value = a.guard_value)
+"""
+
+CHECK_AND_PUT_SQL = f"""
+WITH s AS (SELECT *, 0 AS src, NULL::BIGINT AS aid FROM ({DISTINCT_CELLS_SQL}) d),
+p AS (SELECT row_key, family, qualifier, ts, value, 1 AS src, action_id AS aid
+      FROM ({_GUARD_SQL.format(op='check_put')}) g),
+u AS (SELECT * FROM s UNION ALL SELECT * FROM p)
+SELECT row_key, family, qualifier, ts, value FROM (
+  SELECT *, row_number() OVER (PARTITION BY row_key, family, qualifier ORDER BY ts DESC, src DESC, aid DESC) AS r
+  FROM u) t WHERE r = 1
+"""
+
+CHECK_AND_DELETE_SQL = CELL_DELETE_SQL.replace(
+    "WITH d AS (SELECT * FROM cell_actions WHERE op = 'delete')",
+    f"WITH d AS ({_GUARD_SQL.format(op='check_delete')})",
+)
+
+CELL_INCREMENT_SQL = f"""
+WITH i AS (SELECT row_key, family, qualifier, sum(delta) AS d, max(ts) AS ts FROM cell_actions
+           WHERE op = 'increment' GROUP BY ALL),
+l AS ({LATEST_CELLS_SQL})
+SELECT i.row_key, i.family, i.qualifier, i.ts,
+  (coalesce(CASE WHEN octet_length(l.value) = 8 THEN CAST(CAST(('x' || hex(l.value)) AS BIT) AS BIGINT) END, 0)
+   + i.d)::BIGINT AS value
+FROM i LEFT JOIN l ON l.row_key = i.row_key AND l.family = i.family AND l.qualifier = i.qualifier
+"""
+
+FAMILY_COPY_SQL = f"SELECT * FROM ({LATEST_CELLS_SQL}) l WHERE family = 'info'"

@@ -39,3 +39,44 @@ def users_by_role(spark: SparkSession, root: str) -> DataFrame:
 
 def users_by_role_distinct(spark: SparkSession, root: str) -> DataFrame:
     return reports.users_by_role(_kept(spark, root), AS_OF, distinct=True)
+
+
+# Reference SQL (DuckDB) stating what each job returns, for tests.
+SCHOOL_LOOKUP_SQL = r"""
+WITH p AS (
+  SELECT trim(split_part(line, ',', 1), ' ') AS id_text,
+         regexp_replace(substring(line, strpos(line, ',') + 1), '^\s+|\s+$', '', 'g') AS province
+  FROM school_lines WHERE strpos(line, ',') > 0)
+SELECT CAST(id_text AS INT) AS school_id, max(province) AS province FROM p
+WHERE regexp_full_match(id_text, '[0-9]+') AND try_cast(id_text AS INT) IS NOT NULL AND province <> ''
+GROUP BY 1
+"""
+
+LOOKUP_JOIN_SQL = f"""
+SELECT c.cert_id, c.school_id, coalesce(l.province, '其它') AS province
+FROM certifications c LEFT JOIN ({SCHOOL_LOOKUP_SQL}) l ON c.school_id = l.school_id
+"""
+
+KEPT_CERTIFICATIONS_SQL = """
+SELECT * FROM (
+  SELECT cert_id, user_id, coalesce(school_id, 0) AS school_id, coalesce(register_flag, 0) AS register_flag,
+         create_time, row_number() OVER (PARTITION BY user_id, CAST(create_time AS DATE) ORDER BY cert_id) AS r
+  FROM certifications WHERE is_deleted = 0 AND source_type = 1 AND create_time IS NOT NULL) k
+WHERE r = 1 AND create_time < TIMESTAMP '2018-02-01 00:00:00'
+"""
+
+USERS_BY_PROVINCE_SQL = f"""
+SELECT coalesce(l.province, '其它') AS province, count(DISTINCT k.user_id)::BIGINT AS users, DATE '2018-01-31' AS date
+FROM ({KEPT_CERTIFICATIONS_SQL}) k LEFT JOIN ({SCHOOL_LOOKUP_SQL}) l ON k.school_id = l.school_id
+GROUP BY 1
+"""
+
+USERS_BY_ROLE_SQL = f"""
+SELECT CAST(register_flag AS INT) AS role, count(*)::BIGINT AS users, DATE '2018-01-31' AS date
+FROM ({KEPT_CERTIFICATIONS_SQL}) k GROUP BY 1
+"""
+
+USERS_BY_ROLE_DISTINCT_SQL = f"""
+SELECT CAST(register_flag AS INT) AS role, count(DISTINCT user_id)::BIGINT AS users, DATE '2018-01-31' AS date
+FROM ({KEPT_CERTIFICATIONS_SQL}) k GROUP BY 1
+"""

@@ -78,3 +78,140 @@ def logins_in_period(spark: SparkSession, root: str) -> DataFrame:
 
 def login_streaks(spark: SparkSession, root: str) -> DataFrame:
     return reports.login_streaks(read_table(spark, root, "login_rows").select("user_id", "login_time"))
+
+
+# Reference SQL (DuckDB) stating what each job returns, for tests.
+LOG_LABELS_SQL = r"""
+WITH f AS (
+  SELECT line, string_split(regexp_replace(line, ',+$', ''), ',') AS p FROM login_text),
+g AS (
+  SELECT line, p, len(p) AS n, upper(p[3]) AS client, p[5] AS t, p[2] AS u FROM f),
+h AS (
+  SELECT line, n,
+    CASE WHEN client = 'PC_WEB' THEN 'PC'
+         WHEN starts_with(client, 'ANDROID_') THEN 'ANDROID'
+         WHEN starts_with(client, 'IOS_') THEN 'IOS' END AS device,
+    CASE WHEN regexp_full_match(t, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\.0')
+         THEN try_strptime(t, '%Y-%m-%d %H:%M:%S.0') END AS login_time,
+    CASE WHEN regexp_full_match(u, '[+-]?[0-9]+') THEN coalesce(try_cast(u AS BIGINT), 0) ELSE 0 END AS user_id
+  FROM g)
+SELECT line, user_id, device, login_time,
+  CASE WHEN n <> 5 THEN 'bad_fields' WHEN device IS NULL THEN 'bad_client'
+       WHEN login_time IS NULL THEN 'bad_time' END AS reason
+FROM h
+"""
+
+LOG_PARSE_SQL = f"SELECT user_id, device, login_time FROM ({LOG_LABELS_SQL}) l WHERE reason IS NULL"
+
+LOGINS_PER_USER_SQL = f"SELECT user_id, count(*)::BIGINT AS logins FROM ({LOG_PARSE_SQL}) p GROUP BY user_id"
+
+LOGIN_TOTALS_SQL = f"""
+SELECT count(DISTINCT user_id)::BIGINT AS users, count(*)::BIGINT AS logins FROM ({LOG_PARSE_SQL}) p
+"""
+
+LOGINS_PER_DEVICE_SQL = f"SELECT device, count(*)::BIGINT AS logins FROM ({LOG_PARSE_SQL}) p GROUP BY device"
+
+LOGIN_DAYS_SQL = """
+SELECT user_id, days FROM (
+  SELECT coalesce(user_id, 0) AS user_id,
+         coalesce(CAST(date_diff('day', DATE '1970-01-01', CAST(login_time AS DATE)) AS INT), -1) AS days
+  FROM login_rows) d WHERE days > 0
+"""
+
+APP_TYPE_SQL = """
+CASE WHEN client_code IS NULL THEN NULL
+     WHEN client_code IN ('IOS_STUDENT_QUICK', 'ZD_IOS_QUICK') THEN 'ZD_QUICK'
+     WHEN client_code IN ('IOS_STUDENT_STORE', 'ZD_IOS_STORE', 'ANDROID_STUDENT_STORE', 'ZD_ANDROID_STORE') THEN 'ZD_STORE'
+     WHEN client_code IN ('IOS_TEACHER_QUICK', 'JSQ_IOS_QUICK') THEN 'JSQ_QUICK'
+     WHEN client_code IN ('IOS_TEACHER_STORE', 'JSQ_IOS_STORE', 'ANDROID_TEACHER_STORE', 'JSQ_ANDROID_STORE') THEN 'JSQ_STORE'
+     WHEN client_code IN ('IOS_VIP_QUICK', 'SX_IOS_QUICK') THEN 'SX_QUICK'
+     WHEN client_code IN ('SX_IOS_STORE', 'ANDROID_VIP_STORE', 'SX_ANDROID_STORE') THEN 'SX_STORE'
+     WHEN client_code IN ('ZHSW_IOS_STORE', 'ZHSW_ANDROID_STORE') THEN 'ZHSW_STORE'
+     WHEN client_code IN ('ERP_IOS_QUICK', 'ERP_ANDROID_QUICK') THEN 'XHZ_QUICK'
+     ELSE 'WEB' END
+"""
+
+NORMALIZE_SQL = f"""
+SELECT log_id, coalesce(user_id, 0) AS user_id,
+  coalesce(epoch_ms(login_time) - 8 * 3600 * 1000, 0) AS login_ms,
+  coalesce(account_type, 'UNKNOWN') AS account_type,
+  CASE open_type WHEN 1 THEN 'QQ' WHEN 2 THEN 'SECC' WHEN 3 THEN 'LNSC' WHEN 4 THEN 'CFFEX'
+    WHEN 5 THEN 'WECHAT' WHEN 6 THEN 'WECHAT_GZH' WHEN 7 THEN 'GXU' WHEN 8 THEN 'WEIBO' END AS oauth_type,
+  {APP_TYPE_SQL} AS app_type,
+  CASE WHEN client_code IS NULL THEN NULL
+       WHEN ({APP_TYPE_SQL}) = 'WEB' THEN 'PC'
+       WHEN contains(client_code, 'IOS') THEN 'IOS' ELSE 'ANDROID' END AS app_platform,
+  app_version, addr, device_number, imei
+FROM login_rows
+"""
+
+TEXT_EXPORT_SQL = f"""
+SELECT concat_ws(',', coalesce(CAST(user_id AS VARCHAR), ''), coalesce(app_type, ''),
+                 coalesce(app_platform, ''), coalesce(CAST(login_ms AS VARCHAR), '')) AS value
+FROM ({NORMALIZE_SQL}) n
+"""
+
+FIRST_PER_KEY_SQL = """
+SELECT log_id, src_table, user_id, account_type, open_type, client_code, app_version, addr,
+       login_time, device_number, imei
+FROM (SELECT *, row_number() OVER (PARTITION BY user_id, login_time ORDER BY log_id) AS r
+      FROM login_rows WHERE user_id > 0 AND login_time IS NOT NULL) t WHERE r = 1
+"""
+
+KEPT_LOGINS_SQL = f"""
+SELECT user_id, login_time, {APP_TYPE_SQL} AS app_type FROM ({FIRST_PER_KEY_SQL}) k
+"""
+
+DAU_SQL = f"""
+WITH k AS (
+  SELECT strftime(login_time, '%Y-%m-%d') AS date,
+         CASE WHEN starts_with(app_type, 'ZD_') THEN 'ZD' WHEN starts_with(app_type, 'JSQ_') THEN 'JSQ'
+              WHEN starts_with(app_type, 'SX_') THEN 'SX' ELSE 'WEB' END AS type,
+         user_id
+  FROM ({KEPT_LOGINS_SQL}) x)
+SELECT date, type, count(DISTINCT user_id)::BIGINT AS users, count(*)::BIGINT AS count FROM k GROUP BY date, type
+UNION ALL
+SELECT date, 'ALL', count(DISTINCT user_id)::BIGINT, count(*)::BIGINT FROM k GROUP BY date
+"""
+
+LOGINS_IN_PERIOD_SQL = """
+SELECT user_id, count(DISTINCT login_time)::BIGINT AS login_times FROM login_rows
+WHERE user_id > 0 AND login_time >= TIMESTAMP '2017-09-01 00:00:00' AND login_time < TIMESTAMP '2018-02-01 00:00:00'
+GROUP BY user_id
+"""
+
+STREAKS_SQL = """
+WITH d AS (SELECT DISTINCT user_id, CAST(login_time AS DATE) AS day FROM login_rows
+           WHERE user_id > 0 AND login_time IS NOT NULL),
+i AS (SELECT user_id, day, day - CAST(row_number() OVER (PARTITION BY user_id ORDER BY day) AS INT) AS g FROM d),
+r AS (SELECT user_id, count(*) AS n, min(day) AS s, max(day) AS e FROM i GROUP BY user_id, g)
+SELECT user_id, CAST(n AS INT) AS longest_days, s AS streak_start, e AS streak_end
+FROM (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY n DESC, s) AS rk FROM r) t WHERE rk = 1
+"""
+
+_DOC_TEXT = [
+    ("login_time_text", "loginTime"), ("account_type", "accountType"), ("oauth_type", "oauthType"),
+    ("addr", "addr"), ("app_type", "appType"), ("app_platform", "appPlatform"), ("app_version", "appVersion"),
+]
+_DOC_TEXT_TAIL = [
+    ("device_number", "deviceNumber"), ("imei", "imei"), ("operator_info", "operatorInfo"), ("kernel_info", "kernelInfo"),
+]
+
+
+def _doc_text(dst: str, src: str) -> str:
+    return (f"CASE WHEN json_type(body, '$.{src}') = 'VARCHAR' "
+            f"THEN json_extract_string(body, '$.{src}') END AS {dst}")
+
+
+def _doc_int(dst: str, src: str, type_: str) -> str:
+    return (f"CASE WHEN json_type(body, '$.{src}') IN ('BIGINT', 'UBIGINT') "
+            f"THEN try_cast(json_extract(body, '$.{src}') AS {type_}) END AS {dst}")
+
+
+DOCUMENT_SCAN_SQL = (
+    "SELECT oid, " + _doc_int("user_id", "user_id", "BIGINT") + ", "
+    + ", ".join(_doc_text(d, s) for d, s in _DOC_TEXT) + ", "
+    + _doc_int("app_version_number", "appVersionNumber", "INT") + ", "
+    + ", ".join(_doc_text(d, s) for d, s in _DOC_TEXT_TAIL)
+    + " FROM login_docs"
+)

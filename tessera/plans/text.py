@@ -35,3 +35,27 @@ def token_counter(spark: SparkSession, root: str) -> DataFrame:
 def approx_top_words(spark: SparkSession, root: str) -> DataFrame:
     """Words above 0.1% of all tokens, with their counts."""
     return text.frequent_words(read_table(spark, root, "text_lines"), SUPPORT)
+
+
+# Reference SQL (DuckDB) stating what each job returns, for tests.
+TOKENS_SQL = r"""
+SELECT unnest(regexp_extract_all(line, '[^ \t\n\r\f]+')) AS word FROM text_lines
+"""
+
+WORD_COUNT_SQL = f"""
+SELECT word, count(*)::BIGINT AS count FROM ({TOKENS_SQL}) t GROUP BY word
+"""
+
+TOP_WORDS_SQL = f"""
+SELECT (row_number() OVER (ORDER BY count DESC, word))::INT AS rank, word, count
+FROM ({WORD_COUNT_SQL}) c ORDER BY count DESC, word LIMIT {TOP_N}
+"""
+
+TOKEN_COUNTER_SQL = f"""
+SELECT count(*)::BIGINT AS tokens, count_if(word = '{WATCHED_WORD}')::BIGINT AS matched FROM ({TOKENS_SQL}) t
+"""
+
+FREQUENT_WORDS_SQL = f"""
+WITH c AS ({WORD_COUNT_SQL}), n AS (SELECT sum(count) AS n FROM c)
+SELECT word, count AS est_count FROM c, n WHERE count >= n.n * {SUPPORT}
+"""

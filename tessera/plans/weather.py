@@ -72,3 +72,51 @@ def reading_sample(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_temperature_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return weather.temperature_quantiles(_valid(spark, root))
+
+
+# Reference SQL (DuckDB) stating what each job returns, for tests.
+PARSED_SQL = r"""
+WITH l AS (
+  SELECT line,
+    length(line) < 93
+      OR NOT regexp_full_match(substring(line, 16, 4), '[0-9]{4}')
+      OR NOT regexp_full_match(substring(line, 88, 5), '[+-][0-9]{4}') AS bad
+  FROM weather_lines)
+SELECT
+  CASE WHEN NOT bad THEN substring(line, 5, 6) || '-' || substring(line, 11, 5) END AS station_id,
+  CASE WHEN NOT bad AND regexp_full_match(substring(line, 16, 12), '[0-9]{12}')
+       THEN try_strptime(substring(line, 16, 12), '%Y%m%d%H%M') END AS observed_at,
+  CASE WHEN NOT bad THEN CAST(substring(line, 16, 4) AS INT) END AS year,
+  CASE WHEN NOT bad THEN CAST(substring(line, 88, 5) AS INT) END AS temperature,
+  CASE WHEN NOT bad THEN substring(line, 93, 1) END AS quality,
+  CASE WHEN bad THEN 'malformed'
+       WHEN substring(line, 88, 5) = '+9999' THEN 'missing'
+       WHEN substring(line, 93, 1) NOT IN ('0', '1', '4', '5', '9') THEN 'bad_quality'
+       ELSE 'valid' END AS status,
+  line
+FROM l
+"""
+
+VALID_SQL = f"SELECT * FROM ({PARSED_SQL}) p WHERE status = 'valid'"
+
+PREPROCESS_SQL = f"SELECT temperature, line FROM ({VALID_SQL}) v"
+
+MAX_TEMPERATURE_SQL = f"SELECT year, max(temperature) AS max_temperature FROM ({VALID_SQL}) v GROUP BY year"
+
+AVG_TEMPERATURE_SQL = f"""
+SELECT year, count(*)::BIGINT AS readings,
+       CAST(trunc(sum(temperature::BIGINT) / count(*)) AS INT) AS avg_temperature
+FROM ({VALID_SQL}) v GROUP BY year
+"""
+
+EXTREMES_SQL = f"SELECT max(temperature) AS max_temperature, min(temperature) AS min_temperature FROM ({VALID_SQL}) v"
+
+HOTTEST_SQL = f"""
+WITH v AS ({VALID_SQL}), m AS (SELECT year, max(temperature) AS t FROM v GROUP BY year)
+SELECT m.year, m.t AS temperature, min(v.station_id) AS station_id
+FROM m JOIN v ON v.year = m.year AND v.temperature = m.t GROUP BY m.year, m.t
+"""
+
+SECONDARY_SORT_SQL = f"SELECT year, max(temperature) AS temperature FROM ({VALID_SQL}) v GROUP BY year"
+
+STATUS_SUMMARY_SQL = f"SELECT year, status, count(*)::BIGINT AS lines FROM ({PARSED_SQL}) p GROUP BY year, status"
