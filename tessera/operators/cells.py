@@ -200,3 +200,23 @@ def cells_to_rows(cells: DataFrame, mapping: dict[str, tuple[str, str, str]]) ->
         aggs.append(DECODERS[type_](newest["v"]).alias(name))
     # One aggregation over all cells: rows without any mapped cell still get a row.
     return cells.groupBy("row_key").agg(*aggs).select("row_key", *mapping.keys())
+
+
+def split_points(cells: DataFrame, n: int) -> DataFrame:
+    """``n - 1`` row keys cutting the table into ``n`` key ranges of nearly equal cell counts.
+
+    Cells are counted per row key; a distributed running sum in key order
+    gives each key the number of cells before it, and boundary ``i`` is the
+    first key with at least ``i * N / n`` cells before it. A row is never cut,
+    so a range can only be off by the size of one row.
+    """
+    per_key = cells.groupBy("row_key").agg(F.count("*").alias("_c")).withColumn("_all", F.lit(0))
+    running = running_aggregate(per_key, ["_all"], [(F.col("row_key"), False)], F.col("_c"), "sum", "_cum")
+    total = cells.agg(F.count("*")).scalar()
+    before = F.col("_cum") - F.col("_c")
+    slot = F.floor(before * F.lit(n) / total).cast("int")
+    firsts = running.withColumn("_slot", slot).where((F.col("_slot") >= 1) & (F.col("_slot") < n))
+    keys = firsts.groupBy("_slot").agg(F.min("row_key").alias("split_key")).select("split_key").distinct()
+    w = Window.orderBy("split_key")
+    # At most n - 1 keys: ordering them in one task is bounded by n.
+    return keys.select(F.row_number().over(w).cast("int").alias("split_no"), "split_key")

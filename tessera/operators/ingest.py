@@ -26,7 +26,7 @@ def time_user_key(seconds: Column, user_id: Column) -> Column:
     return F.format_string("%012d%012d", seconds, user_id)
 
 
-def _text_cell(family: str, qualifier: str, c: Column) -> tuple[str, str, Column]:
+def text_cell(family: str, qualifier: str, c: Column) -> tuple[str, str, Column]:
     return family, qualifier, F.when(has_text(c), text_bytes(c))
 
 
@@ -60,7 +60,7 @@ def login_cells(logins: DataFrame, ts: int | Column = IMPORT_TS) -> DataFrame:
     """Cells of normalised logins: user:userId and user:loginTime always, text cells when not blank."""
     keyed = keyed_logins(logins)
     specs = [("user", "userId", long_bytes(F.col("user_id"))), ("user", "loginTime", long_bytes(F.col("sec")))]
-    specs += [_text_cell(f, q, F.col(c)) for f, q, c in LOGIN_TEXT_CELLS]
+    specs += [text_cell(f, q, F.col(c)) for f, q, c in LOGIN_TEXT_CELLS]
     return make_cells(keyed, F.col("row_key"), ts, specs)
 
 
@@ -78,7 +78,7 @@ def document_cells(docs: DataFrame, ts: int | Column = IMPORT_TS) -> DataFrame:
     """Cells of login documents: no code mapping and no defaults."""
     keyed = keyed_documents(docs)
     specs = [("user", "userId", long_bytes(F.col("user_id"))), ("user", "loginTime", long_bytes(F.col("sec")))]
-    specs += [_text_cell(f, q, F.col(c)) for f, q, c in LOGIN_TEXT_CELLS + DOCUMENT_EXTRA_TEXT_CELLS]
+    specs += [text_cell(f, q, F.col(c)) for f, q, c in LOGIN_TEXT_CELLS + DOCUMENT_EXTRA_TEXT_CELLS]
     version = F.col("app_version_number")
     specs.append(("app", "appVersionNumber", F.when(version > 0, int_bytes(version))))
     return make_cells(keyed, F.col("row_key"), ts, specs)

@@ -173,14 +173,20 @@ def read_login_documents(docs: DataFrame, body: str = "body") -> DataFrame:
 
     Integer fields take only JSON integers (a quoted number gives null);
     text fields take only JSON strings, unchanged. Unknown fields are ignored.
+
+    Each body is parsed once into a variant. The typed fields leave through a
+    one-row generator, so a later filter on them runs on the parsed values
+    instead of being pushed down onto the JSON text and re-parsing it.
     """
-    doc = F.try_parse_json(F.col(body))
-    return docs.select(
+    parsed = docs.select(F.col("oid"), F.try_parse_json(F.col(body)).alias("_doc"))
+    doc = F.col("_doc")
+    fields = F.struct(
         F.col("oid"),
         _json_integer(doc, "user_id", "bigint").alias("user_id"),
         *[_json_string(doc, src).alias(dst) for dst, src in DOCUMENT_STRING_FIELDS.items()],
         _json_integer(doc, "appVersionNumber", "int").alias("app_version_number"),
-    ).select(*DOCUMENT_COLUMNS)
+    )
+    return parsed.select(F.inline(F.array(fields))).select(*DOCUMENT_COLUMNS)
 
 
 def document_login_time(docs: DataFrame, tz: str = DEFAULT_TZ) -> DataFrame:

@@ -30,3 +30,15 @@ SELECT book_id, name, price, changed_at FROM (
 """
 
 BOOK_DELETE_SQL = f"SELECT * FROM ({BOOK_UPSERT_SQL}) b WHERE NOT coalesce(price < 1000, false)"
+
+
+def book_catalog(spark: SparkSession, root: str) -> DataFrame:
+    """The upserted book table stored as ``shop.book`` and read back through SQL."""
+    from tessera.session import scratch_path
+    from tessera.sources.catalog import catalog_table
+
+    return catalog_table(book_upsert(spark, root), "shop", "book", mode="replace",
+                         location=scratch_path(spark, "shop-book"))
+
+
+BOOK_CATALOG_SQL = BOOK_UPSERT_SQL

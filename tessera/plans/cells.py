@@ -251,3 +251,25 @@ FROM i LEFT JOIN l ON l.row_key = i.row_key AND l.family = i.family AND l.qualif
 """
 
 FAMILY_COPY_SQL = f"SELECT * FROM ({LATEST_CELLS_SQL}) l WHERE family = 'info'"
+
+
+BULK_FILES_PER_FAMILY = 8
+SPLITS = 8
+
+
+def cell_bulk_load(spark: SparkSession, root: str) -> DataFrame:
+    """Writes the profile cells in the sorted bulk-load layout and reads them back."""
+    from tessera.session import scratch_path
+    from tessera.sources.cells import bulk_load, read_cells
+
+    path = scratch_path(spark, "cell-bulk-load")
+    bulk_load(_cells(spark, root), path, BULK_FILES_PER_FAMILY)
+    return read_cells(spark, path)
+
+
+def cell_split_points(spark: SparkSession, root: str) -> DataFrame:
+    """Seven row keys splitting the profile cells into eight ranges of similar size."""
+    return C.split_points(_cells(spark, root), SPLITS)
+
+
+BULK_LOAD_SQL = DISTINCT_CELLS_SQL

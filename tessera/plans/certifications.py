@@ -80,3 +80,34 @@ USERS_BY_ROLE_DISTINCT_SQL = f"""
 SELECT CAST(register_flag AS INT) AS role, count(DISTINCT user_id)::BIGINT AS users, DATE '2018-01-31' AS date
 FROM ({KEPT_CERTIFICATIONS_SQL}) k GROUP BY 1
 """
+
+
+EXPORT_COLUMNS = ["cert_id", "user_id", "school_id", "register_flag", "create_time", "is_deleted", "source_type"]
+
+
+def export_line(df: DataFrame) -> DataFrame:
+    """Comma-separated text of a certification row; null fields print as ``null``."""
+    from pyspark.sql import functions as F
+
+    def text(c: str):
+        if c == "create_time":
+            v = F.date_format(F.col(c), "yyyy-MM-dd HH:mm:ss'.0'")
+        else:
+            v = F.col(c).cast("string")
+        return F.coalesce(v, F.lit("null"))
+
+    return df.select(F.concat_ws(",", *[text(c) for c in EXPORT_COLUMNS]).alias("value"))
+
+
+def table_range_export(spark: SparkSession, root: str) -> DataFrame:
+    """Every certification as one comma-separated line."""
+    return export_line(read_table(spark, root, "certifications"))
+
+
+TABLE_EXPORT_SQL = """
+SELECT concat_ws(',', CAST(cert_id AS VARCHAR), coalesce(CAST(user_id AS VARCHAR), 'null'),
+  coalesce(CAST(school_id AS VARCHAR), 'null'), coalesce(CAST(register_flag AS VARCHAR), 'null'),
+  coalesce(strftime(create_time, '%Y-%m-%d %H:%M:%S') || '.0', 'null'),
+  coalesce(CAST(is_deleted AS VARCHAR), 'null'), coalesce(CAST(source_type AS VARCHAR), 'null')) AS value
+FROM certifications
+"""

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions import codes
+from tessera.functions.binary import long_bytes
 from tessera.functions.time import DEFAULT_TZ
 from tessera.operators import changes, ingest, logins, reports
 from tessera.operators.cells import CELL_COLUMNS
@@ -106,3 +107,54 @@ def empty_cells(spark: SparkSession) -> DataFrame:
     from tessera.operators.cells import CELL_SCHEMA
 
     return spark.createDataFrame([], CELL_SCHEMA).select(*CELL_COLUMNS)
+
+
+def login_secondary_index(spark: SparkSession, root: str) -> DataFrame:
+    """Index rows (index_key, user_id, login_key): one per imported login.
+
+    ``index_key`` is the user id padded to 12 digits followed by the login
+    seconds, so a prefix read of one user's id returns that user's logins in
+    time order; ``login_key`` is the login table's row key.
+    """
+    rows = logins.normalize_logins(read_table(spark, root, "login_rows"), DEFAULT_TZ)
+    keyed = ingest.keyed_logins(rows)
+    return keyed.select(
+        F.format_string("%012d%012d", F.col("user_id"), F.col("sec")).alias("index_key"),
+        "user_id",
+        F.col("row_key").alias("login_key"),
+    )
+
+
+def week_write_ts(src_table: F.Column) -> F.Column:
+    """Write time of a weekly table's cells: epoch ms (UTC+8) of its week start plus 7 days."""
+    from tessera.functions.time import local_epoch_millis
+
+    start = F.to_date(F.regexp_extract(src_table, r"(\d{8})$", 1), "yyyyMMdd")
+    return local_epoch_millis(F.date_add(start, 7).cast("timestamp_ntz"), DEFAULT_TZ)
+
+
+def weekly_login_cells(rows: DataFrame) -> DataFrame:
+    """Cells of each weekly table on its own (keys unique within a week), stamped with the week's write time."""
+    normalized = logins.normalize_logins(rows, DEFAULT_TZ, keep=("src_table",))
+    valid = normalized.where((F.col("user_id") > 0) & (F.col("login_ms") > 0))
+    sec = (F.col("login_ms") / 1000).cast("bigint")
+    keyed = valid.withColumn("sec", sec).withColumn("row_key", ingest.time_user_key(F.col("sec"), F.col("user_id")))
+    first = logins.first_per_key(keyed, ["src_table", "row_key"], [F.col("log_id").asc()])
+    specs = [("user", "userId", long_bytes(F.col("user_id"))), ("user", "loginTime", long_bytes(F.col("sec")))]
+    specs += [ingest.text_cell(f, q, F.col(c)) for f, q, c in ingest.LOGIN_TEXT_CELLS]
+    from tessera.operators.cells import make_cells
+
+    return make_cells(first, F.col("row_key"), week_write_ts(F.col("src_table")), specs)
+
+
+def login_merge_incremental(spark: SparkSession, root: str) -> DataFrame:
+    """The login cell table after merging every weekly table in order.
+
+    Each later week's cells carry a later write time, so applying the weeks
+    one by one as cell-level upserts equals keeping, per column, the cell of
+    the latest week that wrote it. ``tessera.plans.jobs.merge_weeks`` applies
+    the weeks one at a time, restartably.
+    """
+    from tessera.operators.cells import latest_cells
+
+    return latest_cells(weekly_login_cells(read_table(spark, root, "login_rows")))

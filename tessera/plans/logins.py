@@ -215,3 +215,34 @@ DOCUMENT_SCAN_SQL = (
     + ", ".join(_doc_text(d, s) for d, s in _DOC_TEXT_TAIL)
     + " FROM login_docs"
 )
+
+
+def shared_device_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Users grouped into components linked by shared device numbers."""
+    from tessera.operators.graph import shared_device_groups as groups
+
+    return groups(read_table(spark, root, "login_rows").select("user_id", "device_number"))
+
+
+HOLDOUT_MODULUS = 5
+
+
+def role_prediction(spark: SparkSession, root: str) -> DataFrame:
+    """Teacher probability per user from login behaviour.
+
+    Trains on labelled users except those with ``user_id % 5 = 0``, which
+    are held out for evaluation; the fitted pipeline is saved under the
+    checkpoint folder and then scores every user.
+    """
+    from pyspark.ml import PipelineModel
+
+    from tessera.operators import prediction
+    from tessera.session import scratch_path
+
+    feats = prediction.user_features(read_table(spark, root, "login_rows"))
+    labels = prediction.role_labels(read_table(spark, root, "certifications"))
+    train_labels = labels.where(F.col("user_id") % HOLDOUT_MODULUS != 0)
+    model = prediction.train_role_model(feats, train_labels)
+    path = scratch_path(spark, "role-model")
+    model.save(path)
+    return prediction.score_roles(PipelineModel.load(path), feats)

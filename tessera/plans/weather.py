@@ -120,3 +120,35 @@ FROM m JOIN v ON v.year = m.year AND v.temperature = m.t GROUP BY m.year, m.t
 SECONDARY_SORT_SQL = f"SELECT year, max(temperature) AS temperature FROM ({VALID_SQL}) v GROUP BY year"
 
 STATUS_SUMMARY_SQL = f"SELECT year, status, count(*)::BIGINT AS lines FROM ({PARSED_SQL}) p GROUP BY year, status"
+
+
+# Avro record schema of a weather reading.
+WEATHER_RECORD_AVRO = (
+    '{"type": "record", "name": "WeatherRecord", "fields": ['
+    '{"name": "year", "type": "int"}, '
+    '{"name": "temperature", "type": "int"}, '
+    '{"name": "stationId", "type": "string"}]}'
+)
+
+
+def weather_records(readings: DataFrame) -> DataFrame:
+    """Readings shaped as weather records (year, temperature, stationId)."""
+    from pyspark.sql import functions as F
+
+    return readings.select(
+        F.col("year").cast("int"), F.col("temperature").cast("int"), F.col("station_id").alias("stationId")
+    )
+
+
+def avro_weather_records(spark: SparkSession, root: str) -> DataFrame:
+    """Valid readings written as Avro records and read back with the same schema."""
+    from tessera.session import scratch_path
+    from tessera.sources.files import read_avro, write_avro
+
+    path = scratch_path(spark, "weather-avro")
+    write_avro(weather_records(_valid(spark, root)), path, WEATHER_RECORD_AVRO)
+    back = read_avro(spark, path, WEATHER_RECORD_AVRO)
+    return back.withColumnRenamed("stationId", "station_id")
+
+
+AVRO_RECORDS_SQL = f"SELECT year, temperature, station_id FROM ({VALID_SQL}) v"
