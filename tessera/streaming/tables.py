@@ -1,0 +1,58 @@
+"""Partitioned Parquet tables updated in place by partition, as streaming sinks."""
+
+from __future__ import annotations
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tessera.session import checkpoint_root
+
+
+def read_or_none(spark: SparkSession, path: str, schema: str) -> DataFrame | None:
+    """The table at ``path``, or None before its first write."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as exc:
+        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+            return None
+        raise
+
+
+def overwrite_partitions(df: DataFrame, path: str, partition: str) -> None:
+    """Replaces exactly the ``partition`` values present in ``df``; other partitions stay."""
+    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition).parquet(path)
+
+
+def touched(existing: DataFrame, updates: DataFrame, partition: str) -> DataFrame:
+    """Rows of ``existing`` in the partitions that ``updates`` touches.
+
+    The touched partition values are few (at most the partition count), so
+    they are broadcast.
+    """
+    keys = updates.select(partition).distinct()
+    return existing.join(F.broadcast(keys), partition, "left_semi")
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Computes ``df`` once into the shared checkpoint folder, so it can overwrite its own input."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
+def upsert_by_key(updates: DataFrame, path: str, keys: list[str], schema: str, buckets: int) -> None:
+    """Replaces rows by key: ``updates`` hold absolute values for their keys.
+
+    Rows are spread over ``buckets`` hash partitions of the key, so a batch
+    rewrites only the buckets it touches.
+    """
+    spark = updates.sparkSession
+    staged = updates.withColumn("bucket", F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int"))
+    existing = read_or_none(spark, path, schema + ", bucket INT")
+    if existing is None:
+        merged = staged
+    else:
+        staged = materialize(staged)
+        kept = touched(existing, staged, "bucket").join(staged.select(*keys), keys, "left_anti")
+        merged = materialize(kept.unionByName(staged))
+    overwrite_partitions(merged, path, "bucket")
