@@ -10,6 +10,7 @@ from tessera.functions.binary import long_bytes
 from tessera.functions.time import DEFAULT_TZ
 from tessera.operators import changes, ingest, logins, reports
 from tessera.operators.cells import CELL_COLUMNS
+from tessera.plans.logins import DOCUMENT_SCAN_SQL, NORMALIZE_SQL
 from tessera.sources.tables import read_table
 
 TSV_TS = 1000
@@ -158,3 +159,119 @@ def login_merge_incremental(spark: SparkSession, root: str) -> DataFrame:
     from tessera.operators.cells import latest_cells
 
     return latest_cells(weekly_login_cells(read_table(spark, root, "login_rows")))
+
+
+# Reference SQL (DuckDB) stating what each import returns, for tests.
+
+# Characters Java counts as white space (a value made only of these is blank).
+JAVA_WHITESPACE_CLASS = r"\t\n\x0b\f\r\x1c-\x1f \x{1680}\x{2000}-\x{2006}\x{2008}-\x{200a}\x{2028}\x{2029}\x{205f}\x{3000}"
+
+
+def _long_sql(expr: str) -> str:
+    return f"unhex(lpad(hex(CAST({expr} AS BIGINT)), 16, '0'))"
+
+
+def _int_sql(expr: str) -> str:
+    return f"unhex(right(lpad(hex(CAST({expr} AS BIGINT)), 16, '0'), 8))"
+
+
+def _text_sql(col: str) -> str:
+    return f"CASE WHEN regexp_matches({col}, '[^{JAVA_WHITESPACE_CLASS}]') THEN encode({col}) END"
+
+
+def _cells_sql(source: str, cells: list[tuple[str, str, str]], ts: str) -> str:
+    parts = [
+        f"SELECT row_key, '{fam}' AS family, '{qual}' AS qualifier, {ts} AS ts, {val} AS value FROM {source}"
+        for fam, qual, val in cells
+    ]
+    return "SELECT * FROM (" + " UNION ALL ".join(parts) + ") c WHERE value IS NOT NULL"
+
+
+_LOGIN_TEXT = [("user", "accountType", "account_type"), ("user", "oauthType", "oauth_type"), ("user", "addr", "addr"),
+               ("app", "appType", "app_type"), ("app", "appPlatform", "app_platform"),
+               ("app", "appVersion", "app_version"), ("app", "deviceNumber", "device_number"), ("app", "imei", "imei")]
+
+LOGIN_KEYS_SQL = f"""
+SELECT * FROM (
+  SELECT *, row_number() OVER (PARTITION BY row_key ORDER BY log_id) AS r FROM (
+    SELECT *, login_ms // 1000 AS sec, printf('%012d%012d', login_ms // 1000, user_id) AS row_key
+    FROM ({NORMALIZE_SQL}) n WHERE user_id > 0 AND login_ms > 0) k) t WHERE r = 1
+"""
+
+LOGIN_IMPORT_SQL = "WITH k AS (" + LOGIN_KEYS_SQL + ") " + _cells_sql(
+    "k",
+    [("user", "userId", _long_sql("user_id")), ("user", "loginTime", _long_sql("sec"))]
+    + [(f, q, _text_sql(c)) for f, q, c in _LOGIN_TEXT],
+    "1519833600000::BIGINT",
+)
+
+DOCUMENT_KEYS_SQL = f"""
+SELECT * FROM (
+  SELECT *, row_number() OVER (PARTITION BY row_key ORDER BY oid) AS r FROM (
+    SELECT *, printf('%012d%012d', sec, user_id) AS row_key FROM (
+      SELECT *, CAST(epoch(lt) AS BIGINT) - 28800 AS sec FROM (
+        SELECT *, CASE WHEN regexp_full_match(login_time_text, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}')
+                  THEN try_strptime(login_time_text, '%Y-%m-%d %H:%M:%S') END AS lt
+        FROM ({DOCUMENT_SCAN_SQL}) d) x
+      WHERE user_id > 0 AND lt IS NOT NULL) y
+    WHERE sec > 0) z) t WHERE r = 1
+"""
+
+DOCUMENT_IMPORT_SQL = "WITH k AS (" + DOCUMENT_KEYS_SQL + ") " + _cells_sql(
+    "k",
+    [("user", "userId", _long_sql("user_id")), ("user", "loginTime", _long_sql("sec"))]
+    + [(f, q, _text_sql(c)) for f, q, c in _LOGIN_TEXT + [("app", "operatorInfo", "operator_info"),
+                                                        ("app", "kernelInfo", "kernel_info")]]
+    + [("app", "appVersionNumber", f"CASE WHEN app_version_number > 0 THEN {_int_sql('app_version_number')} END")],
+    "1519833600000::BIGINT",
+)
+
+LOGIN_IMPORT_COMBINED_SQL = f"""
+SELECT row_key, family, qualifier, ts, value FROM (
+  SELECT *, row_number() OVER (PARTITION BY row_key, family, qualifier ORDER BY src DESC) AS r FROM (
+    SELECT *, 0 AS src FROM ({LOGIN_IMPORT_SQL}) a UNION ALL SELECT *, 1 AS src FROM ({DOCUMENT_IMPORT_SQL}) b) u) t
+WHERE r = 1
+"""
+
+USER_IMPORT_SQL = "WITH k AS (SELECT user_id, strftime(create_time, '%Y%m%d') AS j, " \
+    "strftime(create_time, '%Y%m%d') || printf('%012d', user_id) AS row_key FROM app_users " \
+    "WHERE is_deleted = 0 AND create_time IS NOT NULL) " + _cells_sql(
+        "k", [("i", "userId", _long_sql("user_id")), ("i", "joinDate", _int_sql("CAST(j AS INT)"))],
+        "1519833600000::BIGINT")
+
+CERTIFY_KEYS_SQL = """
+SELECT * FROM (
+  SELECT *, row_number() OVER (PARTITION BY row_key ORDER BY cert_id) AS r FROM (
+    SELECT cert_id, user_id, coalesce(school_id, 0) AS school_id, coalesce(register_flag, 0) AS register_flag,
+           CAST(epoch(CAST(CAST(create_time AS DATE) AS TIMESTAMP)) AS BIGINT) - 28800 AS day,
+           printf('%012d%012d', CAST(epoch(CAST(CAST(create_time AS DATE) AS TIMESTAMP)) AS BIGINT) - 28800, user_id) AS row_key
+    FROM certifications WHERE is_deleted = 0 AND source_type = 1 AND create_time IS NOT NULL) k) t WHERE r = 1
+"""
+
+_CERTIFY_CELLS = [("i", "id", _long_sql("cert_id")), ("i", "userId", _long_sql("user_id")),
+                  ("i", "createTime", _long_sql("day")), ("i", "schoolId", _int_sql("school_id")),
+                  ("i", "role", _int_sql("register_flag"))]
+
+CERTIFY_IMPORT_SQL = "WITH k AS (" + CERTIFY_KEYS_SQL + ") " + _cells_sql("k", _CERTIFY_CELLS, "1519833600000::BIGINT")
+
+
+def _certify_enriched_sql() -> str:
+    from tessera.plans.certifications import SCHOOL_LOOKUP_SQL
+
+    source = (f"(SELECT k.*, coalesce(l.province, '其它') AS province FROM ({CERTIFY_KEYS_SQL}) k "
+              f"LEFT JOIN ({SCHOOL_LOOKUP_SQL}) l ON k.school_id = l.school_id) e")
+    return _cells_sql(source, _CERTIFY_CELLS + [("i", "province", "encode(province)")], "1519833600000::BIGINT")
+
+
+CERTIFY_IMPORT_ENRICHED_SQL = _certify_enriched_sql()
+
+TSV_IMPORT_SQL = r"""
+WITH p AS (SELECT string_split(regexp_replace(line, '\t+$', ''), chr(9)) AS f FROM profile_tsv),
+k AS (SELECT f[1] AS row_key, max(f[2]) AS name, max(f[3]) AS age FROM p WHERE len(f) >= 3 AND f[1] <> '' GROUP BY 1)
+SELECT row_key, 'info' AS family, 'name' AS qualifier, 1000::BIGINT AS ts, encode(name) AS value FROM k
+UNION ALL SELECT row_key, 'info', 'age', 1000::BIGINT, encode(age) FROM k
+"""
+
+SECONDARY_INDEX_SQL = f"""
+SELECT printf('%012d%012d', user_id, sec) AS index_key, user_id, row_key AS login_key FROM ({LOGIN_KEYS_SQL}) k
+"""

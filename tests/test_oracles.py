@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from tessera.plans import books, cells, certifications, logins, text, weather
+from tessera.plans import books, cells, certifications, imports, logins, text, weather
 from tests.conftest import assert_same, data_dir, duck
 
 CASES = [
@@ -76,3 +76,25 @@ def scale(request):
 def test_job_matches_sql(spark, scale, job, sql):
     folder, con = scale
     assert_same(job(spark, str(folder)), con, sql)
+
+
+IMPORT_CASES = [
+    (imports.login_import, imports.LOGIN_IMPORT_SQL),
+    (imports.login_document_import, imports.DOCUMENT_IMPORT_SQL),
+    (imports.login_import_combined, imports.LOGIN_IMPORT_COMBINED_SQL),
+    (imports.user_import, imports.USER_IMPORT_SQL),
+    (imports.certify_import, imports.CERTIFY_IMPORT_SQL),
+    (imports.certify_import_enriched, imports.CERTIFY_IMPORT_ENRICHED_SQL),
+    (imports.tsv_import, imports.TSV_IMPORT_SQL),
+    (imports.login_secondary_index, imports.SECONDARY_INDEX_SQL),
+    (books.book_catalog, books.BOOK_CATALOG_SQL),
+    (cells.cell_bulk_load, cells.BULK_LOAD_SQL),
+    (weather.avro_weather_records, weather.AVRO_RECORDS_SQL),
+    (certifications.table_range_export, certifications.TABLE_EXPORT_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", IMPORT_CASES, ids=[c[0].__name__ for c in IMPORT_CASES])
+def test_import_matches_sql(spark, scale, job, sql):
+    folder, con = scale
+    assert_same(job(spark, str(folder)), con, sql)
