@@ -42,16 +42,21 @@ def jdbc_append(df: DataFrame, url: str, table: str, properties: dict | None = N
     df.write.jdbc(url, table, mode="append", properties=dict(properties or {}))
 
 
-def jdbc_replace_keys(df: DataFrame, url: str, table: str, keys: list[str], properties: dict | None = None) -> None:
+def jdbc_replace_keys(df: DataFrame, url: str, table: str, keys: list[str], properties: dict | None = None,
+                      column_types: str | None = None) -> None:
     """Writes report rows so that a rerun replaces rows with the same keys instead of adding copies.
 
+    ``column_types`` declares staging column types (as in the report's DDL).
     The rows go to a staging table first; then one statement deletes the
     target's rows whose keys occur in the staging table and one inserts the
     staging rows. Only the two statements pass through the Spark driver.
     """
     props = dict(properties or {})
     staging = f"{table}_STAGE"
-    df.write.jdbc(url, staging, mode="overwrite", properties=props)
+    writer = df.write
+    if column_types:
+        writer = writer.option("createTableColumnTypes", column_types)
+    writer.jdbc(url, staging, mode="overwrite", properties=props)
     spark = df.sparkSession
     jvm = spark.sparkContext._jvm
     if "driver" in props:
