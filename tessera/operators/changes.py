@@ -19,6 +19,16 @@ from tessera.operators.scan import running_aggregate
 # ------------------------------------------------------------------ puts
 
 
+def complete_puts(puts: DataFrame) -> DataFrame:
+    """Puts that name a whole cell: family, qualifier, ts and value all present.
+
+    A cell value is never null, so a put lacking any of them is ignored.
+    """
+    return puts.where(
+        F.col("family").isNotNull() & F.col("qualifier").isNotNull() & F.col("ts").isNotNull() & F.col("value").isNotNull()
+    )
+
+
 def cell_put(cells: DataFrame, puts: DataFrame, versions: int = 1) -> DataFrame:
     """Cell-level upsert keeping the newest ``versions`` versions of every column.
 
@@ -27,7 +37,9 @@ def cell_put(cells: DataFrame, puts: DataFrame, versions: int = 1) -> DataFrame:
     a tie against the stored one. Columns no put touches keep their versions.
     """
     stored = distinct_cells(cells).select(*CELL_COLUMNS, F.lit(0).alias("_src"), F.lit(None).cast("bigint").alias("_aid"))
-    incoming = puts.select(*CELL_COLUMNS, F.lit(1).alias("_src"), F.col("action_id").cast("bigint").alias("_aid"))
+    incoming = complete_puts(puts).select(
+        *CELL_COLUMNS, F.lit(1).alias("_src"), F.col("action_id").cast("bigint").alias("_aid")
+    )
     both = stored.unionByName(incoming)
     # One cell per (column, ts): a later write of the same timestamp replaces the earlier.
     same_ts = Window.partitionBy(*COLUMN_KEY, "ts").orderBy(F.col("_src").desc(), F.col("_aid").desc())
@@ -151,7 +163,7 @@ def cell_batch(cells: DataFrame, actions: DataFrame) -> tuple[DataFrame, DataFra
         *COLUMN_KEY, "ts", "value", F.lit(-1).cast("bigint").alias("batch"), F.lit(-1).cast("bigint").alias("action_id")
     )
     acts = actions.select("action_id", F.col("batch_id").cast("bigint").alias("batch"), "op", *COLUMN_KEY, "ts", "value")
-    puts = acts.where(F.col("op") == "put").select(*COLUMN_KEY, "ts", "value", "batch", "action_id")
+    puts = complete_puts(acts.where(F.col("op") == "put")).select(*COLUMN_KEY, "ts", "value", "batch", "action_id")
     writes = stored.unionByName(puts)
     columns = writes.select(*COLUMN_KEY).distinct()
 

@@ -198,7 +198,8 @@ WHERE a.op = 'get'
 
 CELL_PUT_SQL = f"""
 WITH s AS (SELECT *, 0 AS src, NULL::BIGINT AS aid FROM ({DISTINCT_CELLS_SQL}) d),
-p AS (SELECT row_key, family, qualifier, ts, value, 1 AS src, action_id AS aid FROM cell_actions WHERE op = 'put'),
+p AS (SELECT row_key, family, qualifier, ts, value, 1 AS src, action_id AS aid FROM cell_actions
+      WHERE op = 'put' AND family IS NOT NULL AND qualifier IS NOT NULL AND ts IS NOT NULL AND value IS NOT NULL),
 u AS (SELECT * FROM s UNION ALL SELECT * FROM p)
 SELECT row_key, family, qualifier, ts, value FROM (
   SELECT *, row_number() OVER (PARTITION BY row_key, family, qualifier ORDER BY ts DESC, src DESC, aid DESC) AS r
@@ -228,7 +229,8 @@ WHERE a.op = '{{op}}' AND ((a.guard_value IS NULL AND g.value IS NULL) OR g.valu
 CHECK_AND_PUT_SQL = f"""
 WITH s AS (SELECT *, 0 AS src, NULL::BIGINT AS aid FROM ({DISTINCT_CELLS_SQL}) d),
 p AS (SELECT row_key, family, qualifier, ts, value, 1 AS src, action_id AS aid
-      FROM ({_GUARD_SQL.format(op='check_put')}) g),
+      FROM ({_GUARD_SQL.format(op='check_put')}) g
+      WHERE family IS NOT NULL AND qualifier IS NOT NULL AND ts IS NOT NULL AND value IS NOT NULL),
 u AS (SELECT * FROM s UNION ALL SELECT * FROM p)
 SELECT row_key, family, qualifier, ts, value FROM (
   SELECT *, row_number() OVER (PARTITION BY row_key, family, qualifier ORDER BY ts DESC, src DESC, aid DESC) AS r
