@@ -61,24 +61,32 @@ def tsv_import(spark: SparkSession, root: str) -> DataFrame:
 
 
 def login_ingest_quarantine(spark: SparkSession, root: str) -> DataFrame:
-    """Every rejected login record of the three ingests, with the first failed rule."""
-    # Relational rows.
-    rows = logins.normalize_logins(read_table(spark, root, "login_rows"), DEFAULT_TZ, keep=("login_time",))
-    sec = (F.col("login_ms") / 1000).cast("bigint")
-    keyed = rows.withColumn("_key", ingest.time_user_key(sec, F.col("user_id")))
+    """Every rejected login record of the three ingests, with the first failed rule.
+
+    Invalid records get their reason row by row; only valid records are
+    ranked within their row key to find duplicates, so records without a
+    usable key never gather in one window partition.
+    """
     from pyspark.sql import Window
 
-    rank = F.row_number().over(Window.partitionBy("_key").orderBy("log_id"))
+    # Relational rows.
+    rows = logins.normalize_logins(read_table(spark, root, "login_rows"), DEFAULT_TZ, keep=("login_time",))
     rows_reason = (
         F.when(F.col("user_id") <= 0, F.lit("bad_user"))
         .when(F.col("login_time").isNull() | (F.col("login_ms") <= 0), F.lit("bad_time"))
     )
-    rows_out = (
-        keyed.withColumn("reason", rows_reason)
-        .withColumn("_r", F.when(F.col("reason").isNull(), rank))
-        .withColumn("reason", F.coalesce(F.col("reason"), F.when(F.col("_r") > 1, F.lit("duplicate_key"))))
-        .where(F.col("reason").isNotNull())
-        .select(F.lit("rows").alias("source"), F.col("log_id").cast("string").alias("record"), "reason")
+    rows = rows.withColumn("reason", rows_reason)
+    rows_bad = rows.where(F.col("reason").isNotNull())
+    sec = (F.col("login_ms") / 1000).cast("bigint")
+    rows_ranked = (
+        rows.where(F.col("reason").isNull())
+        .withColumn("_key", ingest.time_user_key(sec, F.col("user_id")))
+        .withColumn("_r", F.row_number().over(Window.partitionBy("_key").orderBy("log_id")))
+        .where(F.col("_r") > 1)
+        .withColumn("reason", F.lit("duplicate_key"))
+    )
+    rows_out = rows_bad.unionByName(rows_ranked, allowMissingColumns=True).select(
+        F.lit("rows").alias("source"), F.col("log_id").cast("string").alias("record"), "reason"
     )
     # Documents.
     docs = document_rows(spark, root)
@@ -86,15 +94,16 @@ def login_ingest_quarantine(spark: SparkSession, root: str) -> DataFrame:
         F.when(F.coalesce(F.col("user_id") <= 0, F.lit(True)), F.lit("bad_user"))
         .when(F.col("login_time").isNull() | (F.col("sec") <= 0), F.lit("bad_time"))
     )
-    dkey = ingest.time_user_key(F.col("sec"), F.col("user_id"))
-    drank = F.row_number().over(Window.partitionBy("_key").orderBy("oid"))
-    docs_out = (
-        docs.withColumn("reason", doc_reason)
-        .withColumn("_key", F.when(F.col("reason").isNull(), dkey))
-        .withColumn("_r", F.when(F.col("reason").isNull(), drank))
-        .withColumn("reason", F.coalesce(F.col("reason"), F.when(F.col("_r") > 1, F.lit("duplicate_key"))))
-        .where(F.col("reason").isNotNull())
-        .select(F.lit("docs").alias("source"), F.col("oid").alias("record"), "reason")
+    docs = docs.withColumn("reason", doc_reason)
+    docs_ranked = (
+        docs.where(F.col("reason").isNull())
+        .withColumn("_key", ingest.time_user_key(F.col("sec"), F.col("user_id")))
+        .withColumn("_r", F.row_number().over(Window.partitionBy("_key").orderBy("oid")))
+        .where(F.col("_r") > 1)
+        .withColumn("reason", F.lit("duplicate_key"))
+    )
+    docs_out = docs.where(F.col("reason").isNotNull()).unionByName(docs_ranked, allowMissingColumns=True).select(
+        F.lit("docs").alias("source"), F.col("oid").alias("record"), "reason"
     )
     # Text lines.
     text = logins.label_login_log(read_table(spark, root, "login_text"))
@@ -275,3 +284,32 @@ UNION ALL SELECT row_key, 'info', 'age', 1000::BIGINT, encode(age) FROM k
 SECONDARY_INDEX_SQL = f"""
 SELECT printf('%012d%012d', user_id, sec) AS index_key, user_id, row_key AS login_key FROM ({LOGIN_KEYS_SQL}) k
 """
+
+
+def _quarantine_sql() -> str:
+    from tessera.plans.logins import LOG_LABELS_SQL
+
+    return f"""
+WITH n AS (SELECT log_id, coalesce(user_id, 0) AS user_id, login_time,
+                  coalesce(epoch_ms(login_time) - 28800000, 0) AS login_ms FROM login_rows),
+a AS (SELECT *, CASE WHEN user_id <= 0 THEN 'bad_user'
+                     WHEN login_time IS NULL OR login_ms <= 0 THEN 'bad_time' END AS reason FROM n),
+b AS (SELECT log_id, row_number() OVER (PARTITION BY printf('%012d%012d', login_ms // 1000, user_id)
+                                        ORDER BY log_id) AS r FROM a WHERE reason IS NULL),
+d0 AS (SELECT oid, user_id, CASE WHEN regexp_full_match(login_time_text,
+              '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}')
+              THEN try_strptime(login_time_text, '%Y-%m-%d %H:%M:%S') END AS lt FROM ({DOCUMENT_SCAN_SQL}) s),
+d AS (SELECT *, CAST(epoch(lt) AS BIGINT) - 28800 AS sec,
+             CASE WHEN user_id IS NULL OR user_id <= 0 THEN 'bad_user'
+                  WHEN lt IS NULL OR CAST(epoch(lt) AS BIGINT) - 28800 <= 0 THEN 'bad_time' END AS reason FROM d0),
+e AS (SELECT oid, row_number() OVER (PARTITION BY printf('%012d%012d', sec, user_id) ORDER BY oid) AS r
+      FROM d WHERE reason IS NULL)
+SELECT 'rows' AS source, CAST(log_id AS VARCHAR) AS record, reason FROM a WHERE reason IS NOT NULL
+UNION ALL SELECT 'rows', CAST(log_id AS VARCHAR), 'duplicate_key' FROM b WHERE r > 1
+UNION ALL SELECT 'docs', oid, reason FROM d WHERE reason IS NOT NULL
+UNION ALL SELECT 'docs', oid, 'duplicate_key' FROM e WHERE r > 1
+UNION ALL SELECT 'text', line, reason FROM ({LOG_LABELS_SQL}) t WHERE reason IS NOT NULL
+"""
+
+
+QUARANTINE_SQL = _quarantine_sql()
