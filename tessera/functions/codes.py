@@ -80,6 +80,21 @@ def app_platform(client_code: Column) -> Column:
     )
 
 
+# Product lines in a fixed order, so a product can travel as a small int through aggregations.
+PRODUCT_ORDER = ["ZD", "JSQ", "SX", "WEB"]
+
+
+def product_code(app_type_col: Column) -> Column:
+    """Position of the product line in ``PRODUCT_ORDER`` (0-based)."""
+    name = product(app_type_col)
+    return F.array_position(F.array(*[F.lit(p) for p in PRODUCT_ORDER]), name).cast("int") - 1
+
+
+def product_name(code: Column) -> Column:
+    """Product line of a ``product_code``."""
+    return F.element_at(F.array(*[F.lit(p) for p in PRODUCT_ORDER]), code + 1)
+
+
 def product(app_type_col: Column) -> Column:
     """Product line of an app type by prefix; WEB for anything else or null."""
     expr = F.lit(DEFAULT_PRODUCT)

@@ -23,16 +23,15 @@ from tessera.functions.time import DEFAULT_TZ, local_epoch_seconds, wall_clock,
 def daily_active_users(logins: DataFrame) -> DataFrame:
     """``(date, type, users, count)`` from kept logins ``(user_id, login_time, app_type)``.
 
-    One row per (date, product) that occurs plus an ``ALL`` row per date.
+    A ``type`` column, when present, is taken as the product line instead of
+    deriving it from ``app_type``. One row per (date, product) that occurs
+    plus an ``ALL`` row per date.
     Users are first reduced to one row per (date, product, user) with their
     login count; the ``ALL`` rows regroup those per (date, user), so a user
     active in two products counts once.
     """
-    base = logins.select(
-        F.date_format(F.to_date("login_time"), "yyyy-MM-dd").alias("date"),
-        codes.product(F.col("app_type")).alias("type"),
-        "user_id",
-    )
+    kind = F.col("type") if "type" in logins.columns else codes.product(F.col("app_type"))
+    base = logins.select(F.to_date("login_time").cast("string").alias("date"), kind.alias("type"), "user_id")
     per_user = base.groupBy("date", "type", "user_id").agg(F.count("*").alias("n"))
     by_type = per_user.groupBy("date", "type").agg(F.count("*").alias("users"), F.sum("n").alias("count"))
     by_day = (
@@ -52,11 +51,8 @@ def approx_daily_active_users(logins: DataFrame, rsd: float = 0.01) -> DataFrame
 
     One pass with no per-user shuffle: each group keeps a fixed-size sketch.
     """
-    base = logins.select(
-        F.date_format(F.to_date("login_time"), "yyyy-MM-dd").alias("date"),
-        codes.product(F.col("app_type")).alias("type"),
-        "user_id",
-    )
+    kind = F.col("type") if "type" in logins.columns else codes.product(F.col("app_type"))
+    base = logins.select(F.to_date("login_time").cast("string").alias("date"), kind.alias("type"), "user_id")
     by_type = base.groupBy("date", "type").agg(
         F.approx_count_distinct("user_id", rsd).alias("users"), F.count("*").alias("count")
     )

@@ -313,3 +313,17 @@ UNION ALL SELECT 'text', line, reason FROM ({LOG_LABELS_SQL}) t WHERE reason IS
 
 
 QUARANTINE_SQL = _quarantine_sql()
+
+
+WEEKLY_MERGE_SQL = f"""
+WITH n AS ({NORMALIZE_SQL.replace("SELECT log_id,", "SELECT src_table, log_id,", 1)}),
+k AS (SELECT * FROM (
+  SELECT *, row_number() OVER (PARTITION BY src_table, row_key ORDER BY log_id) AS rk FROM (
+    SELECT *, login_ms // 1000 AS sec, printf('%012d%012d', login_ms // 1000, user_id) AS row_key,
+           CAST(epoch_ms(strptime(right(src_table, 8), '%Y%m%d') + INTERVAL 7 DAY) AS BIGINT) - 28800000 AS wts
+    FROM n WHERE user_id > 0 AND login_ms > 0) a) b WHERE rk = 1),
+c AS ({_cells_sql("k", [("user", "userId", _long_sql("user_id")), ("user", "loginTime", _long_sql("sec"))]
+      + [(f, q, _text_sql(c)) for f, q, c in _LOGIN_TEXT], "wts")})
+SELECT row_key, family, qualifier, ts, value FROM (
+  SELECT *, row_number() OVER (PARTITION BY row_key, family, qualifier ORDER BY ts DESC) AS r FROM c) t WHERE r = 1
+"""

@@ -35,6 +35,14 @@ def top_words_job(lines: DataFrame, output: str, n: int = 100) -> None:
     files.write_text(ranked.select("word", "count"), output)
 
 
+def top_words_from_counts_job(spark: SparkSession, counts_path: str, output: str, n: int | None = None) -> None:
+    """Ranks the ``word<TAB>count`` lines a word count wrote; bad or negative counts and repeated
+    pairs are dropped. Writes ``word<TAB>count`` lines in rank order."""
+    counts = text.parse_count_lines(files.read_text(spark, counts_path), "value")
+    ranked = text.top_words(counts, n).orderBy("rank")
+    files.write_text(ranked.select("word", "count"), output)
+
+
 def token_counter_job(lines: DataFrame, pattern: str, output: str) -> int:
     """Writes one (word, 1) pair per token as a gzip block-compressed SequenceFile
     of (text, int) and returns how many tokens equal ``pattern``."""

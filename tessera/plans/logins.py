@@ -53,11 +53,16 @@ def login_document_scan(spark: SparkSession, root: str) -> DataFrame:
 
 
 def kept_logins(spark: SparkSession, root: str) -> DataFrame:
-    """The logins an import keeps: (user_id, login_time, app_type), one per user and second."""
+    """The logins an import keeps, one per user and second (smallest log_id), with their product line.
+
+    The product travels as a small int code, so the pick of the earliest row
+    stays a hash aggregation that combines map-side.
+    """
     rows = read_table(spark, root, "login_rows").select("log_id", "user_id", "login_time", "client_code")
     kept = rows.where((F.col("user_id") > 0) & F.col("login_time").isNotNull())
-    first = kept.groupBy("user_id", "login_time").agg(F.min_by("client_code", "log_id").alias("client_code"))
-    return first.select("user_id", "login_time", codes.app_type(F.col("client_code")).alias("app_type"))
+    code = codes.product_code(codes.app_type(F.col("client_code")))
+    first = kept.groupBy("user_id", "login_time").agg(F.min_by(code, F.col("log_id")).alias("_code"))
+    return first.select("user_id", "login_time", codes.product_name(F.col("_code")).alias("type"))
 
 
 def daily_active_users(spark: SparkSession, root: str) -> DataFrame:

@@ -24,3 +24,16 @@ def catalog_table(df: DataFrame, namespace: str, name: str, mode: str = "create_
         writer = writer.option("path", location)
     writer.saveAsTable(full)
     return spark.sql(f"SELECT * FROM {full}")
+
+
+def drop_families(spark: SparkSession, table: str, keep: list[str]) -> None:
+    """Drops every ``family`` partition of a catalog cell table not in ``keep``.
+
+    The partitions are listed from the catalog (one entry per family), so no
+    data is read.
+    """
+    listed = [r[0] for r in spark.sql(f"SHOW PARTITIONS {table}").collect()]
+    for spec in listed:
+        family = spec.split("=", 1)[1]
+        if family not in keep:
+            spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION (family = '{family}')")

@@ -256,3 +256,25 @@ def test_merge_weeks_resumes_and_is_idempotent(spark, root, workdir):
     assert jobs.merge_weeks(spark, rows, base) == []
     final = cell_store.read_cells(spark, jobs.current_snapshot(spark, base))
     assert rows_of_spark(final) == rows_of_spark(imports.login_merge_incremental(spark, root))
+
+
+def test_ranking_reads_word_count_output(spark, root, workdir):
+    lines = read_table(spark, root, "text_lines")
+    jobs.word_count_job(lines, f"{workdir}/wc")
+    jobs.top_words_from_counts_job(spark, f"{workdir}/wc", f"{workdir}/rank", n=10)
+    written = [r.value.split("\t") for r in spark.read.text(f"{workdir}/rank").collect()]
+    expected = text.top_words(text.word_count(lines), 10).orderBy("rank").collect()
+    assert written == [[r.word, str(r["count"])] for r in expected]
+
+
+def test_drop_family_partition_from_catalog_table(spark, root, workdir):
+    from tessera.sources.catalog import drop_families
+
+    cells_ = read_table(spark, root, "profile_cells")
+    spark.sql("CREATE NAMESPACE IF NOT EXISTS profile_test")
+    cells_.write.mode("overwrite").partitionBy("family").option("path", f"{workdir}/cat").saveAsTable(
+        "profile_test.cells")
+    drop_families(spark, "profile_test.cells", ["info", "jobs"])
+    left = {r.family for r in spark.sql("SELECT DISTINCT family FROM profile_test.cells").collect()}
+    assert left == {"info", "jobs"}
+    spark.sql("DROP TABLE profile_test.cells")

@@ -88,6 +88,7 @@ IMPORT_CASES = [
     (imports.tsv_import, imports.TSV_IMPORT_SQL),
     (imports.login_secondary_index, imports.SECONDARY_INDEX_SQL),
     (imports.login_ingest_quarantine, imports.QUARANTINE_SQL),
+    (imports.login_merge_incremental, imports.WEEKLY_MERGE_SQL),
     (books.book_catalog, books.BOOK_CATALOG_SQL),
     (cells.cell_bulk_load, cells.BULK_LOAD_SQL),
     (weather.avro_weather_records, weather.AVRO_RECORDS_SQL),
