@@ -30,17 +30,21 @@ CELL_SCHEMA = T.StructType(
 )
 
 
-def make_cells(rows: DataFrame, row_key: Column, ts: int | Column, cells: list[tuple[str, str, Column]]) -> DataFrame:
-    """One cell per (family, qualifier, value) spec and input row; null values make no cell."""
+def make_cells(rows: DataFrame, row_key: Column, ts: int | Column, cells: list[tuple[str, str, Column]],
+               carry: tuple[str, ...] = ()) -> DataFrame:
+    """One cell per (family, qualifier, value) spec and input row; null values make no cell.
+
+    ``carry`` names input columns to keep beside the cell columns.
+    """
     specs = [
         F.struct(F.lit(fam).alias("family"), F.lit(qual).alias("qualifier"), val.cast("binary").alias("value"))
         for fam, qual, val in cells
     ]
     ts_col = ts if isinstance(ts, Column) else F.lit(ts)
     return (
-        rows.select(row_key.alias("row_key"), ts_col.cast("bigint").alias("ts"), F.inline(F.array(*specs)))
+        rows.select(row_key.alias("row_key"), *carry, ts_col.cast("bigint").alias("ts"), F.inline(F.array(*specs)))
         .where(F.col("value").isNotNull())
-        .select(*CELL_COLUMNS)
+        .select(*CELL_COLUMNS, *carry)
     )
 
 

@@ -58,10 +58,14 @@ def keyed_logins(logins: DataFrame) -> DataFrame:
 
 def login_cells(logins: DataFrame, ts: int | Column = IMPORT_TS) -> DataFrame:
     """Cells of normalised logins: user:userId and user:loginTime always, text cells when not blank."""
-    keyed = keyed_logins(logins)
+    return cells_of_keyed_logins(keyed_logins(logins), ts)
+
+
+def cells_of_keyed_logins(keyed: DataFrame, ts: int | Column = IMPORT_TS, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Cells of logins already keyed by ``keyed_logins`` (one row per key)."""
     specs = [("user", "userId", long_bytes(F.col("user_id"))), ("user", "loginTime", long_bytes(F.col("sec")))]
     specs += [text_cell(f, q, F.col(c)) for f, q, c in LOGIN_TEXT_CELLS]
-    return make_cells(keyed, F.col("row_key"), ts, specs)
+    return make_cells(keyed, F.col("row_key"), ts, specs, carry)
 
 
 def keyed_documents(docs: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions import codes
-from tessera.functions.text import has_text, parse_long, split_fields
+from tessera.functions.text import parse_long, split_fields
 from tessera.functions.time import DEFAULT_TZ, local_epoch_millis, local_epoch_seconds, strict_datetime
 
 # ---------------------------------------------------------------- log lines
@@ -193,8 +193,3 @@ def document_login_time(docs: DataFrame, tz: str = DEFAULT_TZ) -> DataFrame:
     """Adds ``login_time`` (strict ``yyyy-MM-dd HH:mm:ss``) and ``sec`` (its epoch seconds in ``tz``)."""
     t = strict_datetime(F.col("login_time_text"))
     return docs.withColumn("login_time", t).withColumn("sec", local_epoch_seconds(F.col("login_time"), tz))
-
-
-def has_value(c: Column) -> Column:
-    """Non-null and not blank."""
-    return has_text(c)

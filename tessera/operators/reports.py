@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tessera.functions import codes
 from tessera.functions.binary import bytes_int, bytes_long
 from tessera.functions.text import parse_int, parse_long
-from tessera.functions.time import DEFAULT_TZ, local_epoch_seconds, wall_clock, wall_clock_of_epoch_seconds
+from tessera.functions.time import DEFAULT_TZ, wall_clock, wall_clock_of_epoch_seconds
 
 # ---------------------------------------------------------- daily active users
 
@@ -243,7 +243,3 @@ def login_streaks(logins: DataFrame) -> DataFrame:
         F.col("_b.start").alias("streak_start"),
         F.col("_b.end").alias("streak_end"),
     )
-
-
-def epoch_seconds_of(ts: Column, tz: str = DEFAULT_TZ) -> Column:
-    return local_epoch_seconds(ts, tz)

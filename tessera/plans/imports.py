@@ -9,7 +9,6 @@ from tessera.functions import codes
 from tessera.functions.binary import long_bytes
 from tessera.functions.time import DEFAULT_TZ
 from tessera.operators import changes, ingest, logins, reports
-from tessera.operators.cells import CELL_COLUMNS
 from tessera.plans.logins import DOCUMENT_SCAN_SQL, NORMALIZE_SQL
 from tessera.sources.tables import read_table
 
@@ -113,12 +112,6 @@ def login_ingest_quarantine(spark: SparkSession, root: str) -> DataFrame:
     return rows_out.unionByName(docs_out).unionByName(text_out)
 
 
-def empty_cells(spark: SparkSession) -> DataFrame:
-    from tessera.operators.cells import CELL_SCHEMA
-
-    return spark.createDataFrame([], CELL_SCHEMA).select(*CELL_COLUMNS)
-
-
 def login_secondary_index(spark: SparkSession, root: str) -> DataFrame:
     """Index rows (index_key, user_id, login_key): one per imported login.
 

@@ -7,6 +7,7 @@ processes what has arrived and stops.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -111,18 +112,27 @@ def dau_stream(spark: SparkSession, source: str, keys_table: str, report_table:
         kept = batch.where((F.col("user_id") > 0) & F.col("login_time").isNotNull())
         fresh = kept.groupBy("user_id", "login_time").agg(
             F.min("log_id").alias("log_id"), F.min_by("client_code", "log_id").alias("client_code")
-        ).withColumn("date", F.date_format(F.to_date("login_time"), "yyyy-MM-dd"))
-        fresh = materialize(fresh)
-        existing = read_or_none(spark, keys_table, KEY_SCHEMA)
-        both = fresh if existing is None else touched(existing, fresh, "date").unionByName(fresh)
-        merged = materialize(
-            both.groupBy("user_id", "login_time", "date").agg(
-                F.min("log_id").alias("log_id"), F.min_by("client_code", "log_id").alias("client_code")
+        ).withColumn("date", F.to_date("login_time").cast("string"))
+        fresh = fresh.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            existing = read_or_none(spark, keys_table, KEY_SCHEMA)
+            if existing is None:
+                merged = fresh
+            else:
+                both = touched(existing, fresh, "date").unionByName(fresh)
+                merged = materialize(
+                    both.groupBy("user_id", "login_time", "date").agg(
+                        F.min("log_id").alias("log_id"), F.min_by("client_code", "log_id").alias("client_code")
+                    )
+                )
+            overwrite_partitions(merged, keys_table, "date", ("user_id", "login_time"))
+            kept_logins = touched(spark.read.schema(KEY_SCHEMA).parquet(keys_table), fresh, "date")
+            logins_ = kept_logins.select(
+                "user_id", "login_time", codes.app_type(F.col("client_code")).alias("app_type")
             )
-        )
-        overwrite_partitions(merged, keys_table, "date")
-        logins_ = merged.select("user_id", "login_time", codes.app_type(F.col("client_code")).alias("app_type"))
-        overwrite_partitions(reports.daily_active_users(logins_), report_table, "date")
+            overwrite_partitions(reports.daily_active_users(logins_), report_table, "date")
+        finally:
+            fresh.unpersist()
 
     return _run(rows, checkpoint, handle, "append", available_now)
 
@@ -149,18 +159,23 @@ def login_import_stream(spark: SparkSession, source: str, table: str, checkpoint
     rows = _source(spark, source, LOGIN_ROW_SCHEMA, files_per_batch)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        normalized = logins.normalize_logins(batch, tz)
-        keyed = ingest.keyed_logins(normalized).withColumn("day", (F.col("sec") / 86400).cast("bigint"))
-        cells = ingest.login_cells(normalized, ts)
-        owners = keyed.select("row_key", "log_id", "day")
-        fresh = materialize(cells.join(owners, "row_key"))
-        existing = read_or_none(spark, table, CELL_TABLE_SCHEMA)
-        both = fresh if existing is None else touched(existing, fresh, "day").unionByName(fresh)
-        owner = both.groupBy("row_key").agg(F.min("log_id").alias("log_id"))
-        merged = materialize(both.join(owner, ["row_key", "log_id"], "left_semi").dropDuplicates(
-            ["row_key", "family", "qualifier"]
-        ))
-        overwrite_partitions(merged, table, "day")
+        keyed = ingest.keyed_logins(logins.normalize_logins(batch, tz))
+        keyed = keyed.withColumn("day", (F.col("sec") / 86400).cast("bigint"))
+        fresh = ingest.cells_of_keyed_logins(keyed, ts, carry=("log_id", "day"))
+        fresh = fresh.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            existing = read_or_none(spark, table, CELL_TABLE_SCHEMA)
+            if existing is None:
+                overwrite_partitions(fresh, table, "day", ("row_key",))
+                return
+            both = touched(existing, fresh, "day").unionByName(fresh)
+            owner = both.groupBy("row_key").agg(F.min("log_id").alias("log_id"))
+            merged = both.join(owner, ["row_key", "log_id"], "left_semi").dropDuplicates(
+                ["row_key", "family", "qualifier"]
+            )
+            overwrite_partitions(materialize(merged), table, "day", ("row_key",))
+        finally:
+            fresh.unpersist()
 
     return _run(rows, checkpoint, handle, "append", available_now)
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,19 +20,30 @@ def read_or_none(spark: SparkSession, path: str, schema: str) -> DataFrame | Non
         raise
 
 
-def overwrite_partitions(df: DataFrame, path: str, partition: str) -> None:
-    """Replaces exactly the ``partition`` values present in ``df``; other partitions stay."""
-    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition).parquet(path)
+def overwrite_partitions(df: DataFrame, path: str, partition: str, within: tuple[str, ...] = ()) -> None:
+    """Replaces exactly the ``partition`` values present in ``df``; other partitions stay.
+
+    Rows are range-partitioned on (partition, *within) first, so each task
+    writes a contiguous run of partition values: about one file per value
+    plus one per task, while a large value still spreads over several tasks.
+    """
+    laid = df.repartitionByRange(partition, *within)
+    laid.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition).parquet(path)
+
+
+def touched_values(updates: DataFrame, partition: str) -> list:
+    """The partition values a batch touches; at most one per partition of the table."""
+    return [r[0] for r in updates.select(partition).distinct().collect()]
 
 
 def touched(existing: DataFrame, updates: DataFrame, partition: str) -> DataFrame:
     """Rows of ``existing`` in the partitions that ``updates`` touches.
 
-    The touched partition values are few (at most the partition count), so
-    they are broadcast.
+    The touched values are few (bounded by the partition count), so they are
+    given to the scan as a literal list and only those partition folders are
+    read.
     """
-    keys = updates.select(partition).distinct()
-    return existing.join(F.broadcast(keys), partition, "left_semi")
+    return existing.where(F.col(partition).isin(touched_values(updates, partition)))
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -50,9 +62,11 @@ def upsert_by_key(updates: DataFrame, path: str, keys: list[str], schema: str, b
     staged = updates.withColumn("bucket", F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int"))
     existing = read_or_none(spark, path, schema + ", bucket INT")
     if existing is None:
-        merged = staged
-    else:
-        staged = materialize(staged)
+        overwrite_partitions(staged, path, "bucket", tuple(keys))
+        return
+    staged = staged.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
         kept = touched(existing, staged, "bucket").join(staged.select(*keys), keys, "left_anti")
-        merged = materialize(kept.unionByName(staged))
-    overwrite_partitions(merged, path, "bucket")
+        overwrite_partitions(materialize(kept.unionByName(staged)), path, "bucket", tuple(keys))
+    finally:
+        staged.unpersist()
