@@ -148,3 +148,12 @@ def tsv_cells(lines: DataFrame, family: str = "info", qualifiers=("name", "age")
         *[F.max(F.get("_f", i + 1)).alias(q) for i, q in enumerate(qualifiers)]
     )
     return make_cells(by_key, F.col("row_key"), ts, [(family, q, text_bytes(F.col(q))) for q in qualifiers])
+
+
+def user_login_keys(index: DataFrame, user_id: int) -> DataFrame:
+    """Login row keys of one user from a secondary index ``(index_key, user_id, login_key)``.
+
+    The index key starts with the padded user id, so this is a prefix read
+    that Parquet statistics narrow to the files holding that user.
+    """
+    return index.where(F.col("index_key").startswith(f"{user_id:012d}")).select("login_key")

@@ -278,3 +278,88 @@ def test_drop_family_partition_from_catalog_table(spark, root, workdir):
     left = {r.family for r in spark.sql("SELECT DISTINCT family FROM profile_test.cells").collect()}
     assert left == {"info", "jobs"}
     spark.sql("DROP TABLE profile_test.cells")
+
+
+def test_secondary_index_lookup_is_a_prefix_read(spark, root, workdir):
+    from tessera.operators.ingest import user_login_keys
+
+    index = imports.login_secondary_index(spark, root)
+    index.repartitionByRange(4, "index_key").sortWithinPartitions("index_key").write.parquet(f"{workdir}/idx")
+    stored = spark.read.parquet(f"{workdir}/idx")
+    user = stored.first().user_id
+    keys = user_login_keys(stored, user)
+    assert "StringStartsWith(index_key" in keys._jdf.queryExecution().executedPlan().toString()
+    logins_cells = imports.login_import(spark, root)
+    expected = {r.row_key for r in logins_cells.where(F.col("row_key").endswith(f"{user:012d}")).collect()}
+    assert {r.login_key for r in keys.collect()} == expected
+
+
+def test_tsv_load_modes(spark, root, workdir):
+    lines = read_table(spark, root, "profile_tsv")
+    jobs.tsv_load_job(spark, lines, f"{workdir}/bulk")
+    assert rows_of_spark(cell_store.read_cells(spark, f"{workdir}/bulk")) == rows_of_spark(
+        imports.tsv_import(spark, root))
+    base = imports.tsv_import(spark, root).where(F.col("qualifier") == "name").withColumn("ts", F.lit(500).cast("bigint"))
+    cell_store.bulk_load(base, f"{workdir}/existing")
+    jobs.tsv_load_job(spark, lines, f"{workdir}/upserted", table=f"{workdir}/existing")
+    assert rows_of_spark(cell_store.read_cells(spark, f"{workdir}/upserted")) == rows_of_spark(
+        imports.tsv_import(spark, root))
+
+
+def test_family_copy_into_target(spark, root, workdir):
+    source = read_table(spark, root, "profile_cells")
+    cell_store.bulk_load(source, f"{workdir}/src")
+    target = source.where(F.col("family") == "jobs").dropDuplicates(["row_key", "family", "qualifier", "ts"])
+    cell_store.bulk_load(target, f"{workdir}/dst")
+    jobs.family_copy_job(spark, f"{workdir}/src", f"{workdir}/dst", "info", f"{workdir}/out")
+    from tessera.operators import cells as C
+
+    got = cell_store.read_cells(spark, f"{workdir}/out")
+    want = C.latest_cells(target).unionByName(C.latest_cells(C.distinct_cells(source).where(F.col("family") == "info")))
+    assert rows_of_spark(got) == rows_of_spark(want)
+
+
+def test_quarantine_table(spark, root, workdir):
+    rejected = imports.login_ingest_quarantine(spark, root)
+    jobs.quarantine_job(rejected, f"{workdir}/q")
+    back = spark.read.parquet(f"{workdir}/q").select("source", "record", "reason")
+    assert rows_of_spark(back) == rows_of_spark(rejected)
+
+
+def test_catalog_modes(spark, workdir):
+    from tessera.sources.catalog import catalog_table
+
+    first = spark.createDataFrame([(1, "a")], "book_id BIGINT, name STRING")
+    second = spark.createDataFrame([(2, "b")], "book_id BIGINT, name STRING")
+    spark.sql("DROP TABLE IF EXISTS shop_test.book")
+    assert catalog_table(first, "shop_test", "book", location=f"{workdir}/b1").collect() == [(1, "a")]
+    assert catalog_table(second, "shop_test", "book", location=f"{workdir}/b2").collect() == [(1, "a")]
+    assert catalog_table(second, "shop_test", "book", mode="replace", location=f"{workdir}/b3").collect() == [(2, "b")]
+    spark.sql("DROP TABLE shop_test.book")
+
+
+def test_certification_reports_from_cells_into_database(spark, root, workdir):
+    url = _derby_url()
+    cert_cells = f"{workdir}/certify_cells"
+    cell_store.bulk_load(imports.certify_import(spark, root), cert_cells)
+    spark.createDataFrame([], "ROLE INT, USERS BIGINT, DATE DATE").write.jdbc(url, "ROLE_REPORT", properties=DERBY)
+    jobs.users_by_role_job(spark, cert_cells, url, "ROLE_REPORT", "2018-02-01", properties=DERBY)
+    jobs.users_by_role_job(spark, cert_cells, url, "ROLE_REPORT", "2018-02-01", properties=DERBY)
+    got = spark.read.jdbc(url, "ROLE_REPORT", properties=DERBY)
+    assert rows_of_spark(got) == rows_of_spark(certifications.users_by_role(spark, root))
+    spark.createDataFrame([], "PROVINCE STRING, USERS BIGINT, DATE DATE").write.option(
+        "createTableColumnTypes", "PROVINCE VARCHAR(128)").jdbc(url, "AREA_REPORT", properties=DERBY)
+    jobs.users_by_province_job(spark, cert_cells, read_table(spark, root, "school_lines"), url, "AREA_REPORT",
+                               "2018-02-01", properties=DERBY)
+    got = spark.read.jdbc(url, "AREA_REPORT", properties=DERBY)
+    assert rows_of_spark(got) == rows_of_spark(certifications.users_by_province(spark, root))
+
+
+def test_logins_in_period_report(spark, root, workdir):
+    url = _derby_url()
+    cells_path = f"{workdir}/cells"
+    cell_store.bulk_load(imports.login_import(spark, root), cells_path)
+    spark.createDataFrame([], "USER_ID BIGINT, LOGIN_TIMES BIGINT").write.jdbc(url, "PERIOD", properties=DERBY)
+    jobs.logins_in_period_job(spark, cells_path, url, "PERIOD", *logins.PERIOD, properties=DERBY)
+    got = spark.read.jdbc(url, "PERIOD", properties=DERBY)
+    assert rows_of_spark(got) == rows_of_spark(logins.logins_in_period(spark, root))

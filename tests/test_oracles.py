@@ -100,3 +100,30 @@ IMPORT_CASES = [
 def test_import_matches_sql(spark, scale, job, sql):
     folder, con = scale
     assert_same(job(spark, str(folder)), con, sql)
+
+
+ZONE_SENSITIVE = [
+    (logins.daily_active_users, logins.DAU_SQL),
+    (logins.login_normalize, logins.NORMALIZE_SQL),
+    (logins.login_days, logins.LOGIN_DAYS_SQL),
+    (logins.logins_in_period, logins.LOGINS_IN_PERIOD_SQL),
+    (logins.login_streaks, logins.STREAKS_SQL),
+    (certifications.users_by_role, certifications.USERS_BY_ROLE_SQL),
+    (certifications.table_range_export, certifications.TABLE_EXPORT_SQL),
+    (imports.login_import, imports.LOGIN_IMPORT_SQL),
+    (imports.login_document_import, imports.DOCUMENT_IMPORT_SQL),
+    (imports.user_import, imports.USER_IMPORT_SQL),
+    (imports.certify_import, imports.CERTIFY_IMPORT_SQL),
+    (weather.weather_parse, weather.PARSED_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", ZONE_SENSITIVE, ids=[c[0].__name__ for c in ZONE_SENSITIVE])
+def test_results_ignore_session_time_zone(spark, job, sql):
+    folder = data_dir() / "odd"
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        assert_same(job(spark, str(folder)), duck(folder), sql)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
