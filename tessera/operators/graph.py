@@ -21,7 +21,7 @@ def _both_ways(edges: DataFrame) -> DataFrame:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     both = _both_ways(edges)
-    mins = both.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("m"))
+    mins = both.groupBy("u").agg(F.min("v").alias("m")).withColumn("m", F.least("m", "u"))
     out = both.where(F.col("v") > F.col("u")).join(mins, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
     return out.where(F.col("u") != F.col("v")).distinct()
 
@@ -45,10 +45,16 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
     current = edges.select("u", "v").where(F.col("u") != F.col("v")).distinct().checkpoint()
     for _ in range(max_rounds):
         nxt = _small_star(_large_star(current)).checkpoint()
-        # Only a count reaches the driver.
-        diff = nxt.exceptAll(current).limit(1).count() + current.exceptAll(nxt).limit(1).count()
+        # Converged when no edge was added or removed; only a count reaches the driver.
+        changed = (
+            nxt.withColumn("_new", F.lit(True))
+            .join(current.withColumn("_old", F.lit(True)), ["u", "v"], "full_outer")
+            .where(F.col("_new").isNull() | F.col("_old").isNull())
+            .limit(1)
+            .count()
+        )
         current = nxt
-        if diff == 0:
+        if changed == 0:
             break
     else:
         raise RuntimeError("connected components did not converge")
