@@ -14,7 +14,7 @@ BOOK_COLUMNS = ["book_id", "name", "price", "changed_at"]
 def book_upsert(spark: SparkSession, root: str) -> DataFrame:
     """Book table after all upserts in change order, starting empty."""
     changes_df = read_table(spark, root, "book_changes")
-    empty = changes_df.select(*BOOK_COLUMNS).limit(0)
+    empty = spark.createDataFrame([], changes_df.select(*BOOK_COLUMNS).schema)
     return changes.row_upsert(empty, changes_df, ["book_id"], "change_id")
 
 

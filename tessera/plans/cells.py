@@ -119,9 +119,9 @@ def cell_batch(spark: SparkSession, root: str) -> DataFrame:
 
 
 def family_copy(spark: SparkSession, root: str) -> DataFrame:
-    source = read_table(spark, root, "profile_cells")
-    empty = source.limit(0)
-    return M.family_copy(source, empty, "info")
+    from tessera.sources.cells import empty_cells
+
+    return M.family_copy(read_table(spark, root, "profile_cells"), empty_cells(spark), "info")
 
 
 # Reference SQL (DuckDB) stating what each job returns, for tests.

@@ -12,13 +12,12 @@ def catalog_table(df: DataFrame, namespace: str, name: str, mode: str = "create_
     """Stores ``df`` as ``namespace.name`` and returns ``SELECT * FROM namespace.name``.
 
     ``create_if_absent`` leaves an existing table unchanged; ``replace``
-    drops and recreates it. ``location`` makes it an external table there.
+    recreates it with the new rows (Spark's overwrite of a saved table).
+    ``location`` makes it an external table there.
     """
     spark: SparkSession = df.sparkSession
     spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace}")
     full = f"{namespace}.{name}"
-    if mode == "replace":
-        spark.sql(f"DROP TABLE IF EXISTS {full}")
     writer = df.write.mode(MODES[mode]).format("parquet")
     if location:
         writer = writer.option("path", location)
