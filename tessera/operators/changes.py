@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tessera.functions.binary import bytes_long
 from tessera.operators.cells import CELL_COLUMNS, COLUMN_KEY, distinct_cells, latest_cells
 from tessera.operators.scan import running_aggregate
+from tessera.session import checkpoint_root
 
 # ------------------------------------------------------------------ puts
 
@@ -159,10 +160,14 @@ def cell_batch(cells: DataFrame, actions: DataFrame) -> tuple[DataFrame, DataFra
     over delete batches, and the visible value is a running maximum of
     (ts, batch, action_id) within (column, kill batch).
     """
-    stored = latest_cells(distinct_cells(cells)).select(
+    acts = actions.select("action_id", F.col("batch_id").cast("bigint").alias("batch"), "op", *COLUMN_KEY, "ts", "value")
+    latest = latest_cells(distinct_cells(cells))
+    # Rows no action names keep their newest cells and answer no get: they skip the work below.
+    touched_rows = acts.select("row_key").distinct()
+    untouched = latest.join(touched_rows, "row_key", "left_anti")
+    stored = latest.join(touched_rows, "row_key", "left_semi").select(
         *COLUMN_KEY, "ts", "value", F.lit(-1).cast("bigint").alias("batch"), F.lit(-1).cast("bigint").alias("action_id")
     )
-    acts = actions.select("action_id", F.col("batch_id").cast("bigint").alias("batch"), "op", *COLUMN_KEY, "ts", "value")
     puts = complete_puts(acts.where(F.col("op") == "put")).select(*COLUMN_KEY, "ts", "value", "batch", "action_id")
     writes = stored.unionByName(puts)
     columns = writes.select(*COLUMN_KEY).distinct()
@@ -189,6 +194,9 @@ def cell_batch(cells: DataFrame, actions: DataFrame) -> tuple[DataFrame, DataFra
             F.lit(None).cast("bigint").alias("ts"), F.lit(None).cast("binary").alias("value"),
         )
     )
+    # Materialised once: each delete scope below filters it instead of recomputing it.
+    checkpoint_root(cells.sparkSession)
+    events = events.checkpoint(eager=True)
     deletes = acts.where(F.col("op") == "delete")
     scopes = [
         (["row_key"], deletes.where(F.col("family").isNull())),
@@ -197,9 +205,11 @@ def cell_batch(cells: DataFrame, actions: DataFrame) -> tuple[DataFrame, DataFra
     ]
     for i, (keys, scoped) in enumerate(scopes):
         marks = scoped.select(*keys, "batch").distinct().withColumn("phase", F.lit(1))
-        stream = events.withColumn("_own", F.lit(True)).unionByName(
-            marks.withColumn("_own", F.lit(False)), allowMissingColumns=True
-        )
+        # Only events whose key has a delete of this scope can be killed by one.
+        hit_keys = marks.select(*keys).distinct()
+        spared = events.join(hit_keys, keys, "left_anti").withColumn(f"_kill{i}", F.lit(None).cast("bigint"))
+        exposed = events.join(hit_keys, keys, "left_semi").withColumn("_own", F.lit(True))
+        stream = exposed.unionByName(marks.withColumn("_own", F.lit(False)), allowMissingColumns=True)
         stream = running_aggregate(
             stream,
             keys,
@@ -209,7 +219,7 @@ def cell_batch(cells: DataFrame, actions: DataFrame) -> tuple[DataFrame, DataFra
             "min",
             f"_kill{i}",
         )
-        events = stream.where(F.col("_own")).drop("_own")
+        events = stream.where(F.col("_own")).drop("_own").unionByName(spared)
 
     kill = F.least(F.col("_kill0"), F.col("_kill1"), F.col("_kill2"))
     events = events.withColumn("_seg", F.coalesce(kill, F.lit(_NEVER))).drop("_kill0", "_kill1", "_kill2")
@@ -228,7 +238,7 @@ def cell_batch(cells: DataFrame, actions: DataFrame) -> tuple[DataFrame, DataFra
     visible = seen.where((F.col("phase") == 2) & F.col("_seen").isNotNull()).select(
         "action_id", "batch", *COLUMN_KEY, F.col("_seen.ts").alias("ts"), F.col("_seen.v").alias("value")
     )
-    table = visible.where(F.col("batch") == _NEVER).select(*CELL_COLUMNS)
+    table = visible.where(F.col("batch") == _NEVER).select(*CELL_COLUMNS).unionByName(untouched.select(*CELL_COLUMNS))
     results = visible.where(F.col("batch") != _NEVER).select("action_id", *CELL_COLUMNS)
     return table, results
 
