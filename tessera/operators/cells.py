@@ -69,6 +69,11 @@ def latest_cells(cells: DataFrame) -> DataFrame:
 # ------------------------------------------------------------------ key reads
 
 
+def cell_get_keys(cells: DataFrame, keys: list[str]) -> DataFrame:
+    """Latest cells of the listed row keys (a literal ``isin``, pushed into the scan)."""
+    return latest_cells(cells.where(F.col("row_key").isin(list(keys))))
+
+
 def cell_get(cells: DataFrame, requests: DataFrame) -> DataFrame:
     """Latest cells answering get requests ``(action_id, row_key, family, qualifier)``.
 
