@@ -363,3 +363,51 @@ def test_logins_in_period_report(spark, root, workdir):
     jobs.logins_in_period_job(spark, cells_path, url, "PERIOD", *logins.PERIOD, properties=DERBY)
     got = spark.read.jdbc(url, "PERIOD", properties=DERBY)
     assert rows_of_spark(got) == rows_of_spark(logins.logins_in_period(spark, root))
+
+
+def _tab_lines(spark, path, types):
+    parts = spark.read.text(path).select(F.split("value", "\t").alias("p"))
+    return parts.select(*[F.col("p")[i].cast(t) for i, t in enumerate(types)])
+
+
+def test_text_reports_of_logs_and_weather(spark, root, workdir):
+    jobs.login_log_counts_job(read_table(spark, root, "login_text"), f"{workdir}/per_user")
+    assert rows_of_spark(_tab_lines(spark, f"{workdir}/per_user", ["bigint", "bigint"])) == rows_of_spark(
+        logins.logins_per_user(spark, root))
+    jobs.max_temperature_job(read_table(spark, root, "weather_lines"), f"{workdir}/max")
+    from tessera.plans import weather as W
+
+    assert rows_of_spark(_tab_lines(spark, f"{workdir}/max", ["int", "int"])) == rows_of_spark(
+        W.max_temperature(spark, root))
+
+
+def test_document_import_job_reads_the_whole_collection(spark, root, workdir):
+    jobs.document_import_job(spark, f"{root}/login_docs.parquet", f"{workdir}/docs")
+    assert rows_of_spark(cell_store.read_cells(spark, f"{workdir}/docs")) == rows_of_spark(
+        imports.login_document_import(spark, root))
+
+
+def test_counter_and_batch_writes(spark, root, workdir):
+    from tessera.functions.binary import bytes_long
+    from tessera.operators import cells as C
+    from tessera.operators import changes
+
+    table = f"{workdir}/profile"
+    cell_store.bulk_load(C.distinct_cells(read_table(spark, root, "profile_cells")), table)
+    actions = read_table(spark, root, "cell_actions")
+    incs = actions.where(F.col("op") == "increment")
+    jobs.increment_job(spark, table, incs, f"{workdir}/counted")
+    after = cell_store.read_cells(spark, f"{workdir}/counted")
+    expected = changes.cell_increment(cell_store.read_cells(spark, table), incs)
+    got = after.join(expected.select(*C.COLUMN_KEY), C.COLUMN_KEY, "left_semi").select(
+        *C.COLUMN_KEY, "ts", bytes_long(F.col("value")).alias("value"))
+    assert rows_of_spark(got) == rows_of_spark(expected)
+    untouched = cell_store.read_cells(spark, table).join(expected.select(*C.COLUMN_KEY), C.COLUMN_KEY, "left_anti")
+    assert rows_of_spark(after.join(expected.select(*C.COLUMN_KEY), C.COLUMN_KEY, "left_anti")) == rows_of_spark(
+        untouched)
+
+    results = jobs.apply_cell_changes(spark, table, actions, f"{workdir}/batched")
+    want_table, want_results = changes.cell_batch(cell_store.read_cells(spark, table),
+                                                  actions.where(F.col("op").isin("put", "delete", "get")))
+    assert rows_of_spark(cell_store.read_cells(spark, f"{workdir}/batched")) == rows_of_spark(want_table)
+    assert rows_of_spark(results) == rows_of_spark(want_results)
