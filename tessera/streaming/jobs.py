@@ -15,7 +15,14 @@ from tessera.functions import codes
 from tessera.functions.time import DEFAULT_TZ
 from tessera.operators import ingest, logins, reports, text, weather
 from tessera.operators.cells import CELL_COLUMNS
-from tessera.streaming.tables import materialize, overwrite_partitions, read_or_none, touched, upsert_by_key
+from tessera.streaming.tables import (
+    materialize,
+    overwrite_partitions,
+    read_or_none,
+    touched,
+    touched_values,
+    upsert_by_key,
+)
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -115,18 +122,19 @@ def dau_stream(spark: SparkSession, source: str, keys_table: str, report_table:
         ).withColumn("date", F.to_date("login_time").cast("string"))
         fresh = fresh.persist(StorageLevel.MEMORY_AND_DISK)
         try:
+            dates = touched_values(fresh, "date")
             existing = read_or_none(spark, keys_table, KEY_SCHEMA)
             if existing is None:
                 merged = fresh
             else:
-                both = touched(existing, fresh, "date").unionByName(fresh)
+                both = touched(existing, dates, "date").unionByName(fresh)
                 merged = materialize(
                     both.groupBy("user_id", "login_time", "date").agg(
                         F.min("log_id").alias("log_id"), F.min_by("client_code", "log_id").alias("client_code")
                     )
                 )
             overwrite_partitions(merged, keys_table, "date", ("user_id", "login_time"))
-            kept_logins = touched(spark.read.schema(KEY_SCHEMA).parquet(keys_table), fresh, "date")
+            kept_logins = touched(spark.read.schema(KEY_SCHEMA).parquet(keys_table), dates, "date")
             logins_ = kept_logins.select(
                 "user_id", "login_time", codes.app_type(F.col("client_code")).alias("app_type")
             )

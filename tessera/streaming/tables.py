@@ -26,8 +26,10 @@ def overwrite_partitions(df: DataFrame, path: str, partition: str, within: tuple
     Rows are range-partitioned on (partition, *within) first, so each task
     writes a contiguous run of partition values: about one file per value
     plus one per task, while a large value still spreads over several tasks.
+    Without ``within`` (small tables such as reports) each value goes to one
+    task.
     """
-    laid = df.repartitionByRange(partition, *within)
+    laid = df.repartitionByRange(partition, *within) if within else df.repartition(partition)
     laid.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition).parquet(path)
 
 
@@ -36,14 +38,15 @@ def touched_values(updates: DataFrame, partition: str) -> list:
     return [r[0] for r in updates.select(partition).distinct().collect()]
 
 
-def touched(existing: DataFrame, updates: DataFrame, partition: str) -> DataFrame:
-    """Rows of ``existing`` in the partitions that ``updates`` touches.
+def touched(existing: DataFrame, updates: DataFrame | list, partition: str) -> DataFrame:
+    """Rows of ``existing`` in the partitions that ``updates`` touches (or in the listed values).
 
     The touched values are few (bounded by the partition count), so they are
     given to the scan as a literal list and only those partition folders are
     read.
     """
-    return existing.where(F.col(partition).isin(touched_values(updates, partition)))
+    values = updates if isinstance(updates, list) else touched_values(updates, partition)
+    return existing.where(F.col(partition).isin(values))
 
 
 def materialize(df: DataFrame) -> DataFrame:
