@@ -41,8 +41,10 @@ def running_aggregate(
     for name, (expr, _) in zip(names, order):
         staged = staged.withColumn(name, expr)
     ordering = [F.col(n).desc() if desc else F.col(n).asc() for n, (_, desc) in zip(names, order)]
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = staged.repartitionByRange(n, *[F.col(k) for k in keys], *ordering)
+    sort_cols = [*[F.col(k) for k in keys], *ordering]
+    # Without a fixed count, adaptive execution may merge adjacent ranges; merged
+    # partitions are still contiguous key ranges, which is all the carry needs.
+    ranged = staged.repartitionByRange(partitions, *sort_cols) if partitions else staged.repartitionByRange(*sort_cols)
     ranged = ranged.withColumn("_pid", F.spark_partition_id())
     # Pin each row's partition: the local scans and the carry table must agree.
     checkpoint_root(spark)
