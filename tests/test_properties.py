@@ -228,3 +228,24 @@ def test_stream_queries_equal_batch(spark):
     assert rows_of_spark(streams.dau_streaming(spark, root)) == rows_of_spark(logins.daily_active_users(spark, root))
     assert rows_of_spark(streams.login_import_streaming(spark, root)) == rows_of_spark(
         imports.login_import(spark, root))
+
+
+def test_login_streams_resume_and_take_late_rows(spark):
+    from tessera.streaming import jobs as S
+
+    root = str(data_dir() / "odd")
+    base = tempfile.mkdtemp(prefix="tessera-stream-")
+    rows = read_table(spark, root, "login_rows")
+    # The first run sees the rows up to a log_id; late rows for old dates arrive in the second run.
+    cut = rows.approxQuantile("log_id", [0.6], 0.0)[0]
+    streams.land(rows.where(F.col("log_id") <= cut), f"{base}/in", "log_id", 3)
+    S.dau_stream(spark, f"{base}/in", f"{base}/keys", f"{base}/report", f"{base}/ckpt_dau")
+    S.login_import_stream(spark, f"{base}/in", f"{base}/cells", f"{base}/ckpt_cells")
+    rows.where(F.col("log_id") > cut).write.mode("append").parquet(f"{base}/in")
+    for _ in range(2):
+        S.dau_stream(spark, f"{base}/in", f"{base}/keys", f"{base}/report", f"{base}/ckpt_dau")
+        S.login_import_stream(spark, f"{base}/in", f"{base}/cells", f"{base}/ckpt_cells")
+    assert rows_of_spark(S.read_dau_report(spark, f"{base}/report")) == rows_of_spark(
+        logins.daily_active_users(spark, root))
+    assert rows_of_spark(S.read_login_cells(spark, f"{base}/cells")) == rows_of_spark(
+        imports.login_import(spark, root))
