@@ -49,8 +49,14 @@ def make_cells(rows: DataFrame, row_key: Column, ts: int | Column, cells: list[t
 
 
 def distinct_cells(cells: DataFrame) -> DataFrame:
-    """Exact repeated cells taken once (cells equal on their key are copies)."""
-    return cells.dropDuplicates(["row_key", "family", "qualifier", "ts"])
+    """Exact repeated cells taken once.
+
+    Cells equal on (row_key, family, qualifier, ts) are copies, so a distinct
+    over all five columns removes them; grouping on the value as well keeps
+    the de-duplication a hash aggregation (a kept value would need a
+    sort-based one).
+    """
+    return cells.select(*CELL_COLUMNS).distinct()
 
 
 def cell_versions(cells: DataFrame, n: int | None = 1) -> DataFrame:
