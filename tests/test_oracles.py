@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from tessera.plans import books, cells, certifications, imports, logins, text, weather
+from tessera.plans import books, cell_reports, cells, certifications, imports, logins, text, weather
 from tests.conftest import assert_same, data_dir, duck
 
 CASES = [
@@ -93,6 +93,10 @@ IMPORT_CASES = [
     (cells.cell_bulk_load, cells.BULK_LOAD_SQL),
     (weather.avro_weather_records, weather.AVRO_RECORDS_SQL),
     (certifications.table_range_export, certifications.TABLE_EXPORT_SQL),
+    (cell_reports.daily_active_users_from_cells, logins.DAU_SQL),
+    (cell_reports.logins_in_period_from_cells, logins.LOGINS_IN_PERIOD_SQL),
+    (cell_reports.users_by_province_from_cells, certifications.USERS_BY_PROVINCE_SQL),
+    (cell_reports.users_by_role_from_cells, certifications.USERS_BY_ROLE_SQL),
 ]
 
 
