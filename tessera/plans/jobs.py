@@ -98,14 +98,20 @@ LOGIN_COLUMNS_NEW = LOGIN_COLUMNS_OLD + ["DEVICE_NUMBER", "IMEI"]
 
 
 def read_login_tables(spark: SparkSession, url: str, tables: list[tuple[str, list[str]]],
-                      properties: dict | None = None) -> DataFrame:
+                      properties: dict | None = None, ranges_per_table: int = 1) -> DataFrame:
     """Reads weekly login tables of either layout into one frame (missing columns null).
 
     ``tables`` lists (table, columns); the id column ``ID`` becomes log_id.
+    With ``ranges_per_table`` > 1 each table is read as that many ID ranges in
+    parallel (bounds from one MIN/MAX query per table).
     """
     frames = []
     for table, columns in tables:
-        df = jdbc.jdbc_scan(spark, url, table, ["ID", *columns], properties=properties)
+        split = None
+        if ranges_per_table > 1:
+            lo, hi = jdbc.key_bounds(spark, url, table, "ID", properties)
+            split = ("ID", lo, hi + 1, ranges_per_table)
+        df = jdbc.jdbc_scan(spark, url, table, ["ID", *columns], properties=properties, split=split)
         frames.append(df.toDF(*[c.lower() for c in df.columns]).withColumnRenamed("id", "log_id"))
     out = frames[0]
     for f in frames[1:]:
@@ -135,16 +141,16 @@ def login_export_job(spark: SparkSession, url: str, tables: list[tuple[str, list
 
 
 def login_import_job(spark: SparkSession, url: str, tables: list[tuple[str, list[str]]], output: str,
-                     ts: int = ingest.IMPORT_TS, files_per_family: int = 8, properties: dict | None = None,
-                     tz: str = DEFAULT_TZ) -> None:
+                     ts: int = ingest.IMPORT_TS, files_per_family: int | None = None, properties: dict | None = None,
+                     tz: str = DEFAULT_TZ, ranges_per_table: int = 1) -> None:
     """Imports weekly login tables (both layouts) into a new login cell table snapshot."""
-    rows = read_login_tables(spark, url, tables, properties)
+    rows = read_login_tables(spark, url, tables, properties, ranges_per_table)
     rows = rows.withColumn("login_time", F.col("login_time").cast("timestamp_ntz"))
     cell_store.bulk_load(ingest.login_cells(logins.normalize_logins(rows, tz), ts), output, files_per_family)
 
 
 def document_import_job(spark: SparkSession, source: str, output: str, fmt: str = "parquet",
-                        ts: int = ingest.IMPORT_TS, files_per_family: int = 8, tz: str = DEFAULT_TZ) -> None:
+                        ts: int = ingest.IMPORT_TS, files_per_family: int | None = None, tz: str = DEFAULT_TZ) -> None:
     """Imports a whole document collection export into a new login cell table snapshot."""
     docs = logins.document_login_time(logins.read_login_documents(document_scan(spark, source, fmt)), tz)
     cell_store.bulk_load(ingest.document_cells(docs, ts), output, files_per_family)
@@ -206,7 +212,7 @@ CERTIFY_FILTER = "IS_DELETED = 0 AND SOURCE_TYPE = 1 AND CREATE_TIME IS NOT NULL
 
 
 def certify_import_job(spark: SparkSession, url: str, table: str, output: str, ts: int = ingest.IMPORT_TS,
-                       files_per_family: int = 8, properties: dict | None = None, tz: str = DEFAULT_TZ,
+                       files_per_family: int | None = None, properties: dict | None = None, tz: str = DEFAULT_TZ,
                        school_lines: DataFrame | None = None) -> None:
     """Certification cells from the database: only the needed columns, filtered by the database.
 
@@ -228,7 +234,7 @@ def certify_import_job(spark: SparkSession, url: str, table: str, output: str, t
     cell_store.bulk_load(ingest.certify_cells(kept, ts, province), output, files_per_family)
 
 
-def publish_snapshot(cells: DataFrame, root: str, version: int, files_per_family: int = 8) -> str:
+def publish_snapshot(cells: DataFrame, root: str, version: int, files_per_family: int | None = None) -> str:
     """Writes a complete table version under ``root/v=<version>``.
 
     Readers take the newest version whose commit marker exists, so a failed
@@ -261,7 +267,7 @@ def user_sync_job(users: DataFrame, root: str, version: int, ts: int = ingest.IM
 
 
 def tsv_load_job(spark: SparkSession, lines: DataFrame, output: str, table: str | None = None,
-                 ts: int = 1000, files_per_family: int = 8) -> None:
+                 ts: int = 1000, files_per_family: int | None = None) -> None:
     """Loads TSV profile lines: as a cell-level upsert into ``table`` when given, else as a bulk load."""
     cells_ = ingest.tsv_cells(lines, "info", ("name", "age"), ts)
     if table:
@@ -291,7 +297,7 @@ def table_range_export_job(spark: SparkSession, url: str, table: str, split_colu
 # ------------------------------------------------------ incremental merge
 
 
-def merge_weeks(spark: SparkSession, rows: DataFrame, root: str, files_per_family: int = 8,
+def merge_weeks(spark: SparkSession, rows: DataFrame, root: str, files_per_family: int | None = None,
                 stop_after: int | None = None) -> list[str]:
     """Merges weekly login tables into the login cell table one week at a time, in name order.
 

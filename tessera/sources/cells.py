@@ -21,19 +21,21 @@ def read_cells(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(_READ_SCHEMA).parquet(path).select(*CELL_COLUMNS)
 
 
-def sorted_cells(cells: DataFrame, files_per_family: int) -> DataFrame:
-    """Cells range-partitioned on row_key into ``files_per_family`` ranges, each sorted.
+def sorted_cells(cells: DataFrame, files_per_family: int | None = None) -> DataFrame:
+    """Cells range-partitioned on row_key, each range sorted.
 
     Written with ``partitionBy('family')``, every range becomes at most one
     file per family, so each family gets at most ``files_per_family`` files
-    with disjoint key ranges. A row key never spans two ranges.
+    with disjoint key ranges. A row key never spans two ranges. Without a
+    count the ranges follow the session's shuffle partitioning, which adaptive
+    execution sizes to the data.
     """
-    return cells.repartitionByRange(files_per_family, "row_key").sortWithinPartitions(
-        "family", "row_key", "qualifier", F.col("ts").desc()
-    )
+    ranged = cells.repartitionByRange(files_per_family, "row_key") if files_per_family else \
+        cells.repartitionByRange("row_key")
+    return ranged.sortWithinPartitions("family", "row_key", "qualifier", F.col("ts").desc())
 
 
-def bulk_load(cells: DataFrame, path: str, files_per_family: int = 8) -> None:
+def bulk_load(cells: DataFrame, path: str, files_per_family: int | None = None) -> None:
     """Writes a complete cell table in the sorted bulk-load layout; fails if ``path`` exists.
 
     Spark's file commit publishes the folder only when every task has

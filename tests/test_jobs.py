@@ -138,7 +138,7 @@ def test_login_import_from_database_and_dau_report_rerun(spark, root, workdir):
     url = _derby_url()
     tables = _load_login_tables(spark, root, url)
     cells_path = f"{workdir}/login_cells"
-    jobs.login_import_job(spark, url, tables, cells_path, properties=DERBY)
+    jobs.login_import_job(spark, url, tables, cells_path, properties=DERBY, ranges_per_table=3)
     stored = cell_store.read_cells(spark, cells_path)
     assert rows_of_spark(stored) == rows_of_spark(imports.login_import(spark, root))
 
