@@ -1,7 +1,8 @@
 """Change application as pure functions: (table, changes) -> new table.
 
 Nothing is changed in place. A caller writes the returned frame to a new
-location (see ``tessera.sources.cells.write_snapshot``). Puts, deletes and
+location (see ``tessera.sources.cells.bulk_load`` and
+``tessera.plans.jobs.publish_snapshot``). Puts, deletes and
 guards follow wide-column semantics: the greatest ``ts`` wins, an incoming
 cell wins a tie against a stored one, and a column delete removes only the
 newest version.
@@ -42,6 +43,10 @@ def cell_put(cells: DataFrame, puts: DataFrame, versions: int = 1) -> DataFrame:
         *CELL_COLUMNS, F.lit(1).alias("_src"), F.col("action_id").cast("bigint").alias("_aid")
     )
     both = stored.unionByName(incoming)
+    if versions == 1:
+        # One window: newest ts, then incoming over stored, then the later action.
+        best = Window.partitionBy(*COLUMN_KEY).orderBy(F.col("ts").desc(), F.col("_src").desc(), F.col("_aid").desc())
+        return both.withColumn("_n", F.row_number().over(best)).where(F.col("_n") == 1).select(*CELL_COLUMNS)
     # One cell per (column, ts): a later write of the same timestamp replaces the earlier.
     same_ts = Window.partitionBy(*COLUMN_KEY, "ts").orderBy(F.col("_src").desc(), F.col("_aid").desc())
     one = both.withColumn("_w", F.row_number().over(same_ts)).where(F.col("_w") == 1)
