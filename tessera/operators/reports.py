@@ -66,13 +66,17 @@ def logins_from_cells(cells: DataFrame, tz: str = DEFAULT_TZ) -> DataFrame:
     """Kept logins ``(user_id, login_time, app_type)`` decoded from login cells.
 
     Time and user come from the 24-character row key and must be > 0; the
-    app type is the newest ``app:appType`` cell, null when the row has none.
-    Rows are grouped by key first, so logins without that cell still count.
+    app type is the newest ``app:appType`` cell, null when the row has none,
+    so logins without that cell still count.
     """
     is_app = (F.col("family") == "app") & (F.col("qualifier") == "appType")
-    per_key = cells.groupBy("row_key").agg(
-        F.max_by(F.when(is_app, F.decode(F.col("value"), "UTF-8")), F.when(is_app, F.col("ts"))).alias("app_type")
+    # Every row counts, so keys come from a one-column distinct; the app type
+    # reads only the app family (a pruned partition of a stored cell table).
+    keys = cells.select("row_key").distinct()
+    app = cells.where(is_app).groupBy("row_key").agg(
+        F.max_by(F.decode(F.col("value"), "UTF-8"), F.col("ts")).alias("app_type")
     )
+    per_key = keys.join(app, "row_key", "left")
     sec = parse_long(F.substring("row_key", 1, 12))
     user = parse_long(F.substring("row_key", 13, 12))
     keyed = per_key.where(F.length("row_key") == 24).select(
@@ -205,7 +209,8 @@ def certifications_from_cells(cells: DataFrame, tz: str = DEFAULT_TZ) -> DataFra
         hit = (F.col("family") == "i") & (F.col("qualifier") == q)
         return decode(F.max_by(F.when(hit, F.col("value")), F.when(hit, F.col("ts")))).alias(q)
 
-    rows = cells.groupBy("row_key").agg(
+    wanted = (F.col("family") == "i") & F.col("qualifier").isin("userId", "createTime", "schoolId", "role")
+    rows = cells.where(wanted).groupBy("row_key").agg(
         pick("userId", bytes_long), pick("createTime", bytes_long), pick("schoolId", bytes_int), pick("role", bytes_int)
     )
     return rows.select(
