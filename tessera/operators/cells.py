@@ -85,10 +85,11 @@ def cell_get(cells: DataFrame, requests: DataFrame) -> DataFrame:
 
     A null family asks for the whole row, a null qualifier for one family.
     Each scope is its own equi-join, so a column request never meets the
-    other cells of a wide row.
+    other cells of a wide row. The table is first narrowed to the requested
+    rows, so only those rows' versions are ranked.
     """
-    latest = latest_cells(cells)
     req = requests.select("action_id", "row_key", "family", "qualifier")
+    latest = latest_cells(cells.join(req.select("row_key").distinct(), "row_key", "left_semi"))
     row_scope = req.where(F.col("family").isNull()).select("action_id", "row_key").join(latest, "row_key")
     fam_scope = (
         req.where(F.col("family").isNotNull() & F.col("qualifier").isNull())
@@ -105,8 +106,12 @@ def cell_get(cells: DataFrame, requests: DataFrame) -> DataFrame:
 
 
 def cell_exists(cells: DataFrame, requests: DataFrame) -> DataFrame:
-    """``(action_id, row_key, found)``: whether the table holds any cell of each requested key."""
-    present = cells.select("row_key").distinct().withColumn("found", F.lit(True))
+    """``(action_id, row_key, found)``: whether the table holds any cell of each requested key.
+
+    Only the row-key column is read, and only requested keys are de-duplicated.
+    """
+    wanted = requests.select("row_key").distinct()
+    present = cells.select("row_key").join(wanted, "row_key", "left_semi").distinct().withColumn("found", F.lit(True))
     return (
         requests.select("action_id", "row_key")
         .join(present, "row_key", "left")

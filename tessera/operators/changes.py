@@ -92,7 +92,11 @@ def guard_passes(cells: DataFrame, actions: DataFrame) -> DataFrame:
     guard_qualifier). It holds when its bytes equal guard_value exactly, or
     when guard_value is null and the cell is absent.
     """
-    guard = latest_cells(cells).select(
+    guard_keys = actions.select(
+        "row_key", F.col("guard_family").alias("family"), F.col("guard_qualifier").alias("qualifier")
+    ).distinct()
+    # Only the guarded columns' versions are ranked, not the whole table's.
+    guard = latest_cells(cells.join(guard_keys, COLUMN_KEY, "left_semi")).select(
         "row_key",
         F.col("family").alias("guard_family"),
         F.col("qualifier").alias("guard_qualifier"),
@@ -124,7 +128,7 @@ def cell_increment(cells: DataFrame, increments: DataFrame) -> DataFrame:
     map-side, so a hot counter does not gather its increments in one task.
     """
     sums = increments.groupBy(*COLUMN_KEY).agg(F.sum("delta").alias("_d"), F.max("ts").alias("ts"))
-    current = latest_cells(cells).join(sums.select(*COLUMN_KEY), COLUMN_KEY, "left_semi")
+    current = latest_cells(cells.join(sums.select(*COLUMN_KEY), COLUMN_KEY, "left_semi"))
     current = current.select(*COLUMN_KEY, bytes_long(F.col("value")).alias("_old"))
     return sums.join(current, COLUMN_KEY, "left").select(
         *COLUMN_KEY, "ts", (F.coalesce(F.col("_old"), F.lit(0)) + F.coalesce(F.col("_d"), F.lit(0))).alias("value")
