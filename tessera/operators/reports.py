@@ -89,21 +89,24 @@ def logins_from_cells(cells: DataFrame, tz: str = DEFAULT_TZ) -> DataFrame:
 
 
 def period_key_range(start: str, stop: str, tz: str = DEFAULT_TZ):
-    """Row-key bounds ``[start_key, stop_key)`` of a wall-clock period, for a pushed-down key range."""
-    from datetime import datetime, timezone
+    """Row-key bounds ``[start_key, stop_key)`` of a wall-clock period, for a pushed-down key range.
 
-    def epoch(text: str) -> int:
-        offset = _offset_seconds(tz)
-        t = datetime.fromisoformat(text).replace(tzinfo=timezone.utc)
-        return int(t.timestamp()) - offset
+    ``tz`` is a fixed offset such as ``+08:00`` or a zone name such as ``Asia/Shanghai``.
+    """
+    from datetime import datetime, timedelta, timezone
+    from zoneinfo import ZoneInfo
 
-    return f"{epoch(start):012d}", f"{epoch(stop):012d}"
+    if tz[:1] in "+-":
+        sign = -1 if tz.startswith("-") else 1
+        hours, minutes = tz[1:].split(":")
+        zone = timezone(sign * timedelta(hours=int(hours), minutes=int(minutes)))
+    else:
+        zone = ZoneInfo(tz)
 
+    def epoch(text: str) -> int:
+        return int(datetime.fromisoformat(text).replace(tzinfo=zone).timestamp())
 
-def _offset_seconds(tz: str) -> int:
-    sign = -1 if tz.startswith("-") else 1
-    hours, minutes = tz.lstrip("+-").split(":")
-    return sign * (int(hours) * 3600 + int(minutes) * 60)
+    return f"{epoch(start):012d}", f"{epoch(stop):012d}"
 
 
 def logins_in_period(logins: DataFrame, start: str, stop: str) -> DataFrame:
