@@ -24,14 +24,17 @@ from tessera.sources.documents import document_scan
 # ------------------------------------------------------------------- text
 
 
-def word_count_job(lines: DataFrame, output: str) -> None:
-    """Writes ``word<TAB>count`` lines to a new folder (fails if it exists)."""
-    files.write_text(text.word_count(lines), output)
+def word_count_job(lines: DataFrame, output: str, col: str = "line") -> None:
+    """Writes ``word<TAB>count`` lines to a new folder (fails if it exists).
+
+    ``lines`` may come from ``files.read_text`` over a folder of text files (``col='value'``).
+    """
+    files.write_text(text.word_count(lines, col), output)
 
 
-def top_words_job(lines: DataFrame, output: str, n: int = 100) -> None:
+def top_words_job(lines: DataFrame, output: str, n: int = 100, col: str = "line") -> None:
     """Writes the top ``n`` words as ``word<TAB>count`` lines in rank order (one file, at most n lines)."""
-    ranked = text.top_words(text.word_count(lines), n).orderBy("rank").coalesce(1)
+    ranked = text.top_words(text.word_count(lines, col), n).orderBy("rank").coalesce(1)
     files.write_text(ranked.select("word", "count"), output)
 
 

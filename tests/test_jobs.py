@@ -411,3 +411,21 @@ def test_counter_and_batch_writes(spark, root, workdir):
                                                   actions.where(F.col("op").isin("put", "delete", "get")))
     assert rows_of_spark(cell_store.read_cells(spark, f"{workdir}/batched")) == rows_of_spark(want_table)
     assert rows_of_spark(results) == rows_of_spark(want_results)
+
+
+def test_word_count_over_a_folder_of_text_files(spark, root, workdir):
+    lines = read_table(spark, root, "text_lines")
+    lines.write.text(f"{workdir}/texts")
+    jobs.word_count_job(jobs.files.read_text(spark, f"{workdir}/texts"), f"{workdir}/wc", col="value")
+    got = _tab_lines(spark, f"{workdir}/wc", ["string", "bigint"])
+    assert rows_of_spark(got) == rows_of_spark(text.word_count(lines))
+
+
+def test_command_line_runs_a_named_job(spark, root, workdir):
+    from tessera.__main__ import main, named_jobs
+
+    assert {"daily_active_users", "cell_batch", "dau_streaming"} <= set(named_jobs())
+    main(["max_temperature", root, f"{workdir}/max"])
+    from tessera.plans import weather as W
+
+    assert rows_of_spark(spark.read.parquet(f"{workdir}/max")) == rows_of_spark(W.max_temperature(spark, root))
