@@ -38,10 +38,22 @@ def _source(spark: SparkSession, folder: str, schema: str, files_per_batch: int)
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
 
-def _run(stream: DataFrame, checkpoint: str, handler, mode: str, available_now: bool):
+def _run(stream: DataFrame, checkpoint: str, handler, mode: str, available_now: bool,
+         state_partitions: int | None = None):
+    """Starts the query. ``state_partitions`` fixes the number of state and shuffle
+    partitions the query keeps for its whole life (it is read once, at the first start)."""
     writer = stream.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).foreachBatch(handler)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    query = writer.start()
+    spark = stream.sparkSession
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    if state_partitions:
+        spark.conf.set(key, str(state_partitions))
+    try:
+        # The query takes a copy of the session settings when it starts.
+        query = writer.start()
+    finally:
+        spark.conf.set(key, before)
     if available_now:
         query.awaitTermination()
     return query
@@ -53,7 +65,8 @@ WORD_SCHEMA = "word STRING, count BIGINT"
 
 
 def word_count_stream(spark: SparkSession, source: str, output: str, checkpoint: str,
-                      files_per_batch: int = 1, buckets: int = 16, available_now: bool = True):
+                      files_per_batch: int = 1, buckets: int = 16, available_now: bool = True,
+                      state_partitions: int | None = None):
     """Keeps (word, count) of all arrived ``line`` rows in the table at ``output``.
 
     Counts live in the streaming state store; each micro-batch upserts the
@@ -66,7 +79,7 @@ def word_count_stream(spark: SparkSession, source: str, output: str, checkpoint:
     def handle(batch: DataFrame, batch_id: int) -> None:
         upsert_by_key(batch, output, ["word"], WORD_SCHEMA, buckets)
 
-    return _run(counts, checkpoint, handle, "update", available_now)
+    return _run(counts, checkpoint, handle, "update", available_now, state_partitions)
 
 
 def read_word_counts(spark: SparkSession, output: str) -> DataFrame:
@@ -79,7 +92,8 @@ MAX_SCHEMA = "year INT, max_temperature INT"
 
 
 def max_temperature_stream(spark: SparkSession, source: str, output: str, checkpoint: str,
-                           files_per_batch: int = 1, buckets: int = 4, available_now: bool = True):
+                           files_per_batch: int = 1, buckets: int = 4, available_now: bool = True,
+                           state_partitions: int | None = None):
     """Keeps each year's highest valid temperature of all arrived weather lines."""
     _use_rocksdb(spark)
     lines = _source(spark, source, "line STRING", files_per_batch)
@@ -88,7 +102,7 @@ def max_temperature_stream(spark: SparkSession, source: str, output: str, checkp
     def handle(batch: DataFrame, batch_id: int) -> None:
         upsert_by_key(batch, output, ["year"], MAX_SCHEMA, buckets)
 
-    return _run(maxima, checkpoint, handle, "update", available_now)
+    return _run(maxima, checkpoint, handle, "update", available_now, state_partitions)
 
 
 def read_max_temperatures(spark: SparkSession, output: str) -> DataFrame:
@@ -106,7 +120,7 @@ REPORT_SCHEMA = "type STRING, users BIGINT, count BIGINT, date STRING"
 
 
 def dau_stream(spark: SparkSession, source: str, keys_table: str, report_table: str, checkpoint: str,
-               files_per_batch: int = 1, available_now: bool = True):
+               files_per_batch: int = 1, available_now: bool = True, state_partitions: int | None = None):
     """Maintains the daily active users report as login rows arrive, late rows included.
 
     Kept logins (one per user and second, smallest log_id) are stored by
@@ -142,7 +156,7 @@ def dau_stream(spark: SparkSession, source: str, keys_table: str, report_table:
         finally:
             fresh.unpersist()
 
-    return _run(rows, checkpoint, handle, "append", available_now)
+    return _run(rows, checkpoint, handle, "append", available_now, state_partitions)
 
 
 def read_dau_report(spark: SparkSession, report_table: str) -> DataFrame:
@@ -156,7 +170,8 @@ CELL_TABLE_SCHEMA = "row_key STRING, family STRING, qualifier STRING, ts BIGINT,
 
 def login_import_stream(spark: SparkSession, source: str, table: str, checkpoint: str,
                         ts: int = ingest.IMPORT_TS, tz: str = DEFAULT_TZ,
-                        files_per_batch: int = 1, available_now: bool = True):
+                        files_per_batch: int = 1, available_now: bool = True,
+                        state_partitions: int | None = None):
     """Imports arriving login rows into a login cell table, exactly once.
 
     The table is partitioned by the key's day and remembers which log_id
@@ -185,7 +200,7 @@ def login_import_stream(spark: SparkSession, source: str, table: str, checkpoint
         finally:
             fresh.unpersist()
 
-    return _run(rows, checkpoint, handle, "append", available_now)
+    return _run(rows, checkpoint, handle, "append", available_now, state_partitions)
 
 
 def read_login_cells(spark: SparkSession, table: str) -> DataFrame:
