@@ -110,6 +110,7 @@ def test_login_log_parse_rules(spark):
 
 
 def _login_rows(spark, rows):
+    # Rows passed in are made up for the tests.
     schema = ("log_id BIGINT, src_table STRING, user_id BIGINT, account_type STRING, open_type INT, "
               "client_code STRING, app_version STRING, addr STRING, login_time TIMESTAMP_NTZ, "
               "device_number STRING, imei STRING")
@@ -129,6 +130,7 @@ def test_login_days_and_export(spark):
 
 
 def test_normalize_code_tables(spark):
+    # Made-up login rows.
     rows = _login_rows(spark, [
         (1, "w", None, None, 5, "ZHSW_IOS_STORE", None, None, dt.datetime(2018, 1, 30, 18, 33, 46), None, None),
         (2, "w", 3, "EMAIL", 9, " PC_WEB", None, None, None, None, None),
@@ -146,6 +148,7 @@ def test_normalize_code_tables(spark):
 
 
 def test_login_cells_key_and_values(spark):
+    # A made-up normalised login.
     norm = spark.createDataFrame(
         [(1, 1, 1517306026, "  ", None, None, "ZHSW_QUICK", "ANDROID", "1.0.0", None, None)],
         "log_id BIGINT, user_id BIGINT, login_ms BIGINT, account_type STRING, oauth_type STRING, addr STRING, "
@@ -159,6 +162,7 @@ def test_login_cells_key_and_values(spark):
 
 
 def test_user_cells_key(spark):
+    # Made-up users.
     users = spark.createDataFrame([(10086, dt.datetime(2018, 2, 21, 9), 0), (7, None, 0), (8, dt.datetime(2018, 1, 1), 1)],
                                   "user_id BIGINT, create_time TIMESTAMP_NTZ, is_deleted INT")
     got = ingest.user_cells(users, 1).collect()
@@ -253,6 +257,7 @@ def test_row_upsert_last_change_wins(spark):
 
 
 def test_daily_active_users_from_cells(spark):
+    # Made-up login cells.
     cells = _cells(spark, [("001514334531000170753157", "app", "appType", 1, b"ZD_STORE"),
                            ("001514334531000170753157", "user", "userId", 1, b"x"),
                            ("001514334532000170753157", "user", "userId", 1, b"x"),
