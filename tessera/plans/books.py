@@ -38,7 +38,8 @@ def book_catalog(spark: SparkSession, root: str) -> DataFrame:
     from tessera.sources.catalog import catalog_table
 
     return catalog_table(book_upsert(spark, root), "shop", "book", mode="replace",
-                         location=scratch_path(spark, "shop-book"))
+                         location=scratch_path(spark, "shop-book"),
+                         namespace_location=scratch_path(spark, "shop-namespace"))
 
 
 BOOK_CATALOG_SQL = BOOK_UPSERT_SQL

@@ -8,15 +8,17 @@ MODES = {"create_if_absent": "ignore", "replace": "overwrite"}
 
 
 def catalog_table(df: DataFrame, namespace: str, name: str, mode: str = "create_if_absent",
-                  location: str | None = None) -> DataFrame:
+                  location: str | None = None, namespace_location: str | None = None) -> DataFrame:
     """Stores ``df`` as ``namespace.name`` and returns ``SELECT * FROM namespace.name``.
 
     ``create_if_absent`` leaves an existing table unchanged; ``replace``
     recreates it with the new rows (Spark's overwrite of a saved table).
-    ``location`` makes it an external table there.
+    ``location`` makes it an external table there; ``namespace_location``
+    places a namespace that does not exist yet.
     """
     spark: SparkSession = df.sparkSession
-    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace}")
+    where = f" LOCATION '{namespace_location}'" if namespace_location else ""
+    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace}{where}")
     full = f"{namespace}.{name}"
     writer = df.write.mode(MODES[mode]).format("parquet")
     if location:
