@@ -21,12 +21,15 @@ def data_dir() -> Path:
 
 @pytest.fixture(scope="session")
 def spark():
+    scratch = tempfile.mkdtemp(prefix="tessera-test-")
     session = (
         SparkSession.builder.master("local[4]")
         .appName("tessera-tests")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
         .config("spark.driver.memory", "4g")
+        .config("spark.sql.warehouse.dir", f"{scratch}/warehouse")
+        .config("spark.driver.extraJavaOptions", f"-Dderby.stream.error.file={scratch}/derby.log")
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
