@@ -177,13 +177,25 @@ def family_filter(cells: DataFrame, op: str, family: str | None) -> DataFrame:
     return cells.where(_compare(F.col("family"), op, family))
 
 
-def cell_page(cells: DataFrame, start: str | None, size: int) -> DataFrame:
+def cell_page(cells: DataFrame, start: str | None, size: int, groups: int | None = None) -> DataFrame:
     """All cells of the first ``size`` row keys from ``start`` on; the limit counts rows.
 
-    The page's keys are at most ``size`` rows, so broadcasting them is safe.
+    A key among the first ``size`` distinct keys overall is also among the
+    first ``size`` of any subset of the cells. So cells are split into
+    ``groups`` salt groups by a hash of their column and timestamp (a wide
+    row spreads over all of them), each group keeps the cells of its first
+    ``size`` keys (a ranking limit Spark applies per task before shuffling),
+    the few survivors are de-duplicated map-side, and the page is taken from
+    them. The page's keys are at most ``size`` rows, so broadcasting them is
+    safe.
     """
+    spark = cells.sparkSession
+    n = groups or int(spark.conf.get("spark.sql.shuffle.partitions"))
     from_start = cell_range(cells, start, None)
-    keys = from_start.select("row_key").distinct().orderBy("row_key").limit(size)
+    salted = from_start.select("row_key", F.pmod(F.xxhash64("family", "qualifier", "ts"), F.lit(n)).alias("_g"))
+    first = Window.partitionBy("_g").orderBy("row_key")
+    candidates = salted.withColumn("_r", F.dense_rank().over(first)).where(F.col("_r") <= size)
+    keys = candidates.select("row_key").distinct().orderBy("row_key").limit(size)
     return from_start.join(F.broadcast(keys), "row_key", "left_semi")
 
 
