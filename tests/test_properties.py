@@ -249,3 +249,39 @@ def test_login_streams_resume_and_take_late_rows(spark):
         logins.daily_active_users(spark, root))
     assert rows_of_spark(S.read_login_cells(spark, f"{base}/cells")) == rows_of_spark(
         imports.login_import(spark, root))
+
+
+def test_cell_batch_tricky_rows(spark):
+    # Made-up table and actions covering ties, deletes and re-puts across batches.
+    schema = "row_key STRING, family STRING, qualifier STRING, ts BIGINT, value BINARY"
+    stored = spark.createDataFrame([
+        ("r1", "f", "a", 5, b"s1"), ("r1", "f", "a", 3, b"old"), ("r1", "g", "b", 1, b"s2"),
+        ("r2", "f", "a", 9, b"s3"), ("r3", "f", "a", 1, b"s4"),
+    ], schema)
+    acts_schema = ("action_id BIGINT, batch_id BIGINT, op STRING, row_key STRING, family STRING, "
+                   "qualifier STRING, ts BIGINT, value BINARY")
+    actions = spark.createDataFrame([
+        (1, 0, "put", "r1", "f", "a", 5, b"tie-wins"),
+        (2, 0, "get", "r1", "f", "a", None, None),
+        (3, 1, "put", "r1", "f", "a", 4, b"older-loses"),
+        (4, 1, "delete", "r1", "f", "a", None, None),
+        (5, 1, "get", "r1", None, None, None, None),
+        (6, 2, "put", "r1", "f", "a", 2, b"after-delete"),
+        (7, 2, "delete", "r2", None, None, None, None),
+        (8, 2, "get", "r2", None, None, None, None),
+        (9, 3, "put", "r2", "f", "a", 1, b"back"),
+        (10, 3, "put", "r2", "f", "a", 1, b"later-action"),
+        (11, 3, "delete", "r3", "f", None, None, None),
+        (12, 3, "get", "r2", "f", None, None, None),
+        (13, 3, "get", "r3", None, None, None, None),
+        (14, 4, "get", "r9", None, None, None, None),
+        (15, 4, "get", "r1", "f", "a", None, None),
+        (16, 4, "put", "r1", "g", None, 7, b"no-qualifier"),
+    ], acts_schema)
+    want_results, want_table = _simulate_batches(stored.collect(), actions.collect())
+    table, results = changes.cell_batch(stored, actions)
+    assert rows_of_spark(results) == want_results
+    assert rows_of_spark(table) == want_table
+    got = {r.action_id: bytes(r.value) for r in results.collect() if r.qualifier == "a"}
+    assert got[2] == b"tie-wins" and got[15] == b"after-delete" and got[12] == b"later-action"
+    assert 8 not in got and 14 not in {r.action_id for r in results.collect()}
