@@ -72,13 +72,30 @@ def token_counter(lines: DataFrame, pattern: str, col: str = "line") -> DataFram
     )
 
 
-def frequent_words(lines: DataFrame, support: float, col: str = "line") -> DataFrame:
-    """Words occurring at least ``support * N`` times among the N tokens, with their counts.
+# Items a frequent-items sketch tracks per task. Its count error is at most
+# 3.5 / ITEMS_TRACKED of all tokens (about 1.3e-5 here).
+ITEMS_TRACKED = 262144
 
-    Counts come from Spark's spillable hash aggregation, combined map-side and
-    summed exactly across tasks, so memory per task stays bounded and the
-    reported counts carry no error. N is a scalar subquery, not a join.
+
+def frequent_words(lines: DataFrame, support: float, error: float, col: str = "line") -> DataFrame:
+    """Words with at least ``support * N`` of the N tokens, with counts within ``error * N``.
+
+    One pass with bounded memory: every task keeps a fixed-size frequent-items
+    sketch (``approx_top_k``), the sketches merge into one, and N is counted
+    alongside. With estimates within ``3.5 / ITEMS_TRACKED * N`` (kept below
+    ``error / 2``), reporting words estimated at ``(support - error / 2) * N``
+    or more includes every word at the support and none below
+    ``support - error``.
     """
-    counts = word_count(lines, col)
-    total = tokenize(lines, col).agg(F.count(F.lit(1))).scalar()
-    return counts.where(F.col("count") >= total * F.lit(support)).select("word", F.col("count").alias("est_count"))
+    if 3.5 / ITEMS_TRACKED > error / 2:
+        raise ValueError("error bound below what the sketch size guarantees")
+    threshold = support - error / 2
+    most = int(1 / threshold) + 1
+    summary = tokenize(lines, col).agg(
+        F.expr(f"approx_top_k(word, {most}, {ITEMS_TRACKED})").alias("top"),
+        F.count(F.lit(1)).alias("n"),
+    )
+    items = summary.select(F.explode("top").alias("t"), "n")
+    return items.where(F.col("t.count") >= F.col("n") * F.lit(threshold)).select(
+        F.col("t.item").alias("word"), F.col("t.count").cast("bigint").alias("est_count")
+    )

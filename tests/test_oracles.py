@@ -12,7 +12,6 @@ CASES = [
     (text.word_count, text.WORD_COUNT_SQL),
     (text.top_words, text.TOP_WORDS_SQL),
     (text.token_counter, text.TOKEN_COUNTER_SQL),
-    (text.approx_top_words, text.FREQUENT_WORDS_SQL),
     (weather.weather_parse, weather.PARSED_SQL),
     (weather.weather_preprocess, weather.PREPROCESS_SQL),
     (weather.max_temperature, weather.MAX_TEMPERATURE_SQL),

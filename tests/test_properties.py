@@ -285,3 +285,17 @@ def test_cell_batch_tricky_rows(spark):
     got = {r.action_id: bytes(r.value) for r in results.collect() if r.qualifier == "a"}
     assert got[2] == b"tie-wins" and got[15] == b"after-delete" and got[12] == b"later-action"
     assert 8 not in got and 14 not in {r.action_id for r in results.collect()}
+
+
+def test_frequent_words_within_stated_bounds(spark, root):
+    exact = {r.word: r["count"] for r in text.word_count(spark, root).collect()}
+    n = sum(exact.values())
+    got = {r.word: r.est_count for r in text.approx_top_words(spark, root).collect()}
+    assert len(got) == len(set(got))
+    for word, c in exact.items():
+        if c >= 0.001 * n:
+            assert word in got
+        if c < (0.001 - 0.0001) * n:
+            assert word not in got
+    for word, est in got.items():
+        assert exact[word] - 0.0001 * n <= est <= exact[word] + 0.0001 * n
