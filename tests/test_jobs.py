@@ -424,7 +424,7 @@ def test_word_count_over_a_folder_of_text_files(spark, root, workdir):
 def test_command_line_runs_a_named_job(spark, root, workdir):
     from tessera.__main__ import main, named_jobs
 
-    assert {"daily_active_users", "cell_batch", "dau_streaming"} <= set(named_jobs())
+    assert {"daily_active_users", "cell_batch", "login_import"} <= set(named_jobs())
     main(["max_temperature", root, f"{workdir}/max"])
     from tessera.plans import weather as W
 

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tessera.operators import changes
-from tessera.plans import cells, imports, logins, streams, text, weather
+from tessera.plans import cells, imports, logins, text, weather
 from tessera.sources.tables import read_table
 from tests.conftest import data_dir, rows_of_spark
 
@@ -201,8 +201,11 @@ def test_laws_between_reports(spark, root):
 # -------------------------------------------------------------- streaming
 
 
-def _land(spark, df, path, files):
-    return streams.land(df, path, "log_id" if "log_id" in df.columns else None, files)
+def _land(df, path, files, order=None):
+    """Lays rows down as ``files`` files (ranges of ``order``), as a stream source folder."""
+    parts = df.repartitionByRange(files, order) if order else df.repartition(files)
+    parts.write.parquet(path)
+    return path
 
 
 def test_streams_equal_batch_and_survive_restart(spark):
@@ -212,7 +215,7 @@ def test_streams_equal_batch_and_survive_restart(spark):
     base = tempfile.mkdtemp(prefix="tessera-stream-")
     lines = read_table(spark, root, "text_lines")
     halves = lines.randomSplit([0.5, 0.5], seed=7)
-    _land(spark, halves[0], f"{base}/in/a", 3)
+    _land(halves[0], f"{base}/in/a", 3)
     S.word_count_stream(spark, f"{base}/in/a", f"{base}/out", f"{base}/ckpt")
     # Restart over a folder that has grown: earlier files are not counted twice.
     halves[1].write.mode("append").parquet(f"{base}/in/a")
@@ -221,12 +224,22 @@ def test_streams_equal_batch_and_survive_restart(spark):
     assert rows_of_spark(S.read_word_counts(spark, f"{base}/out")) == rows_of_spark(text.word_count(spark, root))
 
 
-def test_stream_queries_equal_batch(spark):
+def test_stream_jobs_equal_batch(spark):
+    from tessera.streaming import jobs as S
+
     root = str(data_dir() / "odd")
-    assert rows_of_spark(streams.max_temperature_streaming(spark, root)) == rows_of_spark(
+    base = tempfile.mkdtemp(prefix="tessera-stream-")
+    _land(read_table(spark, root, "weather_lines"), f"{base}/weather", 4)
+    S.max_temperature_stream(spark, f"{base}/weather", f"{base}/max", f"{base}/ckpt_max", files_per_batch=2,
+                             state_partitions=4)
+    assert rows_of_spark(S.read_max_temperatures(spark, f"{base}/max")) == rows_of_spark(
         weather.max_temperature(spark, root))
-    assert rows_of_spark(streams.dau_streaming(spark, root)) == rows_of_spark(logins.daily_active_users(spark, root))
-    assert rows_of_spark(streams.login_import_streaming(spark, root)) == rows_of_spark(
+    _land(read_table(spark, root, "login_rows"), f"{base}/rows", 4, "log_id")
+    S.dau_stream(spark, f"{base}/rows", f"{base}/keys", f"{base}/report", f"{base}/ckpt_dau", files_per_batch=2)
+    assert rows_of_spark(S.read_dau_report(spark, f"{base}/report")) == rows_of_spark(
+        logins.daily_active_users(spark, root))
+    S.login_import_stream(spark, f"{base}/rows", f"{base}/cells", f"{base}/ckpt_cells", files_per_batch=2)
+    assert rows_of_spark(S.read_login_cells(spark, f"{base}/cells")) == rows_of_spark(
         imports.login_import(spark, root))
 
 
@@ -238,7 +251,7 @@ def test_login_streams_resume_and_take_late_rows(spark):
     rows = read_table(spark, root, "login_rows")
     # The first run sees the rows up to a log_id; late rows for old dates arrive in the second run.
     cut = rows.approxQuantile("log_id", [0.6], 0.0)[0]
-    streams.land(rows.where(F.col("log_id") <= cut), f"{base}/in", "log_id", 3)
+    _land(rows.where(F.col("log_id") <= cut), f"{base}/in", 3, "log_id")
     S.dau_stream(spark, f"{base}/in", f"{base}/keys", f"{base}/report", f"{base}/ckpt_dau")
     S.login_import_stream(spark, f"{base}/in", f"{base}/cells", f"{base}/ckpt_cells")
     rows.where(F.col("log_id") > cut).write.mode("append").parquet(f"{base}/in")
