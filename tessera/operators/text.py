@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.text import tokens
+from tessera.operators.scan import running_aggregate
 
 
 def tokenize(lines: DataFrame, col: str = "line") -> DataFrame:
@@ -22,16 +23,14 @@ def top_words(counts: DataFrame, n: int | None = None) -> DataFrame:
     """``(rank, word, count)`` by count descending, then word in UTF-8 byte order.
 
     With ``n`` Spark plans a bounded top-k (``TakeOrderedAndProject``); without
-    it the full ranking is a range-partitioned sort.
+    it every word is numbered by a split running count over the sorted words.
     """
-    ordered = counts.orderBy(F.col("count").desc(), F.col("word").asc())
     if n is not None:
-        ordered = ordered.limit(n)
+        ordered = counts.orderBy(F.col("count").desc(), F.col("word").asc()).limit(n)
+        # At most n rows remain, so numbering them in one window is bounded.
         w = Window.orderBy(F.col("count").desc(), F.col("word").asc())
         return ordered.select(F.row_number().over(w).cast("int").alias("rank"), "word", "count")
     # Unbounded ranking: number rows with a distributed running count.
-    from tessera.operators.scan import running_aggregate
-
     keyed = counts.withColumn("_all", F.lit(0))
     ranked = running_aggregate(
         keyed, ["_all"], [(F.col("count"), True), (F.col("word"), False)], F.lit(1).cast("bigint"), "sum", "rank"
