@@ -15,14 +15,7 @@ from tessera.functions import codes
 from tessera.functions.time import DEFAULT_TZ
 from tessera.operators import ingest, logins, reports, text, weather
 from tessera.operators.cells import CELL_COLUMNS
-from tessera.streaming.tables import (
-    materialize,
-    overwrite_partitions,
-    read_or_none,
-    touched,
-    touched_values,
-    upsert_by_key,
-)
+from tessera.streaming.tables import overwrite_partitions, touched_values, upsert_by_key
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -115,17 +108,31 @@ LOGIN_ROW_SCHEMA = (
     "log_id BIGINT, src_table STRING, user_id BIGINT, account_type STRING, open_type INT, client_code STRING, "
     "app_version STRING, addr STRING, login_time TIMESTAMP_NTZ, device_number STRING, imei STRING"
 )
-KEY_SCHEMA = "user_id BIGINT, login_time TIMESTAMP_NTZ, log_id BIGINT, client_code STRING, date STRING"
-REPORT_SCHEMA = "type STRING, users BIGINT, count BIGINT, date STRING"
+KEY_SCHEMA = "user_id BIGINT, login_time TIMESTAMP_NTZ, log_id BIGINT, client_code STRING, batch BIGINT, date STRING"
+
+
+def _batch_folder(table: str, batch_id: int) -> str:
+    # Each micro-batch owns one folder; a replay of the batch overwrites exactly it.
+    return f"{table.rstrip('/')}/batch={batch_id}"
+
+
+def read_kept_logins(spark: SparkSession, keys_table: str) -> DataFrame:
+    """Kept logins of a keys table written batch by batch: one per (user, second), smallest log_id."""
+    keys = spark.read.schema(KEY_SCHEMA).parquet(keys_table)
+    return keys.groupBy("user_id", "login_time", "date").agg(
+        F.min("log_id").alias("log_id"), F.min_by("client_code", "log_id").alias("client_code")
+    )
 
 
 def dau_stream(spark: SparkSession, source: str, keys_table: str, report_table: str, checkpoint: str,
                files_per_batch: int = 1, available_now: bool = True, state_partitions: int | None = None):
     """Maintains the daily active users report as login rows arrive, late rows included.
 
-    Kept logins (one per user and second, smallest log_id) are stored by
-    date. A micro-batch merges its logins into the dates it touches and
-    recomputes the report rows of exactly those dates, however old.
+    A micro-batch writes its kept logins (one per user and second, smallest
+    log_id) into its own folder of the keys table, partitioned by date, so the
+    write is proportional to the batch. It then recomputes the report rows of
+    exactly the dates it touched, however old, from those dates' keys across
+    all batches, and overwrites only those report partitions.
     """
     rows = _source(spark, source, LOGIN_ROW_SCHEMA, files_per_batch)
 
@@ -137,21 +144,13 @@ def dau_stream(spark: SparkSession, source: str, keys_table: str, report_table:
         fresh = fresh.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             dates = touched_values(fresh, "date")
-            existing = read_or_none(spark, keys_table, KEY_SCHEMA)
-            if existing is None:
-                merged = fresh
-            else:
-                both = touched(existing, dates, "date").unionByName(fresh)
-                merged = materialize(
-                    both.groupBy("user_id", "login_time", "date").agg(
-                        F.min("log_id").alias("log_id"), F.min_by("client_code", "log_id").alias("client_code")
-                    )
-                )
-            overwrite_partitions(merged, keys_table, "date", ("user_id", "login_time"))
-            kept_logins = touched(spark.read.schema(KEY_SCHEMA).parquet(keys_table), dates, "date")
-            logins_ = kept_logins.select(
-                "user_id", "login_time", codes.app_type(F.col("client_code")).alias("app_type")
+            fresh.repartition("date").write.mode("overwrite").partitionBy("date").parquet(
+                _batch_folder(keys_table, batch_id)
             )
+            if not dates:
+                return
+            keys = read_kept_logins(spark, keys_table).where(F.col("date").isin(dates))
+            logins_ = keys.select("user_id", "login_time", codes.app_type(F.col("client_code")).alias("app_type"))
             overwrite_partitions(reports.daily_active_users(logins_), report_table, "date")
         finally:
             fresh.unpersist()
@@ -165,7 +164,9 @@ def read_dau_report(spark: SparkSession, report_table: str) -> DataFrame:
 
 # ------------------------------------------------------------- login import
 
-CELL_TABLE_SCHEMA = "row_key STRING, family STRING, qualifier STRING, ts BIGINT, value BINARY, log_id BIGINT, day BIGINT"
+CELL_TABLE_SCHEMA = (
+    "row_key STRING, family STRING, qualifier STRING, ts BIGINT, value BINARY, log_id BIGINT, batch BIGINT"
+)
 
 
 def login_import_stream(spark: SparkSession, source: str, table: str, checkpoint: str,
@@ -174,34 +175,33 @@ def login_import_stream(spark: SparkSession, source: str, table: str, checkpoint
                         state_partitions: int | None = None):
     """Imports arriving login rows into a login cell table, exactly once.
 
-    The table is partitioned by the key's day and remembers which log_id
-    wrote each key, so a key keeps the cells of its smallest log_id: the
-    first arrival when rows arrive in log_id order, and a replayed batch
-    changes nothing.
+    Each micro-batch writes the cells of its keys, with the log_id that wrote
+    them, into its own folder; a replayed batch overwrites that folder, so
+    nothing is lost or doubled and a batch's work is proportional to its
+    size. ``read_login_cells`` resolves the folders: a key keeps the cells of
+    its smallest log_id, which is the first arrival when rows arrive in
+    log_id order; ``compact_login_cells`` writes the resolved table.
     """
     rows = _source(spark, source, LOGIN_ROW_SCHEMA, files_per_batch)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         keyed = ingest.keyed_logins(logins.normalize_logins(batch, tz))
-        keyed = keyed.withColumn("day", (F.col("sec") / 86400).cast("bigint"))
-        fresh = ingest.cells_of_keyed_logins(keyed, ts, carry=("log_id", "day"))
-        fresh = fresh.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            existing = read_or_none(spark, table, CELL_TABLE_SCHEMA)
-            if existing is None:
-                overwrite_partitions(fresh, table, "day", ("row_key",))
-                return
-            both = touched(existing, fresh, "day").unionByName(fresh)
-            owner = both.groupBy("row_key").agg(F.min("log_id").alias("log_id"))
-            merged = both.join(owner, ["row_key", "log_id"], "left_semi").dropDuplicates(
-                ["row_key", "family", "qualifier"]
-            )
-            overwrite_partitions(materialize(merged), table, "day", ("row_key",))
-        finally:
-            fresh.unpersist()
+        cells = ingest.cells_of_keyed_logins(keyed, ts, carry=("log_id",))
+        cells.repartitionByRange("row_key").write.mode("overwrite").parquet(_batch_folder(table, batch_id))
 
     return _run(rows, checkpoint, handle, "append", available_now, state_partitions)
 
 
 def read_login_cells(spark: SparkSession, table: str) -> DataFrame:
-    return spark.read.parquet(table).select(*CELL_COLUMNS)
+    """The login cell table written batch by batch: per key, the cells of its smallest log_id."""
+    cells = spark.read.schema(CELL_TABLE_SCHEMA).parquet(table)
+    owner = cells.groupBy("row_key").agg(F.min("log_id").alias("log_id"))
+    kept = cells.join(owner, ["row_key", "log_id"], "left_semi")
+    return kept.select(*CELL_COLUMNS).distinct()
+
+
+def compact_login_cells(spark: SparkSession, table: str, output: str) -> None:
+    """Writes the resolved login cell table as one sorted bulk-load snapshot."""
+    from tessera.sources.cells import bulk_load
+
+    bulk_load(read_login_cells(spark, table), output)
