@@ -312,3 +312,16 @@ def test_frequent_words_within_stated_bounds(spark, root):
             assert word not in got
     for word, est in got.items():
         assert exact[word] - 0.0001 * n <= est <= exact[word] + 0.0001 * n
+
+
+def test_compacted_stream_table_equals_batch_import(spark):
+    from tessera.sources import cells as cell_store
+    from tessera.streaming import jobs as S
+
+    root = str(data_dir() / "sf0.001")
+    base = tempfile.mkdtemp(prefix="tessera-stream-")
+    _land(read_table(spark, root, "login_rows"), f"{base}/rows", 3, "log_id")
+    S.login_import_stream(spark, f"{base}/rows", f"{base}/cells", f"{base}/ckpt", files_per_batch=1)
+    S.compact_login_cells(spark, f"{base}/cells", f"{base}/compact")
+    assert rows_of_spark(cell_store.read_cells(spark, f"{base}/compact")) == rows_of_spark(
+        imports.login_import(spark, root))
