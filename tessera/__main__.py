@@ -30,6 +30,7 @@ def named_jobs() -> dict:
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Parses the command line and runs the named job."""
     parser = argparse.ArgumentParser(prog="python -m tessera", description=__doc__.split("\n\n")[0])
     parser.add_argument("job", help="job name, e.g. daily_active_users")
     parser.add_argument("root", help="folder holding the input tables as <name>.parquet")

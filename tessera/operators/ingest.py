@@ -27,6 +27,7 @@ def time_user_key(seconds: Column, user_id: Column) -> Column:
 
 
 def text_cell(family: str, qualifier: str, c: Column) -> tuple[str, str, Column]:
+    """A (family, qualifier, UTF-8 bytes) cell spec that makes no cell for null or blank text."""
     return family, qualifier, F.when(has_text(c), text_bytes(c))
 
 

@@ -71,6 +71,7 @@ def reading_pairs(readings: DataFrame) -> DataFrame:
 
 
 def max_temperature(readings: DataFrame) -> DataFrame:
+    """Highest temperature per year."""
     return readings.groupBy("year").agg(F.max("temperature").alias("max_temperature"))
 
 

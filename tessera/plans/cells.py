@@ -40,74 +40,92 @@ def _actions(spark: SparkSession, root: str, op: str) -> DataFrame:
 
 
 def cell_get(spark: SparkSession, root: str) -> DataFrame:
+    """Newest cells answering each get request (row, family or column scope)."""
     return C.cell_get(_cells(spark, root), _actions(spark, root, "get"))
 
 
 def cell_exists(spark: SparkSession, root: str) -> DataFrame:
+    """Whether each get request's row key has any cell."""
     return C.cell_exists(read_table(spark, root, "profile_cells"), _actions(spark, root, "get"))
 
 
 def cell_range(spark: SparkSession, root: str) -> DataFrame:
+    """Cells in the half-open key range."""
     return C.cell_range(_cells(spark, root), *RANGE)
 
 
 def cell_project(spark: SparkSession, root: str) -> DataFrame:
+    """The jobs family plus the info:name column."""
     return C.cell_project(_cells(spark, root), PROJECT_FAMILIES, PROJECT_COLUMNS)
 
 
 def cell_versions(spark: SparkSession, root: str) -> DataFrame:
+    """The two newest versions of every column."""
     return C.cell_versions(_cells(spark, root), VERSIONS)
 
 
 def row_filter_compare(spark: SparkSession, root: str) -> DataFrame:
+    """Cells whose row key is less than the given key."""
     return C.row_filter_compare(_cells(spark, root), *COMPARE)
 
 
 def row_filter_prefix(spark: SparkSession, root: str) -> DataFrame:
+    """Cells whose row key starts with the prefix."""
     return C.row_filter_prefix(_cells(spark, root), PREFIX)
 
 
 def row_filter_regex(spark: SparkSession, root: str) -> DataFrame:
+    """Cells whose row key contains a match of the pattern."""
     return C.row_filter_regex(_cells(spark, root), PATTERN)
 
 
 def family_filter(spark: SparkSession, root: str) -> DataFrame:
+    """Cells whose family name sorts at or after jobs."""
     return C.family_filter(_cells(spark, root), *FAMILY_COMPARE)
 
 
 def cell_page(spark: SparkSession, root: str) -> DataFrame:
+    """All cells of the first 100 row keys from the start key on."""
     return C.cell_page(_cells(spark, root), *PAGE)
 
 
 def cell_chunks(spark: SparkSession, root: str) -> DataFrame:
+    """Every cell with its chunk of at most ten cells within its row."""
     return C.cell_chunks(_cells(spark, root), CHUNK)
 
 
 def cells_to_rows(spark: SparkSession, root: str) -> DataFrame:
+    """One typed profile row per row key."""
     return C.cells_to_rows(read_table(spark, root, "profile_cells"), PROFILE_COLUMNS)
 
 
 def retain_families(spark: SparkSession, root: str) -> DataFrame:
+    """The table without the stats family."""
     return M.retain_families(_cells(spark, root), KEEP_FAMILIES)
 
 
 def cell_put(spark: SparkSession, root: str) -> DataFrame:
+    """The table after the put requests, one version per column."""
     return M.cell_put(_cells(spark, root), _actions(spark, root, "put"), versions=1)
 
 
 def cell_delete(spark: SparkSession, root: str) -> DataFrame:
+    """The table after the row, family and column deletes."""
     return M.cell_delete(_cells(spark, root), _actions(spark, root, "delete"))
 
 
 def check_and_put(spark: SparkSession, root: str) -> DataFrame:
+    """The table after the puts whose guard holds."""
     return M.check_and_put(_cells(spark, root), _actions(spark, root, "check_put"))
 
 
 def check_and_delete(spark: SparkSession, root: str) -> DataFrame:
+    """The table after the deletes whose guard holds."""
     return M.check_and_delete(_cells(spark, root), _actions(spark, root, "check_delete"))
 
 
 def cell_increment(spark: SparkSession, root: str) -> DataFrame:
+    """New values of the incremented counters."""
     return M.cell_increment(_cells(spark, root), _actions(spark, root, "increment"))
 
 
@@ -119,6 +137,7 @@ def cell_batch(spark: SparkSession, root: str) -> DataFrame:
 
 
 def family_copy(spark: SparkSession, root: str) -> DataFrame:
+    """The info family copied into an empty target table."""
     from tessera.sources.cells import empty_cells
 
     return M.family_copy(read_table(spark, root, "profile_cells"), empty_cells(spark), "info")

@@ -13,10 +13,12 @@ AS_OF = "2018-02-01"
 
 
 def school_lookup(spark: SparkSession, root: str) -> DataFrame:
+    """One clean (school_id, province) per school."""
     return reports.school_lookup(read_table(spark, root, "school_lines"))
 
 
 def lookup_join(spark: SparkSession, root: str) -> DataFrame:
+    """Each certification with its school's province (or the default)."""
     certs = read_table(spark, root, "certifications").select("cert_id", "school_id")
     lookup = reports.school_lookup(read_table(spark, root, "school_lines"))
     return reports.lookup_join(certs, lookup, "school_id", "province", codes.UNKNOWN_PROVINCE).select(
@@ -29,15 +31,18 @@ def _kept(spark: SparkSession, root: str) -> DataFrame:
 
 
 def users_by_province(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct certified users per province up to the reporting day."""
     lookup = reports.school_lookup(read_table(spark, root, "school_lines"))
     return reports.users_by_province(_kept(spark, root), lookup, AS_OF)
 
 
 def users_by_role(spark: SparkSession, root: str) -> DataFrame:
+    """Certification records per role up to the reporting day."""
     return reports.users_by_role(_kept(spark, root), AS_OF)
 
 
 def users_by_role_distinct(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct certified users per role up to the reporting day."""
     return reports.users_by_role(_kept(spark, root), AS_OF, distinct=True)
 
 

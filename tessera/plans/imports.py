@@ -22,6 +22,7 @@ def login_import(spark: SparkSession, root: str) -> DataFrame:
 
 
 def document_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Typed login documents with their strict login time and epoch seconds."""
     docs = logins.read_login_documents(read_table(spark, root, "login_docs"))
     return logins.document_login_time(docs, DEFAULT_TZ)
 
@@ -39,10 +40,12 @@ def login_import_combined(spark: SparkSession, root: str) -> DataFrame:
 
 
 def user_import(spark: SparkSession, root: str) -> DataFrame:
+    """Cells of the daily full user sync."""
     return ingest.user_cells(read_table(spark, root, "app_users"), ingest.IMPORT_TS)
 
 
 def certify_import(spark: SparkSession, root: str) -> DataFrame:
+    """Cells of the kept certifications."""
     kept = ingest.kept_certifications(read_table(spark, root, "certifications"), DEFAULT_TZ)
     return ingest.certify_cells(kept, ingest.IMPORT_TS)
 
@@ -56,6 +59,7 @@ def certify_import_enriched(spark: SparkSession, root: str) -> DataFrame:
 
 
 def tsv_import(spark: SparkSession, root: str) -> DataFrame:
+    """Profile cells loaded from the TSV lines into an empty table."""
     return ingest.tsv_cells(read_table(spark, root, "profile_tsv"), "info", ("name", "age"), TSV_TS)
 
 

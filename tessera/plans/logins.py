@@ -14,41 +14,50 @@ PERIOD = ("2017-09-01 00:00:00", "2018-02-01 00:00:00")
 
 
 def login_log_parse(spark: SparkSession, root: str) -> DataFrame:
+    """Readable login log lines as (user_id, device, login_time)."""
     return logins.parse_login_log(read_table(spark, root, "login_text"))
 
 
 def logins_per_user(spark: SparkSession, root: str) -> DataFrame:
+    """Readable login log lines per user."""
     parsed = logins.parse_login_log(read_table(spark, root, "login_text"))
     return parsed.groupBy("user_id").agg(F.count("*").alias("logins"))
 
 
 def login_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct users and readable login log lines."""
     parsed = logins.parse_login_log(read_table(spark, root, "login_text"))
     return parsed.agg(F.count_distinct("user_id").alias("users"), F.count("*").alias("logins"))
 
 
 def logins_per_device(spark: SparkSession, root: str) -> DataFrame:
+    """Readable login log lines per device class."""
     parsed = logins.parse_login_log(read_table(spark, root, "login_text"))
     return parsed.groupBy("device").agg(F.count("*").alias("logins"))
 
 
 def login_days(spark: SparkSession, root: str) -> DataFrame:
+    """Each login row as (user_id, day number)."""
     return logins.login_days(read_table(spark, root, "login_rows").select("user_id", "login_time"))
 
 
 def login_normalize(spark: SparkSession, root: str) -> DataFrame:
+    """Normalised login rows."""
     return logins.normalize_logins(read_table(spark, root, "login_rows"), DEFAULT_TZ)
 
 
 def login_text_export(spark: SparkSession, root: str) -> DataFrame:
+    """Comma-separated export line of every normalised login."""
     return logins.export_lines(logins.normalize_logins(read_table(spark, root, "login_rows"), DEFAULT_TZ))
 
 
 def first_per_key(spark: SparkSession, root: str) -> DataFrame:
+    """One login row per user and second, smallest log_id."""
     return logins.first_login_per_second(read_table(spark, root, "login_rows"))
 
 
 def login_document_scan(spark: SparkSession, root: str) -> DataFrame:
+    """Every login document as typed, nullable columns."""
     return logins.read_login_documents(read_table(spark, root, "login_docs"))
 
 
@@ -71,6 +80,7 @@ def daily_active_users(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_daily_active_users(spark: SparkSession, root: str) -> DataFrame:
+    """Daily active users with approximate distinct counts and exact login counts."""
     return reports.approx_daily_active_users(kept_logins(spark, root))
 
 
@@ -82,6 +92,7 @@ def logins_in_period(spark: SparkSession, root: str) -> DataFrame:
 
 
 def login_streaks(spark: SparkSession, root: str) -> DataFrame:
+    """Each user's longest run of consecutive login days."""
     return reports.login_streaks(read_table(spark, root, "login_rows").select("user_id", "login_time"))
 
 

@@ -32,26 +32,32 @@ def weather_preprocess(spark: SparkSession, root: str) -> DataFrame:
 
 
 def max_temperature(spark: SparkSession, root: str) -> DataFrame:
+    """Highest valid temperature per year."""
     return weather.max_temperature(_valid(spark, root))
 
 
 def avg_temperature(spark: SparkSession, root: str) -> DataFrame:
+    """Readings and truncated mean valid temperature per year."""
     return weather.avg_temperature(_valid(spark, root))
 
 
 def temperature_extremes(spark: SparkSession, root: str) -> DataFrame:
+    """Highest and lowest valid temperature overall."""
     return weather.temperature_extremes(_valid(spark, root))
 
 
 def hottest_reading(spark: SparkSession, root: str) -> DataFrame:
+    """Each year's hottest reading (smallest station on ties)."""
     return weather.hottest_reading(_valid(spark, root))
 
 
 def secondary_sort_max(spark: SparkSession, root: str) -> DataFrame:
+    """Each year's highest temperature by ordering the year's readings."""
     return weather.secondary_sort_max(_valid(spark, root))
 
 
 def weather_status_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Lines per year and parse status."""
     return weather.status_summary(weather.weather_parse(_lines(spark, root)))
 
 
@@ -71,6 +77,7 @@ def reading_sample(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_temperature_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate median and 90th percentile per year."""
     return weather.temperature_quantiles(_valid(spark, root))
 
 

@@ -45,4 +45,5 @@ def bulk_load(cells: DataFrame, path: str, files_per_family: int | None = None)
 
 
 def empty_cells(spark: SparkSession) -> DataFrame:
+    """An empty cell frame."""
     return spark.createDataFrame([], CELL_SCHEMA)

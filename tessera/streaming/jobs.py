@@ -76,6 +76,7 @@ def word_count_stream(spark: SparkSession, source: str, output: str, checkpoint:
 
 
 def read_word_counts(spark: SparkSession, output: str) -> DataFrame:
+    """The current word counts of a word count stream."""
     return spark.read.parquet(output).select("word", "count")
 
 
@@ -99,6 +100,7 @@ def max_temperature_stream(spark: SparkSession, source: str, output: str, checkp
 
 
 def read_max_temperatures(spark: SparkSession, output: str) -> DataFrame:
+    """The current yearly maxima of a temperature stream."""
     return spark.read.parquet(output).select("year", "max_temperature")
 
 
@@ -159,6 +161,7 @@ def dau_stream(spark: SparkSession, source: str, keys_table: str, report_table:
 
 
 def read_dau_report(spark: SparkSession, report_table: str) -> DataFrame:
+    """The current daily active users report of a DAU stream."""
     return spark.read.parquet(report_table).select("date", "type", "users", "count")
 
 
