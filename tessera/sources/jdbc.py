@@ -16,6 +16,8 @@ def jdbc_scan(spark: SparkSession, url: str, table: str, columns: list[str] | No
     """
     props = dict(properties or {})
     props.setdefault("fetchsize", str(fetch_size))
+    # Database timestamps are wall-clock values: read them as TIMESTAMP_NTZ, whatever the zones.
+    props.setdefault("preferTimestampNTZ", "true")
     source = table
     if where:
         cols = ", ".join(columns) if columns else "*"
