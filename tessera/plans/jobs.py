@@ -145,11 +145,20 @@ def login_export_job(spark: SparkSession, url: str, tables: list[tuple[str, list
 
 def login_import_job(spark: SparkSession, url: str, tables: list[tuple[str, list[str]]], output: str,
                      ts: int = ingest.IMPORT_TS, files_per_family: int | None = None, properties: dict | None = None,
-                     tz: str = DEFAULT_TZ, ranges_per_table: int = 1) -> None:
-    """Imports weekly login tables (both layouts) into a new login cell table snapshot."""
+                     tz: str = DEFAULT_TZ, ranges_per_table: int = 1, version: int | None = None) -> None:
+    """Imports weekly login tables (both layouts) into a new login cell table snapshot.
+
+    With ``version`` the snapshot is published as ``output/v=<version>`` (see
+    ``publish_snapshot``), so readers of ``current_snapshot`` switch to it
+    only once it is complete.
+    """
     rows = read_login_tables(spark, url, tables, properties, ranges_per_table)
     rows = rows.withColumn("login_time", F.col("login_time").cast("timestamp_ntz"))
-    cell_store.bulk_load(ingest.login_cells(logins.normalize_logins(rows, tz), ts), output, files_per_family)
+    cells_ = ingest.login_cells(logins.normalize_logins(rows, tz), ts)
+    if version is None:
+        cell_store.bulk_load(cells_, output, files_per_family)
+    else:
+        publish_snapshot(cells_, output, version, files_per_family)
 
 
 def document_import_job(spark: SparkSession, source: str, output: str, fmt: str = "parquet",

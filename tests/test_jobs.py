@@ -141,6 +141,8 @@ def test_login_import_from_database_and_dau_report_rerun(spark, root, workdir):
     jobs.login_import_job(spark, url, tables, cells_path, properties=DERBY, ranges_per_table=3)
     stored = cell_store.read_cells(spark, cells_path)
     assert rows_of_spark(stored) == rows_of_spark(imports.login_import(spark, root))
+    jobs.login_import_job(spark, url, tables, f"{workdir}/published", properties=DERBY, version=7)
+    assert jobs.current_snapshot(spark, f"{workdir}/published").endswith("v=7")
 
     spark.createDataFrame([], "DATE STRING, TYPE STRING, USERS BIGINT, COUNT BIGINT").write.option(
         "createTableColumnTypes", "DATE CHAR(10), TYPE CHAR(4)").jdbc(url, "DAU", properties=DERBY)
