@@ -325,3 +325,23 @@ def test_compacted_stream_table_equals_batch_import(spark):
     S.compact_login_cells(spark, f"{base}/cells", f"{base}/compact")
     assert rows_of_spark(cell_store.read_cells(spark, f"{base}/compact")) == rows_of_spark(
         imports.login_import(spark, root))
+
+
+def test_more_laws(spark, root):
+    from tessera.plans import certifications as certs
+
+    by_role = {r.role: r.users for r in certs.users_by_role(spark, root).collect()}
+    distinct = {r.role: r.users for r in certs.users_by_role_distinct(spark, root).collect()}
+    assert distinct.keys() == by_role.keys() and all(distinct[k] <= by_role[k] for k in by_role)
+    totals = logins.login_totals(spark, root).first()
+    assert sum(r.logins for r in logins.logins_per_device(spark, root).collect()) == totals.logins
+    assert sum(r.logins for r in logins.logins_per_user(spark, root).collect()) == totals.logins
+    lines = read_table(spark, root, "weather_lines").count()
+    assert sum(r.lines for r in weather.weather_status_summary(spark, root).collect()) == lines
+    tokens = text.token_counter(spark, root).first().tokens
+    assert sum(r["count"] for r in text.word_count(spark, root).collect()) == tokens == text.tokenize(spark, root).count()
+    chunks = Counter((r.row_key, r.chunk) for r in cells.cell_chunks(spark, root).collect())
+    last = {}
+    for (key, chunk) in chunks:
+        last[key] = max(last.get(key, -1), chunk)
+    assert all(n == 10 for (key, chunk), n in chunks.items() if chunk < last[key])
