@@ -271,3 +271,14 @@ def test_school_lookup_rules(spark):
     df = lines(spark, "1,A", "1, B ", "2\tC", "x3,D", "id,province", "", "  ", ",E", " 4 ,F", "5,  ", "6,G,H")
     got = sorted(tuple(r) for r in reports.school_lookup(df).collect())
     assert got == [(1, "B"), (4, "F"), (6, "G,H")]
+
+
+def test_put_with_two_versions_retained(spark):
+    # Made-up cells and puts.
+    stored = _cells(spark, [("r", "f", "q", 1, b"v1"), ("r", "f", "q", 2, b"v2"), ("r", "f", "q", 3, b"v3"),
+                            ("r", "f", "other", 1, b"o1")])
+    puts = spark.createDataFrame(
+        [(1, "r", "f", "q", 3, b"same-ts"), (2, "r", "f", "q", 5, b"v5"), (3, "r", "f", "q", 0, b"too-old")],
+        "action_id BIGINT, row_key STRING, family STRING, qualifier STRING, ts BIGINT, value BINARY")
+    got = sorted((r.qualifier, r.ts, bytes(r.value)) for r in changes.cell_put(stored, puts, versions=2).collect())
+    assert got == [("other", 1, b"o1"), ("q", 3, b"same-ts"), ("q", 5, b"v5")]
