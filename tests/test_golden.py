@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from tessera.functions.binary import bytes_int, bytes_long, int_bytes, long_bytes
@@ -282,3 +283,15 @@ def test_put_with_two_versions_retained(spark):
         "action_id BIGINT, row_key STRING, family STRING, qualifier STRING, ts BIGINT, value BINARY")
     got = sorted((r.qualifier, r.ts, bytes(r.value)) for r in changes.cell_put(stored, puts, versions=2).collect())
     assert got == [("other", 1, b"o1"), ("q", 3, b"same-ts"), ("q", 5, b"v5")]
+
+
+
+@pytest.mark.parametrize("op,expected", [
+    ("LESS", {"a"}), ("LESS_OR_EQUAL", {"a", "b"}), ("EQUAL", {"b"}), ("NOT_EQUAL", {"a", "c"}),
+    ("GREATER_OR_EQUAL", {"b", "c"}), ("GREATER", {"c"}), ("NO_OP", set()),
+])
+def test_compare_operators(spark, op, expected):
+    cells = _cells(spark, [(k, "f", "q", 1, b"x") for k in ("a", "b", "c")])
+    assert {r.row_key for r in C.row_filter_compare(cells, op, "b").collect()} == expected
+    fams = _cells(spark, [("r", k, "q", 1, b"x") for k in ("a", "b", "c")])
+    assert {r.family for r in C.family_filter(fams, op, "b").collect()} == expected
