@@ -431,3 +431,16 @@ def test_command_line_runs_a_named_job(spark, root, workdir):
     from tessera.plans import weather as W
 
     assert rows_of_spark(spark.read.parquet(f"{workdir}/max")) == rows_of_spark(W.max_temperature(spark, root))
+
+
+def test_document_scan_of_json_lines(spark, root, workdir):
+    from tessera.operators import logins as L
+    from tessera.sources.documents import document_scan
+
+    docs = read_table(spark, root, "login_docs")
+    # Put each document's id inside it, as a collection export writes it.
+    lines = docs.select(F.concat(F.lit('{"_id": "'), F.col("oid"), F.lit('", '),
+                                 F.expr("substring(body, 2)")).alias("value"))
+    lines.write.text(f"{workdir}/export")
+    scanned = L.read_login_documents(document_scan(spark, f"{workdir}/export", fmt="text"))
+    assert rows_of_spark(scanned) == rows_of_spark(L.read_login_documents(docs))
