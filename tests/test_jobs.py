@@ -444,3 +444,23 @@ def test_document_scan_of_json_lines(spark, root, workdir):
     lines.write.text(f"{workdir}/export")
     scanned = L.read_login_documents(document_scan(spark, f"{workdir}/export", fmt="text"))
     assert rows_of_spark(scanned) == rows_of_spark(L.read_login_documents(docs))
+
+
+def test_jdbc_append_inserts_rows(spark, workdir):
+    from tessera.sources import jdbc
+
+    url = _derby_url()
+    first = spark.createDataFrame([(1, 10)], "USER_ID BIGINT, LOGIN_TIMES BIGINT")
+    first.write.jdbc(url, "T", properties=DERBY)
+    jdbc.jdbc_append(spark.createDataFrame([(2, 20), (1, 10)], first.schema), url, "T", DERBY)
+    assert sorted(tuple(r) for r in spark.read.jdbc(url, "T", properties=DERBY).collect()) == [
+        (1, 10), (1, 10), (2, 20)]
+
+
+def test_token_pairs_observe_counts_in_the_same_pass(spark, root, workdir):
+    lines = read_table(spark, root, "text_lines")
+    pairs, obs = text.token_pairs(lines, "the")
+    pairs.write.parquet(f"{workdir}/pairs")
+    counts = text.token_counter(lines, "the").first()
+    assert obs.get == {"tokens": counts.tokens, "matched": counts.matched}
+    assert spark.read.parquet(f"{workdir}/pairs").count() == counts.tokens
