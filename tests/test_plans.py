@@ -110,3 +110,25 @@ def test_upserts_are_idempotent(spark, root):
     ch = read_table(spark, root, "book_changes")
     twice = changes.row_upsert(once, ch, ["book_id"], "change_id")
     assert rows_of_spark(twice) == rows_of_spark(once)
+
+
+def test_scratch_paths_are_unique_and_under_the_checkpoint_folder(spark):
+    from tessera.session import checkpoint_root, scratch_path
+
+    root = checkpoint_root(spark)
+    a, b = scratch_path(spark, "x"), scratch_path(spark, "x")
+    assert a != b and a.startswith(root) and b.startswith(root)
+
+
+def test_lookup_over_its_bound_is_not_broadcast(spark, root):
+    from tessera.operators import reports
+
+    certs = read_table(spark, root, "certifications").select("cert_id", "school_id")
+    lookup = reports.school_lookup(read_table(spark, root, "school_lines"))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        joined = reports.lookup_join(certs, lookup, "school_id", "province", "x", max_broadcast_rows=0)
+        assert "BroadcastHashJoin" not in plan_of(joined)
+        assert joined.count() == certs.count()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
