@@ -11,8 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import contamination, packing, quality, secrets
-from tessera.session import checkpoint_root
+from tessera.llm import archives, contamination, packing, quality, secrets
+from tessera.session import checkpoint_root, scratch_path
 from tessera.sources.tables import read_table
 
 TOKENIZER = "word_bpe_49k.json"
@@ -62,3 +62,11 @@ def secret_spans(spark: SparkSession, root: str) -> DataFrame:
     return found.select(
         "doc_id", *count, F.sha2(secrets.listed(F.col("base")), 256).alias("base_sha256"), secrets.listed(F.col("spans")).alias("spans")
     )
+
+
+def archived_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Every page, written to WARC archives and read back from them."""
+    folder = scratch_path(spark, "web-archive")
+    index = archives.write_archives(read_table(spark, root, "pages"), folder)
+    records = archives.read_records(index, folder)
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url")
