@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import archives, contamination, packing, quality, secrets
+from tessera.llm import archives, contamination, extraction, packing, quality, secrets
 from tessera.session import checkpoint_root, scratch_path
 from tessera.sources.tables import read_table
 
@@ -70,3 +70,9 @@ def archived_pages(spark: SparkSession, root: str) -> DataFrame:
     index = archives.write_archives(read_table(spark, root, "pages"), folder)
     records = archives.read_records(index, folder)
     return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url")
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """The main text of every page."""
+    texts = extraction.extract_text(read_table(spark, root, "pages"))
+    return texts.withColumn("n_chars", F.length("text").cast("bigint"))
