@@ -36,6 +36,12 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return out.where(F.col("u") != F.col("v")).distinct()
 
 
+def _summary(edges: DataFrame) -> tuple:
+    """Number and hash sums of the edges: equal when no edge was added or removed."""
+    halves = F.xxhash64("u", "v"), F.xxhash64("v", "u")
+    return tuple(edges.agg(F.count("*"), *[F.sum(h.cast("decimal(38,0)")) for h in halves]).first())
+
+
 def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     """``(node, component)`` with component the smallest node id of the node's component.
 
@@ -43,19 +49,13 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
     """
     checkpoint_root(nodes.sparkSession)
     current = edges.select("u", "v").where(F.col("u") != F.col("v")).distinct().checkpoint()
+    before = _summary(current)
     for _ in range(max_rounds):
-        nxt = _small_star(_large_star(current)).checkpoint()
-        # Converged when no edge was added or removed; only a count reaches the driver.
-        changed = (
-            nxt.withColumn("_new", F.lit(True))
-            .join(current.withColumn("_old", F.lit(True)), ["u", "v"], "full_outer")
-            .where(F.col("_new").isNull() | F.col("_old").isNull())
-            .limit(1)
-            .count()
-        )
-        current = nxt
-        if changed == 0:
+        current = _small_star(_large_star(current)).checkpoint()
+        after = _summary(current)
+        if after == before:
             break
+        before = after
     else:
         raise RuntimeError("connected components did not converge")
     parents = current.groupBy("u").agg(F.min("v").alias("component"))
