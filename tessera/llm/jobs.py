@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import archives, contamination, extraction, packing, quality, secrets
+from tessera.llm import archives, contamination, extraction, near_duplicates, packing, quality, secrets
 from tessera.session import checkpoint_root, scratch_path
 from tessera.sources.tables import read_table
 
@@ -76,3 +76,8 @@ def page_texts(spark: SparkSession, root: str) -> DataFrame:
     """The main text of every page."""
     texts = extraction.extract_text(read_table(spark, root, "pages"))
     return texts.withColumn("n_chars", F.length("text").cast("bigint"))
+
+
+def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The component of similar documents that each document belongs to."""
+    return near_duplicates.near_duplicates(read_table(spark, root, "documents"))
