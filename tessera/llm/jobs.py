@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import archives, contamination, extraction, near_duplicates, packing, quality, secrets
+from tessera.llm import archives, contamination, extraction, near_duplicates, packing, quality, repeats, secrets
 from tessera.session import checkpoint_root, scratch_path
 from tessera.sources.tables import read_table
 
@@ -81,3 +81,9 @@ def page_texts(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
     """The component of similar documents that each document belongs to."""
     return near_duplicates.near_duplicates(read_table(spark, root, "documents"))
+
+
+def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of each document without passages that occur earlier."""
+    kept = repeats.remove_repeats(read_table(spark, root, "documents"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
