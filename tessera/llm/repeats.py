@@ -48,9 +48,13 @@ def words(text: str) -> list[bytes]:
 
 
 def chosen(split: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """Positions that the windows choose, and a hash of the prefix at each."""
+    """Places that the windows choose, and a hash of the prefix at each.
+
+    A place is a number: the position, then in five bits each how far before it the first window that chose
+    it starts, and how many windows did.
+    """
     if len(split) < WINDOW:
-        return np.zeros(0, np.int32), np.zeros(0, np.int64)
+        return np.zeros(0, np.int64), np.zeros(0, np.int64)
     hashes = np.fromiter(map(xxh3_64_intdigest, split), np.uint64, len(split))
     n = len(hashes) - PREFIX + 1
     runs = np.zeros(n, np.uint64)
@@ -60,8 +64,8 @@ def chosen(split: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     runs *= _ODD[0]
     runs ^= runs >> _HALF
     least = sliding_window_view(runs, _REACH + 1).argmin(axis=1)
-    positions = np.unique(np.arange(len(least)) + least)
-    return positions.astype(np.int32), runs[positions].view(np.int64)
+    positions, starts, windows = np.unique(np.arange(len(least)) + least, return_index=True, return_counts=True)
+    return positions << 10 | (positions - starts) << 5 | windows, runs[positions].view(np.int64)
 
 
 def _lists(counts: list[int], columns: list[pa.Array], names: list[str]) -> pa.Array:
@@ -71,35 +75,43 @@ def _lists(counts: list[int], columns: list[pa.Array], names: list[str]) -> pa.A
 
 def _prefixes(texts: pa.Array) -> pa.Array:
     found = [chosen(words(t.as_py())) for t in texts]
-    positions = np.concatenate([f[0] for f in found]) if found else np.zeros(0, np.int32)
+    places = np.concatenate([f[0] for f in found]) if found else np.zeros(0, np.int64)
     prefixes = np.concatenate([f[1] for f in found]) if found else np.zeros(0, np.int64)
-    return _lists([len(f[0]) for f in found], [pa.array(prefixes), pa.array(positions)], ["prefix", "position"])
+    return _lists([len(f[0]) for f in found], [pa.array(prefixes), pa.array(places)], ["prefix", "place"])
 
 
-def suffixes_of(key: int, text: str, positions: list[tuple[int, bool]]) -> Iterator[tuple]:
-    """Rows of :data:`SUFFIXES` for positions of a text and whether their prefixes are too frequent.
+def suffixes_of(key: int, text: str, places: list[tuple[int, bool]]) -> Iterator[tuple]:
+    """Rows of :data:`SUFFIXES` for places in a text and whether their prefixes are too frequent.
 
-    A suffix comes with the words around it that windows over its prefix can have. If they are the same as
-    at an earlier position, the windows there are repeats already, and the row is their range.
+    A suffix comes with the words of the windows that chose its position. If they are the same as at an
+    earlier place, the windows there are repeats already; such rows are ranges of words.
     """
     split = words(text)
     text_hash = _signed(xxh3_64_intdigest(text.encode("utf-8", "surrogatepass")))
-    seen = set()
-    for at, many in sorted(set(positions)):
-        before, after = split[max(0, at - _REACH) : at], split[at : at + WINDOW]
-        if len(before) + len(after) < WINDOW or len(after) < PREFIX:
+    seen, local = set(), []
+    for place, many in sorted(set(places)):
+        at, n = place >> 10, place & 31
+        start = at - (place >> 5 & 31)
+        until = start + n - 1 + WINDOW
+        if until > len(split):  # of another text with this key
             continue
-        left, right = b" ".join(reversed(before)), b" ".join(after)
+        left, right = b" ".join(reversed(split[start:at])), b" ".join(split[at:until])
         if (left, right) in seen:
-            yield at, key, text_hash, at - len(before), at + len(after), None, None
+            if local and start <= local[-1][1]:
+                local[-1][1] = until
+            else:
+                local.append([start, until])
             continue
         seen.add((left, right))
         if not many:
-            yield _signed(xxh3_64_intdigest(b" ".join(after[:PREFIX]))), key, text_hash, at, None, left, right
+            prefix = _signed(xxh3_64_intdigest(b" ".join(split[at : at + PREFIX])))
+            yield prefix, key, text_hash, at, None, left, right
             continue
-        for start in range(at - len(before), at + len(after) - WINDOW + 1):
-            window = b" ".join(split[start : start + WINDOW])
-            yield _signed(xxh3_64_intdigest(window)), key, text_hash, start, None, b"", window
+        for one in range(start, start + n):
+            window = b" ".join(split[one : one + WINDOW])
+            yield _signed(xxh3_64_intdigest(window)), key, text_hash, one, None, b"", window
+    for start, until in local:
+        yield start, key, text_hash, start, until, None, None
 
 
 def _suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -108,8 +120,8 @@ def _suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for start in range(0, batch.num_rows, 200):
             rows = []
-            for key, text, positions in zip(*(c[start : start + 200].to_pylist() for c in batch.columns)):
-                rows += suffixes_of(key, text, [(p["position"], p["many"]) for p in positions])
+            for key, text, places in zip(*(c[start : start + 200].to_pylist() for c in batch.columns)):
+                rows += suffixes_of(key, text, [(p["place"], p["many"]) for p in places])
             if rows:
                 yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), schema)], schema=schema)
 
@@ -230,15 +242,15 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     columns are ignored.
     """
     docs = _keyed(docs)
-    find = F.arrow_udf(_prefixes, "array<struct<prefix:bigint,position:int>>")
+    find = F.arrow_udf(_prefixes, "array<struct<prefix:bigint,place:bigint>>")
     posted = docs.select("key", F.explode(find("text")).alias("at")).select("key", "at.*")
     counts = posted.groupBy("prefix").agg(F.count("*").alias("n")).where(F.col("n") > 1)
-    positions = (
+    places = (
         posted.join(counts, "prefix")
         .groupBy("key")
-        .agg(F.collect_list(F.struct("position", (F.col("n") > MANY).alias("many"))).alias("positions"))
+        .agg(F.collect_list(F.struct("place", (F.col("n") > MANY).alias("many"))).alias("places"))
     )
-    suffixes = docs.join(positions, "key").select("key", "text", "positions").mapInArrow(_suffixes, SUFFIXES)
+    suffixes = docs.join(places, "key").select("key", "text", "places").mapInArrow(_suffixes, SUFFIXES)
     ranges = (
         suffixes.repartition("prefix")
         .sortWithinPartitions("prefix", "key", "position")
