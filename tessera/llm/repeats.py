@@ -14,10 +14,10 @@ the earliest occurrence of every window.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
@@ -30,7 +30,11 @@ MANY = 20_000
 CHUNK = 30_000
 
 _REACH = WINDOW - PREFIX
-_ODD = np.random.default_rng(2).integers(1 << 63, size=PREFIX, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+_RANDOM = np.random.default_rng(2)
+_ODD = _RANDOM.integers(1 << 63, size=PREFIX, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+_VALUE = _RANDOM.integers(1 << 63, size=256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+_BASE = 0x9E3779B97F4A7C17
+_IN_WORD = np.array([b not in b" \t\n\r\x0b\x0c" for b in range(256)], np.int8)
 _HALF = np.uint64(32)
 _NO_ID = -(1 << 63)
 
@@ -47,15 +51,34 @@ def words(text: str) -> list[bytes]:
     return text.encode("utf-8", "surrogatepass").split()
 
 
-def chosen(split: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """Places that the windows choose, and a hash of the prefix at each.
+@lru_cache(maxsize=2)
+def _powers(base: int, bits: int) -> np.ndarray:
+    """The first ``2 ** bits`` powers of a number, as far as 64 bits hold them."""
+    out = np.full(1 << bits, base, np.uint64)
+    out[0] = 1
+    return np.multiply.accumulate(out)
+
+
+def word_hashes(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Start and hash of each word in an array of bytes: a polynomial over the word, from differences of sums."""
+    edges = np.flatnonzero(np.diff(_IN_WORD[data], prepend=np.int8(0), append=np.int8(0)))
+    starts, ends = edges[::2], edges[1::2]
+    sums = np.zeros(len(data) + 1, np.uint64)
+    bits = max(20, len(data).bit_length())
+    np.cumsum(_VALUE[data] * _powers(_BASE, bits)[: len(data)], out=sums[1:])
+    hashes = (sums[ends] - sums[starts]) * _powers(pow(_BASE, -1, 1 << 64), bits)[starts]
+    return starts, hashes ^ (hashes >> _HALF)
+
+
+def chosen(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """How many places the windows of each text choose, the places, and a hash of the prefix at each.
 
     A place is a number: the position, then in five bits each how far before it the first window that chose
     it starts, and how many windows did.
     """
-    if len(split) < WINDOW:
-        return np.zeros(0, np.int64), np.zeros(0, np.int64)
-    hashes = np.fromiter(map(xxh3_64_intdigest, split), np.uint64, len(split))
+    starts, hashes = word_hashes(np.frombuffer(b" ".join(texts), np.uint8))
+    if len(hashes) < WINDOW:
+        return np.zeros(len(texts), np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint64)
     n = len(hashes) - PREFIX + 1
     runs = np.zeros(n, np.uint64)
     for k in range(PREFIX):
@@ -63,21 +86,40 @@ def chosen(split: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         runs += part ^ (part >> _HALF)
     runs *= _ODD[0]
     runs ^= runs >> _HALF
-    least = sliding_window_view(runs, _REACH + 1).argmin(axis=1)
-    positions, starts, windows = np.unique(np.arange(len(least)) + least, return_index=True, return_counts=True)
-    return positions << 10 | (positions - starts) << 5 | windows, runs[positions].view(np.int64)
-
-
-def _lists(counts: list[int], columns: list[pa.Array], names: list[str]) -> pa.Array:
-    offsets = np.concatenate([[0], np.cumsum(counts)]).astype(np.int32)
-    return pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(columns, names))
+    # The first least run of each window, from those of shorter windows.
+    least, where, width = runs, np.arange(n), 1
+    while width < _REACH + 1:
+        step = min(width, _REACH + 1 - width)
+        later = least[step:] < least[:-step]
+        least = np.where(later, least[step:], least[:-step])
+        where = np.where(later, where[step:], where[:-step])
+        width += step
+    # Windows across two texts are none.
+    firsts = np.searchsorted(starts, np.cumsum([0] + [len(t) + 1 for t in texts]))
+    whole = np.repeat(firsts[1:], np.diff(firsts))[: len(where)] >= np.arange(len(where)) + WINDOW
+    window, where = np.flatnonzero(whole), where[whole]
+    new = np.flatnonzero(np.diff(where, prepend=-1))
+    positions, windows = where[new], np.diff(new, append=len(where))
+    text = np.searchsorted(firsts, positions, side="right") - 1
+    places = positions - firsts[text] << 10 | positions - window[new] << 5 | windows
+    return np.bincount(text, minlength=len(texts)), places, runs[positions]
 
 
 def _prefixes(texts: pa.Array) -> pa.Array:
-    found = [chosen(words(t.as_py())) for t in texts]
-    places = np.concatenate([f[0] for f in found]) if found else np.zeros(0, np.int64)
-    prefixes = np.concatenate([f[1] for f in found]) if found else np.zeros(0, np.int64)
-    return _lists([len(f[0]) for f in found], [pa.array(prefixes), pa.array(places)], ["prefix", "place"])
+    counts, places, prefixes = [], [], []
+    part, size = [], 0
+    for k, text in enumerate(texts):
+        part.append(text.as_py().encode("utf-8", "surrogatepass"))
+        size += len(part[-1])
+        if size > 1 << 19 or k == len(texts) - 1:
+            for total, new in zip((counts, places, prefixes), chosen(part)):
+                total.append(new)
+            part, size = [], 0
+    if not counts:
+        return pa.array([], pa.list_(pa.struct([("prefix", pa.int64()), ("place", pa.int64())])))
+    columns = [pa.array(np.concatenate(prefixes).view(np.int64)), pa.array(np.concatenate(places))]
+    offsets = np.concatenate([[0], np.cumsum(np.concatenate(counts))]).astype(np.int32)
+    return pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(columns, ["prefix", "place"]))
 
 
 def suffixes_of(key: int, text: str, places: list[tuple[int, bool]]) -> Iterator[tuple]:
