@@ -14,6 +14,7 @@ import os
 import zlib
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -29,8 +30,8 @@ PIECES = "array<struct<piece:int,start:bigint,length:bigint,ids_crc32:bigint>>"
 
 # Numbers of one length are dealt out over this many windows, so a frequent length is no hot key.
 _SALTS = 64
-# Words whose ids a task remembers; beyond that it starts afresh.
-_REMEMBERED = 400_000
+# Words whose ids a Python worker remembers from task to task; beyond that it starts afresh.
+_REMEMBERED = 1_000_000
 
 
 class WordIds:
@@ -56,10 +57,13 @@ class WordIds:
             yield b"".join(map(self.known.__getitem__, words))
 
 
+_word_ids = lru_cache(maxsize=1)(WordIds)
+
+
 def _cut(path: str, capacity: int, end_id: int):
     def cut(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        ids = WordIds(path)
+        ids = _word_ids(path)
         end = np.array([end_id], "<u4").tobytes()
         kind = pa.list_(
             pa.struct(
