@@ -57,13 +57,16 @@ class WordIds:
             yield b"".join(map(self.known.__getitem__, words))
 
 
-_word_ids = lru_cache(maxsize=1)(WordIds)
+@lru_cache(maxsize=1)
+def word_ids(path: str) -> WordIds:
+    """This process's word ids for a tokenizer file."""
+    return WordIds(path)
 
 
 def _cut(path: str, capacity: int, end_id: int):
     def cut(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        ids = _word_ids(path)
+        ids = word_ids(path)
         end = np.array([end_id], "<u4").tobytes()
         kind = pa.list_(
             pa.struct(

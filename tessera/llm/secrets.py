@@ -25,6 +25,9 @@ LEAST_VALUE = 6
 #: Log odds in favour of a random string from which on it counts as a secret.
 MARGIN = 20.0
 
+#: Characters that long strings consist of, and how many samples the prior of a transition counts for.
+SYMBOLS, SMOOTHING = 66, 8.0
+
 _FIRST, _LAST = ord("+"), ord("z")
 _WIDTH = _LAST - _FIRST + 1
 _FOUND = "array<struct<start:int,end:int,value:string>>"
@@ -82,12 +85,16 @@ def pattern_spans(found: Column) -> Column:
 
 
 def labelled_strings(docs: DataFrame) -> DataFrame:
-    """``(string, secret)``: every long string of ``docs(text, found)``, labelled by whether a pattern found it."""
+    """``(string, secret)``: the long strings of ``docs(text, found)`` that can be labelled.
+
+    Those that a pattern found are secrets, and the others without digits are identifiers. The rest is what
+    the models are to judge, and they do not learn from it.
+    """
     values = F.transform(F.concat("found.assign", "found.access", "found.hex"), lambda m: m["value"])
     strings = F.regexp_extract_all(F.coalesce("text", F.lit("")), F.lit(STRING), F.lit(0))
-    return docs.select(values.alias("values"), F.explode(strings).alias("string")).select(
-        "string", F.exists("values", lambda v: v.contains(F.col("string")) | F.col("string").contains(v)).alias("secret")
-    )
+    found = F.exists("values", lambda v: v.contains(F.col("string")) | F.col("string").contains(v))
+    labelled = docs.select(values.alias("values"), F.explode(strings).alias("string")).withColumn("secret", found)
+    return labelled.where(F.col("secret") | ~F.col("string").rlike("[0-9]")).select("string", "secret")
 
 
 def _pair(string: Column, at: Column) -> Column:
@@ -104,19 +111,19 @@ def train(strings: DataFrame) -> list[float]:
     """Log-likelihood ratio of each pair of characters, random string against identifier.
 
     Learned from all rows of ``strings(string, secret)``, whose strings consist of ASCII characters from
-    "+" to "z" and are two or longer. Each model's transitions are smoothed by one count, so without
-    samples a model is that of evenly drawn characters.
+    "+" to "z" and are two or longer. Where samples are few, the characters of a random string count as
+    drawn evenly, and those of an identifier as drawn by how frequent they are in identifiers; without
+    samples the models are the same.
     """
     pairs = strings.select("secret", F.explode(F.transform(_positions(F.col("string")), lambda i: _pair(F.col("string"), i))).alias("pair"))
     counts = pairs.groupBy("secret", "pair").count().collect()  # at most two tables over pairs of characters
-    symbols = 65  # in use: letters, digits and three marks
     logs = {}
     for kind in (True, False):
         mine = {r["pair"]: r["count"] for r in counts if r["secret"] is kind}
-        totals = [sum(mine.get(a * _WIDTH + b, 0) for b in range(_WIDTH)) for a in range(_WIDTH)]
-        logs[kind] = [
-            math.log((mine.get(a * _WIDTH + b, 0) + 1) / (totals[a] + symbols)) for a in range(_WIDTH) for b in range(_WIDTH)
-        ]
+        table = [[mine.get(a * _WIDTH + b, 0) for b in range(_WIDTH)] for a in range(_WIDTH)]
+        single = [sum(column) + 1 for column in zip(*table)] if not kind else [1] * _WIDTH
+        prior = [SMOOTHING * n / (sum(single) - _WIDTH + SYMBOLS) for n in single]
+        logs[kind] = [math.log((n + p) / (sum(row) + SMOOTHING)) for row in table for n, p in zip(row, prior)]
     return [round(r - i, 4) for r, i in zip(logs[True], logs[False])]
 
 
