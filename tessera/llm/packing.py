@@ -11,6 +11,7 @@ Spark numbers the pieces of each length and looks their places up in the plan.
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from collections import defaultdict
 from collections.abc import Iterator
@@ -33,11 +34,17 @@ _SALTS = 64
 # Words whose ids a Python worker remembers from task to task; beyond that it starts afresh.
 _REMEMBERED = 1_000_000
 
+_SPECIAL = b"<|"
+_LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
+# A word that ends in a letter and then punctuation marks.
+_ENDED = re.compile(rb"(.*[a-z])([!-/:-@\[-`{-~]+)", re.S)
+
 
 class WordIds:
     """Token ids of texts as little-endian 32-bit bytes, remembering the ids of each word.
 
-    The tokenizer must never join tokens across ASCII white space.
+    The tokenizer must ignore case, and never join tokens across ASCII white space or from a letter to a
+    punctuation mark.
     """
 
     def __init__(self, path: str) -> None:
@@ -45,14 +52,23 @@ class WordIds:
         self.known: dict[bytes, bytes] = {}
 
     def encode(self, texts: list[str]) -> Iterator[bytes]:
-        split = [t.encode("utf-8", "replace").split() for t in texts]
+        split = []
+        for text in texts:
+            data = text.encode("utf-8", "replace")
+            # The tokenizer's special strings, such as <|endoftext|>, are taken as they stand.
+            split.append((data if _SPECIAL in data else data.translate(_LOWER)).split())
         if len(self.known) > _REMEMBERED:
             self.known.clear()
-        new = list(set().union(*split).difference(self.known))
-        for start in range(0, len(new), 10_000):
-            part = new[start : start + 10_000]
+        new = set().union(*split).difference(self.known)
+        ended = [m for m in map(_ENDED.fullmatch, new) if m and _SPECIAL not in m[0]]
+        new.difference_update(m[0] for m in ended)
+        new.update(part for m in ended for part in m.groups() if part not in self.known)
+        missing = list(new)
+        for start in range(0, len(missing), 10_000):
+            part = missing[start : start + 10_000]
             encoded = self.tokenizer.encode_batch_fast([w.decode() for w in part], add_special_tokens=False)
             self.known.update(zip(part, (np.array(e.ids, "<u4").tobytes() for e in encoded)))
+        self.known.update((m[0], self.known[m[1]] + self.known[m[2]]) for m in ended)
         for words in split:
             yield b"".join(map(self.known.__getitem__, words))
 
