@@ -47,5 +47,5 @@ def bytes_int(b: Column) -> Column:
 
 
 def bytes_text(b: Column) -> Column:
-    """UTF-8 text of a byte value."""
-    return F.decode(b, "UTF-8")
+    """UTF-8 text of a byte value, null if it is not valid UTF-8."""
+    return F.try_validate_utf8(b.cast("string"))

@@ -50,9 +50,9 @@ def strict_datetime(text: Column, suffix: str = "") -> Column:
     """Parse exactly ``yyyy-MM-dd HH:mm:ss`` plus a literal suffix, else null.
 
     Fields must be zero-padded and name a real date and time: 30 February is
-    null, never rolled over into March.
+    null, never rolled over into March, and so is second 60.
     """
-    pattern = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}" + _quote(suffix) + r"\z"
+    pattern = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-5][0-9]" + _quote(suffix) + r"\z"
 
     def part(pos: int, length: int) -> Column:
         return F.substring(text, pos, length).try_cast("int")

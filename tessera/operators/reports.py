@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions import codes
-from tessera.functions.binary import bytes_int, bytes_long
+from tessera.functions.binary import bytes_int, bytes_long, bytes_text
 from tessera.functions.text import parse_int, parse_long
 from tessera.functions.time import DEFAULT_TZ, wall_clock, wall_clock_of_epoch_seconds
 
@@ -74,7 +74,7 @@ def logins_from_cells(cells: DataFrame, tz: str = DEFAULT_TZ) -> DataFrame:
     # reads only the app family (a pruned partition of a stored cell table).
     keys = cells.select("row_key").distinct()
     app = cells.where(is_app).groupBy("row_key").agg(
-        F.max_by(F.decode(F.col("value"), "UTF-8"), F.col("ts")).alias("app_type")
+        F.max_by(bytes_text(F.col("value")), F.col("ts")).alias("app_type")
     )
     per_key = keys.join(app, "row_key", "left")
     sec = parse_long(F.substring("row_key", 1, 12))
@@ -148,27 +148,13 @@ def school_lookup(lines: DataFrame, col: str = "line") -> DataFrame:
     return kept.groupBy("school_id").agg(F.max("province").alias("province"))
 
 
-def bounded_broadcast(lookup: DataFrame, max_rows: int) -> DataFrame:
-    """Marks ``lookup`` for broadcast when it has at most ``max_rows`` rows.
-
-    The size is checked by counting; beyond the bound the lookup is left to a
-    shuffle join.
-    """
-    return F.broadcast(lookup) if lookup.count() <= max_rows else lookup
-
-
-# Lookups up to this many rows are copied to every task.
-LOOKUP_BROADCAST_ROWS = 1_000_000
-
-
-def lookup_join(facts: DataFrame, lookup: DataFrame, key: str, value: str, default: str,
-                max_broadcast_rows: int = LOOKUP_BROADCAST_ROWS) -> DataFrame:
+def lookup_join(facts: DataFrame, lookup: DataFrame, key: str, value: str, default: str) -> DataFrame:
     """Left join of a one-value-per-key lookup; misses and null keys get ``default``.
 
-    Rows never multiply since the lookup is unique per key.
+    Rows never multiply since the lookup is unique per key. Spark chooses between copying the lookup to
+    every task and a shuffle by the bytes it measures.
     """
-    side = bounded_broadcast(lookup.select(key, value), max_broadcast_rows)
-    return facts.join(side, key, "left").withColumn(value, F.coalesce(F.col(value), F.lit(default)))
+    return facts.join(lookup.select(key, value), key, "left").withColumn(value, F.coalesce(F.col(value), F.lit(default)))
 
 
 # ------------------------------------------------------- certification reports

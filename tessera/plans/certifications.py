@@ -96,7 +96,8 @@ def export_line(df: DataFrame) -> DataFrame:
 
     def text(c: str):
         if c == "create_time":
-            v = F.date_format(F.col(c), "yyyy-MM-dd HH:mm:ss'.0'")
+            # As stored: formatting it as a moment would shift it by the session's time zone.
+            v = F.concat(F.substring(F.col(c).cast("timestamp_ntz").cast("string"), 1, 19), F.lit(".0"))
         else:
             v = F.col(c).cast("string")
         return F.coalesce(v, F.lit("null"))

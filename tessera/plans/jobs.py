@@ -186,16 +186,17 @@ def dau_report_job(spark: SparkSession, cells_path: str, url: str, report_table:
     dau = reports.daily_active_users(reports.logins_from_cells(cell_store.read_cells(spark, cells_path), tz))
     out = dau.select(F.col("date").alias("DATE"), F.col("type").alias("TYPE"),
                      F.col("users").alias("USERS"), F.col("count").alias("COUNT"))
-    jdbc.jdbc_replace_keys(out, url, report_table, ["DATE", "TYPE"], _report_props(properties),
+    jdbc.jdbc_replace_keys(out, url, report_table, ["DATE"], _report_props(properties),
                            column_types="DATE CHAR(10), TYPE CHAR(4)")
 
 
 def logins_in_period_job(spark: SparkSession, cells_path: str, url: str, report_table: str, start: str, stop: str,
                          properties: dict | None = None, tz: str = DEFAULT_TZ) -> None:
-    """Per-user login counts of a period, reading only its row-key range, into (USER_ID, LOGIN_TIMES)."""
+    """Per-user login counts of a period, reading only its row-key range, into (USER_ID, LOGIN_TIMES),
+    in place of any earlier period."""
     counts = reports.logins_in_period_from_cells(cell_store.read_cells(spark, cells_path), start, stop, tz)
     out = counts.select(F.col("user_id").alias("USER_ID"), F.col("login_times").alias("LOGIN_TIMES"))
-    jdbc.jdbc_replace_keys(out, url, report_table, ["USER_ID"], _report_props(properties))
+    jdbc.jdbc_replace_keys(out, url, report_table, [], _report_props(properties))
 
 
 def users_by_province_job(spark: SparkSession, cert_cells_path: str, school_lines: DataFrame, url: str,
@@ -204,7 +205,7 @@ def users_by_province_job(spark: SparkSession, cert_cells_path: str, school_line
     kept = reports.certifications_from_cells(cell_store.read_cells(spark, cert_cells_path), tz)
     out = reports.users_by_province(kept, reports.school_lookup(school_lines), as_of)
     out = out.select(F.col("province").alias("PROVINCE"), F.col("users").alias("USERS"), F.col("date").alias("DATE"))
-    jdbc.jdbc_replace_keys(out, url, report_table, ["PROVINCE", "DATE"], _report_props(properties),
+    jdbc.jdbc_replace_keys(out, url, report_table, ["DATE"], _report_props(properties),
                            column_types="PROVINCE VARCHAR(128)")
 
 
@@ -214,7 +215,7 @@ def users_by_role_job(spark: SparkSession, cert_cells_path: str, url: str, repor
     kept = reports.certifications_from_cells(cell_store.read_cells(spark, cert_cells_path), tz)
     out = reports.users_by_role(kept, as_of, distinct)
     out = out.select(F.col("role").alias("ROLE"), F.col("users").alias("USERS"), F.col("date").alias("DATE"))
-    jdbc.jdbc_replace_keys(out, url, report_table, ["ROLE", "DATE"], _report_props(properties))
+    jdbc.jdbc_replace_keys(out, url, report_table, ["DATE"], _report_props(properties))
 
 
 # ---------------------------------------------------------------- imports
@@ -350,10 +351,17 @@ def merge_weeks(spark: SparkSession, rows: DataFrame, root: str, files_per_famil
 
 
 def apply_cell_changes(spark: SparkSession, table: str, actions: DataFrame, output: str) -> DataFrame:
-    """Applies put, delete, guarded and batched actions to the table at ``table`` and writes the
-    resulting table to ``output`` (never over its own input); returns the get results."""
+    """Applies put, delete and get actions in batches to the table at ``table`` and writes the resulting
+    table to ``output`` (never over its own input); returns the get results.
+
+    Other actions are an error before anything is written; guarded ones have
+    ``changes.check_and_put`` and ``changes.check_and_delete``.
+    """
+    other = actions.where(~F.coalesce(F.col("op").isin("put", "delete", "get"), F.lit(False))).select("op").first()
+    if other is not None:
+        raise ValueError(f"cannot apply action {other[0]!r} in a batch")
     current = cell_store.read_cells(spark, table)
-    table_after, results = changes.cell_batch(current, actions.where(F.col("op").isin("put", "delete", "get")))
+    table_after, results = changes.cell_batch(current, actions)
     cell_store.bulk_load(table_after, output)
     return results
 

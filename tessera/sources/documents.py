@@ -20,6 +20,8 @@ def document_scan(spark: SparkSession, path: str, fmt: str = "parquet", options:
     reader = spark.read.options(**(options or {}))
     if fmt == "text":
         lines = reader.text(path)
-        oid = F.get_json_object(F.col("value"), f"$.{id_field}")
+        # Standard exports wrap an object id as {"$oid": "..."}.
+        wrapped = F.get_json_object(F.col("value"), f"$.{id_field}['$oid']")
+        oid = F.coalesce(wrapped, F.get_json_object(F.col("value"), f"$.{id_field}"))
         return lines.select(oid.alias("oid"), F.col("value").alias("body"))
     return reader.format(fmt).load(path).select("oid", "body")

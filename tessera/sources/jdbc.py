@@ -48,6 +48,8 @@ def jdbc_replace_keys(df: DataFrame, url: str, table: str, keys: list[str], prop
                       column_types: str | None = None) -> None:
     """Writes report rows so that a rerun replaces rows with the same keys instead of adding copies.
 
+    The keys name what a run reports on as a whole, such as its date; without keys the rows replace all.
+
     ``column_types`` declares staging column types (as in the report's DDL).
     The rows go to a staging table first; then one statement deletes the
     target's rows whose keys occur in the staging table and one inserts the
@@ -71,7 +73,8 @@ def jdbc_replace_keys(df: DataFrame, url: str, table: str, keys: list[str], prop
         conn.setAutoCommit(False)
         stmt = conn.createStatement()
         match = " AND ".join(f"t.{k} = s.{k}" for k in keys)
-        stmt.executeUpdate(f"DELETE FROM {table} t WHERE EXISTS (SELECT 1 FROM {staging} s WHERE {match})")
+        where = f"WHERE EXISTS (SELECT 1 FROM {staging} s WHERE {match})" if keys else ""
+        stmt.executeUpdate(f"DELETE FROM {table} t {where}")
         stmt.executeUpdate(f"INSERT INTO {table} SELECT * FROM {staging}")
         stmt.executeUpdate(f"DROP TABLE {staging}")
         conn.commit()

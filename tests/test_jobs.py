@@ -108,11 +108,11 @@ def test_hottest_reading_avro_round_trip(spark, root, workdir):
 
 def test_avro_keeps_unicode(spark, workdir):
     # Made-up pair of strings for the round trip.
-    df = spark.createDataFrame([("左青龙", "右白虎")], "left STRING, right STRING")
+    df = spark.createDataFrame([("北极星", "南十字")], "left STRING, right STRING")
     schema = ('{"type": "record", "name": "StringPair", "fields": ['
               '{"name": "left", "type": "string"}, {"name": "right", "type": "string"}]}')
     jobs.files.write_avro(df, f"{workdir}/pair", schema)
-    assert jobs.files.read_avro(spark, f"{workdir}/pair", schema).collect()[0] == ("左青龙", "右白虎")
+    assert jobs.files.read_avro(spark, f"{workdir}/pair", schema).collect()[0] == ("北极星", "南十字")
 
 
 # ------------------------------------------------------------------ JDBC
@@ -408,7 +408,10 @@ def test_counter_and_batch_writes(spark, root, workdir):
     assert rows_of_spark(after.join(expected.select(*C.COLUMN_KEY), C.COLUMN_KEY, "left_anti")) == rows_of_spark(
         untouched)
 
-    results = jobs.apply_cell_changes(spark, table, actions, f"{workdir}/batched")
+    with pytest.raises(ValueError, match="cannot apply"):
+        jobs.apply_cell_changes(spark, table, actions, f"{workdir}/refused")
+    batched = actions.where(F.col("op").isin("put", "delete", "get"))
+    results = jobs.apply_cell_changes(spark, table, batched, f"{workdir}/batched")
     want_table, want_results = changes.cell_batch(cell_store.read_cells(spark, table),
                                                   actions.where(F.col("op").isin("put", "delete", "get")))
     assert rows_of_spark(cell_store.read_cells(spark, f"{workdir}/batched")) == rows_of_spark(want_table)

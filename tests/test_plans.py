@@ -120,14 +120,14 @@ def test_scratch_paths_are_unique_and_under_the_checkpoint_folder(spark):
     assert a != b and a.startswith(root) and b.startswith(root)
 
 
-def test_lookup_over_its_bound_is_not_broadcast(spark, root):
+def test_lookup_join_leaves_the_strategy_to_spark(spark, root):
     from tessera.operators import reports
 
     certs = read_table(spark, root, "certifications").select("cert_id", "school_id")
     lookup = reports.school_lookup(read_table(spark, root, "school_lines"))
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
-        joined = reports.lookup_join(certs, lookup, "school_id", "province", "x", max_broadcast_rows=0)
+        joined = reports.lookup_join(certs, lookup, "school_id", "province", "x")
         assert "BroadcastHashJoin" not in plan_of(joined)
         assert joined.count() == certs.count()
     finally:
