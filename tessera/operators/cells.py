@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 
 from tessera.functions.binary import bytes_int, bytes_long, bytes_text
 from tessera.operators.scan import running_aggregate
+from tessera.session import checkpoint_root
 
 CELL_COLUMNS = ["row_key", "family", "qualifier", "ts", "value"]
 COLUMN_KEY = ["row_key", "family", "qualifier"]
@@ -84,25 +85,23 @@ def cell_get(cells: DataFrame, requests: DataFrame) -> DataFrame:
     """Latest cells answering get requests ``(action_id, row_key, family, qualifier)``.
 
     A null family asks for the whole row, a null qualifier for one family.
-    Each scope is its own equi-join, so a column request never meets the
-    other cells of a wide row. The table is first narrowed to the requested
-    rows, so only those rows' versions are ranked.
+    The table is read once and narrowed to the requested rows before their
+    versions are ranked. Each cell is then offered under its row, its family
+    and its column, so all requests are answered by one equi-join and a column
+    request never meets the other cells of a wide row.
     """
-    req = requests.select("action_id", "row_key", "family", "qualifier")
-    latest = latest_cells(cells.join(req.select("row_key").distinct(), "row_key", "left_semi"))
-    row_scope = req.where(F.col("family").isNull()).select("action_id", "row_key").join(latest, "row_key")
-    fam_scope = (
-        req.where(F.col("family").isNotNull() & F.col("qualifier").isNull())
-        .select("action_id", "row_key", "family")
-        .join(latest, ["row_key", "family"])
+    family, qualifier = F.col("family"), F.col("qualifier")
+    level = F.when(family.isNull(), 0).when(qualifier.isNull(), 1).otherwise(2)
+    requested = requests.select(
+        "action_id", "row_key", level.alias("_level"),
+        F.coalesce(family, F.lit("")).alias("_family"),
+        F.when(family.isNull() | qualifier.isNull(), "").otherwise(qualifier).alias("_qualifier"),
     )
-    col_scope = (
-        req.where(F.col("family").isNotNull() & F.col("qualifier").isNotNull())
-        .select("action_id", *COLUMN_KEY)
-        .join(latest, COLUMN_KEY)
-    )
-    out = ["action_id", *CELL_COLUMNS]
-    return row_scope.select(*out).unionByName(fam_scope.select(*out)).unionByName(col_scope.select(*out))
+    latest = latest_cells(cells.join(requests.select("row_key").distinct(), "row_key", "left_semi"))
+    names = [(F.lit(0), F.lit(""), F.lit("")), (F.lit(1), family, F.lit("")), (F.lit(2), family, qualifier)]
+    offers = [F.struct(n.alias("_level"), f.alias("_family"), q.alias("_qualifier")) for n, f, q in names]
+    offered = latest.select(*CELL_COLUMNS, F.inline(F.array(*offers)))
+    return offered.join(requested, ["row_key", "_level", "_family", "_qualifier"]).select("action_id", *CELL_COLUMNS)
 
 
 def cell_exists(cells: DataFrame, requests: DataFrame) -> DataFrame:
@@ -185,9 +184,9 @@ def cell_page(cells: DataFrame, start: str | None, size: int, groups: int | None
     ``groups`` salt groups by a hash of their column and timestamp (a wide
     row spreads over all of them), each group keeps the cells of its first
     ``size`` keys (a ranking limit Spark applies per task before shuffling),
-    the few survivors are de-duplicated map-side, and the page is taken from
-    them. The page's keys are at most ``size`` rows, so broadcasting them is
-    safe.
+    the few survivors are de-duplicated map-side, and the page's last key is
+    found among them. This first step reads only keys and runs at once; the
+    page itself is then a key range, read from the files that hold it.
     """
     spark = cells.sparkSession
     n = groups or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -195,8 +194,8 @@ def cell_page(cells: DataFrame, start: str | None, size: int, groups: int | None
     salted = from_start.select("row_key", F.pmod(F.xxhash64("family", "qualifier", "ts"), F.lit(n)).alias("_g"))
     first = Window.partitionBy("_g").orderBy("row_key")
     candidates = salted.withColumn("_r", F.dense_rank().over(first)).where(F.col("_r") <= size)
-    keys = candidates.select("row_key").distinct().orderBy("row_key").limit(size)
-    return from_start.join(F.broadcast(keys), "row_key", "left_semi")
+    last = candidates.select("row_key").distinct().orderBy("row_key").limit(size).agg(F.max("row_key")).first()[0]
+    return from_start.where(F.col("row_key") <= F.lit(last))
 
 
 def cell_chunks(cells: DataFrame, n: int) -> DataFrame:
@@ -218,18 +217,24 @@ def cell_chunks(cells: DataFrame, n: int) -> DataFrame:
 DECODERS = {"string": bytes_text, "int": bytes_int, "long": bytes_long}
 
 
-def cells_to_rows(cells: DataFrame, mapping: dict[str, tuple[str, str, str]]) -> DataFrame:
+def cells_to_rows(cells: DataFrame, mapping: dict[str, tuple[str, str, str]],
+                  defaults: dict[str, object] | None = None) -> DataFrame:
     """One typed row per row key from the newest version of each mapped cell.
 
     ``mapping`` maps an output column to (family, qualifier, type) with type
-    string, int or long. A column is null when the cell is absent or its
-    newest value has the wrong length for the type.
+    string, int or long. A column is null when its newest value has the wrong
+    length for the type, and has its value in ``defaults`` (else null) when the
+    cell is absent.
     """
+    defaults = defaults or {}
     aggs = []
     for name, (fam, qual, type_) in mapping.items():
         hit = (F.col("family") == fam) & (F.col("qualifier") == qual)
         newest = F.max_by(F.when(hit, F.struct(F.col("value").alias("v"))), F.when(hit, F.col("ts")))
-        aggs.append(DECODERS[type_](newest["v"]).alias(name))
+        value = DECODERS[type_](newest["v"])
+        if name in defaults:
+            value = F.when(newest.isNull(), F.lit(defaults[name])).otherwise(value)
+        aggs.append(value.alias(name))
     # One aggregation over all cells: rows without any mapped cell still get a row.
     return cells.groupBy("row_key").agg(*aggs).select("row_key", *mapping.keys())
 
@@ -239,16 +244,23 @@ def split_points(cells: DataFrame, n: int) -> DataFrame:
 
     Cells are counted per row key; a distributed running sum in key order
     gives each key the number of cells before it, and boundary ``i`` is the
-    first key with at least ``i * N / n`` cells before it. A row is never cut,
-    so a range can only be off by the size of one row.
+    first key with at least ``i * N / n`` cells before it. A row is never cut:
+    one with more cells than a range should hold gets a range of its own, and
+    the other keys share the remaining ranges evenly. With fewer than ``n``
+    keys, every key but the first is a boundary.
     """
-    per_key = cells.groupBy("row_key").agg(F.count("*").alias("_c")).withColumn("_all", F.lit(0))
-    running = running_aggregate(per_key, ["_all"], [(F.col("row_key"), False)], F.col("_c"), "sum", "_cum")
-    total = cells.agg(F.count("*")).scalar()
-    before = F.col("_cum") - F.col("_c")
-    slot = F.floor(before * F.lit(n) / total).cast("int")
-    firsts = running.withColumn("_slot", slot).where((F.col("_slot") >= 1) & (F.col("_slot") < n))
-    keys = firsts.groupBy("_slot").agg(F.min("row_key").alias("split_key")).select("split_key").distinct()
-    w = Window.orderBy("split_key")
+    checkpoint_root(cells.sparkSession)
+    per_key = cells.groupBy("row_key").agg(F.count("*").alias("_c")).withColumn("_all", F.lit(0)).checkpoint()
+    rest, ranges = per_key.agg(F.coalesce(F.sum("_c"), F.lit(0))).first()[0], n
+    for (count,) in per_key.select("_c").orderBy(F.desc("_c")).limit(n - 1).collect():
+        if count * ranges <= rest:
+            break
+        rest, ranges = rest - count, ranges - 1
+    # In units of 1 / ranges cells, each range holds ``rest``, and so does a row of its own.
+    whole = F.lit(max(rest, 1)).cast("bigint")
+    weight = F.least(F.col("_c") * ranges, whole)
+    running = running_aggregate(per_key, ["_all"], [(F.col("row_key"), False)], weight, "sum", "_cum")
+    firsts = running.withColumn("_slot", F.floor((F.col("_cum") - weight) / whole)).where("_slot >= 1")
+    keys = firsts.groupBy("_slot").agg(F.min("row_key").alias("split_key")).select("split_key")
     # At most n - 1 keys: ordering them in one task is bounded by n.
-    return keys.select(F.row_number().over(w).cast("int").alias("split_no"), "split_key")
+    return keys.select(F.row_number().over(Window.orderBy("split_key")).cast("int").alias("split_no"), "split_key")

@@ -36,22 +36,23 @@ def cell_put(cells: DataFrame, puts: DataFrame, versions: int = 1) -> DataFrame:
 
     ``puts`` holds cell columns plus ``action_id``; among incoming cells of the
     same column and ts the larger action_id wins, and any incoming cell wins
-    a tie against the stored one. Columns no put touches keep their versions.
+    a tie against the stored one. The table is shuffled once, by column:
+    ranking there also drops repeated cells.
     """
-    stored = distinct_cells(cells).select(*CELL_COLUMNS, F.lit(0).alias("_src"), F.lit(None).cast("bigint").alias("_aid"))
+    stored = cells.select(*CELL_COLUMNS, F.lit(0).alias("_src"), F.lit(None).cast("bigint").alias("_aid"))
     incoming = complete_puts(puts).select(
         *CELL_COLUMNS, F.lit(1).alias("_src"), F.col("action_id").cast("bigint").alias("_aid")
     )
     both = stored.unionByName(incoming)
+    column = Window.partitionBy(*COLUMN_KEY)
+    best = column.orderBy(F.col("ts").desc(), F.col("_src").desc(), F.col("_aid").desc())
     if versions == 1:
-        # One window: newest ts, then incoming over stored, then the later action.
-        best = Window.partitionBy(*COLUMN_KEY).orderBy(F.col("ts").desc(), F.col("_src").desc(), F.col("_aid").desc())
         return both.withColumn("_n", F.row_number().over(best)).where(F.col("_n") == 1).select(*CELL_COLUMNS)
-    # One cell per (column, ts): a later write of the same timestamp replaces the earlier.
-    same_ts = Window.partitionBy(*COLUMN_KEY, "ts").orderBy(F.col("_src").desc(), F.col("_aid").desc())
-    one = both.withColumn("_w", F.row_number().over(same_ts)).where(F.col("_w") == 1)
-    newest = Window.partitionBy(*COLUMN_KEY).orderBy(F.col("ts").desc())
-    return one.withColumn("_n", F.row_number().over(newest)).where(F.col("_n") <= versions).select(*CELL_COLUMNS)
+    # One cell per (column, ts): the first of its ts in that order replaces the others.
+    ranked = both.withColumn("_newer", F.lag("ts").over(best)).withColumn(
+        "_n", F.dense_rank().over(column.orderBy(F.col("ts").desc()))
+    )
+    return ranked.where((F.col("_n") <= versions) & ~F.col("ts").eqNullSafe(F.col("_newer"))).select(*CELL_COLUMNS)
 
 
 # ---------------------------------------------------------------- deletes
@@ -73,13 +74,15 @@ def cell_delete(cells: DataFrame, deletes: DataFrame) -> DataFrame:
     """Applies row (null family), family (null qualifier) and column deletes.
 
     A column delete removes the newest stored version; k deletes of one
-    column remove its k newest versions. All other versions remain.
+    column remove its k newest versions. All other versions remain. Only the
+    columns that a column delete names are ranked.
     """
     rows, fams, cols = _scopes(deletes)
-    kept = distinct_cells(cells).join(rows, "row_key", "left_anti").join(fams, ["row_key", "family"], "left_anti")
+    kept = cells.join(rows, "row_key", "left_anti").join(fams, ["row_key", "family"], "left_anti")
+    named = distinct_cells(kept.join(cols, COLUMN_KEY, "left_semi"))
     newest_first = Window.partitionBy(*COLUMN_KEY).orderBy(F.col("ts").desc())
-    ranked = kept.join(cols, COLUMN_KEY, "left").withColumn("_r", F.row_number().over(newest_first))
-    return ranked.where(F.col("_r") > F.coalesce(F.col("_k"), F.lit(0))).select(*CELL_COLUMNS)
+    older = named.withColumn("_r", F.row_number().over(newest_first)).join(cols, COLUMN_KEY).where("_r > _k")
+    return distinct_cells(kept.join(cols, COLUMN_KEY, "left_anti")).unionByName(older.select(*CELL_COLUMNS))
 
 
 # ----------------------------------------------------------------- guards

@@ -49,17 +49,18 @@ def daily_active_users(logins: DataFrame) -> DataFrame:
 def approx_daily_active_users(logins: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Daily active users with HyperLogLog++ distinct counts (relative s.d. ``rsd``); counts exact.
 
-    One pass with no per-user shuffle: each group keeps a fixed-size sketch.
+    One pass with no per-user shuffle: every login counts for its product and
+    for the ``ALL`` row, and each group keeps a fixed-size sketch.
     """
     kind = F.col("type") if "type" in logins.columns else codes.product(F.col("app_type"))
-    base = logins.select(F.to_date("login_time").cast("string").alias("date"), kind.alias("type"), "user_id")
-    by_type = base.groupBy("date", "type").agg(
-        F.approx_count_distinct("user_id", rsd).alias("users"), F.count("*").alias("count")
+    return (
+        logins.select(
+            F.to_date("login_time").cast("string").alias("date"), "user_id",
+            F.explode(F.array(kind, F.lit(codes.ALL_PRODUCTS))).alias("type"),
+        )
+        .groupBy("date", "type")
+        .agg(F.approx_count_distinct("user_id", rsd).alias("users"), F.count("*").alias("count"))
     )
-    by_day = base.groupBy("date").agg(
-        F.approx_count_distinct("user_id", rsd).alias("users"), F.count("*").alias("count")
-    ).select("date", F.lit(codes.ALL_PRODUCTS).alias("type"), "users", "count")
-    return by_type.unionByName(by_day).select("date", "type", F.col("users").cast("bigint"), F.col("count").cast("bigint"))
 
 
 def logins_from_cells(cells: DataFrame, tz: str = DEFAULT_TZ) -> DataFrame:

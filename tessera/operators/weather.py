@@ -129,9 +129,14 @@ def total_sort(pairs: DataFrame, n: int = 4, key: str = "temperature") -> DataFr
     return pairs.repartitionByRange(n, key).sortWithinPartitions(key)
 
 
-def sample_pairs(pairs: DataFrame, rate: float, seed: int) -> DataFrame:
-    """Bernoulli sample: each row kept independently with probability ``rate``; repeatable by seed."""
-    return pairs.sample(withReplacement=False, fraction=rate, seed=seed)
+def sample_stored(rows: DataFrame, rate: float, seed: int) -> DataFrame:
+    """Rows of a Parquet table, each kept independently with probability ``rate``.
+
+    The choice is a hash of the seed, the row's file and its place there, so
+    the same seed gives the same sample however Spark splits the files.
+    """
+    place = F.xxhash64(F.lit(seed), F.col("_metadata.file_name"), F.col("_metadata.row_index"))
+    return rows.where(F.pmod(place, F.lit(1 << 53)) < F.lit(int(rate * (1 << 53))))
 
 
 def temperature_quantiles(readings: DataFrame, accuracy: int = 10000) -> DataFrame:

@@ -18,7 +18,7 @@ from tessera.functions.time import DEFAULT_TZ
 from tessera.operators import cells as C
 from tessera.operators import changes, ingest, logins, reports, text, weather
 from tessera.sources import cells as cell_store
-from tessera.sources import files, jdbc
+from tessera.sources import files, jdbc, versions
 from tessera.sources.documents import document_scan
 
 # ------------------------------------------------------------------- text
@@ -99,21 +99,21 @@ def hottest_reading_job(lines: DataFrame, output: str) -> None:
 LOGIN_COLUMNS_OLD = ["USER_ID", "ACCOUNT_TYPE", "OPEN_TYPE", "CLIENT_CODE", "APP_VERSION", "ADDR", "LOGIN_TIME"]
 LOGIN_COLUMNS_NEW = LOGIN_COLUMNS_OLD + ["DEVICE_NUMBER", "IMEI"]
 
+# Parallel queries that read one database table, each a range of its ID.
+RANGES = 4
+
 
 def read_login_tables(spark: SparkSession, url: str, tables: list[tuple[str, list[str]]],
-                      properties: dict | None = None, ranges_per_table: int = 1) -> DataFrame:
+                      properties: dict | None = None, ranges_per_table: int = RANGES) -> DataFrame:
     """Reads weekly login tables of either layout into one frame (missing columns null).
 
     ``tables`` lists (table, columns); the id column ``ID`` becomes log_id.
-    With ``ranges_per_table`` > 1 each table is read as that many ID ranges in
-    parallel (bounds from one MIN/MAX query per table).
+    Each table is read as ``ranges_per_table`` ID ranges in parallel (bounds
+    from one MIN/MAX query per table).
     """
     frames = []
     for table, columns in tables:
-        split = None
-        if ranges_per_table > 1:
-            lo, hi = jdbc.key_bounds(spark, url, table, "ID", properties)
-            split = ("ID", lo, hi + 1, ranges_per_table)
+        split = jdbc.key_ranges(spark, url, table, "ID", ranges_per_table, properties)
         df = jdbc.jdbc_scan(spark, url, table, ["ID", *columns], properties=properties, split=split)
         frames.append(df.toDF(*[c.lower() for c in df.columns]).withColumnRenamed("id", "log_id"))
     out = frames[0]
@@ -128,27 +128,29 @@ def login_log_counts_job(lines: DataFrame, output: str) -> None:
     files.write_text(parsed.groupBy("user_id").agg(F.count("*").alias("logins")), output)
 
 
-def login_days_job(spark: SparkSession, url: str, table: str, output: str, properties: dict | None = None) -> None:
-    """Reads (USER_ID, LOGIN_TIME) through JDBC and writes ``user_id:days`` lines."""
-    rows = jdbc.jdbc_scan(spark, url, table, ["USER_ID", "LOGIN_TIME"], properties=properties)
+def login_days_job(spark: SparkSession, url: str, table: str, output: str, properties: dict | None = None,
+                   ranges: int = RANGES) -> None:
+    """Reads (USER_ID, LOGIN_TIME) through JDBC, ``ranges`` ID ranges at once, and writes ``user_id:days`` lines."""
+    split = jdbc.key_ranges(spark, url, table, "ID", ranges, properties)
+    rows = jdbc.jdbc_scan(spark, url, table, ["USER_ID", "LOGIN_TIME"], properties=properties, split=split)
     rows = rows.select(F.col("USER_ID").alias("user_id"), F.col("LOGIN_TIME").cast("timestamp_ntz").alias("login_time"))
     files.write_text(logins.login_days(rows), output, sep=":")
 
 
 def login_export_job(spark: SparkSession, url: str, tables: list[tuple[str, list[str]]], output: str,
-                     properties: dict | None = None, tz: str = DEFAULT_TZ) -> None:
+                     properties: dict | None = None, tz: str = DEFAULT_TZ, ranges_per_table: int = RANGES) -> None:
     """Writes ``user,appType,platform,millis`` lines of every login row."""
-    rows = read_login_tables(spark, url, tables, properties)
+    rows = read_login_tables(spark, url, tables, properties, ranges_per_table)
     rows = rows.withColumn("login_time", F.col("login_time").cast("timestamp_ntz"))
     logins.export_lines(logins.normalize_logins(rows, tz)).write.mode("errorifexists").text(output)
 
 
 def login_import_job(spark: SparkSession, url: str, tables: list[tuple[str, list[str]]], output: str,
                      ts: int = ingest.IMPORT_TS, files_per_family: int | None = None, properties: dict | None = None,
-                     tz: str = DEFAULT_TZ, ranges_per_table: int = 1, version: int | None = None) -> None:
+                     tz: str = DEFAULT_TZ, ranges_per_table: int = RANGES, version: int | None = None) -> None:
     """Imports weekly login tables (both layouts) into a new login cell table snapshot.
 
-    With ``version`` the snapshot is published as ``output/v=<version>`` (see
+    With ``version`` the snapshot is published below ``output`` (see
     ``publish_snapshot``), so readers of ``current_snapshot`` switch to it
     only once it is complete.
     """
@@ -226,13 +228,15 @@ CERTIFY_FILTER = "IS_DELETED = 0 AND SOURCE_TYPE = 1 AND CREATE_TIME IS NOT NULL
 
 def certify_import_job(spark: SparkSession, url: str, table: str, output: str, ts: int = ingest.IMPORT_TS,
                        files_per_family: int | None = None, properties: dict | None = None, tz: str = DEFAULT_TZ,
-                       school_lines: DataFrame | None = None) -> None:
-    """Certification cells from the database: only the needed columns, filtered by the database.
+                       school_lines: DataFrame | None = None, ranges: int = RANGES) -> None:
+    """Certification cells from the database: only the needed columns, filtered by the database, in
+    ``ranges`` ID ranges at once.
 
     With ``school_lines`` each record also gets its province, from a lookup
     shared with every task.
     """
-    rows = jdbc.jdbc_scan(spark, url, table, CERTIFY_COLUMNS, where=CERTIFY_FILTER, properties=properties)
+    rows = jdbc.jdbc_scan(spark, url, table, CERTIFY_COLUMNS, where=CERTIFY_FILTER, properties=properties,
+                          split=jdbc.key_ranges(spark, url, table, "ID", ranges, properties))
     rows = rows.select(
         F.col("ID").alias("cert_id"), F.col("USERID").alias("user_id"), F.col("SCHOOLID").alias("school_id"),
         F.col("REGISTERFLAG").alias("register_flag"), F.col("CREATE_TIME").cast("timestamp_ntz").alias("create_time"),
@@ -247,31 +251,23 @@ def certify_import_job(spark: SparkSession, url: str, table: str, output: str, t
     cell_store.bulk_load(ingest.certify_cells(kept, ts, province), output, files_per_family)
 
 
-def publish_snapshot(cells: DataFrame, root: str, version: int, files_per_family: int | None = None) -> str:
-    """Writes a complete table version under ``root/v=<version>``.
+def publish_snapshot(cells: DataFrame, root: str, version: int, files_per_family: int | None = None,
+                     notes: list[str] = ()) -> str:
+    """Writes a complete table version to a folder of its own below ``root`` and then publishes it.
 
-    Readers take the newest version whose commit marker exists, so a failed
-    job publishes nothing and a new version replaces the old one entirely.
+    Readers of ``current_snapshot`` switch to it only then: a failed job publishes nothing and can be run
+    again with the same version. ``notes`` are kept with the version.
     """
-    path = f"{root.rstrip('/')}/v={version}"
+    path = f"{versions.new_folder(root)}/v={version}"
     cell_store.bulk_load(cells, path, files_per_family)
+    versions.publish(cells.sparkSession, root, version, [(path, 0)], notes)
     return path
 
 
 def current_snapshot(spark: SparkSession, root: str) -> str | None:
-    """Path of the newest committed version under ``root``, or None."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    base = jvm.org.apache.hadoop.fs.Path(root)
-    fs = base.getFileSystem(conf)
-    if not fs.exists(base):
-        return None
-    versions = []
-    for status in fs.listStatus(base):
-        name = status.getPath().getName()
-        if name.startswith("v=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            versions.append(int(name[2:]))
-    return f"{root.rstrip('/')}/v={max(versions)}" if versions else None
+    """Path of the newest published version under ``root``, or None."""
+    record = versions.latest(spark, root)
+    return record.folders[0].path if record else None
 
 
 def user_sync_job(users: DataFrame, root: str, version: int, ts: int = ingest.IMPORT_TS) -> str:
@@ -300,8 +296,8 @@ def table_range_export_job(spark: SparkSession, url: str, table: str, split_colu
     the ranges read in parallel."""
     from tessera.plans.certifications import EXPORT_COLUMNS, export_line
 
-    lo, hi = jdbc.key_bounds(spark, url, table, split_column, properties)
-    rows = jdbc.jdbc_scan(spark, url, table, properties=properties, split=(split_column, lo, hi + 1, ranges))
+    split = jdbc.key_ranges(spark, url, table, split_column, ranges, properties)
+    rows = jdbc.jdbc_scan(spark, url, table, properties=properties, split=split)
     rows = rows.toDF(*[c.lower() for c in rows.columns])
     rows = rows.withColumn("create_time", F.col("create_time").cast("timestamp_ntz")).select(*EXPORT_COLUMNS)
     export_line(rows).write.mode("errorifexists").text(output)
@@ -314,36 +310,27 @@ def merge_weeks(spark: SparkSession, rows: DataFrame, root: str, files_per_famil
                 stop_after: int | None = None) -> list[str]:
     """Merges weekly login tables into the login cell table one week at a time, in name order.
 
-    Each applied week is a new complete version ``root/v=<n>`` holding the
-    previous version upserted with that week's cells; the week names applied
-    so far are kept in ``root/weeks=<n>``. A rerun resumes after the last
-    committed version, and a week already applied is skipped, so reruns change
-    nothing. ``stop_after`` stops after that many weeks (for a planned pause).
-    Returns the weeks applied by this call.
+    Each applied week is a new complete version holding the previous one
+    upserted with that week's cells, published together with the names of the
+    weeks applied so far. So a rerun resumes after the last published week,
+    wherever the earlier run stopped, and repeats none. ``stop_after`` stops
+    after that many weeks (for a planned pause). Returns the weeks applied by
+    this call.
     """
     from tessera.plans.imports import weekly_login_cells
 
     weeks = [r[0] for r in rows.select("src_table").distinct().orderBy("src_table").collect()]
-    current = current_snapshot(spark, root)
-    version = int(current.rsplit("=", 1)[1]) if current else 0
-    done = set()
-    if current:
-        done = {r[0] for r in spark.read.text(f"{root.rstrip('/')}/weeks={version}").collect()}
-    applied = []
-    for week in weeks:
-        if week in done:
-            continue
-        if stop_after is not None and len(applied) >= stop_after:
-            break
+    record = versions.latest(spark, root)
+    version, done = (record.version, list(record.notes)) if record else (0, [])
+    applied = [week for week in weeks if week not in done][:stop_after]
+    for week in applied:
         week_cells = weekly_login_cells(rows.where(F.col("src_table") == week))
+        current = current_snapshot(spark, root)
         base = cell_store.read_cells(spark, current) if current else cell_store.empty_cells(spark)
         merged = changes.cell_put(base, week_cells.withColumn("action_id", F.lit(0)), versions=1)
         version += 1
-        done.add(week)
-        spark.createDataFrame([(w,) for w in sorted(done)], "value STRING").coalesce(1).write.mode(
-            "overwrite").text(f"{root.rstrip('/')}/weeks={version}")
-        current = publish_snapshot(merged, root, version, files_per_family)
-        applied.append(week)
+        done.append(week)
+        publish_snapshot(merged, root, version, files_per_family, done)
     return applied
 
 
@@ -366,6 +353,23 @@ def apply_cell_changes(spark: SparkSession, table: str, actions: DataFrame, outp
     return results
 
 
+def put_job(spark: SparkSession, root: str, version: int, puts: DataFrame, guarded: bool = False) -> str:
+    """Publishes the table at ``root`` with ``puts`` applied as its next ``version``; ``guarded`` puts apply
+    only where their guard holds."""
+    current = cell_store.read_cells(spark, current_snapshot(spark, root))
+    put = changes.check_and_put if guarded else changes.cell_put
+    return publish_snapshot(put(current, puts), root, version)
+
+
+def combined_import_job(spark: SparkSession, rows: DataFrame, documents: DataFrame, root: str, version: int,
+                        ts: int = ingest.IMPORT_TS, files_per_family: int | None = None, tz: str = DEFAULT_TZ) -> str:
+    """Publishes the logins of database rows and of documents as one table; a document wins an equal key."""
+    docs = logins.document_login_time(logins.read_login_documents(documents), tz)
+    puts = ingest.document_cells(docs, ts).withColumn("action_id", F.lit(0))
+    merged = changes.cell_put(ingest.login_cells(logins.normalize_logins(rows, tz), ts), puts)
+    return publish_snapshot(merged, root, version, files_per_family)
+
+
 def increment_job(spark: SparkSession, table: str, increments: DataFrame, output: str) -> None:
     """Writes the table with each incremented counter replaced by its new 8-byte value, as a new version."""
     from tessera.functions.binary import long_bytes

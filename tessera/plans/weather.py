@@ -73,7 +73,8 @@ def total_sort_temperature(spark: SparkSession, root: str) -> DataFrame:
 
 def reading_sample(spark: SparkSession, root: str) -> DataFrame:
     """A 10% Bernoulli sample of the valid pairs."""
-    return weather.sample_pairs(weather.reading_pairs(_valid(spark, root)), SAMPLE_RATE, SAMPLE_SEED)
+    sampled = weather.sample_stored(_lines(spark, root), SAMPLE_RATE, SAMPLE_SEED)
+    return weather.reading_pairs(weather.valid_readings(sampled))
 
 
 def approx_temperature_quantiles(spark: SparkSession, root: str) -> DataFrame:

@@ -31,12 +31,16 @@ def jdbc_scan(spark: SparkSession, url: str, table: str, columns: list[str] | No
     return df.select(*columns) if columns else df
 
 
-def key_bounds(spark: SparkSession, url: str, table: str, column: str, properties: dict | None = None) -> tuple[int, int]:
-    """Smallest and largest value of ``column``, computed by the database."""
-    row = spark.read.jdbc(
+def key_ranges(spark: SparkSession, url: str, table: str, column: str, n: int,
+               properties: dict | None = None) -> tuple[str, int, int, int] | None:
+    """A ``split`` for ``jdbc_scan`` into ``n`` equally wide ranges of ``column``, whose bounds the database
+    computes; None for one range or an empty table."""
+    if n <= 1:
+        return None
+    low, high = spark.read.jdbc(
         url, f"(SELECT MIN({column}) AS LO, MAX({column}) AS HI FROM {table}) b", properties=dict(properties or {})
     ).first()
-    return int(row[0]), int(row[1])
+    return None if low is None else (column, int(low), int(high) + 1, n)
 
 
 def jdbc_append(df: DataFrame, url: str, table: str, properties: dict | None = None) -> None:
