@@ -87,20 +87,20 @@ def test_login_log_parse_rules(spark):
     # Made-up login log lines.
     df = lines(
         spark,
-        "8077,90210777,ANDROID_STUDENT_STORE,2016-11-08,2016-11-08 09:12:44.0",
-        "1,abc,pc_web,2016-11-08,2016-11-08 09:12:44.0",
-        "2,5,ZHSW_IOS_STORE,2016-11-08,2016-11-08 09:12:44.0",
-        "3,5,IOS_X,2016-02-30,2016-02-30 09:12:44.0",
-        "4,5,IOS_X,2016-11-08,2016-11-08 09:12:44.0\r",
-        "5,5,IOS_X,2016-11-08,2016-11-08 09:12:44.0,,",
-        "6,5,IOS_X,2016-11-08,2016-11-08 09:12:44.0,extra",
-        "7,5,IOS_X,2016-11-08",
+        "41,23,ANDROID_STUDENT_STORE,2019-05-06,2019-05-06 12:00:15.0",
+        "1,abc,pc_web,2019-05-06,2019-05-06 12:00:15.0",
+        "2,5,ZHSW_IOS_STORE,2019-05-06,2019-05-06 12:00:15.0",
+        "3,5,IOS_X,2019-02-30,2019-02-30 12:00:15.0",
+        "4,5,IOS_X,2019-05-06,2019-05-06 12:00:15.0\r",
+        "5,5,IOS_X,2019-05-06,2019-05-06 12:00:15.0,,",
+        "6,5,IOS_X,2019-05-06,2019-05-06 12:00:15.0,extra",
+        "7,5,IOS_X,2019-05-06",
         "",
-        "8,+9,IOS_X,2016-11-08,2016-11-08 7:37:04.0",
-        "9,99999999999999999999,ios_x,2016-11-08,2016-11-08 09:12:44.0",
+        "8,+9,IOS_X,2019-05-06,2019-05-06 6:20:15.0",
+        "9,99999999999999999999,ios_x,2019-05-06,2019-05-06 12:00:15.0",
     )
     labelled = [(r.user_id, r.device, r.reason) for r in logins.label_login_log(df).collect()]
-    assert labelled[0] == (90210777, "ANDROID", None)
+    assert labelled[0] == (23, "ANDROID", None)
     assert labelled[1] == (0, "PC", None)
     assert labelled[2][2] == "bad_client"
     assert labelled[3][2] == "bad_time"
@@ -123,11 +123,11 @@ def _login_rows(spark, rows):
 
 def test_login_days_and_export(spark):
     rows = _login_rows(spark, [
-        (1, "w", 7, None, None, None, None, None, dt.datetime(2016, 10, 25, 1, 0), None, None),
+        (1, "w", 7, None, None, None, None, None, dt.datetime(2019, 5, 6, 1, 0), None, None),
         (2, "w", None, None, None, None, None, None, None, None, None),
         (3, "w", None, None, None, None, None, None, dt.datetime(1970, 1, 1, 5), None, None),
     ])
-    assert [tuple(r) for r in logins.login_days(rows).collect()] == [(7, 17099)]
+    assert [tuple(r) for r in logins.login_days(rows).collect()] == [(7, 18022)]
     norm = spark.createDataFrame([(1, 1, None, None, 10000)], "log_id BIGINT, user_id BIGINT, app_type STRING, "
                                  "app_platform STRING, login_ms BIGINT")
     assert logins.export_lines(norm).first().value == "1,,,10000"
@@ -136,7 +136,7 @@ def test_login_days_and_export(spark):
 def test_normalize_code_tables(spark):
     # Made-up login rows.
     rows = _login_rows(spark, [
-        (1, "w", None, None, 5, "ZHSW_IOS_STORE", None, None, dt.datetime(2018, 1, 30, 18, 33, 46), None, None),
+        (1, "w", None, None, 5, "ZHSW_IOS_STORE", None, None, dt.datetime(2019, 5, 6, 12, 0), None, None),
         (2, "w", 3, "EMAIL", 9, " PC_WEB", None, None, None, None, None),
         (3, "w", 3, "EMAIL", None, None, None, None, None, None, None),
         (4, "w", 3, "EMAIL", 1, "ANDROID_VIP_STORE", None, None, None, None, None),
@@ -144,7 +144,7 @@ def test_normalize_code_tables(spark):
     got = [(r.user_id, r.login_ms, r.account_type, r.oauth_type, r.app_type, r.app_platform)
            for r in logins.normalize_logins(rows).collect()]
     assert got == [
-        (0, 1517308426000, "UNKNOWN", "WECHAT", "ZHSW_STORE", "IOS"),
+        (0, 1557115200000, "UNKNOWN", "WECHAT", "ZHSW_STORE", "IOS"),
         (3, 0, "EMAIL", None, "WEB", "PC"),
         (3, 0, "EMAIL", None, None, None),
         (3, 0, "EMAIL", "QQ", "SX_STORE", "ANDROID"),
@@ -154,25 +154,25 @@ def test_normalize_code_tables(spark):
 def test_login_cells_key_and_values(spark):
     # A made-up normalised login.
     norm = spark.createDataFrame(
-        [(1, 1, 1500000026, "  ", None, None, "ZHSW_QUICK", "ANDROID", "1.0.0", None, None)],
+        [(3, 42, 1600000789, "  ", None, None, "SX_STORE", "IOS", "3.4", None, None)],
         "log_id BIGINT, user_id BIGINT, login_ms BIGINT, account_type STRING, oauth_type STRING, addr STRING, "
         "app_type STRING, app_platform STRING, app_version STRING, device_number STRING, imei STRING")
     got = {(r.family, r.qualifier): r for r in ingest.login_cells(norm, 5).collect()}
-    assert {r.row_key for r in got.values()} == {"000001500000000000000001"}
+    assert {r.row_key for r in got.values()} == {"000001600000000000000042"}
     assert set(got) == {("user", "userId"), ("user", "loginTime"), ("app", "appType"), ("app", "appPlatform"),
                         ("app", "appVersion")}
-    assert bytes(got[("user", "loginTime")].value) == (1500000).to_bytes(8, "big")
-    assert bytes(got[("app", "appType")].value) == b"ZHSW_QUICK"
+    assert bytes(got[("user", "loginTime")].value) == (1600000).to_bytes(8, "big")
+    assert bytes(got[("app", "appType")].value) == b"SX_STORE"
 
 
 def test_user_cells_key(spark):
     # Made-up users.
-    users = spark.createDataFrame([(10086, dt.datetime(2018, 2, 21, 9), 0), (7, None, 0), (8, dt.datetime(2018, 1, 1), 1)],
+    users = spark.createDataFrame([(314, dt.datetime(2019, 5, 6, 9), 0), (7, None, 0), (8, dt.datetime(2018, 1, 1), 1)],
                                   "user_id BIGINT, create_time TIMESTAMP_NTZ, is_deleted INT")
     got = ingest.user_cells(users, 1).collect()
-    assert {r.row_key for r in got} == {"20180221000000010086"}
+    assert {r.row_key for r in got} == {"20190506000000000314"}
     join = [r for r in got if r.qualifier == "joinDate"][0]
-    assert int.from_bytes(bytes(join.value), "big") == 20180221
+    assert int.from_bytes(bytes(join.value), "big") == 20190506
 
 
 def test_byte_codecs_round_trip(spark):
@@ -262,13 +262,13 @@ def test_row_upsert_last_change_wins(spark):
 
 def test_daily_active_users_from_cells(spark):
     # Made-up login cells.
-    cells = _cells(spark, [("001514334531000123000456", "app", "appType", 1, b"ZD_STORE"),
-                           ("001514334531000123000456", "user", "userId", 1, b"x"),
-                           ("001514334532000123000456", "user", "userId", 1, b"x"),
+    cells = _cells(spark, [("001557115200000000000042", "app", "appType", 1, b"ZD_STORE"),
+                           ("001557115200000000000042", "user", "userId", 1, b"x"),
+                           ("001557115201000000000042", "user", "userId", 1, b"x"),
                            ("short", "user", "userId", 1, b"x")])
     got = reports.daily_active_users(reports.logins_from_cells(cells, "+08:00")).collect()
-    assert sorted(tuple(r) for r in got) == [("2017-12-27", "ALL", 1, 2), ("2017-12-27", "WEB", 1, 1),
-                                              ("2017-12-27", "ZD", 1, 1)]
+    assert sorted(tuple(r) for r in got) == [("2019-05-06", "ALL", 1, 2), ("2019-05-06", "WEB", 1, 1),
+                                              ("2019-05-06", "ZD", 1, 1)]
 
 
 def test_school_lookup_rules(spark):
