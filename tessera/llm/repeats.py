@@ -28,6 +28,8 @@ PREFIX = 6
 MANY = 20_000
 #: Suffixes whose subtrees a task builds at a time.
 CHUNK = 30_000
+#: Windows after frequent prefixes whose earliest place a task remembers; beyond that it starts afresh.
+REMEMBERED = 200_000
 
 _REACH = WINDOW - PREFIX
 _RANDOM = np.random.default_rng(2)
@@ -122,15 +124,26 @@ def _prefixes(texts: pa.Array) -> pa.Array:
     return pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(columns, ["prefix", "place"]))
 
 
-def suffixes_of(key: int, text: str, places: list[tuple[int, bool]]) -> Iterator[tuple]:
+def suffixes_of(
+    key: int, text: str, places: list[tuple[int, bool]], earliest: dict[bytes, tuple[int, int]]
+) -> Iterator[tuple]:
     """Rows of :data:`SUFFIXES` for places in a text and whether their prefixes are too frequent.
 
     A suffix comes with the words of the windows that chose its position. If they are the same as at an
-    earlier place, the windows there are repeats already; such rows are ranges of words.
+    earlier place, the windows there are repeats already; such rows are ranges of words. So are windows after
+    frequent prefixes that this task has met at an earlier place, which ``earliest`` remembers: of a passage
+    in very many documents, each task passes on a few occurrences only.
     """
     split = words(text)
     text_hash = _signed(xxh3_64_intdigest(text.encode("utf-8", "surrogatepass")))
     seen, local = set(), []
+
+    def repeat(first: int, end: int) -> None:
+        if local and first <= local[-1][1]:
+            local[-1][1] = max(end, local[-1][1])
+        else:
+            local.append([first, end])
+
     for place, many in sorted(set(places)):
         at, n = place >> 10, place & 31
         start = at - (place >> 5 & 31)
@@ -139,10 +152,7 @@ def suffixes_of(key: int, text: str, places: list[tuple[int, bool]]) -> Iterator
             continue
         left, right = b" ".join(reversed(split[start:at])), b" ".join(split[at:until])
         if (left, right) in seen:
-            if local and start <= local[-1][1]:
-                local[-1][1] = until
-            else:
-                local.append([start, until])
+            repeat(start, until)
             continue
         seen.add((left, right))
         if not many:
@@ -151,19 +161,26 @@ def suffixes_of(key: int, text: str, places: list[tuple[int, bool]]) -> Iterator
             continue
         for one in range(start, start + n):
             window = b" ".join(split[one : one + WINDOW])
+            if earliest.setdefault(window, (key, one)) < (key, one):
+                repeat(one, one + WINDOW)
+                continue
+            earliest[window] = key, one
             yield _signed(xxh3_64_intdigest(window)), key, text_hash, one, None, b"", window
     for start, until in local:
-        yield start, key, text_hash, start, until, None, None
+        yield key, key, text_hash, start, until, None, None
 
 
 def _suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     kinds = {"bigint": pa.int64(), "int": pa.int32(), "binary": pa.binary()}
     schema = pa.schema([(name, kinds[kind]) for name, kind in (f.split() for f in SUFFIXES.split(", "))])
+    earliest: dict[bytes, tuple[int, int]] = {}
     for batch in batches:
         for start in range(0, batch.num_rows, 200):
             rows = []
             for key, text, places in zip(*(c[start : start + 200].to_pylist() for c in batch.columns)):
-                rows += suffixes_of(key, text, [(p["place"], p["many"]) for p in places])
+                rows += suffixes_of(key, text, [(p["place"], p["many"]) for p in places], earliest)
+                if len(earliest) > REMEMBERED:
+                    earliest.clear()
             if rows:
                 yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), schema)], schema=schema)
 
