@@ -5,6 +5,7 @@ Alternates the large-star and small-star steps of Kiveris et al.,
 set stops changing; then every node points at the smallest node of its
 component. Each round is a few aggregations and joins, with lineage cut by a
 checkpoint; the number of rounds grows with the logarithm of the graph size.
+The edges of a node with very many are dealt over many tasks.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tessera.operators.skew import join_per_key
 from tessera.session import checkpoint_root
 
 
@@ -21,16 +23,17 @@ def _both_ways(edges: DataFrame) -> DataFrame:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     both = _both_ways(edges)
-    mins = both.groupBy("u").agg(F.min("v").alias("m")).withColumn("m", F.least("m", "u"))
-    out = both.where(F.col("v") > F.col("u")).join(mins, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
+    mins = both.groupBy("u").agg(F.min("v").alias("m"), F.count("*").alias("n")).withColumn("m", F.least("m", "u"))
+    higher = both.where(F.col("v") > F.col("u"))
+    out = join_per_key(higher, mins, "u", "n", "v").select(F.col("v").alias("u"), F.col("m").alias("v"))
     return out.where(F.col("u") != F.col("v")).distinct()
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     both = _both_ways(edges)
     lower = both.where(F.col("v") < F.col("u"))
-    mins = lower.groupBy("u").agg(F.min("v").alias("m"))
-    out = lower.join(mins, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).unionByName(
+    mins = lower.groupBy("u").agg(F.min("v").alias("m"), F.count("*").alias("n"))
+    out = join_per_key(lower, mins, "u", "n", "v").select(F.col("v").alias("u"), F.col("m").alias("v")).unionByName(
         mins.select("u", F.col("m").alias("v"))
     )
     return out.where(F.col("u") != F.col("v")).distinct()
@@ -74,11 +77,11 @@ def shared_device_groups(logins: DataFrame) -> DataFrame:
 
     used = logins.where((F.col("user_id") > 0) & has_text(F.col("device_number"))).select("user_id", "device_number")
     pairs = used.distinct()
-    hubs = pairs.groupBy("device_number").agg(F.min("user_id").alias("hub"))
-    edges = pairs.join(hubs, "device_number").select(F.col("user_id").alias("u"), F.col("hub").alias("v"))
+    hubs = pairs.groupBy("device_number").agg(F.min("user_id").alias("hub"), F.count("*").alias("n"))
+    edges = join_per_key(pairs, hubs, "device_number", "n", "user_id").select(F.col("user_id").alias("u"), F.col("hub").alias("v"))
     nodes = pairs.select(F.col("user_id").alias("node")).distinct()
     comp = connected_components(nodes, edges)
     sizes = comp.groupBy("component").agg(F.count("*").alias("group_size"))
-    return comp.join(sizes, "component").select(
+    return join_per_key(comp, sizes, "component", "group_size", "node").select(
         F.col("node").alias("user_id"), F.col("component").alias("group_id"), F.col("group_size").cast("bigint")
     )
