@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
 from tessera.operators.graph import connected_components
+from tessera.operators.skew import join_per_key
 from tessera.session import checkpoint_root
 
 SHINGLE = 5
@@ -100,15 +101,15 @@ def possible_groups(texts: DataFrame) -> DataFrame:
     common = posted.groupBy("pair").agg(F.count("*").alias("texts")).where(F.col("texts") > 1)
     mine = Window.partitionBy("node")
     prefix = (
-        posted.join(common, "pair")
+        join_per_key(posted, common, "pair", "texts", "node")
         .withColumn("all", F.count("*").over(mine))
         .withColumn("nth", F.row_number().over(mine.orderBy("texts", "pair")))
         .where(F.col("nth") <= F.col("all") - MATCHES + 1)
         .select("pair", "node")
         .checkpoint()
     )
-    hubs = prefix.groupBy("pair").agg(F.min("node").alias("hub"))
-    edges = prefix.join(hubs, "pair").select(F.col("node").alias("u"), F.col("hub").alias("v"))
+    hubs = prefix.groupBy("pair").agg(F.min("node").alias("hub"), F.count("*").alias("n"))
+    edges = join_per_key(prefix, hubs, "pair", "n", "node").select(F.col("node").alias("u"), F.col("hub").alias("v"))
     linked = edges.where(F.col("u") != F.col("v")).distinct().checkpoint()
     nodes = linked.select(F.explode(F.array("u", "v")).alias("node")).distinct()
     return connected_components(nodes, linked).withColumnRenamed("component", "group")
@@ -211,8 +212,10 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     sketches = sketches.select("doc_id", "text_hash", "s.*").checkpoint()
     known = sketches.where(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0))
     # Texts of the same words count once from here on.
-    firsts = known.groupBy("digest").agg(F.min(F.struct("doc_id", "text_hash")).alias("first")).select("digest", "first.*")
-    copies = known.join(firsts.select("digest", F.col("doc_id").alias("v")), "digest").select(F.col("doc_id").alias("u"), "v")
+    firsts = known.groupBy("digest").agg(F.min(F.struct("doc_id", "text_hash")).alias("first"), F.count("*").alias("n"))
+    hubs = firsts.select("digest", F.col("first.doc_id").alias("v"), "n")
+    copies = join_per_key(known, hubs, "digest", "n", "doc_id").select(F.col("doc_id").alias("u"), "v")
+    firsts = firsts.select("digest", "first.*")
     texts = (
         known.join(firsts, ["digest", "doc_id", "text_hash"], "left_semi")
         .select(F.col("doc_id").alias("node"), "text_hash", "n_shingles", "signature")

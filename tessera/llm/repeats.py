@@ -22,6 +22,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
+from tessera.operators.skew import join_per_key
+
 WINDOW = 20
 PREFIX = 6
 #: Occurrences of a prefix beyond which its suffixes are told apart by a whole window.
@@ -305,7 +307,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     posted = docs.select("key", F.explode(find("text")).alias("at")).select("key", "at.*")
     counts = posted.groupBy("prefix").agg(F.count("*").alias("n")).where(F.col("n") > 1)
     places = (
-        posted.join(counts, "prefix")
+        join_per_key(posted, counts, "prefix", "n", "key")
         .groupBy("key")
         .agg(F.collect_list(F.struct("place", (F.col("n") > MANY).alias("many"))).alias("places"))
     )
