@@ -1,7 +1,6 @@
 """Main text of web pages, by the template that a host's pages share.
 
-Each element, told apart by its path, and each text outside an article is a
-token. Its occurrence vector says how often it is on every page of the host;
+Each element, told apart by its path, and each text in its element is a token. Its occurrence vector says how often it is on every page of the host;
 tokens with equal vectors form a class. The class that is once on every page
 is the frame of the template: the regions of a page and its fixed texts. Other
 classes, such as menu items or paragraphs, repeat inside those regions and nest
@@ -21,6 +20,7 @@ from html import unescape
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
 from tessera.session import scratch_path
 
@@ -42,13 +42,14 @@ INLINE = {
 }
 CONTAINERS = {"article", "body", "center", "div", "main", "section", "table", "tbody", "td", "tr"}
 ARTICLES = {"article", "main"}
+PAGE = {"html", "body"} | ARTICLES  # never beside the main text, whatever their class
 # An element that a new one of the same kind ends, and what keeps it open.
 ENDED_BY_NEXT = {
     "li": {"ul", "ol", "menu"}, "dt": {"dl"}, "dd": {"dl"}, "td": {"tr", "table"}, "th": {"tr", "table"}, "tr": {"table"}, "option": {"select"},
 }
 
 # Elements and words in class, id or role that mark what is not part of an article.
-ASIDE_ELEMENTS = {"aside", "button", "dialog", "footer", "form", "head", "menu", "nav", "object", "select", "svg"}
+ASIDE_ELEMENTS = {"aside", "button", "dialog", "footer", "head", "menu", "nav", "object", "select", "svg"}
 ASIDE_WORDS = {
     "ad", "ads", "advert", "advertisement", "banner", "breadcrumb", "breadcrumbs", "comment", "comments", "complementary",
     "contentinfo", "consent", "cookie", "cookies", "disqus", "footer", "menu", "modal", "nav", "navbar", "navigation",
@@ -56,24 +57,33 @@ ASIDE_WORDS = {
     "sponsor", "sponsored", "subscribe", "widget",
 }
 HEADER = "header"  # a page's own, not an article's
+FORM = "form"  # some sites put the whole page into one
 
-STATISTICS = "host string, token string, pages bigint, vector bigint, chars bigint"
-# A fixed text must be on this many pages to count as part of a template.
+PAGE_TOKENS = "host string, content bigint, tokens array<struct<token:string,vector:bigint,chars:bigint,marks:int>>"
+TEMPLATE = "region string, fixed array<string>"
+# A token belongs to a template if it is on this many pages of a host, and on all of them.
 LEAST_PAGES = 4
+# A region inside an element marked as beside the main text needs this many times the text of one that is not.
+MARKED = 30
 
 
 class Element:
-    """An open element: its path, whether it lies in an article, and whether it is beside the main text."""
+    """An open element: its path, whether it lies in an article, whether it is never main text, and how many
+    elements from the root to it are marked as beside the main text. Marks on what holds the region do not count.
+    """
 
-    __slots__ = ("name", "path", "article", "aside")
+    __slots__ = ("name", "path", "parent", "article", "aside", "marks")
 
     def __init__(self, name: str, names: str, parent: Element | None) -> None:
         words = re.findall("[a-z]+", names.lower())
         self.name = name
+        self.parent = parent
         self.path = f"{parent.path}/{name}{'.' if words else ''}{'.'.join(words)}" if parent else ""
         self.article = bool(parent) and (parent.article or name in ARTICLES)
+        self.aside = bool(parent) and (parent.aside or name in ASIDE_ELEMENTS)
         header = not self.article and (name == HEADER or HEADER in words)
-        self.aside = bool(parent) and (parent.aside or header or name in ASIDE_ELEMENTS or not ASIDE_WORDS.isdisjoint(words))
+        marked = name not in PAGE and (header or name == FORM or not ASIDE_WORDS.isdisjoint(words))
+        self.marks = (parent.marks if parent else 0) + marked
 
 
 def _end(stack: list[Element], names: set[str], within: set[str]) -> None:
@@ -116,45 +126,47 @@ def walk(html: str) -> Iterator[tuple[Element, str | None]]:
 
 
 def _fixed(element: Element, text: str) -> str:
-    """Token of a text outside an article."""
+    """Token of a text."""
     return f"{element.path}={zlib.crc32(text.encode('utf-8', 'replace')):08x}"
 
 
-def page_tokens(html: str) -> tuple[dict[str, int], dict[str, int]]:
-    """How often each token is on a page, and how many characters of possible main text each container holds."""
-    counts: dict[str, int] = defaultdict(int)
-    chars: dict[str, int] = defaultdict(int)
-    counts[""] = 1
-    for element, text in walk(html):
+def page_tokens(events: list[tuple[Element, str | None]]) -> dict[str, list[int]]:
+    """``[count, chars, marks]`` of each token of a page: how often it is there, the characters of possible main
+    text in it, and the marks on its path. Text below a further mark does not count for an element.
+    """
+    tokens: dict[str, list[int]] = {"": [1, 0, 0]}
+    for element, text in events:
         if text is None:
-            counts[element.path] += 1
-        elif text.strip():
-            if not element.article:
-                counts[_fixed(element, text)] += 1
-            if not element.aside:
-                path = element.path
-                while path:
-                    chars[path] += len(text)
-                    path = path.rpartition("/")[0]
-    return counts, chars
-
-
-def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    names = [field.split()[0] for field in STATISTICS.split(", ")]
+            tokens.setdefault(element.path, [0, 0, element.marks])[0] += 1
+        elif text.strip() and not element.aside:
+            token = tokens.setdefault(_fixed(element, text), [0, 0, element.marks])
+            token[0] += 1
+            token[1] += len(text)
+            holder: Element | None = element
+            while holder and holder.marks == element.marks:
+                tokens[holder.path][1] += len(text)
+                holder = holder.parent
+    return tokens
+
+
+def _tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The tokens of each page, and a digest of what it says."""
+    kinds = pa.struct([("token", pa.string()), ("vector", pa.int64()), ("chars", pa.int64()), ("marks", pa.int32())])
     for batch in batches:
-        sums: dict[tuple[str, str], list[int]] = defaultdict(lambda: [0, 0, 0])
+        hosts, contents, offsets, rows = [], [], [0], []
         for host, html in zip(batch.column(0), batch.column(1)):
-            host, html = host.as_py(), html.as_py()
-            page = zlib.crc32(html.encode("utf-8", "replace"))
-            counts, chars = page_tokens(html)
-            for token, n in counts.items():
-                total = sums[host, token]
-                total[0] += 1
-                total[1] += zlib.crc32(n.to_bytes(8, "little"), page)
-                total[2] += chars.get(token, 0)
-        rows = [(*key, *total) for key, total in sums.items()]
+            events = list(walk(html.as_py()))
+            said = "\n".join(element.path if text is None else text for element, text in events)
+            content = xxh3_64_intdigest(said.encode("utf-8", "replace")) >> 1
+            for token, (n, chars, marks) in page_tokens(events).items():
+                rows.append((token, zlib.crc32(n.to_bytes(8, "little"), content & 0xFFFFFFFF), chars, marks))
+            hosts.append(host.as_py())
+            contents.append(content)
+            offsets.append(len(rows))
+        fields = [pa.array([r[i] for r in rows], kind.type) for i, kind in enumerate(kinds)]
+        tokens = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.StructArray.from_arrays(fields, fields=list(kinds)))
         yield pa.RecordBatch.from_arrays(
-            [pa.array([r[i] for r in rows], pa.string() if i < 2 else pa.int64()) for i in range(5)], names
+            [pa.array(hosts, pa.string()), pa.array(contents, pa.int64()), tokens], ["host", "content", "tokens"]
         )
 
 
@@ -163,56 +175,79 @@ def host(url: Column) -> Column:
     return F.lower(F.regexp_extract(F.coalesce(url, F.lit("")), r"^[A-Za-z][^:/]*://([^/?#]*)", 1))
 
 
-def region(frame: dict[str, int]) -> str | None:
-    """The path of the region with the main text, from the elements of a frame and the characters they hold.
+def _name(path: str) -> str:
+    return re.split(r"[/.]", path[path.rfind("/") + 1 :])[0]
+
+
+def region(elements: dict[str, tuple[int, int]]) -> str:
+    """The path of the region with the main text, from the characters and marks of elements by path.
 
-    That is the outermost article, or else the innermost container with most of the text.
+    That is the article with most text, or else the innermost container with most of it; the root if there is none.
     """
-    last = {path: re.split(r"[/.]", path[path.rfind("/") + 1 :])[0] for path in frame if path and "=" not in path}
-    articles = [p for p, name in last.items() if name in ARTICLES and frame[p]]
+    scores = {path: chars / MARKED**marks for path, (chars, marks) in elements.items() if path and chars}
+    articles = [p for p in scores if _name(p) in ARTICLES]
     if articles:
-        best = max(articles, key=lambda p: (frame[p], -len(p), p))
-        return min((p for p in articles if best == p or best.startswith(f"{p}/")), key=len)
-    total = max((frame[p] for p in last), default=0)
-    large = [p for p, name in last.items() if name in CONTAINERS and 10 * frame[p] > 8 * total]
-    return max(large, key=lambda p: (len(p), p), default=None)
+        return max(articles, key=lambda p: (scores[p], -len(p), p))
+    total = max(scores.values(), default=0)
+    large = [p for p in scores if _name(p) in CONTAINERS and 10 * scores[p] > 8 * total]
+    return max(large, key=lambda p: (len(p), p), default="")
 
 
-def _regions(tokens: pa.Array) -> pa.Array:
-    return pa.array([region({t["token"]: t["chars"] for t in frame.as_py()}) for frame in tokens], pa.string())
+def _inside(path: str, main: str) -> bool:
+    return path == main or path.startswith(f"{main}/")
 
 
-def templates(pages: DataFrame) -> DataFrame:
-    """``(host, region, fixed)``: where the main text is on the pages of a host, and its texts outside articles
-    that are on every page, from ``pages(host, html)``.
-    """
-    tokens = pages.select("host", "html").mapInArrow(_count, STATISTICS).groupBy("host", "token").agg(
-        F.sum("pages").alias("pages"), F.sum("vector").alias("vector"), F.sum("chars").alias("chars")
-    )
-    # A class has at most as many tokens as a page on which it is.
-    classes = tokens.groupBy("host", "vector", "pages").agg(
-        F.collect_list(F.struct("token", "chars")).alias("tokens"), F.max(F.col("token") == "").alias("frame")
+def template(tokens: list[dict]) -> tuple[str, list[str]]:
+    """The region with the main text, and the texts outside articles, from the tokens that are common on a host."""
+    elements = {t["token"]: (t["chars"], t["marks"]) for t in tokens if "=" not in t["token"]}
+    main = region(elements)
+    texts = [t["token"] for t in tokens if "=" in t["token"]]
+    return main, [t for t in texts if _name(main) not in ARTICLES or not _inside(t.partition("=")[0], main)]
+
+
+def _templates(hosts: pa.Array) -> pa.Array:
+    found = [template(tokens.as_py()) for tokens in hosts]
+    return pa.StructArray.from_arrays(
+        [pa.array([f[0] for f in found], pa.string()), pa.array([f[1] for f in found], pa.list_(pa.string()))], ["region", "fixed"]
     )
-    texts = F.filter(F.transform("tokens", lambda t: t["token"]), lambda t: t.contains("="))
-    return classes.where("frame").select(
-        "host",
-        F.arrow_udf(_regions, "string")("tokens").alias("region"),
-        F.when(F.col("pages") >= LEAST_PAGES, texts).otherwise(F.array().cast("array<string>")).alias("fixed"),
+
+
+def templates(pages: DataFrame) -> DataFrame:
+    """``(host, region, fixed)`` of :func:`template` for hosts with enough pages, from ``pages(host, html)``."""
+    counted = pages.select("host", "html").mapInArrow(_tokens, PAGE_TOKENS).select("host", F.inline("tokens")).groupBy("host", "token").agg(
+        F.count("*").alias("pages"), F.sum("vector").alias("vector"), F.sum("chars").alias("chars"), F.max("marks").alias("marks")
     )
+    path = scratch_path(pages.sparkSession, "page-tokens")
+    counted.where(F.col("pages") >= LEAST_PAGES).write.parquet(path)
+    tokens = pages.sparkSession.read.parquet(path)
+    sizes = tokens.where("token = ''").select("host", F.col("pages").alias("all"))
+    common = tokens.join(sizes, "host").where(F.col("pages") == F.col("all"))
+    hosts = common.groupBy("host").agg(F.collect_list(F.struct("token", "pages", "vector", "chars", "marks")).alias("tokens"))
+    return hosts.select("host", F.arrow_udf(_templates, TEMPLATE)("tokens").alias("t")).select("host", "t.*")
+
+
+def _within(events: list[tuple[Element, str | None]], main: str, fixed: set[str]) -> str:
+    """The text in the region ``main``, without what is marked as beside it there and without fixed texts."""
+    parts: list[str] = []
+    marks = 0
+    for element, text in events:
+        if text is None:
+            marks = element.marks if element.path == main else marks
+        elif text == "\n":
+            parts.append(text)
+        elif not element.aside and element.marks <= marks and _inside(element.path, main) and _fixed(element, text) not in fixed:
+            parts.append(text)
+    return "\n".join(b for b in (" ".join(block.split()) for block in "".join(parts).split("\n")) if b)
 
 
 def main_text(html: str, main: str | None, fixed: set[str]) -> str:
-    """The text of a page that lies in the region ``main``, or anywhere if the page has no such region."""
-    parts: list[tuple[bool, str]] = []
-    seen = False
-    for element, text in walk(html):
-        inside = main is None or element.path == main or element.path.startswith(f"{main}/")
-        if text is None:
-            seen = seen or inside
-        elif text == "\n" or not element.aside and (element.article or _fixed(element, text) not in fixed):
-            parts.append((inside, text))
-    blocks = "".join(text for inside, text in parts if inside or not seen or text == "\n").split("\n")
-    return "\n".join(b for b in (" ".join(block.split()) for block in blocks) if b)
+    """The text of a page in the region ``main``, or in a region of its own if it has no text there."""
+    events = list(walk(html))
+    text = _within(events, main, fixed) if main is not None else ""
+    if text:
+        return text
+    own = {path: (chars, marks) for path, (_, chars, marks) in page_tokens(events).items() if "=" not in path}
+    return _within(events, region(own), fixed)
 
 
 def _extract(htmls: pa.Array, regions: pa.Array, fixed: pa.Array) -> pa.Array:

@@ -65,6 +65,25 @@ def test_main_text_is_what_the_template_leaves(spark):
     assert (got[20], got[21], got[22]) == ("", "", "plain & simple")
 
 
+def extracted(spark, htmls):
+    """Texts of made-up pages of one host, in their order."""
+    rows = [(k, f"http://a.example/{k}", html) for k, html in enumerate(htmls)]
+    found = extraction.extract_text(spark.createDataFrame(rows, "page_id bigint, url string, html string")).collect()
+    return [r.text for r in sorted(found, key=lambda r: r.page_id)]
+
+
+def test_names_of_what_holds_the_main_text_do_not_hide_it(spark):
+    body = "A story of some length about the number {0}, told in many words"
+    for page in (
+        f'<body class="right-sidebar"><div>{body}</div><div class="sidebar">More</div></body>',
+        f'<body><article class="post comments-open"><p>{body}</p><p class="share">Share</p></article></body>',
+        f'<body><div class="has-sidebar"><article><p>{body}</p></article><div id="comments"><article>Nice</article></div></div></body>',
+        f'<body><form id="page"><div class="share-page"><div class="text">{body}</div></div></form></body>',
+    ):
+        for n in (1, 6):
+            assert extracted(spark, [page.format(k) for k in range(n)]) == [body.format(k) for k in range(n)], page
+
+
 def test_chats_can_be_read_back(spark):
     # Made-up turns; some texts hold control strings of the template.
     odd = r"<|end|> <\|text|> \ <|turn|>user<|text|> <| < | $1"
