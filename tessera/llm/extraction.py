@@ -61,7 +61,7 @@ FORM = "form"  # some sites put the whole page into one
 
 PAGE_TOKENS = "host string, content bigint, tokens array<struct<token:string,vector:bigint,chars:bigint,marks:int>>"
 TEMPLATE = "region string, fixed array<string>"
-# A token belongs to a template if it is on this many pages of a host, and on all of them.
+# A token belongs to a template if it is on this many pages of a host, and on half of them.
 LEAST_PAGES = 4
 # A region inside an element marked as beside the main text needs this many times the text of one that is not.
 MARKED = 30
@@ -150,12 +150,14 @@ def page_tokens(events: list[tuple[Element, str | None]]) -> dict[str, list[int]
 
 
 def _tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The tokens of each page, and a digest of what it says."""
+    """The tokens of each page with markup, and a digest of what it says."""
     kinds = pa.struct([("token", pa.string()), ("vector", pa.int64()), ("chars", pa.int64()), ("marks", pa.int32())])
     for batch in batches:
         hosts, contents, offsets, rows = [], [], [0], []
         for host, html in zip(batch.column(0), batch.column(1)):
             events = list(walk(html.as_py()))
+            if all(text is not None for _, text in events):
+                continue
             said = "\n".join(element.path if text is None else text for element, text in events)
             content = xxh3_64_intdigest(said.encode("utf-8", "replace")) >> 1
             for token, (n, chars, marks) in page_tokens(events).items():
@@ -213,7 +215,10 @@ def _templates(hosts: pa.Array) -> pa.Array:
 
 
 def templates(pages: DataFrame) -> DataFrame:
-    """``(host, region, fixed)`` of :func:`template` for hosts with enough pages, from ``pages(host, html)``."""
+    """``(host, region, fixed)`` of :func:`template` for hosts with enough pages, from ``pages(host, html)``.
+
+    Pages without markup do not count.
+    """
     counted = pages.select("host", "html").mapInArrow(_tokens, PAGE_TOKENS).select("host", F.inline("tokens")).groupBy("host", "token").agg(
         F.count("*").alias("pages"), F.sum("vector").alias("vector"), F.sum("chars").alias("chars"), F.max("marks").alias("marks")
     )
@@ -221,7 +226,8 @@ def templates(pages: DataFrame) -> DataFrame:
     counted.where(F.col("pages") >= LEAST_PAGES).write.parquet(path)
     tokens = pages.sparkSession.read.parquet(path)
     sizes = tokens.where("token = ''").select("host", F.col("pages").alias("all"))
-    common = tokens.join(sizes, "host").where(F.col("pages") == F.col("all"))
+    # At most twice as many tokens as a page has are on half of the pages.
+    common = tokens.join(sizes, "host").where(2 * F.col("pages") >= F.col("all"))
     hosts = common.groupBy("host").agg(F.collect_list(F.struct("token", "pages", "vector", "chars", "marks")).alias("tokens"))
     return hosts.select("host", F.arrow_udf(_templates, TEMPLATE)("tokens").alias("t")).select("host", "t.*")
 

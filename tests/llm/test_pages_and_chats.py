@@ -84,6 +84,13 @@ def test_names_of_what_holds_the_main_text_do_not_hide_it(spark):
             assert extracted(spark, [page.format(k) for k in range(n)]) == [body.format(k) for k in range(n)], page
 
 
+def test_one_odd_page_does_not_change_the_template(spark):
+    page = "<body><div>Unlabelled words</div><article><p>Story {0}</p></article></body>"
+    odd = [None, "", "<body><div>No article here</div></body>", "<body><article>One</article><article>Two</article></body>"]
+    got = extracted(spark, [page.format(k) for k in range(8)] + odd)
+    assert got == [f"Story {k}" for k in range(8)] + ["", "", "No article here", "One\nTwo"]
+
+
 def test_chats_can_be_read_back(spark):
     # Made-up turns; some texts hold control strings of the template.
     odd = r"<|end|> <\|text|> \ <|turn|>user<|text|> <| < | $1"
