@@ -61,7 +61,7 @@ FORM = "form"  # some sites put the whole page into one
 
 PAGE_TOKENS = "host string, content bigint, tokens array<struct<token:string,vector:bigint,chars:bigint,marks:int>>"
 TEMPLATE = "region string, fixed array<string>"
-# A token belongs to a template if it is on this many pages of a host, and on half of them.
+# A token belongs to a template if it is on this many different pages of a host, and on half of them.
 LEAST_PAGES = 4
 # A region inside an element marked as beside the main text needs this many times the text of one that is not.
 MARKED = 30
@@ -200,11 +200,11 @@ def _inside(path: str, main: str) -> bool:
 
 
 def template(tokens: list[dict]) -> tuple[str, list[str]]:
-    """The region with the main text, and the texts outside articles, from the tokens that are common on a host."""
+    """The region with the main text, and the texts outside it, from the tokens that are common on a host."""
     elements = {t["token"]: (t["chars"], t["marks"]) for t in tokens if "=" not in t["token"]}
     main = region(elements)
     texts = [t["token"] for t in tokens if "=" in t["token"]]
-    return main, [t for t in texts if _name(main) not in ARTICLES or not _inside(t.partition("=")[0], main)]
+    return main, [t for t in texts if not _inside(t.partition("=")[0], main)]
 
 
 def _templates(hosts: pa.Array) -> pa.Array:
@@ -215,11 +215,12 @@ def _templates(hosts: pa.Array) -> pa.Array:
 
 
 def templates(pages: DataFrame) -> DataFrame:
-    """``(host, region, fixed)`` of :func:`template` for hosts with enough pages, from ``pages(host, html)``.
+    """``(host, region, fixed)`` of :func:`template` for hosts with enough different pages, from ``pages(host, html)``.
 
-    Pages without markup do not count.
+    Pages that say the same count once, and those without markup do not count.
     """
-    counted = pages.select("host", "html").mapInArrow(_tokens, PAGE_TOKENS).select("host", F.inline("tokens")).groupBy("host", "token").agg(
+    different = pages.select("host", "html").mapInArrow(_tokens, PAGE_TOKENS).groupBy("host", "content").agg(F.first("tokens").alias("tokens"))
+    counted = different.select("host", F.inline("tokens")).groupBy("host", "token").agg(
         F.count("*").alias("pages"), F.sum("vector").alias("vector"), F.sum("chars").alias("chars"), F.max("marks").alias("marks")
     )
     path = scratch_path(pages.sparkSession, "page-tokens")

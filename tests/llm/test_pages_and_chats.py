@@ -60,8 +60,8 @@ def test_main_text_is_what_the_template_leaves(spark):
     for k in range(5):
         assert got[k] == f"Title & {k}\nFirst bold line\ncafé <{k}>\none\ntwo"
         words = "words " * 30 + str(k)
-        # Without an article element, what all pages of the host say belongs to the template.
-        assert got[10 + k] == f"café <{words}>"
+        # Paragraphs that all pages of the host share stay, with or without an article element.
+        assert got[10 + k] == f"First bold line\ncafé <{words}>\none\ntwo"
     assert (got[20], got[21], got[22]) == ("", "", "plain & simple")
 
 
@@ -91,6 +91,13 @@ def test_one_odd_page_does_not_change_the_template(spark):
     assert got == [f"Story {k}" for k in range(8)] + ["", "", "No article here", "One\nTwo"]
 
 
+def test_copies_keep_their_text(spark):
+    page = '<body><div class="a"><div class="b"><p>The same story</p><p>on every page</p></div><p>{0}</p></div></body>'
+    assert extracted(spark, [page.format("")] * 6) == ["The same story\non every page"] * 6
+    for text in extracted(spark, [page.format(k) for k in range(6)]):
+        assert text.startswith("The same story\non every page")
+
+
 def test_chats_can_be_read_back(spark):
     # Made-up turns; some texts hold control strings of the template.
     odd = r"<|end|> <\|text|> \ <|turn|>user<|text|> <| < | $1"
