@@ -1,12 +1,14 @@
 """Main text of web pages, by the template that a host's pages share.
 
-Each element, told apart by its path, and each text in its element is a token. Its occurrence vector says how often it is on every page of the host;
-tokens with equal vectors form a class. The class that is once on every page
-is the frame of the template: the regions of a page and its fixed texts. Other
-classes, such as menu items or paragraphs, repeat inside those regions and nest
-there by their paths. The main text is what remains in the region that holds
-the article. Vectors are compared by sums of hashes over pages, so a host with
-a third of all pages is counted in parallel like any other.
+Each element, told apart by its path, and each text in its element is a token.
+Its occurrence vector says how often it is on every page of the host; tokens
+with equal vectors form a class. Classes on enough of the pages make up the
+template, nested by their paths. The main text is in one region of it. A text
+inside the region belongs to the template if it is in the class of a block
+around it, so the block says the same wherever it stands, as a menu or a notice
+does; the other texts fill the slots. Vectors are compared by sums of hashes
+over pages, so a host with a third of all pages is counted in parallel like any
+other.
 """
 
 from __future__ import annotations
@@ -200,11 +202,37 @@ def _inside(path: str, main: str) -> bool:
 
 
 def template(tokens: list[dict]) -> tuple[str, list[str]]:
-    """The region with the main text, and the texts outside it, from the tokens that are common on a host."""
-    elements = {t["token"]: (t["chars"], t["marks"]) for t in tokens if "=" not in t["token"]}
-    main = region(elements)
-    texts = [t["token"] for t in tokens if "=" in t["token"]]
-    return main, [t for t in texts if not _inside(t.partition("=")[0], main)]
+    """The region with the main text, and the texts that belong to the template, from the tokens of a host's classes.
+
+    Outside the region those are all texts. Inside, a text belongs to the template if a block with a name of its
+    own is in the text's class, and such texts are most of what that block says. If that were most of the region,
+    the pages would be copies of each other, and it is kept.
+    """
+    elements = {t["token"]: t for t in tokens if "=" not in t["token"]}
+    main = region({path: (t["chars"], t["marks"]) for path, t in elements.items()})
+    outside, inside, said = [], [], defaultdict(int)
+    for t in tokens:
+        path, is_text, _ = t["token"].partition("=")
+        if not is_text:
+            continue
+        if not _inside(path, main):
+            outside.append(t["token"])
+            continue
+        blocks = []
+        while len(path) > len(main):
+            if "." in path[path.rfind("/") :] and _name(path) not in INLINE and path in elements:
+                blocks.append(path)
+            path = path.rpartition("/")[0]
+        same = [k for k, b in enumerate(blocks) if (elements[b]["vector"], elements[b]["pages"]) == (t["vector"], t["pages"])]
+        if same:
+            inside.append((t, blocks[same[0] :]))
+            for block in blocks[same[0] :]:
+                said[block] += t["chars"]
+    fixed = [t for t, blocks in inside if any(10 * said[b] >= 8 * elements[b]["chars"] for b in blocks)]
+    own = [t for t in fixed if t["marks"] == elements[main]["marks"]]
+    if 2 * sum(t["chars"] for t in own) > elements[main]["chars"]:
+        fixed = []
+    return main, outside + [t["token"] for t in fixed]
 
 
 def _templates(hosts: pa.Array) -> pa.Array:

@@ -91,6 +91,13 @@ def test_one_odd_page_does_not_change_the_template(spark):
     assert got == [f"Story {k}" for k in range(8)] + ["", "", "No article here", "One\nTwo"]
 
 
+def test_blocks_that_say_the_same_on_most_pages_are_no_main_text(spark):
+    menu = '<div class="x"><a>Home</a> <a>News</a></div>'
+    story = "<p>A story of some length about the number {0}</p><p>Shared words</p>"
+    pages = [f"<body><article>{menu if k % 4 else ''}{story.format(k)}{menu if k % 4 else ''}</article></body>" for k in range(12)]
+    assert extracted(spark, pages) == [f"A story of some length about the number {k}\nShared words" for k in range(12)]
+
+
 def test_copies_keep_their_text(spark):
     page = '<body><div class="a"><div class="b"><p>The same story</p><p>on every page</p></div><p>{0}</p></div></body>'
     assert extracted(spark, [page.format("")] * 6) == ["The same story\non every page"] * 6
