@@ -28,8 +28,13 @@ MARGIN = 20.0
 #: Characters that long strings consist of, and how many samples the prior of a transition counts for.
 SYMBOLS, SMOOTHING = 66, 8.0
 
+#: How often a digit follows a digit, and another character, in an identifier. Dates and numbers in paths are
+#: runs of digits. The shares are fixed, because the identifiers that the model learns from have no digits.
+DIGIT_AFTER_DIGIT, DIGIT_AFTER_OTHER = 0.6, 0.1
+
 _FIRST, _LAST = ord("+"), ord("z")
 _WIDTH = _LAST - _FIRST + 1
+_DIGITS = range(ord("0") - _FIRST, ord("9") - _FIRST + 1)
 _FOUND = "array<struct<start:int,end:int,value:string>>"
 SPANS = "array<struct<start:int,rank:int,end:int,kind:string>>"
 
@@ -107,13 +112,19 @@ def _positions(string: Column) -> Column:
     return F.sequence(F.lit(1), F.length(string) - 1)
 
 
+def _with_digits(chances: list[float], share: float) -> list[float]:
+    """The chances of the next character, with ``share`` dealt evenly to the digits and the rest scaled to fit."""
+    others = sum(chances) - sum(chances[d] for d in _DIGITS)
+    return [share / len(_DIGITS) if b in _DIGITS else chance * (1 - share) / others for b, chance in enumerate(chances)]
+
+
 def train(strings: DataFrame) -> list[float]:
     """Log-likelihood ratio of each pair of characters, random string against identifier.
 
     Learned from all rows of ``strings(string, secret)``, whose strings consist of ASCII characters from
     "+" to "z" and are two or longer. Where samples are few, the characters of a random string count as
-    drawn evenly, and those of an identifier as drawn by how frequent they are in identifiers; without
-    samples the models are the same.
+    drawn evenly, and those of an identifier as drawn by how frequent they are in identifiers. Digits have a
+    fixed share in identifiers, however many samples there are.
     """
     pairs = strings.select("secret", F.explode(F.transform(_positions(F.col("string")), lambda i: _pair(F.col("string"), i))).alias("pair"))
     counts = pairs.groupBy("secret", "pair").count().collect()  # at most two tables over pairs of characters
@@ -123,7 +134,10 @@ def train(strings: DataFrame) -> list[float]:
         table = [[mine.get(a * _WIDTH + b, 0) for b in range(_WIDTH)] for a in range(_WIDTH)]
         single = [sum(column) + 1 for column in zip(*table)] if not kind else [1] * _WIDTH
         prior = [SMOOTHING * n / (sum(single) - _WIDTH + SYMBOLS) for n in single]
-        logs[kind] = [math.log((n + p) / (sum(row) + SMOOTHING)) for row in table for n, p in zip(row, prior)]
+        chances = [[(n + p) / (sum(row) + SMOOTHING) for n, p in zip(row, prior)] for row in table]
+        if not kind:
+            chances = [_with_digits(row, DIGIT_AFTER_DIGIT if a in _DIGITS else DIGIT_AFTER_OTHER) for a, row in enumerate(chances)]
+        logs[kind] = [math.log(chance) for row in chances for chance in row]
     return [round(r - i, 4) for r, i in zip(logs[True], logs[False])]
 
 
