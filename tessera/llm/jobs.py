@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import archives, contamination, extraction, near_duplicates, packing, quality, repeats, secrets
+from tessera.llm import archives, contamination, extraction, near_duplicates, packing, quality, repeats, search, secrets
 from tessera.session import checkpoint_root, scratch_path
 from tessera.sources.tables import read_table
 
@@ -87,3 +87,9 @@ def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
     """What is left of each document without passages that occur earlier."""
     kept = repeats.remove_repeats(read_table(spark, root, "documents"))
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The five vectors of the highest inner product with each fiftieth one, in units of 1/256."""
+    vectors = read_table(spark, root, "embeddings").select("vec_id", search.scaled(F.col("embedding")).alias("vector"))
+    return search.top_k(vectors, F.col("vec_id") % 50 == 0, 5)
