@@ -82,9 +82,10 @@ def grow(nodes: DataFrame) -> tuple[DataFrame, DataFrame | None]:
         slots = F.transform(F.array_sort(F.collect_list(F.struct("place", "node"))), lambda s: s["node"])
         run = F.expr(f"place div {FANOUT}")
         runs = nodes.groupBy("tree", run.alias("run")).agg(slots.alias("slots")).withColumnRenamed("run", "place").checkpoint()
-        single = runs.groupBy("tree").agg(F.sum(F.size("slots")).alias("n")).where("n = 1")
-        roots.append(runs.join(single, "tree", "left_semi").select("tree", F.col("slots")[0].alias("root")))
-        runs = runs.join(single, "tree", "left_anti")
+        # Places have no gaps, so only a tree of one node has a single one in its first run.
+        single = (F.col("place") == 0) & (F.size("slots") == 1)
+        roots.append(runs.where(single).select("tree", F.col("slots")[0].alias("root")))
+        runs = runs.where(~single)
         if runs.isEmpty():
             break
         levels.append(runs)
