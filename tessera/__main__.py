@@ -14,7 +14,7 @@ import inspect
 
 from pyspark.sql import SparkSession
 
-PLAN_MODULES = ["books", "cells", "certifications", "imports", "logins", "text", "weather"]
+PLAN_MODULES = ["books", "cells", "certifications", "imports", "logins", "text", "users", "weather"]
 
 
 def named_jobs() -> dict:

@@ -152,6 +152,16 @@ def family_copy(source: DataFrame, target: DataFrame, family: str) -> DataFrame:
     return cell_put(target, copied.withColumn("action_id", F.lit(0).cast("bigint")), versions=1)
 
 
+def purge_users(cells: DataFrame, users: DataFrame) -> DataFrame:
+    """Removes all rows of ``users(user_id)`` from a table keyed by a 12-digit time and then the user id.
+
+    Rows whose key has no number there are no user's and stay.
+    """
+    owner = F.substring("row_key", 13, 1 << 30).try_cast("bigint")
+    gone = users.select(F.col("user_id").alias("_owner")).distinct()
+    return cells.withColumn("_owner", owner).join(gone, "_owner", "left_anti").select(*cells.columns)
+
+
 # ---------------------------------------------------------------- batches
 
 _NEVER = 2**62  # batch number later than any real batch

@@ -1,13 +1,14 @@
-"""Predicting a user's role (teacher or student) from login behaviour with Spark ML.
+"""Predictions from login behaviour with Spark ML: a user's role, and whether a user will return.
 
-Features are per-user aggregates of the login rows: logins per product line
-and platform, active days and hours, and the share of each. Training and
-scoring run as distributed Spark ML stages; the fitted pipeline is saved so
-new users can be scored without retraining.
+Features are per-user aggregates of the login rows. Training and scoring run
+as distributed Spark ML stages; a fitted pipeline can be saved, so new users,
+or a later day, can be scored without retraining.
 """
 
 from __future__ import annotations
 
+from datetime import date, timedelta
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import StandardScaler, VectorAssembler
@@ -70,3 +71,63 @@ def score_roles(model: PipelineModel, features: DataFrame) -> DataFrame:
 
     scored = model.transform(features)
     return scored.select("user_id", vector_to_array("probability")[1].alias("p_teacher"))
+
+
+# ------------------------------------------------------------------ returns
+
+#: Days after a cutoff in which a user returns or does not; earlier cutoffs are as far apart.
+RETURN_DAYS = 28
+#: Earlier cutoffs that a model learns from.
+EARLIER_CUTOFFS = 4
+RECENT = [3, 7, 14, 28, 56, 112]
+RETURN_FEATURES = ["since_last", "since_first", "login_days", *[f"last_{n}" for n in RECENT], "rate"]
+
+
+def login_dates(rows: DataFrame) -> DataFrame:
+    """``(user_id, day)``: the distinct days on which each user logged in."""
+    known = rows.where((F.col("user_id") > 0) & F.col("login_time").isNotNull())
+    return known.select("user_id", F.to_date("login_time").alias("day")).distinct()
+
+
+def return_features(dates: DataFrame, cutoffs: list[str]) -> DataFrame:
+    """Features per user and cutoff from the days before it, and as ``label`` whether the user returned after it.
+
+    The label is only known if ``dates`` reaches as far.
+    """
+    at = F.explode(F.array(*[F.lit(c).cast("date") for c in cutoffs]))
+    days = dates.select("user_id", "day", at.alias("cutoff")).withColumn("ago", F.date_diff("cutoff", "day"))
+    earlier = F.col("ago") > 0
+    found = days.where(F.col("ago") > -RETURN_DAYS).groupBy("cutoff", "user_id").agg(
+        F.min(F.when(earlier, F.col("ago"))).alias("since_last"),
+        F.max("ago").alias("since_first"),
+        F.count_if(earlier).alias("login_days"),
+        *[F.count_if(earlier & (F.col("ago") <= n)).alias(f"last_{n}") for n in RECENT],
+        F.max((~earlier).cast("double")).alias("label"),
+    )
+    found = found.where(F.col("login_days") > 0).withColumn("rate", F.col("login_days") / F.col("since_first"))
+    return found.select("cutoff", "user_id", "label", *[F.log1p(c).alias(c) for c in RETURN_FEATURES])
+
+
+def train_return_model(dates: DataFrame, cutoff: str) -> PipelineModel:
+    """Learns from earlier cutoffs, four weeks apart, who returned within the four weeks after each.
+
+    Nothing from ``cutoff`` on is used.
+    """
+    last = date.fromisoformat(cutoff)
+    earlier = [(last - timedelta(days=RETURN_DAYS * k)).isoformat() for k in range(1, EARLIER_CUTOFFS + 1)]
+    known = return_features(dates.where(F.col("day") < F.lit(cutoff).cast("date")), earlier)
+    pipeline = Pipeline(stages=[
+        VectorAssembler(inputCols=RETURN_FEATURES, outputCol="raw"),
+        StandardScaler(inputCol="raw", outputCol="features"),
+        LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01),
+    ])
+    return pipeline.fit(known)
+
+
+def score_returns(model: PipelineModel, dates: DataFrame, cutoff: str) -> DataFrame:
+    """``(user_id, p_return)`` for every user who logged in before ``cutoff``; any later cutoff will do."""
+    from pyspark.ml.functions import vector_to_array
+
+    before = dates.where(F.col("day") < F.lit(cutoff).cast("date"))
+    scored = model.transform(return_features(before, [cutoff]))
+    return scored.select("user_id", vector_to_array("probability")[1].alias("p_return"))

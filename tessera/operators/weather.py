@@ -101,6 +101,30 @@ def hottest_reading(readings: DataFrame) -> DataFrame:
     return best.select("year", F.col("_b.temperature").alias("temperature"), F.col("_b.station_id").alias("station_id"))
 
 
+def station_climate(readings: DataFrame) -> DataFrame:
+    """Mean and record temperatures per station and calendar month, all years together, from timed readings.
+
+    A record's date is the earliest on which it was observed. Readings come together by year first, so a
+    busy station is no burden to one task.
+    """
+    day, observed = F.to_date("observed_at"), F.col("observed_at").isNotNull()
+    yearly = readings.where(observed).groupBy("station_id", F.month(day).alias("month"), F.year(day).alias("_year")).agg(
+        F.count("*").alias("_n"),
+        F.sum(F.col("temperature").cast("bigint")).alias("_sum"),
+        F.min(F.struct((-F.col("temperature")).alias("t"), day.alias("day"))).alias("_high"),
+        F.min(F.struct(F.col("temperature").alias("t"), day.alias("day"))).alias("_low"),
+    )
+    months = yearly.groupBy("station_id", "month").agg(
+        F.sum("_n").alias("readings"), F.count("*").alias("years"), (F.sum("_sum") / F.sum("_n")).alias("mean_temperature"),
+        F.min("_high").alias("_high"), F.min("_low").alias("_low"),
+    )
+    return months.select(
+        "station_id", "month", "readings", "years", "mean_temperature",
+        (-F.col("_high.t")).alias("record_high"), F.col("_high.day").alias("record_high_date"),
+        F.col("_low.t").alias("record_low"), F.col("_low.day").alias("record_low_date"),
+    )
+
+
 def secondary_sort_max(readings: DataFrame) -> DataFrame:
     """First reading of each year ordered by temperature descending (a ranking window with a group limit)."""
     from pyspark.sql import Window

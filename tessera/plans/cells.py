@@ -136,6 +136,24 @@ def cell_batch(spark: SparkSession, root: str) -> DataFrame:
     return results
 
 
+def cell_batch_table(spark: SparkSession, root: str) -> DataFrame:
+    """The table after the last batch of puts and deletes."""
+    actions = read_table(spark, root, "cell_actions").where(F.col("op").isin("put", "delete"))
+    table, _ = M.cell_batch(_cells(spark, root), actions)
+    return table
+
+
+def cell_change_replay(spark: SparkSession, root: str) -> DataFrame:
+    """The table after the whole change log in order, guards and counters included, published as a new version."""
+    from tessera.plans.jobs import replay_job
+    from tessera.session import scratch_path
+    from tessera.sources.cells import read_cells
+
+    published = scratch_path(spark, "replayed-cells")
+    path = replay_job(read_table(spark, root, "profile_cells"), read_table(spark, root, "cell_actions"), published, 1)
+    return read_cells(spark, path)
+
+
 def family_copy(spark: SparkSession, root: str) -> DataFrame:
     """The info family copied into an empty target table."""
     from tessera.sources.cells import empty_cells

@@ -17,6 +17,8 @@ from tessera.functions import codes
 from tessera.functions.time import DEFAULT_TZ
 from tessera.operators import cells as C
 from tessera.operators import changes, ingest, logins, reports, text, weather
+from tessera.operators.replay import replay
+from tessera.operators.users import user_profiles
 from tessera.sources import cells as cell_store
 from tessera.sources import files, jdbc, versions
 from tessera.sources.documents import document_scan
@@ -178,6 +180,38 @@ def quarantine_job(rejected: DataFrame, output: str) -> None:
 # ---------------------------------------------------------------- reports
 
 
+USER_COLUMNS = ["USER_ID", "CREATE_TIME"]
+
+
+def user_profile_job(spark: SparkSession, url: str, users: str, certifications: str, login_tables: list[tuple[str, list[str]]],
+                     school_lines: DataFrame, root: str, version: int, properties: dict | None = None,
+                     ranges: int = RANGES) -> str:
+    """Publishes the profiles of all current users, from database tables read in ``ranges`` key ranges at once.
+
+    The database filters users and certifications. The new snapshot takes the place of the one before it.
+    """
+
+    def scan(table: str, key: str, columns: list[str], where: str) -> DataFrame:
+        split = jdbc.key_ranges(spark, url, table, key, ranges, properties)
+        rows = jdbc.jdbc_scan(spark, url, table, columns, where, properties, split)
+        return rows.toDF(*[c.lower() for c in columns])
+
+    people = scan(users, "USER_ID", USER_COLUMNS, "IS_DELETED = 0 AND CREATE_TIME IS NOT NULL")
+    records = scan(certifications, "ID", CERTIFY_COLUMNS, CERTIFY_FILTER).toDF(
+        "cert_id", "user_id", "school_id", "register_flag", "create_time"
+    )
+    seen = read_login_tables(spark, url, login_tables, properties, ranges).select("user_id", "login_time")
+    return publish_profiles(user_profiles(people, records, reports.school_lookup(school_lines), seen), root, version)
+
+
+def publish_profiles(profiles: DataFrame, root: str, version: int) -> str:
+    """Writes a complete snapshot of the user profiles and then publishes it (see ``current_snapshot``)."""
+    path = versions.new_folder(root)
+    profiles.write.parquet(path)
+    versions.publish(profiles.sparkSession, root, version, [(path, 0)])
+    return path
+
+
 def _report_props(properties: dict | None) -> dict:
     return dict(properties or {})
 
@@ -270,6 +304,31 @@ def current_snapshot(spark: SparkSession, root: str) -> str | None:
     return record.folders[0].path if record else None
 
 
+def publish_tables(tables: dict[str, DataFrame], root: str, version: int) -> None:
+    """Writes complete versions of several cell tables, each to a folder of its own, and publishes them by one record.
+
+    Readers of ``current_tables`` see all of them change at once, or none if the job fails before.
+    """
+    folders = {name: f"{versions.new_folder(root)}/{name}" for name in tables}
+    for name, cells in tables.items():
+        cell_store.bulk_load(cells, folders[name])
+        spark = cells.sparkSession
+    versions.publish(spark, root, version, [(path, 0) for path in folders.values()], list(folders))
+
+
+def current_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    """The newest published version of each table that ``publish_tables`` keeps at ``root``."""
+    record = versions.latest(spark, root)
+    return {name: cell_store.read_cells(spark, folder.path) for name, folder in zip(record.notes, record.folders)}
+
+
+def purge_users_job(spark: SparkSession, users: DataFrame, root: str, version: int) -> None:
+    """Publishes all tables at ``root`` without the rows of the ``users`` marked as deleted."""
+    deleted = users.where(F.col("is_deleted") == 1).select("user_id")
+    tables = current_tables(spark, root)
+    publish_tables({name: changes.purge_users(cells, deleted) for name, cells in tables.items()}, root, version)
+
+
 def user_sync_job(users: DataFrame, root: str, version: int, ts: int = ingest.IMPORT_TS) -> str:
     """Daily full sync: the live users as a new complete snapshot of the user cell table."""
     return publish_snapshot(ingest.user_cells(users, ts), root, version)
@@ -361,6 +420,11 @@ def put_job(spark: SparkSession, root: str, version: int, puts: DataFrame, guard
     return publish_snapshot(put(current, puts), root, version)
 
 
+def replay_job(cells: DataFrame, actions: DataFrame, root: str, version: int) -> str:
+    """Publishes ``cells`` with the change log ``actions`` applied in order as ``version`` of the table at ``root``."""
+    return publish_snapshot(replay(cells, actions), root, version)
+
+
 def combined_import_job(spark: SparkSession, rows: DataFrame, documents: DataFrame, root: str, version: int,
                         ts: int = ingest.IMPORT_TS, files_per_family: int | None = None, tz: str = DEFAULT_TZ) -> str:
     """Publishes the logins of database rows and of documents as one table; a document wins an equal key."""

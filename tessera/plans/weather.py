@@ -82,6 +82,12 @@ def approx_temperature_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return weather.temperature_quantiles(_valid(spark, root))
 
 
+
+def weather_climate_table(spark: SparkSession, root: str) -> DataFrame:
+    """Mean and record temperatures of each calendar month per station."""
+    return weather.station_climate(weather.valid_readings(read_table(spark, root, "weather_lines")))
+
+
 # Reference SQL (DuckDB) stating what each job returns, for tests.
 PARSED_SQL = r"""
 WITH l AS (
@@ -160,3 +166,13 @@ def avro_weather_records(spark: SparkSession, root: str) -> DataFrame:
 
 
 AVRO_RECORDS_SQL = f"SELECT year, temperature, station_id FROM ({VALID_SQL}) v"
+
+CLIMATE_SQL = f"""
+WITH r AS (SELECT station_id, temperature AS t, CAST(observed_at AS DATE) AS day FROM ({VALID_SQL}) v
+           WHERE observed_at IS NOT NULL)
+SELECT station_id, CAST(month(day) AS INT) AS month, count(*)::BIGINT AS readings,
+  count(DISTINCT year(day))::BIGINT AS years, sum(t) / count(*) AS mean_temperature,
+  max(t) AS record_high, arg_min(day, (-t, day)) AS record_high_date,
+  min(t) AS record_low, arg_min(day, (t, day)) AS record_low_date
+FROM r GROUP BY station_id, month(day)
+"""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from tessera.plans import books, cells, certifications, imports, logins, text, weather
+from tessera.plans import books, cells, certifications, imports, logins, text, users, weather
 from tests.conftest import assert_same, data_dir, duck
 
 CASES = [
@@ -20,6 +20,9 @@ CASES = [
     (weather.hottest_reading, weather.HOTTEST_SQL),
     (weather.secondary_sort_max, weather.SECONDARY_SORT_SQL),
     (weather.weather_status_summary, weather.STATUS_SUMMARY_SQL),
+    (weather.weather_climate_table, weather.CLIMATE_SQL),
+    (users.user_profile_snapshot, users.USER_PROFILE_SQL),
+    (users.user_retention, users.RETENTION_SQL),
     (weather.partial_sort_temperature, weather.PREPROCESS_SQL),
     (weather.total_sort_temperature, weather.PREPROCESS_SQL),
     (logins.login_log_parse, logins.LOG_PARSE_SQL),
