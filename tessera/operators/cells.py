@@ -176,39 +176,56 @@ def family_filter(cells: DataFrame, op: str, family: str | None) -> DataFrame:
     return cells.where(_compare(F.col("family"), op, family))
 
 
-def cell_page(cells: DataFrame, start: str | None, size: int, groups: int | None = None) -> DataFrame:
+def _after_prefix(prefix: str) -> str | None:
+    """The least string after all that start with ``prefix``; None if there is none."""
+    prefix = prefix.rstrip("\U0010ffff")
+    if not prefix:
+        return None
+    following = ord(prefix[-1]) + 1
+    # Surrogates are no characters of their own.
+    return prefix[:-1] + chr(0xE000 if following == 0xD800 else following)
+
+
+def cell_page(cells: DataFrame, start: str | None, size: int) -> DataFrame:
     """All cells of the first ``size`` row keys from ``start`` on; the limit counts rows.
 
-    A key among the first ``size`` distinct keys overall is also among the
-    first ``size`` of any subset of the cells. So cells are split into
-    ``groups`` salt groups by a hash of their column and timestamp (a wide
-    row spreads over all of them), each group keeps the cells of its first
-    ``size`` keys (a ranking limit Spark applies per task before shuffling),
-    the few survivors are de-duplicated map-side, and the page's last key is
-    found among them. This first step reads only keys and runs at once; the
-    page itself is then a key range, read from the files that hold it.
+    The page's last key is looked for among the keys that share all but the last
+    character of ``start``, then in wider and wider ranges until the page is
+    full. Each range is pushed into the scan, so the keys read grow with the
+    page and not with the table. This runs at once; the page itself is then a
+    key range, read from the files that hold it.
     """
-    spark = cells.sparkSession
-    n = groups or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    from_start = cell_range(cells, start, None)
-    salted = from_start.select("row_key", F.pmod(F.xxhash64("family", "qualifier", "ts"), F.lit(n)).alias("_g"))
-    first = Window.partitionBy("_g").orderBy("row_key")
-    candidates = salted.withColumn("_r", F.dense_rank().over(first)).where(F.col("_r") <= size)
-    last = candidates.select("row_key").distinct().orderBy("row_key").limit(size).agg(F.max("row_key")).first()[0]
-    return from_start.where(F.col("row_key") <= F.lit(last))
+    if start is None:
+        start = cells.agg(F.min("row_key")).first()[0] or ""
+    for length in range(len(start) - 1, -2, -1):
+        stop = _after_prefix(start[:length]) if length > 0 else None
+        keys = cell_range(cells, start, stop).select("row_key").distinct().orderBy("row_key").limit(size)
+        found, last = keys.agg(F.count("*"), F.max("row_key")).first()
+        if found == size or stop is None:
+            break
+    return cell_range(cells, start, None).where(F.col("row_key") <= F.lit(last))
+
 
+# Cells of one row that a task can put in order.
+WIDE_ROW = 1_000_000
 
-def cell_chunks(cells: DataFrame, n: int) -> DataFrame:
+
+def cell_chunks(cells: DataFrame, n: int, wide_row: int = WIDE_ROW) -> DataFrame:
     """Numbers each row's cells by (family, qualifier, ts descending) and adds
-    ``chunk = (number - 1) div n``. A very wide row is split over many tasks."""
-    numbered = running_aggregate(
-        cells,
-        ["row_key"],
-        [(F.col("family"), False), (F.col("qualifier"), False), (F.col("ts"), True)],
-        F.lit(1).cast("bigint"),
-        "sum",
-        "_number",
-    )
+    ``chunk = (number - 1) div n``.
+
+    A row of more than ``wide_row`` cells is numbered by many tasks, which
+    see its keys and not its values. Cells are distinct.
+    """
+    wide = cells.groupBy("row_key").agg(F.count("*").alias("_n")).where(F.col("_n") > wide_row).select("row_key")
+    order = [(F.col("family"), False), (F.col("qualifier"), False), (F.col("ts"), True)]
+    in_row = Window.partitionBy("row_key").orderBy("family", "qualifier", F.col("ts").desc())
+    numbered = cells.join(wide, "row_key", "left_anti").withColumn("_number", F.row_number().over(in_row))
+    if not wide.isEmpty():
+        spread = cells.join(wide, "row_key", "left_semi")
+        keys = [*COLUMN_KEY, "ts"]
+        numbers = running_aggregate(spread.select(*keys), ["row_key"], order, F.lit(1).cast("bigint"), "sum", "_number")
+        numbered = numbered.unionByName(spread.join(numbers, keys))
     return numbered.withColumn("chunk", ((F.col("_number") - 1) / n).cast("int")).drop("_number")
 
 

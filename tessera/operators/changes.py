@@ -74,15 +74,20 @@ def cell_delete(cells: DataFrame, deletes: DataFrame) -> DataFrame:
     """Applies row (null family), family (null qualifier) and column deletes.
 
     A column delete removes the newest stored version; k deletes of one
-    column remove its k newest versions. All other versions remain. Only the
-    columns that a column delete names are ranked.
+    column remove its k newest versions. All other versions remain, repeated
+    cells once. The table is read once and shuffled once, by column: ranking
+    there also drops repeated cells.
     """
     rows, fams, cols = _scopes(deletes)
     kept = cells.join(rows, "row_key", "left_anti").join(fams, ["row_key", "family"], "left_anti")
-    named = distinct_cells(kept.join(cols, COLUMN_KEY, "left_semi"))
     newest_first = Window.partitionBy(*COLUMN_KEY).orderBy(F.col("ts").desc())
-    older = named.withColumn("_r", F.row_number().over(newest_first)).join(cols, COLUMN_KEY).where("_r > _k")
-    return distinct_cells(kept.join(cols, COLUMN_KEY, "left_anti")).unionByName(older.select(*CELL_COLUMNS))
+    ranked = (
+        kept.join(cols, COLUMN_KEY, "left")
+        .withColumn("_r", F.dense_rank().over(newest_first))
+        .withColumn("_newer", F.lag("ts").over(newest_first))
+    )
+    stays = (F.col("_r") > F.coalesce("_k", F.lit(0))) & ~F.col("ts").eqNullSafe(F.col("_newer"))
+    return ranked.where(stays).select(*CELL_COLUMNS)
 
 
 # ----------------------------------------------------------------- guards

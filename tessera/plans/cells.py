@@ -111,7 +111,7 @@ def cell_put(spark: SparkSession, root: str) -> DataFrame:
 
 def cell_delete(spark: SparkSession, root: str) -> DataFrame:
     """The table after the row, family and column deletes."""
-    return M.cell_delete(_cells(spark, root), _actions(spark, root, "delete"))
+    return M.cell_delete(read_table(spark, root, "profile_cells"), _actions(spark, root, "delete"))
 
 
 def check_and_put(spark: SparkSession, root: str) -> DataFrame:
@@ -121,7 +121,7 @@ def check_and_put(spark: SparkSession, root: str) -> DataFrame:
 
 def check_and_delete(spark: SparkSession, root: str) -> DataFrame:
     """The table after the deletes whose guard holds."""
-    return M.check_and_delete(_cells(spark, root), _actions(spark, root, "check_delete"))
+    return M.check_and_delete(read_table(spark, root, "profile_cells"), _actions(spark, root, "check_delete"))
 
 
 def cell_increment(spark: SparkSession, root: str) -> DataFrame:

@@ -9,7 +9,6 @@ restartable week-by-week login merge.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -50,13 +49,9 @@ def top_words_from_counts_job(spark: SparkSession, counts_path: str, output: str
 
 def token_counter_job(lines: DataFrame, pattern: str, output: str) -> int:
     """Writes one (word, 1) pair per token as a gzip block-compressed SequenceFile
-    of (text, int) and returns how many tokens equal ``pattern``."""
-    tokens = text.tokenize(lines).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        files.write_sequencefile(tokens.select("word", F.lit(1).alias("one")), output, "word", "one", "text", "int")
-        return tokens.where(F.col("word") == F.lit(pattern)).count()
-    finally:
-        tokens.unpersist()
+    of (text, int) and returns how many tokens equal ``pattern``, counted in the same pass."""
+    pairs = text.tokenize(lines).select("word", F.lit(1).alias("one"))
+    return files.write_sequencefile(pairs, output, "word", "one", "text", "int", count_key=pattern)
 
 
 # ---------------------------------------------------------------- weather

@@ -1,4 +1,4 @@
-"""Text, SequenceFile and Avro files.
+"""Text files, Hadoop SequenceFiles and Avro container files.
 
 Text output never overwrites: writing to an existing folder fails, so a job
 cannot silently mix its output with an earlier run's.
@@ -6,7 +6,10 @@ cannot silently mix its output with an earlier run's.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterator
+
+from pyspark.accumulators import AccumulatorParam
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -38,21 +41,42 @@ def write_text(df: DataFrame, path: str, sep: str = "\t") -> None:
     df.select(line.alias("value")).write.mode("errorifexists").text(path)
 
 
+class _TaskCounts(AccumulatorParam):
+    """One count for each task. A task that runs again, in whole or in part, does not count twice."""
+
+    def zero(self, value: dict[int, int]) -> dict[int, int]:
+        return {}
+
+    def addInPlace(self, counts: dict[int, int], new: dict[int, int]) -> dict[int, int]:
+        for task, n in new.items():
+            counts[task] = max(n, counts.get(task, 0))
+        return counts
+
+
 def write_sequencefile(df: DataFrame, path: str, key: str, value: str, key_type: str, value_type: str,
-                       compression: dict[str, str] | None = GZIP_BLOCK) -> None:
+                       compression: dict[str, str] | None = GZIP_BLOCK, count_key: str | int | None = None) -> int:
     """Writes (key, value) pairs as a SequenceFile of Hadoop writables (int, long or text).
 
-    Hadoop file formats take pairs from an RDD, so rows pass through Python
-    here, and only here.
+    Returns how many pairs have the key ``count_key``, counted as they are written. Hadoop file formats take
+    pairs from an RDD, so rows pass through Python here, and only here.
     """
-    pairs = df.select(key, value).rdd.map(tuple)
-    pairs.saveAsNewAPIHadoopFile(
+    counts = df.sparkSession.sparkContext.accumulator({}, _TaskCounts())
+
+    def pairs(task: int, rows: Iterator[Row]) -> Iterator[tuple]:
+        n = 0
+        for row in rows:
+            n += row[0] == count_key
+            yield tuple(row)
+        counts.add({task: n})
+
+    df.select(key, value).rdd.mapPartitionsWithIndex(pairs).saveAsNewAPIHadoopFile(
         path,
         "org.apache.hadoop.mapreduce.lib.output.SequenceFileOutputFormat",
         _WRITABLES[key_type],
         _WRITABLES[value_type],
         conf=dict(compression or {}),
     )
+    return sum(counts.value.values())
 
 
 def read_sequencefile(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tessera.operators import text, weather
 from tessera.plans import certifications, imports, jobs, logins
 from tessera.sources import cells as cell_store
+from tessera.sources.files import _TaskCounts
 from tessera.sources.tables import read_table
 from tests.conftest import data_dir, rows_of_spark
 
@@ -64,6 +65,14 @@ def test_token_counter_sequencefile_and_count(spark, root, workdir):
     assert matched == counts.matched
 
 
+def test_a_task_that_runs_again_counts_once():
+    counts = _TaskCounts()
+    total = counts.addInPlace(counts.zero({}), {0: 2})  # a first look at some rows of task 0
+    for new in ({0: 5}, {1: 3}, {1: 3}):
+        total = counts.addInPlace(total, new)
+    assert sum(total.values()) == 8
+
+
 def test_sort_jobs_write_ordered_files(spark, root, workdir):
     lines = read_table(spark, root, "weather_lines")
     pairs_path = f"{workdir}/pairs"

@@ -132,3 +132,26 @@ def test_lookup_join_leaves_the_strategy_to_spark(spark, root):
         assert joined.count() == certs.count()
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_deletes_read_and_shuffle_the_table_once(spark, stored):
+    deletes = spark.createDataFrame([("r", "f", "q"), ("s", "f", None), ("t", None, None)], "row_key string, family string, qualifier string")
+    plan = plan_of(changes.cell_delete(stored, deletes))
+    assert plan.count("FileScan parquet") == 1
+
+
+def test_a_page_looks_no_further_than_it_must(spark, stored, monkeypatch):
+    """A page whose keys share a prefix with its start is found without the keys beyond that prefix."""
+    ranges, cell_range = [], C.cell_range
+    monkeypatch.setattr(C, "cell_range", lambda cells, start, stop: ranges.append(stop) or cell_range(cells, start, stop))
+    keys = sorted({r.row_key for r in stored.select("row_key").collect()})
+    for start, size in ((keys[0], 3), (keys[5], 60), (None, 4), ("", 2), ("\ud7ff", 2), (keys[-1], 9)):
+        want = [k for k in keys if k >= (start or "")][:size]
+        assert sorted({r.row_key for r in C.cell_page(stored, start, size).collect()}) == want
+    assert ranges[0] == keys[0][:-2] + chr(ord(keys[0][-2]) + 1)
+    assert ranges.index(None) < 4
+
+
+def test_wide_rows_are_numbered_like_others(stored):
+    want = rows_of_spark(C.cell_chunks(stored, 3))
+    assert rows_of_spark(C.cell_chunks(stored, 3, wide_row=4)) == want
