@@ -11,11 +11,12 @@ Spark numbers the pieces of each length and looks their places up in the plan.
 from __future__ import annotations
 
 import os
-import re
 import zlib
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
+from string import punctuation
+from struct import pack as pack_numbers
 
 import numpy as np
 import pyarrow as pa
@@ -36,41 +37,49 @@ _REMEMBERED = 1_000_000
 
 _SPECIAL = b"<|"
 _LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
-# A word that ends in a letter and then punctuation marks.
-_ENDED = re.compile(rb"(.*[a-z])([!-/:-@\[-`{-~]+)", re.S)
+_MARKS = punctuation.encode()
+
+
+def _packed(ids: list[int]) -> bytes:
+    return pack_numbers(f"<{len(ids)}I", *ids)
 
 
 class WordIds:
     """Token ids of texts as little-endian 32-bit bytes, remembering the ids of each word.
 
-    The tokenizer must ignore case, and never join tokens across ASCII white space or from a letter to a
-    punctuation mark.
+    The tokenizer must ignore case, take a word of the letters a-z as it stands, and never join tokens across
+    ASCII white space or from a letter to a punctuation mark.
     """
 
     def __init__(self, path: str) -> None:
         self.tokenizer = Tokenizer.from_file(path)
         self.known: dict[bytes, bytes] = {}
 
-    def encode(self, texts: list[str]) -> Iterator[bytes]:
-        split = []
-        for text in texts:
-            data = text.encode("utf-8", "replace")
-            # The tokenizer's special strings, such as <|endoftext|>, are taken as they stand.
-            split.append((data if _SPECIAL in data else data.translate(_LOWER)).split())
-        if len(self.known) > _REMEMBERED:
-            self.known.clear()
-        new = set().union(*split).difference(self.known)
-        ended = [m for m in map(_ENDED.fullmatch, new) if m and _SPECIAL not in m[0]]
-        new.difference_update(m[0] for m in ended)
-        new.update(part for m in ended for part in m.groups() if part not in self.known)
-        missing = list(new)
-        for start in range(0, len(missing), 10_000):
-            part = missing[start : start + 10_000]
-            encoded = self.tokenizer.encode_batch_fast([w.decode() for w in part], add_special_tokens=False)
-            self.known.update(zip(part, (np.array(e.ids, "<u4").tobytes() for e in encoded)))
-        self.known.update((m[0], self.known[m[1]] + self.known[m[2]]) for m in ended)
-        for words in split:
-            yield b"".join(map(self.known.__getitem__, words))
+    def encode(self, text: str) -> bytes:
+        data = text.encode("utf-8", "replace")
+        # The tokenizer's special strings, such as <|endoftext|>, are taken as they stand.
+        words = (data if _SPECIAL in data else data.translate(_LOWER)).split()
+        try:
+            return b"".join(map(self.known.__getitem__, words))
+        except KeyError:
+            if len(self.known) > _REMEMBERED:
+                self.known.clear()
+            self.learn(set(words).difference(self.known))
+        return b"".join(map(self.known.__getitem__, words))
+
+    def learn(self, new: set[bytes]) -> None:
+        # Marks after a word's last letter have ids of their own.
+        stems = {w: stem for w in new if w[-1] in _MARKS and (stem := w.rstrip(_MARKS)) and _SPECIAL not in w}
+        stems = {w: stem for w, stem in stems.items() if stem.decode()[-1].isalpha()}
+        new.difference_update(stems)
+        new.update(part for w, stem in stems.items() for part in (stem, w[len(stem) :]) if part not in self.known)
+        tokenize = self.tokenizer.model.tokenize
+        plain = {w for w in new if w.isalpha() and w.islower()}
+        self.known.update((w, _packed([t.id for t in tokenize(w.decode())])) for w in plain)
+        others = list(new.difference(plain))
+        encoded = self.tokenizer.encode_batch_fast([w.decode() for w in others], add_special_tokens=False)
+        self.known.update((w, _packed(e.ids)) for w, e in zip(others, encoded))
+        self.known.update((w, self.known[stem] + self.known[w[len(stem) :]]) for w, stem in stems.items())
 
 
 @lru_cache(maxsize=1)
@@ -91,20 +100,19 @@ def _cut(path: str, capacity: int, end_id: int):
         )
         for texts in batches:
             rows = []
-            for begin in range(0, len(texts), 500):
-                for encoded in ids.encode([t or "" for t in texts[begin : begin + 500].to_pylist()]):
-                    encoded += end
-                    rows.append(
-                        [
-                            {
-                                "piece": k,
-                                "start": k * capacity,
-                                "length": len(part := encoded[at : at + 4 * capacity]) // 4,
-                                "ids_crc32": zlib.crc32(part),
-                            }
-                            for k, at in enumerate(range(0, len(encoded), 4 * capacity))
-                        ]
-                    )
+            for text in texts:
+                encoded = ids.encode(text.as_py() or "") + end
+                rows.append(
+                    [
+                        {
+                            "piece": k,
+                            "start": k * capacity,
+                            "length": len(part := encoded[at : at + 4 * capacity]) // 4,
+                            "ids_crc32": zlib.crc32(part),
+                        }
+                        for k, at in enumerate(range(0, len(encoded), 4 * capacity))
+                    ]
+                )
             yield pa.array(rows, kind)
 
     return F.arrow_udf(cut, PIECES)
