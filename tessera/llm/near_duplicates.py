@@ -1,7 +1,7 @@
 """Near-duplicate documents: components of texts that share three quarters of their word shingles.
 
 Each text has a MinHash signature, and is posted under every pair of coordinate
-and value in it. Similar texts must collide in half of the coordinates, so a
+and value in it. Similar texts collide in almost half of the coordinates, so a
 text is looked up only under its rarest pairs; one that has too few pairs in
 common with any other text drops out there. What is left falls into small
 groups of possible links. Inside a group the short posting lists are merged for
@@ -25,9 +25,9 @@ from tessera.operators.graph import connected_components
 from tessera.session import checkpoint_root
 
 SHINGLE = 5
-COORDINATES = 48
-#: Collisions from which on a pair is confirmed. At a similarity of 0.75 a pair has fewer once in 20,000 times.
-MATCHES = 24
+COORDINATES = 64
+#: Collisions from which on a pair is confirmed. At a similarity of 0.75 a pair has fewer once in 40 million times.
+MATCHES = 28
 #: Shingles of a group that one task compares at most, two blocks at a time, unless one text has more.
 BLOCK_SHINGLES = 2_000_000
 
