@@ -1,4 +1,4 @@
-"""Text files, Hadoop SequenceFiles and Avro container files.
+"""Text files, SequenceFiles of key-value pairs and Avro container files.
 
 Text output never overwrites: writing to an existing folder fails, so a job
 cannot silently mix its output with an earlier run's.
@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 # Spark's Avro data source, addressed by class name so no extra package is needed.
 AVRO_FORMAT = "org.apache.spark.sql.avro.AvroFileFormat"
 
-# Block-compressed gzip output for Hadoop file formats.
+# Block-compressed gzip output.
 GZIP_BLOCK = {
     "mapreduce.output.fileoutputformat.compress": "true",
     "mapreduce.output.fileoutputformat.compress.type": "BLOCK",
@@ -55,10 +55,10 @@ class _TaskCounts(AccumulatorParam):
 
 def write_sequencefile(df: DataFrame, path: str, key: str, value: str, key_type: str, value_type: str,
                        compression: dict[str, str] | None = GZIP_BLOCK, count_key: str | int | None = None) -> int:
-    """Writes (key, value) pairs as a SequenceFile of Hadoop writables (int, long or text).
+    """Writes (key, value) pairs as a SequenceFile of writables (int, long or text).
 
-    Returns how many pairs have the key ``count_key``, counted as they are written. Hadoop file formats take
-    pairs from an RDD, so rows pass through Python here, and only here.
+    Returns how many pairs have the key ``count_key``, counted as they are written. This file
+    format takes pairs from an RDD, so rows pass through Python here, and only here.
     """
     counts = df.sparkSession.sparkContext.accumulator({}, _TaskCounts())
 

@@ -14,7 +14,8 @@ from tessera.operators import changes, ingest, logins, reports, text, weather
 from tessera.plans.certifications import export_line
 from tessera.sources.documents import document_scan
 
-SAMPLE = "0043011990999991950051518004+68750+023550FM-12+038299999V0203201N00261220001CN9999999N9-00111+99999999999"
+# A made-up observation: station, time, place and station type, then temperature and quality from column 88 on.
+SAMPLE = "0060" + "704512" + "00841" + "196203190740" + "4+51277+006914FM-15+0044".ljust(60, "9") + "+00371" + "9" * 12
 
 
 def lines(spark, *values):
@@ -22,17 +23,14 @@ def lines(spark, *values):
 
 
 def test_tokenize_splits_on_five_separators_only(spark):
-    df = lines(spark, "nginx jetty nginx tomcat", "a\tb\fc\rd", "x\u000by z", "", "   ")
+    df = lines(spark, "late train late again", "a\tb\fc\rd", "x\u000by z", "", "   ")
     assert [r.word for r in text.tokenize(df).collect()] == [
-        "nginx", "jetty", "nginx", "tomcat", "a", "b", "c", "d", "x\u000by z"]
+        "late", "train", "late", "again", "a", "b", "c", "d", "x\u000by z"]
 
 
-def test_word_count_sample(spark):
-    df = lines(spark, "java javascript lua go python rust nodejs typescript",
-               "java javascript lua go python rust nodejs typescript", "C++ C F# R java rust")
-    got = {r.word: r["count"] for r in text.word_count(df).collect()}
-    assert got == {"java": 3, "rust": 3, "go": 2, "javascript": 2, "lua": 2, "nodejs": 2, "python": 2,
-                   "typescript": 2, "C": 1, "C++": 1, "F#": 1, "R": 1}
+def test_words_count_as_they_are_written(spark):
+    df = lines(spark, "Red red blue; blue", "red", "", "blue; -> Red red")
+    assert dict(text.word_count(df).collect()) == {"red": 3, "Red": 2, "blue;": 2, "blue": 1, "->": 1}
 
 
 def test_top_words_ties_by_word_and_keeps_unicode(spark):
@@ -43,14 +41,14 @@ def test_top_words_ties_by_word_and_keeps_unicode(spark):
 
 
 def test_parse_count_lines(spark):
-    df = lines(spark, "nginx 1", "bad", "neg -3", "x 1.5", "nginx 1")
-    assert [tuple(r) for r in text.parse_count_lines(df).collect()] == [("nginx", 1)]
+    df = lines(spark, "late 1", "bad", "neg -3", "x 1.5", "late 1")
+    assert [tuple(r) for r in text.parse_count_lines(df).collect()] == [("late", 1)]
 
 
 def test_token_counter_is_case_sensitive(spark):
-    df = lines(spark, "nginx Nginx NGINX nginx, nginx")
-    assert tuple(text.token_counter(df, "nginx").first()) == (5, 2)
-    assert tuple(text.token_counter(lines(spark, ""), "nginx").first()) == (0, 0)
+    df = lines(spark, "late Late LATE late, late")
+    assert tuple(text.token_counter(df, "late").first()) == (5, 2)
+    assert tuple(text.token_counter(lines(spark, ""), "late").first()) == (0, 0)
 
 
 def test_weather_parse_sample_line(spark):
@@ -62,8 +60,8 @@ def test_weather_parse_sample_line(spark):
     rows = weather.weather_parse(lines(spark, SAMPLE, missing, short, unsigned, bad_quality, minus)).collect()
     first = rows[0]
     assert (first.station_id, first.year, first.temperature, first.quality, first.status) == (
-        "011990-99999", 1950, -11, "1", "valid")
-    assert first.observed_at == dt.datetime(1950, 5, 15, 18, 0)
+        "704512-00841", 1962, 37, "1", "valid")
+    assert first.observed_at == dt.datetime(1962, 3, 19, 7, 40)
     assert [r.status for r in rows] == ["valid", "missing", "malformed", "malformed", "bad_quality", "valid"]
     assert rows[2].year is None and rows[5].temperature == -9999
 
