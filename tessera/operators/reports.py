@@ -46,6 +46,41 @@ def daily_active_users(logins: DataFrame) -> DataFrame:
     )
 
 
+ACTIVITY_WINDOWS = {"daily_users": 1, "weekly_users": 7, "monthly_users": 30}
+
+
+def rolling_active_users(logins: DataFrame, windows: dict[str, int] = ACTIVITY_WINDOWS) -> DataFrame:
+    """``(date, type, ...)``: distinct users of the last days per date and product line, and for ALL of them.
+
+    ``windows`` names a column for each number of days. A user counts from a day with a login until the window
+    has passed or the next such day comes, whichever is first. So each of these days adds one user and takes one
+    away again, and running sums over the calendar give the counts, without a row for every day of a window.
+    Dates with nobody in the longest window, and those after the last login, have no row.
+    """
+    days = logins.select("user_id", "type", F.to_date("login_time").alias("day"))
+    days = days.unionByName(days.withColumn("type", F.lit("ALL"))).distinct()
+    following = F.lead("day").over(Window.partitionBy("user_id", "type").orderBy("day"))
+
+    def change(date: Column, amount: int, names: list[str]) -> Column:
+        return F.struct(date.alias("day"), F.lit(amount > 0).alias("login"), *[F.lit(amount * (n in names)).alias(n) for n in windows])
+
+    gone = [change(F.least(F.date_add("_day", n), F.col("_next")), -1, [name]) for name, n in windows.items()]
+    moves = days.select("type", F.col("day").alias("_day"), following.alias("_next")).select(
+        "type", F.inline(F.array(change(F.col("_day"), 1, list(windows)), *gone))
+    )
+    # From here on there is a row for each date and type at most.
+    daily = moves.groupBy("type", "day").agg(F.max("login").alias("login"), *[F.sum(n).alias(n) for n in windows])
+    so_far = Window.partitionBy("type").orderBy("day")
+    last = F.max(F.when(F.col("login"), F.col("day"))).over(Window.partitionBy(F.lit(0)))
+    until = F.least(F.date_sub(F.lead("day").over(so_far), 1), F.col("_last"))
+    counts = daily.withColumn("_last", last).select("type", "day", until.alias("until"), *[F.sum(n).over(so_far).alias(n) for n in windows])
+    longest = max(windows, key=windows.get)
+    shown = counts.where((F.col(longest) > 0) & (F.col("day") <= F.col("until")))
+    return shown.select(F.explode(F.sequence("day", "until")).alias("date"), "type", *windows).withColumn(
+        "date", F.date_format("date", "yyyy-MM-dd")
+    )
+
+
 def approx_daily_active_users(logins: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Daily active users with HyperLogLog++ distinct counts (relative s.d. ``rsd``); counts exact.
 

@@ -125,6 +125,38 @@ def station_climate(readings: DataFrame) -> DataFrame:
     )
 
 
+def temperature_anomalies(readings: DataFrame) -> DataFrame:
+    """``(year, month, stations, cells, anomaly)``: how far each month lay from normal, in tenths of a degree.
+
+    A station is compared with its own mean for that calendar month, so it does not matter which stations
+    report. Deviations are averaged within squares of five degrees, and these by the area of their latitude.
+    Readings without a time or a place on the globe are ignored; a station that moves to another square is a new one.
+    """
+    thousandths = lambda first, digits: F.when(
+        F.substring("line", first, digits + 1).rlike(f"^[+-][0-9]{{{digits}}}\\z"), F.substring("line", first, digits + 1).try_cast("int")
+    )
+    placed = readings.select(
+        "station_id", "temperature", F.year("observed_at").alias("year"), F.month("observed_at").alias("month"),
+        thousandths(29, 5).alias("_lat"), thousandths(35, 6).alias("_lon"),
+    ).where(F.col("year").isNotNull() & (F.abs("_lat") <= 90_000) & (F.abs("_lon") <= 180_000))
+    square = lambda c: F.floor(c / 5000).cast("int")
+    row = F.least(square(F.col("_lat")), F.lit(17))
+    column = F.when(F.col("_lon") == 180_000, -36).otherwise(square(F.col("_lon")))
+    station = ["station_id", "_row", "_column"]
+    months = placed.groupBy("station_id", row.alias("_row"), column.alias("_column"), "year", "month").agg(
+        F.avg("temperature").alias("_mean")
+    )
+    normals = months.groupBy(*station, "month").agg(F.avg("_mean").alias("_normal"))
+    squares = months.join(normals, [*station, "month"]).groupBy("year", "month", "_row", "_column").agg(
+        F.count("*").alias("_stations"), F.avg(F.col("_mean") - F.col("_normal")).alias("_deviation")
+    )
+    area = F.cos(F.radians(5 * F.col("_row") + 2.5))
+    return squares.groupBy("year", "month").agg(
+        F.sum("_stations").alias("stations"), F.count("*").alias("cells"),
+        (F.sum(F.col("_deviation") * area) / F.sum(area)).alias("anomaly"),
+    )
+
+
 def secondary_sort_max(readings: DataFrame) -> DataFrame:
     """First reading of each year ordered by temperature descending (a ranking window with a group limit)."""
     from pyspark.sql import Window

@@ -221,6 +221,15 @@ def dau_report_job(spark: SparkSession, cells_path: str, url: str, report_table:
                            column_types="DATE CHAR(10), TYPE CHAR(4)")
 
 
+def rolling_users_report_job(spark: SparkSession, cells_path: str, url: str, report_table: str,
+                             properties: dict | None = None, tz: str = DEFAULT_TZ) -> None:
+    """Users active in the last 1, 7 and 30 days from the login cell table into a report table, in place of its rows."""
+    rolling = reports.rolling_active_users(reports.logins_from_cells(cell_store.read_cells(spark, cells_path), tz))
+    out = rolling.toDF(*[c.upper() for c in rolling.columns])
+    jdbc.jdbc_replace_keys(out, url, report_table, [], _report_props(properties),
+                           column_types="DATE CHAR(10), TYPE CHAR(4)")
+
+
 def logins_in_period_job(spark: SparkSession, cells_path: str, url: str, report_table: str, start: str, stop: str,
                          properties: dict | None = None, tz: str = DEFAULT_TZ) -> None:
     """Per-user login counts of a period, reading only its row-key range, into (USER_ID, LOGIN_TIMES),

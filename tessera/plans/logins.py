@@ -79,6 +79,11 @@ def daily_active_users(spark: SparkSession, root: str) -> DataFrame:
     return reports.daily_active_users(kept_logins(spark, root))
 
 
+def rolling_active_users(spark: SparkSession, root: str) -> DataFrame:
+    """Users active in the last 1, 7 and 30 days per product line, for every calendar day."""
+    return reports.rolling_active_users(kept_logins(spark, root))
+
+
 def approx_daily_active_users(spark: SparkSession, root: str) -> DataFrame:
     """Daily active users with approximate distinct counts and exact login counts."""
     return reports.approx_daily_active_users(kept_logins(spark, root))
@@ -190,6 +195,20 @@ UNION ALL
 SELECT date, 'ALL', count(DISTINCT user_id)::BIGINT, count(*)::BIGINT FROM k GROUP BY date
 """
 
+ROLLING_USERS_SQL = f"""
+WITH k AS (
+  SELECT DISTINCT CAST(login_time AS DATE) AS day, user_id,
+         unnest([CASE WHEN starts_with(app_type, 'ZD_') THEN 'ZD' WHEN starts_with(app_type, 'JSQ_') THEN 'JSQ'
+                      WHEN starts_with(app_type, 'SX_') THEN 'SX' ELSE 'WEB' END, 'ALL']) AS type
+  FROM ({KEPT_LOGINS_SQL}) x),
+d AS (SELECT CAST(unnest(generate_series((SELECT min(day) FROM k), (SELECT max(day) FROM k), INTERVAL 1 DAY)) AS DATE) AS date)
+SELECT strftime(date, '%Y-%m-%d') AS date, type,
+  count(DISTINCT CASE WHEN day = date THEN user_id END)::BIGINT AS daily_users,
+  count(DISTINCT CASE WHEN day > date - 7 THEN user_id END)::BIGINT AS weekly_users,
+  count(DISTINCT user_id)::BIGINT AS monthly_users
+FROM d JOIN k ON day <= date AND day > date - 30 GROUP BY date, type
+"""
+
 LOGINS_IN_PERIOD_SQL = """
 SELECT user_id, count(DISTINCT login_time)::BIGINT AS login_times FROM login_rows
 WHERE user_id > 0 AND login_time >= TIMESTAMP '2017-09-01 00:00:00' AND login_time < TIMESTAMP '2018-02-01 00:00:00'

@@ -88,6 +88,11 @@ def weather_climate_table(spark: SparkSession, root: str) -> DataFrame:
     return weather.station_climate(weather.valid_readings(read_table(spark, root, "weather_lines")))
 
 
+def temperature_anomalies(spark: SparkSession, root: str) -> DataFrame:
+    """How far each month lay above or below normal, worldwide."""
+    return weather.temperature_anomalies(weather.valid_readings(read_table(spark, root, "weather_lines")))
+
+
 # Reference SQL (DuckDB) stating what each job returns, for tests.
 PARSED_SQL = r"""
 WITH l AS (
@@ -176,3 +181,17 @@ SELECT station_id, CAST(month(day) AS INT) AS month, count(*)::BIGINT AS reading
   min(t) AS record_low, arg_min(day, (t, day)) AS record_low_date
 FROM r GROUP BY station_id, month(day)
 """
+
+ANOMALIES_SQL = f"""
+WITH p AS (SELECT *, substring(line, 29, 6) AS a, substring(line, 35, 7) AS o FROM ({VALID_SQL}) v WHERE observed_at IS NOT NULL),
+g AS (SELECT station_id, temperature, year(observed_at) AS y, month(observed_at) AS m, CAST(a AS INT) AS lat, CAST(o AS INT) AS lon
+      FROM p WHERE regexp_full_match(a, '[+-][0-9]{{5}}') AND regexp_full_match(o, '[+-][0-9]{{6}}')),
+c AS (SELECT *, least(floor(lat / 5000.0), 17) AS r, CASE WHEN lon = 180000 THEN -36 ELSE floor(lon / 5000.0) END AS k
+      FROM g WHERE abs(lat) <= 90000 AND abs(lon) <= 180000),
+s AS (SELECT station_id, r, k, y, m, avg(temperature) AS t FROM c GROUP BY ALL),
+d AS (SELECT *, t - avg(t) OVER (PARTITION BY station_id, r, k, m) AS dev FROM s),
+q AS (SELECT y, m, r, k, count(*) AS n, avg(dev) AS dev, cos(radians(5 * r + 2.5)) AS w FROM d GROUP BY y, m, r, k)
+SELECT CAST(y AS INT) AS year, CAST(m AS INT) AS month, sum(n)::BIGINT AS stations, count(*)::BIGINT AS cells,
+  sum(dev * w) / sum(w) AS anomaly
+FROM q GROUP BY y, m
+"""

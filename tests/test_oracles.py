@@ -21,6 +21,8 @@ CASES = [
     (weather.secondary_sort_max, weather.SECONDARY_SORT_SQL),
     (weather.weather_status_summary, weather.STATUS_SUMMARY_SQL),
     (weather.weather_climate_table, weather.CLIMATE_SQL),
+    (weather.temperature_anomalies, weather.ANOMALIES_SQL),
+    (logins.rolling_active_users, logins.ROLLING_USERS_SQL),
     (users.user_profile_snapshot, users.USER_PROFILE_SQL),
     (users.user_retention, users.RETENTION_SQL),
     (weather.partial_sort_temperature, weather.PREPROCESS_SQL),
