@@ -43,13 +43,21 @@ def cell_put(cells: DataFrame, puts: DataFrame, versions: int = 1) -> DataFrame:
     incoming = complete_puts(puts).select(
         *CELL_COLUMNS, F.lit(1).alias("_src"), F.col("action_id").cast("bigint").alias("_aid")
     )
-    both = stored.unionByName(incoming)
-    column = Window.partitionBy(*COLUMN_KEY)
+    return newest_writes(stored.unionByName(incoming), versions)
+
+
+def newest_writes(writes: DataFrame, versions: int = 1) -> DataFrame:
+    """The newest ``versions`` versions of every column among stored (``_src`` 0) and incoming (``_src`` 1) cells.
+
+    Of one column and ts the larger (``_src``, ``_aid``) wins. Columns are ranked in the order of a stored
+    table, family first, so that a write of the result needs no other sort.
+    """
+    column = Window.partitionBy("family", "row_key", "qualifier")
     best = column.orderBy(F.col("ts").desc(), F.col("_src").desc(), F.col("_aid").desc())
     if versions == 1:
-        return both.withColumn("_n", F.row_number().over(best)).where(F.col("_n") == 1).select(*CELL_COLUMNS)
+        return writes.withColumn("_n", F.row_number().over(best)).where(F.col("_n") == 1).select(*CELL_COLUMNS)
     # One cell per (column, ts): the first of its ts in that order replaces the others.
-    ranked = both.withColumn("_newer", F.lag("ts").over(best)).withColumn(
+    ranked = writes.withColumn("_newer", F.lag("ts").over(best)).withColumn(
         "_n", F.dense_rank().over(column.orderBy(F.col("ts").desc()))
     )
     return ranked.where((F.col("_n") <= versions) & ~F.col("ts").eqNullSafe(F.col("_newer"))).select(*CELL_COLUMNS)
@@ -157,13 +165,20 @@ def family_copy(source: DataFrame, target: DataFrame, family: str) -> DataFrame:
     return cell_put(target, copied.withColumn("action_id", F.lit(0).cast("bigint")), versions=1)
 
 
+# User ids take some 20 bytes each in a task's copy.
+COPIED_USERS = 5_000_000
+
+
 def purge_users(cells: DataFrame, users: DataFrame) -> DataFrame:
     """Removes all rows of ``users(user_id)`` from a table keyed by a 12-digit time and then the user id.
 
-    Rows whose key has no number there are no user's and stay.
+    Rows whose key has no number there are no user's and stay. Up to ``COPIED_USERS`` ids are copied to
+    every task, so that the table stays where it is read; only more of them make the join shuffle it.
     """
     owner = F.substring("row_key", 13, 1 << 30).try_cast("bigint")
     gone = users.select(F.col("user_id").alias("_owner")).distinct()
+    if gone.limit(COPIED_USERS + 1).count() <= COPIED_USERS:
+        gone = F.broadcast(gone)
     return cells.withColumn("_owner", owner).join(gone, "_owner", "left_anti").select(*cells.columns)
 
 

@@ -15,6 +15,7 @@ from tessera.functions.binary import int_bytes, long_bytes, text_bytes
 from tessera.functions.text import has_text, split_fields
 from tessera.functions.time import DEFAULT_TZ, local_midnight_seconds
 from tessera.operators.cells import make_cells
+from tessera.operators.changes import newest_writes
 from tessera.operators.logins import first_per_key
 
 # Write time of imported cells: 2018-03-01 00:00:00 at UTC+8, in ms.
@@ -49,11 +50,21 @@ DOCUMENT_EXTRA_TEXT_CELLS = [
 ]
 
 
-def keyed_logins(logins: DataFrame) -> DataFrame:
-    """Normalised logins with a user (> 0) and a time (> 0), keyed, one per key by smallest log_id."""
+def _valid_logins(logins: DataFrame) -> DataFrame:
     valid = logins.where((F.col("user_id") > 0) & (F.col("login_ms") > 0))
     sec = (F.col("login_ms") / 1000).cast("bigint")
-    keyed = valid.withColumn("sec", sec).withColumn("row_key", time_user_key(F.col("sec"), F.col("user_id")))
+    return valid.withColumn("sec", sec).withColumn("row_key", time_user_key(F.col("sec"), F.col("user_id")))
+
+
+def keyed_logins(logins: DataFrame, ranged: bool = False) -> DataFrame:
+    """Normalised logins with a user (> 0) and a time (> 0), keyed, one per key by smallest log_id.
+
+    With ``ranged`` every task has one ascending range of row keys, in order. Cells made of them can be
+    written as they are, which shuffles one row a login instead of its cells.
+    """
+    keyed = _valid_logins(logins)
+    if ranged:
+        keyed = keyed.repartitionByRange("row_key")
     return first_per_key(keyed, ["row_key"], [F.col("log_id").asc()])
 
 
@@ -69,24 +80,47 @@ def cells_of_keyed_logins(keyed: DataFrame, ts: int | Column = IMPORT_TS, carry:
     return make_cells(keyed, F.col("row_key"), ts, specs, carry)
 
 
+def _valid_documents(docs: DataFrame) -> DataFrame:
+    valid = docs.where((F.col("user_id") > 0) & F.col("login_time").isNotNull() & (F.col("sec") > 0))
+    return valid.withColumn("row_key", time_user_key(F.col("sec"), F.col("user_id")))
+
+
 def keyed_documents(docs: DataFrame) -> DataFrame:
     """Login documents with user_id > 0 and a strict time after the epoch, one per key by smallest oid.
 
     ``docs`` carries ``sec`` (see ``logins.document_login_time``).
     """
-    valid = docs.where((F.col("user_id") > 0) & F.col("login_time").isNotNull() & (F.col("sec") > 0))
-    keyed = valid.withColumn("row_key", time_user_key(F.col("sec"), F.col("user_id")))
-    return first_per_key(keyed, ["row_key"], [F.col("oid").asc()])
+    return first_per_key(_valid_documents(docs), ["row_key"], [F.col("oid").asc()])
 
 
 def document_cells(docs: DataFrame, ts: int | Column = IMPORT_TS) -> DataFrame:
     """Cells of login documents: no code mapping and no defaults."""
-    keyed = keyed_documents(docs)
+    return cells_of_keyed_documents(keyed_documents(docs), ts)
+
+
+def cells_of_keyed_documents(keyed: DataFrame, ts: int | Column = IMPORT_TS, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Cells of documents already keyed by ``keyed_documents`` (one row per key)."""
     specs = [("user", "userId", long_bytes(F.col("user_id"))), ("user", "loginTime", long_bytes(F.col("sec")))]
     specs += [text_cell(f, q, F.col(c)) for f, q, c in LOGIN_TEXT_CELLS + DOCUMENT_EXTRA_TEXT_CELLS]
     version = F.col("app_version_number")
     specs.append(("app", "appVersionNumber", F.when(version > 0, int_bytes(version))))
-    return make_cells(keyed, F.col("row_key"), ts, specs)
+    return make_cells(keyed, F.col("row_key"), ts, specs, carry)
+
+
+def combined_login_cells(logins: DataFrame, docs: DataFrame, ts: int | Column = IMPORT_TS) -> DataFrame:
+    """The cells of normalised logins with those of login documents put over them; a document wins an equal ts.
+
+    The records of both sources are shuffled once, as one row each, into ascending ranges of row keys. All
+    cells of a key are then made, ranked and left in its range, so the result can be written as it is
+    (``ranged`` in ``tessera.sources.cells.bulk_load``).
+    """
+    rows = _valid_logins(logins).drop("login_ms").withColumn("_src", F.lit(0))
+    both = rows.unionByName(_valid_documents(docs).drop("login_time", "login_time_text").withColumn("_src", F.lit(1)),
+                            allowMissingColumns=True)
+    keyed = first_per_key(both.repartitionByRange("row_key"), ["row_key", "_src"], [F.col("log_id").asc(), F.col("oid").asc()])
+    # Documents have every cell that a login has, so one list of cells serves both.
+    cells = cells_of_keyed_documents(keyed, ts, carry=("_src",))
+    return newest_writes(cells.withColumn("_aid", F.lit(0)))
 
 
 def user_cells(users: DataFrame, ts: int | Column = IMPORT_TS) -> DataFrame:

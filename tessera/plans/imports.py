@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tessera.functions import codes
 from tessera.functions.binary import long_bytes
 from tessera.functions.time import DEFAULT_TZ
-from tessera.operators import changes, ingest, logins, reports
+from tessera.operators import ingest, logins, reports
 from tessera.plans.logins import DOCUMENT_SCAN_SQL, NORMALIZE_SQL
 from tessera.sources.tables import read_table
 
@@ -34,9 +34,8 @@ def login_document_import(spark: SparkSession, root: str) -> DataFrame:
 
 def login_import_combined(spark: SparkSession, root: str) -> DataFrame:
     """Row cells, then document cells upserted over them (documents win equal timestamps)."""
-    rows = login_import(spark, root)
-    docs = login_document_import(spark, root).withColumn("action_id", F.lit(0).cast("bigint"))
-    return changes.cell_put(rows, docs, versions=1)
+    rows = logins.normalize_logins(read_table(spark, root, "login_rows"), DEFAULT_TZ)
+    return ingest.combined_login_cells(rows, document_rows(spark, root), ingest.IMPORT_TS)
 
 
 def user_import(spark: SparkSession, root: str) -> DataFrame:

@@ -9,6 +9,8 @@ restartable week-by-week login merge.
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -308,14 +310,15 @@ def current_snapshot(spark: SparkSession, root: str) -> str | None:
     return record.folders[0].path if record else None
 
 
-def publish_tables(tables: dict[str, DataFrame], root: str, version: int) -> None:
+def publish_tables(tables: dict[str, DataFrame], root: str, version: int, ranged: Collection[str] = ()) -> None:
     """Writes complete versions of several cell tables, each to a folder of its own, and publishes them by one record.
 
-    Readers of ``current_tables`` see all of them change at once, or none if the job fails before.
+    Readers of ``current_tables`` see all of them change at once, or none if the job fails before. ``ranged``
+    names the tables whose cells lie in ascending ranges of row keys already (see ``bulk_load``).
     """
     folders = {name: f"{versions.new_folder(root)}/{name}" for name in tables}
     for name, cells in tables.items():
-        cell_store.bulk_load(cells, folders[name])
+        cell_store.bulk_load(cells, folders[name], ranged=name in ranged)
         spark = cells.sparkSession
     versions.publish(spark, root, version, [(path, 0) for path in folders.values()], list(folders))
 
@@ -327,10 +330,14 @@ def current_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
 
 
 def purge_users_job(spark: SparkSession, users: DataFrame, root: str, version: int) -> None:
-    """Publishes all tables at ``root`` without the rows of the ``users`` marked as deleted."""
+    """Publishes all tables at ``root`` without the rows of the ``users`` marked as deleted.
+
+    Every file is filtered by itself and keeps its range of row keys, so no table is shuffled.
+    """
     deleted = users.where(F.col("is_deleted") == 1).select("user_id")
-    tables = current_tables(spark, root)
-    publish_tables({name: changes.purge_users(cells, deleted) for name, cells in tables.items()}, root, version)
+    kept = {name: changes.purge_users(cells, deleted) for name, cells in current_tables(spark, root).items()}
+    with cell_store.file_by_file(spark):
+        publish_tables(kept, root, version, ranged=kept)
 
 
 def user_sync_job(users: DataFrame, root: str, version: int, ts: int = ingest.IMPORT_TS) -> str:

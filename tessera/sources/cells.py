@@ -8,6 +8,9 @@ only the files whose Parquet statistics meet the range.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,27 +24,46 @@ def read_cells(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(_READ_SCHEMA).parquet(path).select(*CELL_COLUMNS)
 
 
-def sorted_cells(cells: DataFrame, files_per_family: int | None = None) -> DataFrame:
+@contextmanager
+def file_by_file(spark: SparkSession) -> Iterator[None]:
+    """Within it, queries read every file by a task of its own.
+
+    Cells of a stored table that are only filtered then stay in the key ranges of its files.
+    """
+    wide = {"spark.sql.files.maxPartitionBytes": "1t", "spark.sql.files.openCostInBytes": "1t"}
+    before = {key: spark.conf.get(key) for key in wide}
+    try:
+        for key, value in wide.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
+def sorted_cells(cells: DataFrame, files_per_family: int | None = None, ranged: bool = False) -> DataFrame:
     """Cells range-partitioned on row_key, each range sorted.
 
     Written with ``partitionBy('family')``, every range becomes at most one
     file per family, so each family gets at most ``files_per_family`` files
     with disjoint key ranges. A row key never spans two ranges. Without a
     count the ranges follow the session's shuffle partitioning, which adaptive
-    execution sizes to the data.
+    execution sizes to the data. ``ranged`` cells already lie in such ranges and are only sorted.
     """
-    ranged = cells.repartitionByRange(files_per_family, "row_key") if files_per_family else \
-        cells.repartitionByRange("row_key")
-    return ranged.sortWithinPartitions("family", "row_key", "qualifier", F.col("ts").desc())
+    if not ranged:
+        cells = cells.repartitionByRange(files_per_family, "row_key") if files_per_family else \
+            cells.repartitionByRange("row_key")
+    return cells.sortWithinPartitions("family", "row_key", "qualifier", F.col("ts").desc())
 
 
-def bulk_load(cells: DataFrame, path: str, files_per_family: int | None = None) -> None:
+def bulk_load(cells: DataFrame, path: str, files_per_family: int | None = None, ranged: bool = False) -> None:
     """Writes a complete cell table in the sorted bulk-load layout; fails if ``path`` exists.
 
     Spark's file commit publishes the folder only when every task has
-    succeeded, so a failed job leaves no partial table behind.
+    succeeded, so a failed job leaves no partial table behind. ``ranged`` says that every task's cells are
+    one range of row keys already, so they are not shuffled again.
     """
-    sorted_cells(cells, files_per_family).write.mode("errorifexists").partitionBy("family").parquet(path)
+    sorted_cells(cells, files_per_family, ranged).write.mode("errorifexists").partitionBy("family").parquet(path)
 
 
 def empty_cells(spark: SparkSession) -> DataFrame:

@@ -8,8 +8,9 @@ import random
 import pyarrow.parquet as pq
 import pytest
 from pyspark.ml import PipelineModel
+from pyspark.sql import functions as F
 
-from tessera.operators import prediction
+from tessera.operators import changes, prediction
 from tessera.plans import jobs, users
 from tessera.sources import jdbc, versions
 from tests.conftest import assert_same, data_dir, duck, rows_of_spark
@@ -49,6 +50,31 @@ def test_a_purge_changes_all_tables_at_once(spark, tmp_path, monkeypatch):
         assert keys_of(jobs.current_tables(spark, root)) == left
 
 
+def test_a_purge_leaves_cells_in_their_files(spark, tmp_path, monkeypatch):
+    """Made-up keys: one second for every user. The tables stay in place even if Spark would rather shuffle them."""
+    people = spark.range(0, 400, 3).selectExpr("id AS user_id", "1 AS is_deleted")
+    cells = table(spark, [f"{9:012d}{user:012d}" for user in range(400)]).repartitionByRange(4, "row_key")
+    root = str(tmp_path / "tables")
+    jobs.publish_tables({"login": cells}, root, 1, ranged=["login"])
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        stored = jobs.current_tables(spark, root)["login"]
+        plan = changes.purge_users(stored, people)._jdf.queryExecution().executedPlan().toString()
+        assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+        jobs.purge_users_job(spark, people, root, 2)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    left = jobs.current_tables(spark, root)["login"]
+    files = left.groupBy("family", F.input_file_name().alias("file")).agg(F.min("row_key").alias("lo"), F.max("row_key").alias("hi"))
+    for family in "ab":
+        ranges = sorted((r.lo, r.hi) for r in files.where(F.col("family") == family).collect())
+        assert len(ranges) == 4 and all(hi < lo for (_, hi), (lo, _) in zip(ranges, ranges[1:]))
+    assert rows_of_spark(left) == rows_of_spark(cells.where("cast(substring(row_key, 13) AS int) % 3 > 0"))
+    monkeypatch.setattr(changes, "COPIED_USERS", 3)
+    assert rows_of_spark(changes.purge_users(stored, people)) == rows_of_spark(left)
+
+
 def test_profiles_come_from_filtered_key_ranges(spark, tmp_path, monkeypatch):
     """With a stand-in for the database that answers queries from the given tables."""
     folder = data_dir() / "sf0.001"

@@ -109,6 +109,11 @@ def test_puts_shuffle_once_and_gets_scan_once(spark, stored):
     assert _plan(C.cell_get(stored, puts)).count("FileScan parquet") == 1
 
 
+def test_both_login_sources_are_shuffled_once_as_records(spark, root):
+    plan = _plan(imports.login_import_combined(spark, root))
+    assert plan.count("Exchange") == plan.count("Exchange rangepartitioning") == 1
+
+
 def test_a_page_is_a_key_range(stored):
     page = C.cell_page(stored, "0100000002", 5)
     keys = sorted({r.row_key for r in stored.collect() if r.row_key >= "0100000002"})[:5]
