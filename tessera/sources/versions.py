@@ -63,21 +63,28 @@ def absorbed(levels: list[int]) -> tuple[int, int]:
 
 
 def append(batch: DataFrame, root: str, version: int, schema: str, merge: Callable[[DataFrame], DataFrame],
-           order: str | None = None) -> None:
+           order: str | None = None, ranged: bool = False) -> None:
     """Adds the rows of one batch; writing the same ``version`` again replaces them.
 
     ``merge`` reduces rows of several batches to those that count. It runs whenever ``FANOUT`` folders of
     one size have come together, so the folders stay few and a row is rewritten a logarithmic number of
-    times. With ``order`` the files hold sorted ranges of that column, for reads that skip.
+    times. With ``order``, one of the columns that ``merge`` groups by, the files hold sorted ranges of that
+    column, for reads that skip. A ``ranged`` batch lies in such ranges already and is written as it is.
     """
     spark = batch.sparkSession
     before = latest(spark, root, version)
     folders = [tuple(f) for f in before.folders] if before else []
     take, level = absorbed([level for _, level in folders])
     kept, old = folders[: len(folders) - take], folders[len(folders) - take :]
-    rows = merge(_read(spark, root, old, schema).unionByName(batch)) if old else batch
-    if order:
-        rows = rows.repartitionByRange(order).sortWithinPartitions(order)
+    rows = _read(spark, root, old, schema).unionByName(batch) if old else batch
+    arrange = order and not (ranged and not old)
+    if arrange:
+        rows = rows.repartitionByRange(order)
+    if old:
+        # All rows of a group are in one range, so this shuffles nothing.
+        rows = merge(rows)
+    if arrange:
+        rows = rows.sortWithinPartitions(order)
     path = new_folder(root)
     rows.write.parquet(path)
     publish(spark, root, version, [*kept, (path, level)])

@@ -17,6 +17,7 @@ from tessera.functions import codes
 from tessera.functions.time import DEFAULT_TZ
 from tessera.operators import ingest, logins, reports, text, weather
 from tessera.operators.cells import CELL_COLUMNS
+from tessera.session import checkpoint_root
 from tessera.sources import versions
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -181,6 +182,10 @@ def _first_arrivals(cells: DataFrame) -> DataFrame:
     return cells.withColumn("_first", first).where(F.col("log_id") == F.col("_first")).drop("_first")
 
 
+# So many row keys, of some 100 bytes each in a task's copy, are looked up without shuffling the table.
+COPIED_KEYS = 1_000_000
+
+
 def login_import_stream(spark: SparkSession, source: str, table: str, checkpoint: str,
                         ts: int = ingest.IMPORT_TS, tz: str = DEFAULT_TZ,
                         files_per_batch: int = 1, available_now: bool = True,
@@ -190,21 +195,37 @@ def login_import_stream(spark: SparkSession, source: str, table: str, checkpoint
     Each micro-batch adds the cells of its keys, with the log_id that wrote
     them, so its work is proportional to its size. A key keeps the cells of
     its smallest log_id, which is the first arrival when rows arrive in
-    log_id order; ``compact_login_cells`` writes the resolved table.
+    log_id order; ``compact_login_cells`` writes the resolved table. Only the
+    logins are shuffled, into ranges of row keys in which their cells are
+    written. No state is kept between batches, so ``state_partitions`` is best
+    left out: shuffles then have the session's partitions.
     """
     rows = _source(spark, source, LOGIN_ROW_SCHEMA, files_per_batch)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        keyed = ingest.keyed_logins(logins.normalize_logins(batch, tz))
+        keyed = ingest.keyed_logins(logins.normalize_logins(batch, tz), ranged=True)
         cells = ingest.cells_of_keyed_logins(keyed, ts, carry=("log_id",))
-        versions.append(cells, table, batch_id, CELL_TABLE_SCHEMA, _first_arrivals, order="row_key")
+        versions.append(cells, table, batch_id, CELL_TABLE_SCHEMA, _first_arrivals, order="row_key", ranged=True)
 
     return _run(rows, checkpoint, handle, "append", available_now, state_partitions)
 
 
 def read_login_cells(spark: SparkSession, table: str) -> DataFrame:
-    """The login cell table of a login import stream: per key, the cells of its first arrival."""
-    return _first_arrivals(versions.read(spark, table, CELL_TABLE_SCHEMA)).select(*CELL_COLUMNS).distinct()
+    """The login cell table of a login import stream: per key, the cells of its first arrival.
+
+    Every record has one cell user:userId, so keys that came in several batches are found by shuffling row
+    keys alone. Only their cells are compared, as long as ``COPIED_KEYS`` at most came again.
+    """
+    cells = versions.read(spark, table, CELL_TABLE_SCHEMA)
+    records = cells.where((F.col("family") == "user") & (F.col("qualifier") == "userId"))
+    again = records.groupBy("row_key").count().where(F.col("count") > 1).select("row_key")
+    checkpoint_root(spark)
+    again = again.checkpoint()
+    if again.count() > COPIED_KEYS:
+        return _first_arrivals(cells).select(*CELL_COLUMNS).distinct()
+    once = cells.join(F.broadcast(again), "row_key", "left_anti").select(*CELL_COLUMNS)
+    first = _first_arrivals(cells.join(F.broadcast(again), "row_key", "left_semi")).select(*CELL_COLUMNS).distinct()
+    return once.unionByName(first)
 
 
 def compact_login_cells(spark: SparkSession, table: str, output: str) -> None:

@@ -74,6 +74,28 @@ def test_word_count_stream_resumes_after_an_interrupted_batch(spark, root, tmp_p
     assert rows_of_spark(streams.read_word_counts(spark, f"{tmp_path}/out")) == want
 
 
+def test_login_stream_shuffles_logins_not_cells(spark, root, tmp_path, monkeypatch):
+    """Every login arrives three times, at last with another id and a made-up address."""
+    rows = read_table(spark, root, "login_rows")
+    later = rows.withColumn("log_id", F.col("log_id") + 10**9).withColumn("addr", F.lit("elsewhere"))
+    for part in (rows, rows, later):
+        part.coalesce(1).write.mode("append").parquet(f"{tmp_path}/in")
+    append, plans = versions.append, []
+
+    def planned(batch, *args, **options):
+        plans.append(_plan(batch))
+        append(batch, *args, **options)
+
+    monkeypatch.setattr(versions, "append", planned)
+    streams.login_import_stream(spark, f"{tmp_path}/in", f"{tmp_path}/cells", f"{tmp_path}/ckpt")
+    assert len(plans) == 3
+    assert all(p.count("Exchange") == p.count("Exchange rangepartitioning") == 1 for p in plans)
+    want = rows_of_spark(imports.login_import(spark, root))
+    assert rows_of_spark(streams.read_login_cells(spark, f"{tmp_path}/cells")) == want
+    monkeypatch.setattr(streams, "COPIED_KEYS", 1)
+    assert rows_of_spark(streams.read_login_cells(spark, f"{tmp_path}/cells")) == want
+
+
 def test_many_batches_stay_in_few_folders(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(versions, "FANOUT", 2)
     table, schema = str(tmp_path), "k INT, n INT"
