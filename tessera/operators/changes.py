@@ -10,7 +10,9 @@ newest version.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.binary import bytes_long
@@ -186,6 +188,37 @@ def purge_users(cells: DataFrame, users: DataFrame) -> DataFrame:
 
 _NEVER = 2**62  # batch number later than any real batch
 
+# The scopes of a delete or get: a row, a family or a column.
+SCOPES = [["row_key"], ["row_key", "family"], COLUMN_KEY]
+
+
+def _scope() -> Column:
+    return F.when(F.col("family").isNull(), 0).when(F.col("qualifier").isNull(), 1).otherwise(2)
+
+
+def _next_deletes(acts: DataFrame) -> DataFrame:
+    """Puts and gets with ``_end0`` to ``_end2``: the batch of the next delete of their row, family and column.
+
+    A put meets the deletes of its own batch, a get only later ones. A get has no ends of scopes narrower
+    than its own.
+    """
+    for i, keys in enumerate(SCOPES):
+        is_delete = (F.col("op") == "delete") & (F.col("_scope") == i)
+        marked = acts.where(is_delete).select(*keys).distinct()
+        # Only keys with a delete of this scope need their actions in order.
+        spared = acts.join(marked, keys, "left_anti").withColumn(f"_end{i}", F.lit(None).cast("bigint"))
+        phase = F.when(F.col("op") == "put", 0).when(F.col("op") == "delete", 1).otherwise(2)
+        ended = running_aggregate(
+            acts.join(marked, keys, "left_semi"),
+            keys,
+            [(F.col("batch"), True), (phase, True), (F.col("action_id"), False)],
+            F.when(is_delete, F.col("batch")),
+            "min",
+            f"_end{i}",
+        )
+        acts = ended.unionByName(spared)
+    return acts.where(F.col("op") != "delete")
+
 
 def cell_batch(cells: DataFrame, actions: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Applies batches of puts, deletes and gets in ascending ``batch_id``.
@@ -195,94 +228,56 @@ def cell_batch(cells: DataFrame, actions: DataFrame) -> tuple[DataFrame, DataFra
     one version. Returns (table after the last batch, get results with their
     action_id).
 
-    Batches are never applied one at a time. A put stays visible until the
-    first delete that covers its column at or after its batch (its *kill*
-    batch); a read at batch b sees the puts with batch <= b whose kill batch
-    is the first covering delete after b. Both lookups are running minima
-    over delete batches, and the visible value is a running maximum of
-    (ts, batch, action_id) within (column, kill batch).
+    Batches are never applied one at a time. A cell can be seen from its
+    batch until a newer one replaces it or the next delete of its row, family
+    or column. A get sees a cell within that time. Both then have the same
+    next delete of the get's scope, so they are joined on it too: a get never
+    meets what was deleted before it or written after the next delete, however
+    wide the row. Only actions are put in order for that; stored cells take the
+    first delete of each scope.
     """
-    acts = actions.select("action_id", F.col("batch_id").cast("bigint").alias("batch"), "op", *COLUMN_KEY, "ts", "value")
-    latest = latest_cells(distinct_cells(cells))
+    acts = actions.where(F.col("op").isin("put", "delete", "get")).select(
+        "action_id", F.col("batch_id").cast("bigint").alias("batch"), "op", *COLUMN_KEY, "ts", "value", _scope().alias("_scope")
+    )
     # Rows no action names keep their newest cells and answer no get: they skip the work below.
     touched_rows = acts.select("row_key").distinct()
-    untouched = latest.join(touched_rows, "row_key", "left_anti")
-    stored = latest.join(touched_rows, "row_key", "left_semi").select(
+    untouched = latest_cells(cells.join(touched_rows, "row_key", "left_anti"))
+    stored = latest_cells(cells.join(touched_rows, "row_key", "left_semi")).select(
         *COLUMN_KEY, "ts", "value", F.lit(-1).cast("bigint").alias("batch"), F.lit(-1).cast("bigint").alias("action_id")
     )
-    puts = complete_puts(acts.where(F.col("op") == "put")).select(*COLUMN_KEY, "ts", "value", "batch", "action_id")
-    writes = stored.unionByName(puts)
-    columns = writes.select(*COLUMN_KEY).distinct()
-
-    gets = acts.where(F.col("op") == "get")
-    row_gets = gets.where(F.col("family").isNull()).select("action_id", "batch", "row_key").join(columns, "row_key")
-    fam_gets = (
-        gets.where(F.col("family").isNotNull() & F.col("qualifier").isNull())
-        .select("action_id", "batch", "row_key", "family")
-        .join(columns, ["row_key", "family"])
-    )
-    col_gets = gets.where(F.col("family").isNotNull() & F.col("qualifier").isNotNull()).select(
-        "action_id", "batch", *COLUMN_KEY
-    )
-    finals = columns.select(F.lit(None).cast("bigint").alias("action_id"), F.lit(_NEVER).alias("batch"), *COLUMN_KEY)
-    points = row_gets.unionByName(fam_gets).unionByName(col_gets).unionByName(finals)
-
-    # Events: writes (phase 0), reads (phase 2); deletes (phase 1) are added per scope.
-    events = writes.select(
-        *COLUMN_KEY, "batch", F.lit(0).alias("phase"), "action_id", "ts", "value"
-    ).unionByName(
-        points.select(
-            *COLUMN_KEY, "batch", F.lit(2).alias("phase"), "action_id",
-            F.lit(None).cast("bigint").alias("ts"), F.lit(None).cast("binary").alias("value"),
-        )
-    )
-    # Materialised once: each delete scope below filters it instead of recomputing it.
+    for i, keys in enumerate(SCOPES):
+        first = acts.where((F.col("op") == "delete") & (F.col("_scope") == i)).groupBy(*keys).agg(F.min("batch").alias(f"_end{i}"))
+        stored = stored.join(first, keys, "left")
+
     checkpoint_root(cells.sparkSession)
-    events = events.checkpoint(eager=True)
-    deletes = acts.where(F.col("op") == "delete")
-    scopes = [
-        (["row_key"], deletes.where(F.col("family").isNull())),
-        (["row_key", "family"], deletes.where(F.col("family").isNotNull() & F.col("qualifier").isNull())),
-        (COLUMN_KEY, deletes.where(F.col("family").isNotNull() & F.col("qualifier").isNotNull())),
-    ]
-    for i, (keys, scoped) in enumerate(scopes):
-        marks = scoped.select(*keys, "batch").distinct().withColumn("phase", F.lit(1))
-        # Only events whose key has a delete of this scope can be killed by one.
-        hit_keys = marks.select(*keys).distinct()
-        spared = events.join(hit_keys, keys, "left_anti").withColumn(f"_kill{i}", F.lit(None).cast("bigint"))
-        exposed = events.join(hit_keys, keys, "left_semi").withColumn("_own", F.lit(True))
-        stream = exposed.unionByName(marks.withColumn("_own", F.lit(False)), allowMissingColumns=True)
-        stream = running_aggregate(
-            stream,
-            keys,
-            [(F.col("batch"), True), (F.col("phase"), True), (F.col("family"), False),
-             (F.col("qualifier"), False), (F.col("action_id"), False)],
-            F.when(F.col("phase") == 1, F.col("batch")),
-            "min",
-            f"_kill{i}",
+    ordered = _next_deletes(acts).checkpoint(eager=True)
+    ends = ["_end0", "_end1", "_end2"]
+    puts = complete_puts(ordered.where(F.col("op") == "put")).select(*stored.columns)
+    writes = stored.unionByName(puts.select(*stored.columns))
+    writes = writes.withColumn("_end", F.coalesce(F.least(*ends), F.lit(_NEVER)))
+
+    # Of the writes between two deletes of a column, those that are the newest when they come can be seen.
+    column = Window.partitionBy(*COLUMN_KEY, "_end").orderBy("batch", "action_id")
+    rank = F.struct("ts", "batch", "action_id")
+    winners = writes.withColumn("_best", F.max(rank).over(column.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    seen = winners.where(F.col("_best") == rank).withColumn("_until", F.coalesce(F.lead("batch").over(column), F.col("_end")))
+    seen = seen.where(F.col("batch") < F.col("_until")).select(*CELL_COLUMNS, *ends, F.col("batch").alias("_from"), "_until")
+    # The table and the gets of each scope read it.
+    seen = seen.checkpoint(eager=True)
+
+    table = seen.where(F.col("_until") == _NEVER).select(*CELL_COLUMNS).unionByName(untouched.select(*CELL_COLUMNS))
+    gets = ordered.where(F.col("op") == "get")
+    results = []
+    for i, keys in enumerate(SCOPES):
+        # Equal next deletes; none counts as equal to none.
+        on = [*keys, *[f"_end{j}" for j in range(i + 1)]]
+        asked = gets.where(F.col("_scope") == i).select(
+            "action_id", "batch", *[F.coalesce(c, F.lit(_NEVER)).alias(c) if c in ends else F.col(c) for c in on]
         )
-        events = stream.where(F.col("_own")).drop("_own").unionByName(spared)
-
-    kill = F.least(F.col("_kill0"), F.col("_kill1"), F.col("_kill2"))
-    events = events.withColumn("_seg", F.coalesce(kill, F.lit(_NEVER))).drop("_kill0", "_kill1", "_kill2")
-    best = F.when(
-        F.col("phase") == 0,
-        F.struct(F.col("ts").alias("ts"), F.col("batch").alias("b"), F.col("action_id").alias("a"), F.col("value").alias("v")),
-    )
-    seen = running_aggregate(
-        events,
-        [*COLUMN_KEY, "_seg"],
-        [(F.col("batch"), False), (F.col("phase"), False), (F.col("action_id"), False)],
-        best,
-        "max",
-        "_seen",
-    )
-    visible = seen.where((F.col("phase") == 2) & F.col("_seen").isNotNull()).select(
-        "action_id", "batch", *COLUMN_KEY, F.col("_seen.ts").alias("ts"), F.col("_seen.v").alias("value")
-    )
-    table = visible.where(F.col("batch") == _NEVER).select(*CELL_COLUMNS).unionByName(untouched.select(*CELL_COLUMNS))
-    results = visible.where(F.col("batch") != _NEVER).select("action_id", *CELL_COLUMNS)
-    return table, results
+        held = seen.select(*CELL_COLUMNS, "_from", "_until", *[F.coalesce(c, F.lit(_NEVER)).alias(c) for c in on if c in ends])
+        answered = held.join(asked, on).where((F.col("_from") <= F.col("batch")) & (F.col("batch") < F.col("_until")))
+        results.append(answered.select("action_id", *CELL_COLUMNS))
+    return table, reduce(DataFrame.unionByName, results)
 
 
 # ---------------------------------------------------------- keyed rows (SQL)

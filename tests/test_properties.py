@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tessera.operators import changes
+from tessera.operators.scan import running_aggregate
 from tessera.plans import cells, imports, logins, text, weather
 from tessera.sources.tables import read_table
 from tests.conftest import data_dir, rows_of_spark
@@ -264,6 +265,26 @@ def test_login_streams_resume_and_take_late_rows(spark):
         imports.login_import(spark, root))
 
 
+def test_batches_on_a_wide_row_meet_only_what_they_read(spark, monkeypatch):
+    """Made-up actions: every batch puts a cell into a row of 500 columns, reads the row and then deletes it."""
+    ordered = []
+
+    def counted(df, *args):
+        ordered.append(df.count())
+        return running_aggregate(df, *args)
+
+    monkeypatch.setattr(changes, "running_aggregate", counted)
+    cells = spark.range(500).selectExpr("'r' row_key", "'f' family", "cast(id AS string) qualifier", "1L ts", "binary('v') value")
+    ops = [(3 * b + i, 2 * b + (i == 2), op, "r", "f" if i == 0 else None, f"q{b}" if i == 0 else None, 5 if i == 0 else None,
+            b"w" if i == 0 else None) for b in range(40) for i, op in enumerate(["put", "get", "delete"])]
+    actions = spark.createDataFrame(ops, "action_id BIGINT, batch_id BIGINT, op STRING, row_key STRING, family STRING, "
+                                         "qualifier STRING, ts BIGINT, value BINARY")
+    table, results = changes.cell_batch(cells, actions)
+    read = {r.action_id: r["count"] for r in results.groupBy("action_id").count().collect()}
+    assert read == {3 * b + 1: 501 if b == 0 else 1 for b in range(40)} and table.count() == 0
+    assert max(ordered) <= len(ops)
+
+
 def test_cell_batch_tricky_rows(spark):
     # Made-up table and actions covering ties, deletes and re-puts across batches.
     schema = "row_key STRING, family STRING, qualifier STRING, ts BIGINT, value BINARY"
