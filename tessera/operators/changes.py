@@ -171,15 +171,21 @@ def family_copy(source: DataFrame, target: DataFrame, family: str) -> DataFrame:
 COPIED_USERS = 5_000_000
 
 
-def purge_users(cells: DataFrame, users: DataFrame) -> DataFrame:
+def can_be_copied(users: DataFrame) -> bool:
+    """Whether ``users(user_id)`` has no more than ``COPIED_USERS`` different ids."""
+    return users.select("user_id").distinct().limit(COPIED_USERS + 1).count() <= COPIED_USERS
+
+
+def purge_users(cells: DataFrame, users: DataFrame, copied: bool | None = None) -> DataFrame:
     """Removes all rows of ``users(user_id)`` from a table keyed by a 12-digit time and then the user id.
 
     Rows whose key has no number there are no user's and stay. Up to ``COPIED_USERS`` ids are copied to
-    every task, so that the table stays where it is read; only more of them make the join shuffle it.
+    every task, so that the table stays where it is read and in its order; only more of them make the join
+    shuffle it. ``copied`` is the answer of ``can_be_copied`` if it is known, for a purge of several tables.
     """
     owner = F.substring("row_key", 13, 1 << 30).try_cast("bigint")
     gone = users.select(F.col("user_id").alias("_owner")).distinct()
-    if gone.limit(COPIED_USERS + 1).count() <= COPIED_USERS:
+    if can_be_copied(users) if copied is None else copied:
         gone = F.broadcast(gone)
     return cells.withColumn("_owner", owner).join(gone, "_owner", "left_anti").select(*cells.columns)
 

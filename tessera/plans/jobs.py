@@ -310,15 +310,17 @@ def current_snapshot(spark: SparkSession, root: str) -> str | None:
     return record.folders[0].path if record else None
 
 
-def publish_tables(tables: dict[str, DataFrame], root: str, version: int, ranged: Collection[str] = ()) -> None:
+def publish_tables(tables: dict[str, DataFrame], root: str, version: int, ranged: Collection[str] = (),
+                   in_order: bool = False) -> None:
     """Writes complete versions of several cell tables, each to a folder of its own, and publishes them by one record.
 
     Readers of ``current_tables`` see all of them change at once, or none if the job fails before. ``ranged``
-    names the tables whose cells lie in ascending ranges of row keys already (see ``bulk_load``).
+    names the tables whose cells lie in ascending ranges of row keys already, ``in_order`` says that all of
+    them are also sorted (see ``bulk_load``).
     """
     folders = {name: f"{versions.new_folder(root)}/{name}" for name in tables}
     for name, cells in tables.items():
-        cell_store.bulk_load(cells, folders[name], ranged=name in ranged)
+        cell_store.bulk_load(cells, folders[name], ranged=name in ranged, in_order=in_order)
         spark = cells.sparkSession
     versions.publish(spark, root, version, [(path, 0) for path in folders.values()], list(folders))
 
@@ -332,12 +334,17 @@ def current_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
 def purge_users_job(spark: SparkSession, users: DataFrame, root: str, version: int) -> None:
     """Publishes all tables at ``root`` without the rows of the ``users`` marked as deleted.
 
-    Every file is filtered by itself and keeps its range of row keys, so no table is shuffled.
+    Every file is filtered by itself and keeps its range and order of row keys, so no table is shuffled or
+    sorted. Only with too many deleted users to copy to every task are the tables laid out anew.
     """
     deleted = users.where(F.col("is_deleted") == 1).select("user_id")
-    kept = {name: changes.purge_users(cells, deleted) for name, cells in current_tables(spark, root).items()}
-    with cell_store.file_by_file(spark):
-        publish_tables(kept, root, version, ranged=kept)
+    in_place = changes.can_be_copied(deleted)
+    kept = {name: changes.purge_users(cells, deleted, in_place) for name, cells in current_tables(spark, root).items()}
+    if in_place:
+        with cell_store.file_by_file(spark):
+            publish_tables(kept, root, version, in_order=True)
+    else:
+        publish_tables(kept, root, version)
 
 
 def user_sync_job(users: DataFrame, root: str, version: int, ts: int = ingest.IMPORT_TS) -> str:

@@ -26,19 +26,30 @@ def read_cells(spark: SparkSession, path: str) -> DataFrame:
 
 @contextmanager
 def file_by_file(spark: SparkSession) -> Iterator[None]:
-    """Within it, queries read every file by a task of its own.
+    """Within it, queries read every file by a task of its own, and a task writes one family without a sort.
 
-    Cells of a stored table that are only filtered then stay in the key ranges of its files.
+    Cells of a stored table that are only filtered then stay in the key ranges and the order of its files.
+    A task that meets a second family after all sorts the rest of its cells by family.
     """
-    wide = {"spark.sql.files.maxPartitionBytes": "1t", "spark.sql.files.openCostInBytes": "1t"}
-    before = {key: spark.conf.get(key) for key in wide}
+    wide = {
+        "spark.sql.files.maxPartitionBytes": "1t",
+        "spark.sql.files.openCostInBytes": "1t",
+        # Else Spark joins files where there are more.
+        "spark.sql.files.maxPartitionNum": str(2**31 - 1),
+        # The sort by family begins once so many families are open.
+        "spark.sql.maxConcurrentOutputFileWriters": "2",
+    }
+    before = {key: spark.conf.get(key, None) for key in wide}
     try:
         for key, value in wide.items():
             spark.conf.set(key, value)
         yield
     finally:
         for key, value in before.items():
-            spark.conf.set(key, value)
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 def sorted_cells(cells: DataFrame, files_per_family: int | None = None, ranged: bool = False) -> DataFrame:
@@ -56,14 +67,17 @@ def sorted_cells(cells: DataFrame, files_per_family: int | None = None, ranged:
     return cells.sortWithinPartitions("family", "row_key", "qualifier", F.col("ts").desc())
 
 
-def bulk_load(cells: DataFrame, path: str, files_per_family: int | None = None, ranged: bool = False) -> None:
+def bulk_load(cells: DataFrame, path: str, files_per_family: int | None = None, ranged: bool = False,
+              in_order: bool = False) -> None:
     """Writes a complete cell table in the sorted bulk-load layout; fails if ``path`` exists.
 
     Spark's file commit publishes the folder only when every task has
     succeeded, so a failed job leaves no partial table behind. ``ranged`` says that every task's cells are
-    one range of row keys already, so they are not shuffled again.
+    one range of row keys already, so they are not shuffled again. Cells ``in_order`` are also sorted as the
+    files will be, and are written as they come.
     """
-    sorted_cells(cells, files_per_family, ranged).write.mode("errorifexists").partitionBy("family").parquet(path)
+    laid_out = cells if in_order else sorted_cells(cells, files_per_family, ranged)
+    laid_out.write.mode("errorifexists").partitionBy("family").parquet(path)
 
 
 def empty_cells(spark: SparkSession) -> DataFrame:

@@ -75,6 +75,24 @@ def test_a_purge_leaves_cells_in_their_files(spark, tmp_path, monkeypatch):
     assert rows_of_spark(changes.purge_users(stored, people)) == rows_of_spark(left)
 
 
+def test_a_purge_writes_cells_as_they_are_stored(spark, tmp_path, monkeypatch):
+    """Made-up keys, stored from the last to the first: a purge that sorted them would turn them round."""
+    people = spark.range(0, 40, 3).selectExpr("id AS user_id", "1 AS is_deleted")
+    keys = [f"{9:012d}{user:012d}" for user in reversed(range(40))]
+    cells = spark.createDataFrame([(key, "a", "q", 1, b"v") for key in keys], CELLS).coalesce(1)
+    root = str(tmp_path / "tables")
+    jobs.publish_tables({"login": cells}, root, 1, in_order=True)
+    settings = spark.conf.getAll
+    jobs.purge_users_job(spark, people, root, 2)
+    assert spark.conf.getAll == settings
+    left = [key for key in keys if int(key[12:]) % 3]
+    assert [r.row_key for r in jobs.current_tables(spark, root)["login"].collect()] == left
+    # Too many users to copy: the join shuffles the cells, so they are put in order again.
+    monkeypatch.setattr(changes, "COPIED_USERS", 3)
+    jobs.purge_users_job(spark, spark.range(0, 40, 2).selectExpr("id AS user_id", "1 AS is_deleted"), root, 3)
+    assert [r.row_key for r in jobs.current_tables(spark, root)["login"].collect()] == sorted(k for k in left if int(k[12:]) % 2)
+
+
 def test_profiles_come_from_filtered_key_ranges(spark, tmp_path, monkeypatch):
     """With a stand-in for the database that answers queries from the given tables."""
     folder = data_dir() / "sf0.001"
