login_merge_incremental: weeks are merged as logins, before their cells are made

Symptom: merging the weekly login tables shuffled 13 times the size of its input.
Evidence: over 0.05 GB it shuffled 192 MB of logins to find repeats within a week, made 16.5 million cells of them and shuffled 518 MB of cells to keep the newest of each column.
Fix: logins are shuffled once by row key, one row each. One sort then serves both steps: the first login of a week, and dropping values that a later week wrote too. Only what is left becomes cells. Nothing is broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1368 -> 727 s, shuffle 7.77 -> 2.00 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.53 GB, longest task 28 -> 28 s, peak JVM execution memory of a task 856 -> 185 MB; at 6 GB of input CPU 7445 -> 3356 s, shuffle 46.48 -> 12.00 GB, spill 0.27 -> 0.00 GB, read 3.18 -> 3.18 GB, longest task 31 -> 35 s, peak JVM execution memory of a task 1007 -> 185 MB; with hot keys, at 1 GB of input CPU 1739 -> 694 s, shuffle 7.59 -> 1.96 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.51 GB, longest task 31 -> 28 s, peak JVM execution memory of a task 856 -> 185 MB.

@@ -9,6 +9,8 @@ missing value is a missing cell. Every filter here is a plain predicate on
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -60,17 +62,34 @@ def distinct_cells(cells: DataFrame) -> DataFrame:
     return cells.select(*CELL_COLUMNS).distinct()
 
 
-def cell_versions(cells: DataFrame, n: int | None = 1) -> DataFrame:
-    """The newest ``n`` versions of every column; ``None`` keeps all."""
+def newest_values(records: DataFrame, values: Sequence[str], order: Sequence[str], n: int = 1) -> DataFrame:
+    """Records without the values that ``n`` later records of the same ``row_key`` have too.
+
+    ``values`` are the columns that cells will be made of, null for no cell, and ``order`` the columns that
+    put the records of a row in order of time. What is left makes up to ``n`` cells a column, so that a record
+    is shuffled and sorted as one row instead of once for each of its cells. A row should have few records,
+    as each is compared with all later ones.
+    """
+    later = Window.partitionBy("row_key").orderBy(*order).rowsBetween(1, Window.unboundedFollowing)
+    return records.withColumns({v: F.when(F.count(v).over(later) < n, F.col(v)) for v in values})
+
+
+def cell_versions(cells: DataFrame, n: int | None = 1, values: Sequence[str] = ()) -> DataFrame:
+    """The newest ``n`` versions of every column; ``None`` keeps all.
+
+    With ``values``, the columns are still side by side in records of (row_key, ts); see ``newest_values``.
+    """
     if n is None:
         return cells
+    if values:
+        return newest_values(cells, values, ["ts"], n)
     w = Window.partitionBy(*COLUMN_KEY).orderBy(F.col("ts").desc())
     return cells.withColumn("_v", F.row_number().over(w)).where(F.col("_v") <= n).drop("_v")
 
 
-def latest_cells(cells: DataFrame) -> DataFrame:
-    """The newest version of every column."""
-    return cell_versions(cells, 1)
+def latest_cells(cells: DataFrame, values: Sequence[str] = ()) -> DataFrame:
+    """The newest version of every column; ``values`` as in ``cell_versions``."""
+    return cell_versions(cells, 1, values)
 
 
 # ------------------------------------------------------------------ key reads

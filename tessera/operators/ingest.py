@@ -50,6 +50,11 @@ DOCUMENT_EXTRA_TEXT_CELLS = [
 ]
 
 
+def without_blanks(records: DataFrame, columns: list[str]) -> DataFrame:
+    """Records with null for blank text, which makes no cell."""
+    return records.withColumns({c: F.when(has_text(F.col(c)), F.col(c)) for c in columns})
+
+
 def _valid_logins(logins: DataFrame) -> DataFrame:
     valid = logins.where((F.col("user_id") > 0) & (F.col("login_ms") > 0))
     sec = (F.col("login_ms") / 1000).cast("bigint")

@@ -139,18 +139,29 @@ def week_write_ts(src_table: F.Column) -> F.Column:
     return local_epoch_millis(F.date_add(start, 7).cast("timestamp_ntz"), DEFAULT_TZ)
 
 
-def weekly_login_cells(rows: DataFrame) -> DataFrame:
-    """Cells of each weekly table on its own (keys unique within a week), stamped with the week's write time."""
+def weekly_login_cells(rows: DataFrame, latest: bool = False) -> DataFrame:
+    """Cells of each weekly table on its own (keys unique within a week), stamped with the week's write time.
+
+    With ``latest`` only the newest cell of every column over all weeks. Logins then meet by row key, in one
+    shuffle of one row each, and lose what a later week wrote before their cells are made.
+    """
+    from tessera.operators.cells import latest_cells, make_cells
+
     normalized = logins.normalize_logins(rows, DEFAULT_TZ, keep=("src_table",))
     valid = normalized.where((F.col("user_id") > 0) & (F.col("login_ms") > 0))
     sec = (F.col("login_ms") / 1000).cast("bigint")
     keyed = valid.withColumn("sec", sec).withColumn("row_key", ingest.time_user_key(F.col("sec"), F.col("user_id")))
-    first = logins.first_per_key(keyed, ["src_table", "row_key"], [F.col("log_id").asc()])
+    if latest:
+        keyed = keyed.repartition("row_key")
+    # In this order of keys one sort serves both the first login of a week and the newest week.
+    keyed = keyed.withColumn("ts", week_write_ts(F.col("src_table")))
+    first = logins.first_per_key(keyed, ["row_key", "ts", "src_table"], [F.col("log_id").asc()])
+    if latest:
+        text = [c for _, _, c in ingest.LOGIN_TEXT_CELLS]
+        first = latest_cells(ingest.without_blanks(first, text), values=["user_id", "sec", *text])
     specs = [("user", "userId", long_bytes(F.col("user_id"))), ("user", "loginTime", long_bytes(F.col("sec")))]
     specs += [ingest.text_cell(f, q, F.col(c)) for f, q, c in ingest.LOGIN_TEXT_CELLS]
-    from tessera.operators.cells import make_cells
-
-    return make_cells(first, F.col("row_key"), week_write_ts(F.col("src_table")), specs)
+    return make_cells(first, F.col("row_key"), F.col("ts"), specs)
 
 
 def login_merge_incremental(spark: SparkSession, root: str) -> DataFrame:
@@ -161,9 +172,7 @@ def login_merge_incremental(spark: SparkSession, root: str) -> DataFrame:
     the latest week that wrote it. ``tessera.plans.jobs.merge_weeks`` applies
     the weeks one at a time, restartably.
     """
-    from tessera.operators.cells import latest_cells
-
-    return latest_cells(weekly_login_cells(read_table(spark, root, "login_rows")))
+    return weekly_login_cells(read_table(spark, root, "login_rows"), latest=True)
 
 
 # Reference SQL (DuckDB) stating what each import returns, for tests.

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import random
+
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
@@ -136,6 +139,37 @@ def test_both_login_sources_are_shuffled_once_as_records(spark, root):
     assert plan.count("Exchange") == plan.count("Exchange rangepartitioning") == 1
 
 
+def _made_up_logins(spark):
+    """Made-up logins of few users in few seconds, so that keys come again within and between weeks, with gaps."""
+    pick = random.Random(3)
+    rows = []
+    for i in range(600):
+        time = pick.choice([None] + [dt.datetime(2017, 6, 1, 9, 0, s) for s in range(5)])
+        text = [pick.choice([None, "", " \t", f"v{i}"]) for _ in range(4)]
+        rows.append((i, f"login_log_w201706{pick.choice(['04', '11', '18', '25'])}", pick.choice([None, 0, 1, 2, 3, 4, 5, 6]), text[0],
+                     pick.choice([None, 1, 99]), pick.choice([None, "ANDROID_STUDENT_STORE", "?"]), text[1], text[2], time, text[3], None))
+    schema = ("log_id bigint, src_table string, user_id bigint, account_type string, open_type int, client_code string, app_version string, "
+              "addr string, login_time timestamp_ntz, device_number string, imei string")
+    return spark.createDataFrame(rows + rows[:20], schema)
+
+
+def test_weeks_are_merged_before_logins_become_cells(spark, root):
+    plan = _plan(imports.login_merge_incremental(spark, root))
+    assert plan.count("Exchange") == plan.count("Sort [") == 1
+    rows = _made_up_logins(spark)
+    merged = imports.weekly_login_cells(rows, latest=True)
+    assert merged.count() > 200
+    assert rows_of_spark(merged) == rows_of_spark(C.latest_cells(imports.weekly_login_cells(rows)))
+    assert imports.weekly_login_cells(rows.limit(0), latest=True).count() == 0
+
+
+def test_versions_of_columns_side_by_side(spark):
+    records = spark.createDataFrame([("r", 1, "a", "x"), ("r", 2, "b", None), ("r", 3, "c", None), ("s", 1, None, "y")],
+                                    "row_key string, ts bigint, p string, q string")
+    kept = {n: {(r.ts, r.p, r.q) for r in C.cell_versions(records, n, ["p", "q"]).where("row_key = 'r'").collect()} for n in (1, 2)}
+    assert kept == {1: {(1, None, "x"), (2, None, None), (3, "c", None)}, 2: {(1, None, "x"), (2, "b", None), (3, "c", None)}}
+
+
 def test_a_page_is_a_key_range(stored):
     page = C.cell_page(stored, "0100000002", 5)
     keys = sorted({r.row_key for r in stored.collect() if r.row_key >= "0100000002"})[:5]
