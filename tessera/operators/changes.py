login_import_combined: documents replace logins before cells are made

Symptom: loading both login sources into one table spilled to disk once a task's cells no longer fitted into its memory.
Evidence: logins and documents were turned into 8 cells or so each, and every cell was sorted to find the few that a document replaces; a task held up to 344 MB over 0.07 GB of input. With the same tables in a 2 GB heap on 4 cores, 512 MB were spilled.
Fix: a login loses what the document of the same key writes too while both are still one row. The sort that finds the first record of a key serves this as well, and cells are made last and not sorted.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1477 -> 1203 s, shuffle 2.31 -> 2.31 GB, spill 0.12 -> 0.00 GB, read 1.40 -> 1.40 GB, longest task 27 -> 19 s, peak JVM execution memory of a task 1007 -> 235 MB; at 6 GB of input CPU 7909 -> 6258 s, shuffle 13.83 -> 13.83 GB, spill 16.47 -> 0.00 GB, read 8.42 -> 8.42 GB, longest task 48 -> 48 s, peak JVM execution memory of a task 1124 -> 268 MB; with hot keys, at 1 GB of input CPU 1442 -> 1306 s, shuffle 2.26 -> 2.26 GB, spill 0.13 -> 0.00 GB, read 1.35 -> 1.35 GB, longest task 26 -> 23 s, peak JVM execution memory of a task 1007 -> 235 MB.

@@ -10,13 +10,14 @@ newest version.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.binary import bytes_long
-from tessera.operators.cells import CELL_COLUMNS, COLUMN_KEY, distinct_cells, latest_cells
+from tessera.operators.cells import CELL_COLUMNS, COLUMN_KEY, distinct_cells, latest_cells, newest_values
 from tessera.operators.scan import running_aggregate
 from tessera.session import checkpoint_root
 
@@ -48,12 +49,19 @@ def cell_put(cells: DataFrame, puts: DataFrame, versions: int = 1) -> DataFrame:
     return newest_writes(stored.unionByName(incoming), versions)
 
 
-def newest_writes(writes: DataFrame, versions: int = 1) -> DataFrame:
+def newest_writes(writes: DataFrame, versions: int = 1, values: Sequence[str] = ()) -> DataFrame:
     """The newest ``versions`` versions of every column among stored (``_src`` 0) and incoming (``_src`` 1) cells.
 
     Of one column and ts the larger (``_src``, ``_aid``) wins. Columns are ranked in the order of a stored
     table, family first, so that a write of the result needs no other sort.
+
+    With ``values``, the columns are still side by side in records of a row, and one version is kept (see
+    ``newest_values``). Of ``ts``, ``_src`` and ``_aid`` records may lack those that all would have in common.
     """
+    if values:
+        if versions != 1:
+            raise ValueError("records keep one version of a column")
+        return newest_values(writes, values, [c for c in ("ts", "_src", "_aid") if c in writes.columns])
     column = Window.partitionBy("family", "row_key", "qualifier")
     best = column.orderBy(F.col("ts").desc(), F.col("_src").desc(), F.col("_aid").desc())
     if versions == 1:

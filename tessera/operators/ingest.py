@@ -115,17 +115,23 @@ def cells_of_keyed_documents(keyed: DataFrame, ts: int | Column = IMPORT_TS, car
 def combined_login_cells(logins: DataFrame, docs: DataFrame, ts: int | Column = IMPORT_TS) -> DataFrame:
     """The cells of normalised logins with those of login documents put over them; a document wins an equal ts.
 
-    The records of both sources are shuffled once, as one row each, into ascending ranges of row keys. All
-    cells of a key are then made, ranked and left in its range, so the result can be written as it is
-    (``ranged`` in ``tessera.sources.cells.bulk_load``).
+    The records of both sources are shuffled once, as one row each, into ascending ranges of row keys. A login
+    then loses what the document of its key writes too, before cells are made, so cells are never put in
+    order here. They lie in their key's range and can be written without another shuffle (``ranged`` in
+    ``tessera.sources.cells.bulk_load``).
     """
     rows = _valid_logins(logins).drop("login_ms").withColumn("_src", F.lit(0))
     both = rows.unionByName(_valid_documents(docs).drop("login_time", "login_time_text").withColumn("_src", F.lit(1)),
                             allowMissingColumns=True)
     keyed = first_per_key(both.repartitionByRange("row_key"), ["row_key", "_src"], [F.col("log_id").asc(), F.col("oid").asc()])
+    if isinstance(ts, Column):
+        keyed, ts = keyed.withColumn("ts", ts), F.col("ts")
+    text = [c for _, _, c in LOGIN_TEXT_CELLS + DOCUMENT_EXTRA_TEXT_CELLS]
+    version = F.col("app_version_number")
+    records = without_blanks(keyed, text).withColumn("app_version_number", F.when(version > 0, version))
+    newest = newest_writes(records, values=["user_id", "sec", *text, "app_version_number"])
     # Documents have every cell that a login has, so one list of cells serves both.
-    cells = cells_of_keyed_documents(keyed, ts, carry=("_src",))
-    return newest_writes(cells.withColumn("_aid", F.lit(0)))
+    return cells_of_keyed_documents(newest, ts)
 
 
 def user_cells(users: DataFrame, ts: int | Column = IMPORT_TS) -> DataFrame:

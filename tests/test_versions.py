@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 import random
 
 import pytest
@@ -10,7 +11,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tessera.operators import cells as C
-from tessera.operators import changes, weather
+from tessera.operators import changes, ingest, logins, weather
 from tessera.plans import cells, imports, jobs, text
 from tessera.sources import cells as cell_store
 from tessera.sources import jdbc, versions
@@ -137,6 +138,29 @@ def test_puts_shuffle_once_and_gets_scan_once(spark, stored):
 def test_both_login_sources_are_shuffled_once_as_records(spark, root):
     plan = _plan(imports.login_import_combined(spark, root))
     assert plan.count("Exchange") == plan.count("Exchange rangepartitioning") == 1
+    # One sort of records; cells are not put in order.
+    assert plan.count("Sort [") == 1
+
+
+@pytest.mark.parametrize("one_time", [True, False])
+def test_documents_win_column_by_column(spark, one_time):
+    """Made-up documents of the same few keys, also with gaps, blank text and versions that make no cell."""
+    rows = logins.normalize_logins(_made_up_logins(spark))
+    pick = random.Random(4)
+    docs = []
+    for i in range(80):
+        second = pick.choice([None, *range(5)])
+        doc = {"user_id": pick.choice([None, 0, *range(1, 9)]), "loginTime": second if second is None else f"2017-06-01 09:00:0{second}",
+               "appVersionNumber": pick.choice([None, -1, 0, 7])}
+        texts = ("accountType", "oauthType", "addr", "appType", "appVersion", "deviceNumber", "imei", "kernelInfo")
+        docs.append((f"{i:03}", json.dumps(doc | {name: pick.choice([None, "", " ", f"d{i}"]) for name in texts})))
+    docs = logins.document_login_time(logins.read_login_documents(spark.createDataFrame(docs + [("x", "no document")], "oid string, body string")))
+    # Documents have no log_id: with a time each, logins of even numbers are newer and keep all their cells.
+    ts = F.lit(5) if one_time else F.when(F.col("log_id") % 2 == 0, 9).otherwise(5)
+    expected = changes.cell_put(ingest.login_cells(rows, ts), ingest.document_cells(docs, 5).withColumn("action_id", F.lit(0)))
+    combined = ingest.combined_login_cells(rows, docs, 5 if one_time else ts)
+    assert rows_of_spark(combined) == rows_of_spark(expected)
+    assert combined.where("qualifier = 'kernelInfo'").count() > 3
 
 
 def _made_up_logins(spark):
